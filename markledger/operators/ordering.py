@@ -1,0 +1,71 @@
+"""Positions and ranks within groups of any size.
+
+A window partitioned by cohort would push the largest cohort through one task. The operators
+here cut each group into ordered pieces, count the pieces, and run the window over the counts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from markledger.functions.text import ColumnOrName
+from markledger.operators.relational import lookup
+from markledger.storage import pin
+
+
+def _rows_before(window: WindowSpec) -> Column:
+    return F.sum("_rows").over(window) - F.col("_rows")
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
+) -> DataFrame:
+    """Add a column that numbers each group's rows from 1, without gaps, in ``order``.
+
+    The rows are sorted across all partitions and checkpointed at once, so that a lost executor
+    cannot move a row to another partition after the partitions have been counted.
+    """
+    placed = pin(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_piece": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    piece = [*group, "_piece"]
+    earlier = _rows_before(Window.partitionBy(*group).orderBy("_piece"))
+    shifts = (
+        placed.groupBy(*piece)
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first_serial"))
+        .select(*piece, (earlier + 1 - F.col("_first_serial")).alias("_shift"))
+    )
+    position = (F.col("_serial") + F.col("_shift")).alias(name)
+    return placed.join(shifts, piece, "left").select(*rows.columns, position)
+
+
+def rank_descending(
+    rows: DataFrame, group: Sequence[str], score: str, band: Callable[[Column], Column], name: str
+) -> DataFrame:
+    """Add a column holding 1 plus the number of the group's rows with a greater ``score``.
+
+    ``band`` must map scores to a bounded number of bands without changing their order. One
+    window then runs over a group's bands and another over a band's distinct scores, so neither
+    grows with the number of rows, however many of them tie.
+    """
+    scores = (
+        rows.groupBy(*group, score)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_band", band(F.col(score)))
+    )
+    in_higher_bands = _rows_before(Window.partitionBy(*group).orderBy(F.desc("_band")))
+    bands = (
+        scores.groupBy(*group, "_band")
+        .agg(F.sum("_rows").alias("_rows"))
+        .select(*group, "_band", in_higher_bands.alias("_above"))
+    )
+    in_own_band = _rows_before(Window.partitionBy(*group, "_band").orderBy(F.desc(score)))
+    ranks = scores.join(bands, [*group, "_band"]).select(
+        *group, score, (F.col("_above") + in_own_band + 1).alias(name)
+    )
+    return lookup(rows, ranks, [*group, score])

@@ -1,0 +1,37 @@
+"""Joins and deduplication that stay balanced when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from markledger.functions.text import ColumnOrName
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``table`` that has at most one row per key.
+
+    No broadcast is forced. Spark broadcasts the table when it finds it small enough, and
+    otherwise shuffles both sides and lets adaptive execution split the partitions of hot keys.
+
+    Such a split is only made when both sides come straight from a shuffle and nothing after the
+    join leans on its partitioning. A table that was just aggregated by the same keys, or a
+    ``groupBy`` on cohort and student after a join on cohort, would quietly rule it out. Matching
+    on the keys' hash as well gives the join a partitioning of its own, and so keeps it splittable.
+    """
+    renamed = {key: f"_table_{key}" for key in keys}
+    matches = [F.col(key) == F.col(table_key) for key, table_key in renamed.items()]
+    matches.append(F.hash(*renamed) == F.hash(*renamed.values()))
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Keep, whole, the row of each key that comes last in ``order``; nulls come first there.
+
+    This is an aggregation, so the copies of a hot key are reduced before they are shuffled.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
