@@ -1,14 +1,18 @@
 """The results of the queries, stated a second time in DuckDB SQL.
 
 Each ``<name>.sql`` here is one SELECT. It may read the stored tables, and the other files as if
-they were views. ``$name`` stands for one of the ``CONSTANTS``. SQL cannot open a workbook or a
-CSV text, so statements about those read ``DECODED_TABLES``, which the caller has to supply.
+they were views. ``$name`` stands for one of the ``CONSTANTS``. A comment ``-- a := b`` makes the
+whole statement read ``b`` wherever it names ``a``, which applies the same rules to other input.
+
+SQL cannot open a workbook or a CSV text, so statements about those read ``DECODED_TABLES``, which
+the caller has to supply.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import cache
 from importlib import resources
 from string import Template
 
@@ -33,6 +37,7 @@ CONSTANTS = {
 }
 
 
+@cache
 def selects() -> dict[str, str]:
     """The text of every file by name, with its constants filled in."""
     files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
@@ -46,12 +51,8 @@ def _tables_read(select: str) -> list[str]:
     return re.findall(r"\b(?:FROM|JOIN)\s+([a-z_]+)\b", select)
 
 
-def statement(name: str, **replacements: str) -> str:
-    """One self-contained statement for ``name``, with the files that it reads as a WITH clause.
-
-    ``replacements`` give other SELECTs in place of files or stored tables.
-    """
-    available = selects() | replacements
+def _needed_views(name: str, available: Mapping[str, str]) -> dict[str, str]:
+    """The view ``name`` and all that it reads, each after those that it depends on."""
     needed: dict[str, str] = {}
 
     def require(view: str) -> None:
@@ -61,7 +62,20 @@ def statement(name: str, **replacements: str) -> str:
             needed[view] = available[view]
 
     require(name)
+    return needed
+
+
+def statement(name: str, **stand_ins: str) -> str:
+    """One self-contained statement for ``name``, with the files that it reads as a WITH clause.
+
+    ``stand_ins`` has the effect of further ``-- a := b`` comments.
+    """
+    redirects = {view: f"SELECT * FROM {other}" for view, other in stand_ins.items()}
+    needed = _needed_views(name, selects() | redirects)
     views = ",\n".join(f"{view} AS (\n{select}\n)" for view, select in needed.items())
+    declared = dict(re.findall(r"^-- (\w+) := (\w+)$", views, re.MULTILINE))
+    if declared.keys() - stand_ins.keys():
+        return statement(name, **(declared | stand_ins))
     return f"WITH {views}\nSELECT * FROM {name}"
 
 
