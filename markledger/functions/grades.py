@@ -3,6 +3,9 @@
 There are two pass rules, and they differ on purpose. Wide sheets and the marks feed go by the
 list of passing grades, on which S and P stand. Single-student sheets go by grade points, and S
 and P earn none.
+
+Nearly all grades are typed cleanly, so each rule first tries the text as it stands, and cleans it
+only if that fails.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from markledger.functions.text import (
     normalize_token,
     remove_white_space,
     translate,
+    word_list,
 )
 from markledger.settings import DEFAULTS, Settings
 
@@ -35,13 +39,12 @@ def normalize_grade(grade: ColumnOrName) -> Column:
 def grade_points(grade: ColumnOrName, settings: Settings = DEFAULTS) -> Column:
     """The points that a grade earns; 0 for any grade off the scale, and for null."""
     scale = {name.upper(): points for name, points in settings.grade_points.items()}
-    # Nearly all grades are typed cleanly, and the first lookup spares them the regex.
     return F.coalesce(translate(grade, scale), translate(normalize_grade(grade), scale), F.lit(0))
 
 
 def is_passing_grade(grade: Column, settings: Settings = DEFAULTS) -> Column:
     """Whether the grade is on the list of passing grades; false for null."""
-    typed_cleanly = grade.isin(list(settings.pass_grades))
+    typed_cleanly = F.array_contains(word_list(settings.pass_grades), grade)
     return F.coalesce(typed_cleanly | is_one_of(grade, settings.pass_grades), F.lit(False))
 
 
@@ -49,7 +52,7 @@ def result_from_grade(grade: ColumnOrName, settings: Settings = DEFAULTS) -> Col
     """``Pass`` or ``Fail`` for a known grade, null for anything else."""
     results = {name.upper(): FAIL for name in settings.fail_grades}
     results |= {name.upper(): PASS for name in settings.pass_grades}
-    return translate(normalize_token(grade), results)
+    return F.coalesce(translate(grade, results), translate(normalize_token(grade), results))
 
 
 def result_from_words(stated: ColumnOrName) -> Column:

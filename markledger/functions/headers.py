@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from markledger.functions.numbers import to_number
 from markledger.functions.text import (
     ColumnOrName,
+    first_match,
     normalize_text,
     normalize_token,
     strip,
+    word_list,
     yes_no,
 )
 
@@ -60,7 +62,7 @@ def find_column(
     choices = []
     if aliases:
         by_alias = F.transform(
-            F.lit([" ".join(alias.lower().split()) for alias in aliases]),
+            word_list(" ".join(alias.lower().split()) for alias in aliases),
             lambda alias: leftmost(headers, lambda header: header["label"].contains(alias)),
         )
         choices.append(F.get(F.array_compact(by_alias), 0))
@@ -95,11 +97,11 @@ def subject_columns(headers: Column, pattern: str) -> Column:
 
 def semester_from_name(sheet_name: ColumnOrName) -> Column:
     """The semester that a sheet's name states in digits, else -1."""
-    stated = F.regexp_extract(F.lower(sheet_name), _SEMESTER_IN_NAME, 1).try_cast("int")
+    stated = first_match(F.lower(sheet_name), _SEMESTER_IN_NAME, 1).try_cast("int")
     return F.coalesce(stated, F.lit(UNKNOWN_SEMESTER))
 
 
 def arrear_flag_from_name(sheet_name: ColumnOrName, keywords: Sequence[str]) -> Column:
     """``Y`` if a sheet's name contains one of the re-sit keywords, else ``N``."""
-    words = F.lit([word.lower() for word in keywords]).cast("array<string>")
+    words = word_list(word.lower() for word in keywords)
     return yes_no(F.exists(words, lambda word: F.lower(sheet_name).contains(word)))

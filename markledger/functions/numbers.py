@@ -22,8 +22,9 @@ def is_finite(number: ColumnOrName) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """The text as a finite decimal number, with optional padding, sign and exponent; else null."""
-    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    return F.when(is_finite(number), number)
+    # An array of no or one number: unlike a conditional, it runs the regex once and no cast fails.
+    found = F.regexp_extract_all(text, F.lit(_DECIMAL), 1).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(found, math.inf), -math.inf), 0)
 
 
 def to_whole_number(text: ColumnOrName, data_type: str = "int") -> Column:

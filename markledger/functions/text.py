@@ -6,6 +6,7 @@ null throughout.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -28,9 +29,14 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def first_match(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """A group of the pattern's first match; null, rather than empty, if there is no match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def strip_to_null(text: ColumnOrName) -> Column:
     """Remove white space from both ends; null if nothing is left."""
-    return empty_to_null(strip(text))
+    return first_match(text, _VISIBLE_SPAN)
 
 
 def normalize_text(text: ColumnOrName) -> Column:
@@ -48,15 +54,25 @@ def remove_white_space(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _WHITE_SPACE, "")
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A collection that reaches Spark in one call, rather than in several per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def word_list(words: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return constant(list(words), "array<string>")
+
+
 def is_one_of(text: ColumnOrName, words: Iterable[str]) -> Column:
     """Whether the stripped text is one of ``words``, in any case."""
-    return normalize_token(text).isin([word.upper() for word in words])
+    return F.array_contains(word_list(word.upper() for word in words), normalize_token(text))
 
 
-def translate(key: ColumnOrName, table: Mapping[str, object]) -> Column:
+def translate(key: ColumnOrName, table: Mapping[str, str] | Mapping[str, int]) -> Column:
     """The value that ``table`` has for ``key``, else null. The key is evaluated once."""
-    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
-    return F.try_element_at(entries, key)
+    value_type = "string" if any(isinstance(value, str) for value in table.values()) else "int"
+    return F.try_element_at(constant(dict(table), f"map<string, {value_type}>"), key)
 
 
 def join_sorted(items: ColumnOrName) -> Column:

@@ -16,7 +16,7 @@ from markledger.keys import STUDENT
 from markledger.operators.averages import carries_credit
 from markledger.operators.feed import regular_sittings
 from markledger.operators.relational import lookup
-from markledger.storage import pin
+from markledger.storage import land
 
 _MAX_STEPS = 200
 
@@ -38,13 +38,14 @@ def _initial_state(enrolments: DataFrame, penalty: float) -> DataFrame:
     """One row per subject, rated at the overall mean, with the residual that this leaves."""
     attempts = F.col("attempts")
     parts = {"free_points": _unexplained(F.col("points")), "free_attempts": _unexplained(attempts)}
-    subjects = pin(
+    subjects = land(
         enrolments.withColumns(parts)
         .groupBy("subject_code")
         .agg(
             *(F.sum(name).alias(name) for name in ("attempts", "points", *parts)),
             (F.sum(attempts * (1 - F.col("share"))) + penalty).alias("diagonal"),
-        )
+        ),
+        "ratings",
     )
     mean = subjects.agg(F.sum("points") / F.sum("attempts")).first()[0] or 0.0
     return subjects.select(
@@ -65,7 +66,8 @@ def _with_image(state: DataFrame, enrolments: DataFrame, penalty: float) -> Data
         .agg(F.sum("product").alias("product"))
     )
     image = F.col("product") + penalty * F.col("direction")
-    return pin(state.join(products, "subject_code").withColumn("image", image).drop("product"))
+    imaged = state.join(products, "subject_code").withColumn("image", image).drop("product")
+    return land(imaged, "ratings")
 
 
 def _solve(enrolments: DataFrame, penalty: float, tolerance: float) -> DataFrame:

@@ -20,7 +20,7 @@ from markledger.functions.headers import find_column, header_row
 from markledger.functions.registers import normalize_register
 from markledger.functions.text import empty_to_null, name_those, strip, translate
 from markledger.keys import COHORT, STUDENT
-from markledger.operators.relational import keep_last, lookup
+from markledger.operators.relational import keep_last, lookup, with_computed
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.workbooks import BIODATA, block_rows, is_kind
 
@@ -73,7 +73,7 @@ def _with_role_columns(blocks: DataFrame, settings: Settings) -> DataFrame:
         "gender_col": find_column("headers", settings.biodata_gender_headers),
         "community_col": find_column("headers", settings.biodata_community_headers),
     }
-    return blocks.withColumn("headers", header_row("first_row")).withColumns(columns)
+    return with_computed(blocks.withColumn("headers", header_row("first_row")), columns)
 
 
 def validate_headers(blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -42,8 +42,12 @@ def with_cohort_context(
     rows: DataFrame, cohorts: DataFrame, biodata: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add ``current_semester`` and ``has_biodata``, whether the cohort has any, in one join."""
-    context = cohorts.select(*COHORT, "current_semester").join(
-        biodata.select(*COHORT, F.lit(True).alias("has_biodata")).distinct(), list(COHORT), "full"
+    supplied = biodata.select(*COHORT, F.lit(True).alias("has_biodata"))
+    context = (
+        cohorts.select(*COHORT, "current_semester")
+        .unionByName(supplied, allowMissingColumns=True)
+        .groupBy(*COHORT)
+        .agg(*(F.max(name).alias(name) for name in ("current_semester", "has_biodata")))
     )
     return lookup(rows, context, COHORT).withColumns(
         {

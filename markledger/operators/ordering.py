@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from markledger.functions.text import ColumnOrName
 from markledger.operators.relational import lookup
-from markledger.storage import pin
+from markledger.storage import land, pin
 
 
 def _rows_before(window: WindowSpec) -> Column:
@@ -41,7 +41,7 @@ def number_rows(
         .select(*piece, (earlier + 1 - F.col("_first_serial")).alias("_shift"))
     )
     position = (F.col("_serial") + F.col("_shift")).alias(name)
-    return placed.join(shifts, piece, "left").select(*rows.columns, position)
+    return placed.join(land(shifts, "shifts"), piece, "left").select(*rows.columns, position)
 
 
 def rank_descending(

@@ -1,15 +1,25 @@
-"""Joins and deduplication that stay balanced when one key holds much of the data."""
+"""General relational steps, written to stay cheap and balanced when one key dominates the data."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.text import ColumnOrName
 
 
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that later filters read instead of working them out again.
+
+    Spark pushes a filter below ``withColumns`` by pasting in a column's definition wherever the
+    filter mentions it, which multiplies regular expressions. It does not push through a generator.
+    """
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(record)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 

@@ -10,6 +10,7 @@ from markledger.functions.registers import is_valid_register, rejection_reason
 from markledger.functions.text import is_one_of, normalize_text, strip
 from markledger.keys import COHORT
 from markledger.operators.layouts import tabular_layout, with_name_facts, with_roles
+from markledger.operators.relational import with_computed
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.sheets import Sheets
 
@@ -34,7 +35,7 @@ def _body_rows(sheets: Sheets, settings: Settings) -> DataFrame:
 
     values = {name: F.try_element_at("cells", column) for name, column in _VALUE_COLUMNS.items()}
     rows = sheets.transform(tabular_heads).rows(first_row=2)
-    return rows.withColumns(values).withColumn("register_no", strip("raw_id"))
+    return with_computed(rows, {"register_no": strip(values["raw_id"])}).withColumns(values)
 
 
 def student_rows(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,11 +55,9 @@ def rejected_rows(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
 
 def _grade_cells(rows: DataFrame, settings: Settings) -> DataFrame:
     """Unpivot student rows over their subject columns; a row without any stays as it is."""
-    return (
-        rows.select("*", F.inline_outer("subjects"))
-        .withColumn("grade", strip(F.try_element_at("cells", "col_idx")))
-        .withColumn("grade_result", result_from_grade("grade", settings))
-    )
+    cells = rows.select("*", F.inline_outer("subjects"))
+    graded = with_computed(cells, {"grade": strip(F.try_element_at("cells", "col_idx"))})
+    return with_computed(graded, {"grade_result": result_from_grade("grade", settings)})
 
 
 def attempts_and_placeholders(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ from markledger.functions.text import strip, yes_no
 from markledger.keys import STUDENT
 from markledger.operators.catalog import with_catalog
 from markledger.operators.layouts import id_column
+from markledger.operators.relational import with_computed
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.sheets import Sheets
 
@@ -40,22 +41,17 @@ def row_verdicts(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
     """
 
     def vertical_heads(heads: DataFrame) -> DataFrame:
-        identity = {
-            "register_no": first_text("headers"),
-            "student_name": first_text(header_row("second_row")),
-        }
-        vertical = heads.where(F.col("read_error").isNull() & id_column(settings).isNull())
-        return vertical.withColumns(identity).where(F.col("register_no").isNotNull())
+        first_row = {"id_col": id_column(settings), "register_no": first_text("headers")}
+        return (
+            with_computed(heads, first_row)
+            .where("read_error IS NULL AND id_col IS NULL AND register_no IS NOT NULL")
+            .withColumn("student_name", first_text(header_row("second_row")))
+        )
 
     texts = {
-        name: F.coalesce(strip(F.try_element_at("cells", F.lit(col_idx))), F.lit(""))
+        name: F.coalesce(strip(F.col("cells")[col_idx]), F.lit(""))
         for col_idx, name in enumerate(_CELLS, start=1)
     }
-    values = {
-        "semester": to_whole_number("semester_text"),
-        "subject_code": F.upper("code_text"),
-        "grade": normalize_grade("grade_text"),
-    }
     verdict = (
         F.when(F.concat(*_CELLS) == "", None)
         .when(_starts_with("semester_text", "sem"), "header")
@@ -69,13 +65,12 @@ def row_verdicts(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
         F.when(F.col("verdict") == fault, F.format_string(*wording))
         for fault, wording in ROW_ISSUES.items()
     )
+    rows = sheets.transform(vertical_heads).rows(first_row=3, last_col=len(_CELLS))
+    rows = with_computed(rows, {**texts, "semester": to_whole_number(F.col("cells")[1])})
     return (
-        sheets.transform(vertical_heads)
-        .rows(first_row=3, last_col=len(_CELLS))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("verdict", verdict)
-        .where(F.col("verdict").isNotNull())
+        with_computed(rows, {"verdict": verdict})
+        .where("verdict IS NOT NULL")
+        .withColumns({"subject_code": F.upper("code_text"), "grade": normalize_grade("grade_text")})
         .withColumn("issue", F.coalesce(*issues))
     )
 

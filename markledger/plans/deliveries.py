@@ -57,7 +57,7 @@ class StandingGrades:
     def merge(self, entries: DataFrame) -> None:
         """Insert new sittings and apply revaluations, which a late original never overwrites."""
         grades = without_placeholders(entries).select(*SITTING, *PUBLICATION_ORDER, "grade")
-        self._table.merge(grades, precedence=PUBLICATION_ORDER)
+        self._table.merge(grades, PUBLICATION_ORDER, locality=["semester", "exam_session"])
 
     def read(self) -> DataFrame:
         """The stored sittings."""

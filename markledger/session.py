@@ -13,6 +13,8 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of ten reports generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -26,6 +28,7 @@ def local_config(cores: int) -> dict[str, str]:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.operators.relational import keep_last, lookup
-from markledger.storage import matching_paths
+from markledger.storage import land, matching_paths
 
 _VERSION = "_version"
 _DELETED = "_deleted"
@@ -80,16 +80,29 @@ class KeyedTable(_VersionedTable):
         """Insert or replace ``rows``, one per key; those that meet ``deleted`` leave the table."""
         self._commit(rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted))
 
-    def superseding(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
-        """Each key's last row by ``precedence``, unless the table has held one at least as late."""
-        stored = self._scan(self._live_folders()).select(*rows.columns, _VERSION)
+    def superseding(
+        self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each key's last row by ``precedence``, unless the table has held one at least as late.
+
+        ``locality`` names key columns in which ``rows`` have few of the stored values. Stored
+        rows with other values are then dropped as they are scanned, and never shuffled.
+        """
+        folders = self._live_folders()
+        stored = self._scan(folders).select(*rows.columns, _VERSION)
+        if folders and locality:
+            area = F.xxhash64(*locality).alias("_area")
+            touched = land(rows.select(area).distinct(), "areas")
+            stored = lookup(stored.select("*", area), touched, ["_area"], "left_semi").drop("_area")
         contenders = stored.unionByName(rows, allowMissingColumns=True)
         winners = keep_last(contenders, self.keys, [*precedence, _VERSION])
         return winners.where(F.col(_VERSION).isNull()).drop(_VERSION)
 
-    def merge(self, rows: DataFrame, precedence: Sequence[str]) -> None:
-        """Insert new keys, and update stored ones only from rows that are later by ``precedence``."""
-        self.upsert(self.superseding(rows, precedence))
+    def merge(
+        self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str] = ()
+    ) -> None:
+        """Insert new keys and update stored ones, writing only the ``superseding`` rows."""
+        self.upsert(self.superseding(rows, precedence, locality))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.keys, [_VERSION])

@@ -45,10 +45,25 @@ _DAMAGE = (
     EOFError, LookupError, OSError, OverflowError, RuntimeError, ValueError,
 )
 _MAX_INDEX = 2**31 - 1
+_STREAM_ABOVE_BYTES = 4 << 20
 
 Row = tuple[int, dict[int, str]]
 
 
+class _ColumnNumbers(dict):
+    """Column letters to numbers (A is 1, AA is 27), each worked out when first asked for."""
+
+    def __missing__(self, letters: str) -> int:
+        if not 1 <= len(letters) <= 3:
+            raise ValueError(f"bad column {letters!r}")
+        leading = self[letters[:-1]] if len(letters) > 1 else 0
+        self[letters] = 26 * leading + string.ascii_uppercase.index(letters[-1]) + 1
+        return self[letters]
+
+
+_COLUMN_NUMBERS = _ColumnNumbers()
+
+
 class Workbook:
     """An open xlsx archive. ``tabs`` lists each sheet's name and archive member in tab order."""
 
@@ -76,7 +91,7 @@ class Workbook:
             cells, col_idx = {}, 0
             for cell in row.findall(namespace + "c"):
                 address = cell.get("r")
-                col_idx = _column_number(address) if address else col_idx + 1
+                col_idx = _COLUMN_NUMBERS[address.rstrip(string.digits)] if address else col_idx + 1
                 text = self._cell_text(cell, namespace)
                 if text not in MISSING_MARKERS:
                     cells[col_idx] = text
@@ -107,11 +122,14 @@ class Workbook:
         return _number_text(stored) if kind == "n" else stored
 
     def _elements(self, part: str | None, name: str) -> Iterator[ElementTree.Element]:
-        """Stream the elements of a given local name, freeing each once it has been used."""
-        suffix = "}" + name
+        """The elements of a given local name. Large parts are streamed, which is slower."""
+        if self._archive.getinfo(part).file_size <= _STREAM_ABOVE_BYTES:
+            root = ElementTree.fromstring(self._archive.read(part))
+            yield from root.iter(_namespace(root) + name)
+            return
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(suffix) or element.tag == name:
+                if element.tag.rpartition("}")[2] == name:
                     yield element
                     element.clear()
 
@@ -132,9 +150,13 @@ def _relation_id(tab: ElementTree.Element) -> str | None:
     return next((value for key, value in tab.items() if key.endswith("}id")), None)
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _rich_text(item: ElementTree.Element) -> str:
     """Plain text, or formatted runs joined. Phonetic hints are not part of the text."""
-    namespace = item.tag[: item.tag.find("}") + 1]
+    namespace = _namespace(item)
     holders = [item, *item.findall(namespace + "r")]
     return "".join([holder.findtext(namespace + "t", "") for holder in holders])
 
@@ -147,16 +169,6 @@ def _number_text(stored: str) -> str:
     return str(int(number)) if number.is_integer() else repr(number)
 
 
-def _column_number(address: str) -> int:
-    letters = address.rstrip(string.digits).upper()
-    if not (letters.isalpha() and len(letters) <= 3):
-        raise ValueError(f"bad cell address {address!r}")
-    number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
 def _in_blocks(rows: Iterator[Row]) -> Iterator[list[Row]]:
     return iter(lambda: list(islice(rows, BLOCK_ROWS)), [])
 

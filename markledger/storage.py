@@ -79,7 +79,11 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def land(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once into scratch Parquet, for readers that each need only part of it."""
+    """Compute ``rows`` once into scratch Parquet.
+
+    Unlike with a checkpoint, readers can then skip columns and partitions, and Spark knows the
+    table's true size when it decides whether to broadcast it.
+    """
     path = scratch_path(rows.sparkSession, label)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -120,9 +120,11 @@ class Database:
         """The result of any statement."""
         return self._connection.sql(sql).fetchall()
 
-    def assert_matches(self, actual: DataFrame, name: str, **stand_ins: str) -> None:
-        """``actual`` has the columns, types and rows of the SQL file ``name``."""
+    def assert_matches(self, actual: DataFrame, name: str, **stand_ins: str) -> int:
+        """``actual`` has the columns, types and rows of the SQL file ``name``. Returns how many."""
         expected = self._connection.sql(statement(name, **stand_ins))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+        assert_rows(actual, rows)
+        return len(rows)
