@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from markledger.plans.class_report import snapshot_analysis, snapshot_exports
 from markledger.plans.consolidation import consolidate
 from markledger.plans.corrections import StoredResults
+from markledger.plans.landing import land_sheets
 from markledger.plans.status_report import report_statuses
 from markledger.plans.workflow import run_workflow
 from markledger.queries import named_queries
 from markledger.session import build_session, local_config
 from markledger.settings import DEFAULTS, Settings
-from markledger.sinks.reports import COHORTS_PER_FOLDER, ReportFolder
+from markledger.sinks.reports import COHORTS_PER_FOLDER, FILE_FORMATS, ReportFolder
 from markledger.sources.files import exports_from_files, uploads_from_files
 from markledger.sources.tables import empty_table, read_parquet
 from markledger.sources.workbooks import BIODATA, KINDS, RESULTS
@@ -32,7 +33,7 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
 
 
 def _folder(spark: SparkSession, args: argparse.Namespace, path: str | None = None) -> ReportFolder:
-    return ReportFolder(spark, path or args.output, args.cohorts_per_folder)
+    return ReportFolder(spark, path or args.output, args.cohorts_per_folder, args.format)
 
 
 def _cohorts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -111,6 +112,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{affected.count()} cohorts analysed")
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store results workbooks as the tables of sheets and cells that the queries read."""
+    land_sheets(_uploads(spark, args, required=[RESULTS]), args.data)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of stored tables."""
     result = named_queries()[args.name](spark, args.data)
@@ -123,9 +129,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _add_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the results")
     parser.add_argument("--config", help="JSON file of settings")
+    parser.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the reports")
     parser.add_argument(
         "--cohorts-per-folder", type=int, default=COHORTS_PER_FOLDER, metavar="N",
-        help="cohort ids per CSV subfolder; 1 gives each cohort its own (default: %(default)s)",
+        help="cohort ids per subfolder; 1 gives each cohort its own (default: %(default)s)",
     )
 
 
@@ -183,6 +190,10 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--output", required=True, help="folder of the stored table")
     refresh.add_argument("--config", help="JSON file of settings")
 
+    land = command("land", _land)
+    _add_workbooks(land, [RESULTS])
+    land.add_argument("--data", required=True, help="folder in which to create the two tables")
+
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of the stored tables")

@@ -44,6 +44,14 @@ def category_position(category: str) -> Column:
     return F.array_position(F.lit(list(CATEGORIES)), F.col(category))
 
 
+def degree_classes(students: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each student under the most specific line of the class performance report that has them."""
+    _, *lines = _categories(settings).items()
+    category = F.coalesce(*(F.when(member, name) for name, member in lines))
+    typed = students.withColumn("cgpa", to_number("cgpa"))
+    return typed.select(*STUDENT, "all_clear", "cgpa", category.alias("category"))
+
+
 def class_performance(
     students: DataFrame,
     by: Sequence[str] = COHORT,

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markledger.functions.grades import grade_points, is_passing_grade, normalize_grade
+from markledger.functions.grades import (
+    grade_points,
+    is_passing_grade,
+    normalize_grade,
+    result_from_grade,
+    result_from_points,
+)
 from markledger.functions.text import empty_to_null, normalize_token, yes_no
 from markledger.keys import ENROLMENT, SITTING, STUDENT
 from markledger.operators.catalog import with_catalog
@@ -20,7 +26,7 @@ from markledger.operators.cohorts import (
     with_cohort_context,
     with_recorded_demographics,
 )
-from markledger.operators.relational import keep_last
+from markledger.operators.relational import keep_last, with_computed
 from markledger.settings import DEFAULTS, Settings
 
 # Of two entries for the same subject the later publication stands; an undated one is earliest.
@@ -95,6 +101,26 @@ def repeated_sittings(attempts: DataFrame) -> DataFrame:
     )
 
 
+def pass_rule_differences(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The grade spellings that a wide sheet and a single-student sheet would judge differently.
+
+    A null ``on_wide_sheet`` means that the grade would be passed over there, not failed.
+    """
+    grade = F.col("spelling")
+    readings = {
+        "grade": normalize_token(grade),
+        "on_wide_sheet": result_from_grade(grade, settings),
+        "on_student_sheet": result_from_points(grade_points(grade, settings), settings),
+    }
+    spellings = without_placeholders(attempts).groupBy(F.col("grade").alias("spelling")).count()
+    return (
+        with_computed(spellings, readings)
+        .where("grade != '' AND on_wide_sheet IS DISTINCT FROM on_student_sheet")
+        .groupBy(*readings)
+        .agg(F.sum("count").alias("entries"))
+    )
+
+
 def transcripts(entries: DataFrame) -> DataFrame:
     """Each student's standing grades as one text of ``semester:code:grade`` items.
 

@@ -93,13 +93,19 @@ def student_statuses(declared: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def status_summary(statuses: DataFrame, biodata: DataFrame) -> DataFrame:
-    """Count each cohort's statuses in the four ``VIEWS``.
+def with_listings(statuses: DataFrame, biodata: DataFrame) -> DataFrame:
+    """Each student under every gender and community that biodata lists for them.
 
-    A student counts once per biodata row under their id, so an id that is listed twice counts
-    twice. A student without biodata counts once, with unknown gender and community.
+    ``counted`` is the number of such listings, so an id that is entered twice counts twice. A
+    student without biodata counts once, with unknown gender and community.
     """
-    listings = biodata.groupBy(*STUDENT, *DEMOGRAPHICS).count()
+    listings = biodata.groupBy(*STUDENT, *DEMOGRAPHICS).agg(F.count("*").alias("counted"))
+    unlisted = {"gender": UNKNOWN, "community": UNKNOWN, "counted": 1}
+    return statuses.join(listings, list(STUDENT), "left").fillna(unlisted)
+
+
+def status_summary(statuses: DataFrame, biodata: DataFrame) -> DataFrame:
+    """Count each cohort's statuses in the four ``VIEWS``, weighted as in :func:`with_listings`."""
     views = F.array(
         *(
             F.struct(
@@ -110,11 +116,10 @@ def status_summary(statuses: DataFrame, biodata: DataFrame) -> DataFrame:
         )
     )
     return (
-        statuses.join(listings, list(STUDENT), "left")
-        .fillna({"gender": UNKNOWN, "community": UNKNOWN, "count": 1})
-        .select(*COHORT, "status", "count", F.inline(views))
+        with_listings(statuses, biodata)
+        .select(*COHORT, "status", "counted", F.inline(views))
         .groupBy(*COHORT, "view", "status", *DEMOGRAPHICS)
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("counted").alias("count"))
     )
 
 

@@ -40,9 +40,8 @@ class StoredResults:
         are recorded as applied last, so a refresh that is cut short is completed by the next.
         """
         latest = latest_uploads(uploads)
-        applied = self._applied.read()
-        pending = pin(latest.join(applied, "file_id", "left_anti"))
-        superseded = applied.join(pending, "file_path", "left_semi")
+        pending = pin(self._applied.superseding(latest.drop("kind"), precedence=["file_id"]))
+        superseded = self._applied.read().join(pending, "file_path", "left_semi")
         affected = pending.select(*COHORT).union(superseded.select(*COHORT)).distinct()
         if pending.isEmpty():
             return affected

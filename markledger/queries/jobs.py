@@ -11,6 +11,7 @@ from markledger.plans.class_report import snapshot_exports
 from markledger.plans.consolidation import consolidate
 from markledger.plans.corrections import StoredResults
 from markledger.plans.deliveries import StandingGrades, StoredBiodata, yearly_deliveries
+from markledger.plans.landing import land_sheets
 from markledger.plans.status_report import STATUS_SUMMARY, report_statuses
 from markledger.plans.workflow import run_workflow
 from markledger.queries.inputs import (
@@ -22,6 +23,7 @@ from markledger.queries.inputs import (
     read_sheets,
     read_uploads,
 )
+from markledger.queries.sheets import classify_sheets
 from markledger.settings import DEFAULT_SEMESTERS, Settings
 from markledger.sinks.workbooks import measure_workbooks
 from markledger.sources.tables import read_table
@@ -85,6 +87,15 @@ def rerun_corrected_cohorts(
     return results.read()
 
 
+def land_workbook_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Land the latest results workbooks as sheets and cells, and return each sheet's layout."""
+    landed_dir = output_path(spark, output_dir)
+    land_sheets(read_uploads(spark, data_dir), landed_dir)
+    return classify_sheets(spark, landed_dir)
+
+
 def publish_report_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -36,6 +36,12 @@ def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.where(F.col("id_col").isNotNull()).select("sheet_id", *layouts.ROLE_COLUMNS)
 
 
+def resolve_columns_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and result columns that the status report reads; the same where it finds no result."""
+    roles = status.with_declared_columns(sheet_tops(read_table(spark, data_dir, "sheet_cells")))
+    return roles.where(F.col("id_col").isNotNull()).select("sheet_id", "id_col", "result_col")
+
+
 def detect_subject_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns headed ``CODE (credit)``, split into subject code and credit."""
     return layouts.list_subject_columns(sheet_tops(read_table(spark, data_dir, "sheet_cells")))

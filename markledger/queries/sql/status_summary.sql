@@ -1,14 +1,12 @@
-SELECT cohort_id, "view", status, gender, community, count(*) AS "count"
+SELECT cohort_id, "view", status, gender, community, sum(counted)::BIGINT AS "count"
 FROM (
-    SELECT s.cohort_id, status,
-        coalesce(b.gender, 'Unknown') AS g, coalesce(b."strict", 'Unknown') AS c,
+    SELECT cohort_id, status, counted,
         unnest([
-            'Status totals', 'Status by gender', 'Status by community', 'Status by gender & community'
+            'Status totals', 'Status by gender', 'Status by community',
+            'Status by gender & community'
         ]) AS "view",
-        unnest(['All', g, 'All', g]) AS gender,
-        unnest(['All', 'All', c, c]) AS community
-    FROM student_status s
-    LEFT JOIN biodata_readings b
-        ON b.cohort_id = s.cohort_id AND regexp_replace(b.register_no, '\.0\z', '') = s.register_no
+        unnest(['All', s.gender, 'All', s.gender]) AS gender,
+        unnest(['All', 'All', s.community, s.community]) AS community
+    FROM status_with_biodata s
 )
 GROUP BY ALL

@@ -15,6 +15,12 @@ def student_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.student_statuses(read_table(spark, data_dir, "declared_results"))
 
 
+def status_with_biodata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students behind the status summary, and how many times each of them is counted in it."""
+    biodata = as_declared(read_table(spark, data_dir, "biodata"))
+    return status.with_listings(student_status(spark, data_dir), biodata)
+
+
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's declared statuses in total, by gender, by community and by both."""
     biodata = as_declared(read_table(spark, data_dir, "biodata"))

@@ -66,6 +66,11 @@ def gpa_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.gpa_progression(read_attempts(spark, data_dir))
 
 
+def classify_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students behind the class performance report, each with the line that they stand on."""
+    return classes.degree_classes(students.student_records(read_attempts(spark, data_dir)))
+
+
 def cohort_rank_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merit list: all-clear students ranked by CGPA in their cohort and the university."""
     return classes.merit_list(students.student_records(read_attempts(spark, data_dir)))

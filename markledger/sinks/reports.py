@@ -1,4 +1,4 @@
-"""A folder of CSV reports that covers many cohorts."""
+"""A folder of CSV or Parquet reports that covers many cohorts."""
 
 from __future__ import annotations
 
@@ -17,19 +17,23 @@ from markledger.functions.text import ColumnOrName
 from markledger.storage import read_text, write_text
 
 COHORTS_PER_FOLDER = 1_000
+FILE_FORMATS = ("csv", "parquet")
 
 # RFC 4180 quoting, with padding and carriage returns left as they are.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _WRITE_OPTIONS = {
-    **_DIALECT,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # Files with line breaks inside values cannot be split for reading, so they are kept short.
-    "maxRecordsPerFile": 1_000_000,
+    "csv": {
+        **_DIALECT,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        # Files with line breaks inside values cannot be split for reading, so they are kept short.
+        "maxRecordsPerFile": 1_000_000,
+    },
+    "parquet": {},
 }
 # Null is written as an empty field and the empty string as "". Spark reads both as null unless
 # nullValue is some other text; U+FFFF is reserved by Unicode for such internal use.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF)}
+_READ_OPTIONS = {"csv": {**_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF)}, "parquet": {}}
 
 _FOLDER = "ids_from"
 _LAYOUT_FILE = "_layout.json"
@@ -53,7 +57,7 @@ class Report:
 
 @dataclass(frozen=True)
 class ReportFolder:
-    """Reports stored as ``<path>/<name>/ids_from=<n>/part-*.csv``.
+    """Reports stored as ``<path>/<name>/ids_from=<n>/part-*``.
 
     Each subfolder holds a range of ``cohorts_per_folder`` cohort ids. One cohort can thus be read
     without scanning the others, while millions of small cohorts do not make millions of files.
@@ -63,6 +67,7 @@ class ReportFolder:
     spark: SparkSession
     path: str
     cohorts_per_folder: int = COHORTS_PER_FOLDER
+    file_format: str = "csv"
 
     def write(self, *reports: Report) -> None:
         """Replace the stored reports of these names. Nothing else in the folder is touched."""
@@ -78,11 +83,12 @@ class ReportFolder:
             .withColumn(_FOLDER, owner - F.pmod(owner, F.lit(self.cohorts_per_folder)))
             .sortWithinPartitions(_FOLDER, *order)
             .write.partitionBy(_FOLDER)
-            .options(partitionOverwriteMode="static", **_WRITE_OPTIONS)
-            .csv(location, mode="overwrite")
+            .options(partitionOverwriteMode="static", **_WRITE_OPTIONS[self.file_format])
+            .save(location, self.file_format, mode="overwrite")
         )
         layout = {
             "schema": report.rows.schema.jsonValue(),
+            "format": self.file_format,
             "owner": report.owner,
             "ids_per_folder": self.cohorts_per_folder,
         }
@@ -97,7 +103,8 @@ class ReportFolder:
         location = f"{self.path}/{name}"
         layout = json.loads(read_text(self.spark, f"{location}/{_LAYOUT_FILE}"))
         schema = StructType.fromJson(layout["schema"]).add(_FOLDER, LongType())
-        rows = self.spark.read.schema(schema).options(**_READ_OPTIONS).csv(location)
+        reader = self.spark.read.options(**_READ_OPTIONS[layout["format"]])
+        rows = reader.load(location, layout["format"], schema)
         if owner_id is not None:
             folder = owner_id - owner_id % layout["ids_per_folder"]
             rows = rows.where((F.col(_FOLDER) == folder) & (F.col(layout["owner"]) == owner_id))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.headers import header_row
+from markledger.functions.text import word_list
 from markledger.sources.workbooks import block_cells, block_rows
 from markledger.sources.xlsx import BLOCK_ROWS
 
@@ -68,6 +69,27 @@ class LandedSheets:
         heads = listed.join(sheet_tops(cells), "sheet_id", "left")
         return cls(heads, cells.where(F.col("cell_text").isNotNull()))
 
+    @classmethod
+    def from_frame(cls, wide: DataFrame, cohort_id: int, sheet_name: str) -> LandedSheets:
+        """Treat a DataFrame of any length as one sheet, with its column names as the headers.
+
+        Its column ``row_idx`` must number the rows from 2, as a sheet would.
+        """
+        names = [name for name in wide.columns if name != "row_idx"]
+        texts = (F.col("`{}`".format(name.replace("`", "``"))).cast("string") for name in names)
+        one_row = wide.sparkSession.range(1)
+        cells = (
+            wide.select(F.col("row_idx").cast("int"), F.array(*texts).alias("texts"))
+            .union(one_row.select(F.lit(1), word_list(names)))
+            .select("row_idx", F.posexplode("texts").alias("offset", "cell_text"))
+            .withColumns({"sheet_id": F.lit(1).cast("bigint"), "col_idx": F.col("offset") + 1})
+        )
+        listing = wide.sparkSession.createDataFrame(
+            [(1, cohort_id, sheet_name, None)],
+            "sheet_id bigint, cohort_id bigint, sheet_name string, read_error string",
+        )
+        return cls.from_tables(listing, cells)
+
     def transform(self, step: HeadStep) -> LandedSheets:
         """Apply a row-by-row step to the heads."""
         return LandedSheets(step(self.heads), self.cells)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "cohorts": """
@@ -46,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def write_table(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Create a table from those columns of ``rows`` that its schema declares."""
+    rows.to(StructType.fromDDL(SCHEMAS[table])).write.parquet(f"{data_dir}/{table}.parquet")
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A table without rows, for inputs that are optional."""
     return spark.createDataFrame([], SCHEMAS[table]).limit(0)

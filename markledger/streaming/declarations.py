@@ -12,8 +12,10 @@ from markledger.operators.feed import regular_sittings
 from markledger.operators.status import ALL_CLEAR, STATUSES, with_precedence
 from markledger.settings import DEFAULTS, Settings
 from markledger.streaming.live import LiveTable, appending, upserting
+from markledger.streaming.thinning import first_sightings, keep_extremes
 
 CONFLICT_WINDOW_HOURS = 168
+_WINDOW_MICROS = CONFLICT_WINDOW_HOURS * 3_600_000_000
 
 # A watermark that trails by a century never drops a row.
 ANY_DISORDER = "36500 days"
@@ -28,11 +30,10 @@ def live_status_counts(
     level, and those at a level are those who reached it less those who reached the next.
     """
     levels = F.explode(F.sequence(F.lit(0), F.col("precedence"))).alias("level")
-    arrivals = (
+    arrivals = first_sightings(
         with_precedence(declared, settings)
         .where(is_numeric_register(F.col("register_no")))
         .select(*STUDENT, levels)
-        .dropDuplicates()
     )
 
     def reached(level: int) -> Column:
@@ -48,6 +49,19 @@ def live_status_counts(
     return upserting(counts.select(*keys, "students"), path, keys, deleted=F.col("students") == 0)
 
 
+def _declared_passes(declared: DataFrame, settings: Settings) -> DataFrame:
+    """When each student's semesters were declared passed.
+
+    Whatever lies within a week of a declaration also lies within a week of the first or the last
+    declaration of the same week, so the ones in between need not reach the join.
+    """
+    week = F.expr(f"unix_micros(received_at) div {_WINDOW_MICROS}").alias("week")
+    passes = with_precedence(declared, settings).where(
+        F.col("precedence") == STATUSES.index(ALL_CLEAR)
+    )
+    return keep_extremes(passes.select(*STUDENT_SEMESTER, week, "received_at"), "received_at")
+
+
 def live_conflicts(
     attempts: DataFrame,
     declared: DataFrame,
@@ -65,15 +79,12 @@ def live_conflicts(
             the state to that plus a week. The default suits replaying files in any order.
     """
 
-    def timed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        micros = F.unix_micros("received_at").alias("micros")
-        narrow = rows.select(*STUDENT_SEMESTER, *columns, "received_at", micros)
-        return narrow.withWatermark("received_at", max_disorder).alias(name)
+    def timed(rows: DataFrame, name: str) -> DataFrame:
+        with_micros = rows.withColumn("micros", F.unix_micros("received_at"))
+        return with_micros.withWatermark("received_at", max_disorder).alias(name)
 
-    failing = regular_sittings(attempts).where(~F.col("pass_flag"))
-    clear = with_precedence(declared, settings).where(
-        F.col("precedence") == STATUSES.index(ALL_CLEAR)
-    )
+    alert = ("entry_id", *STUDENT_SEMESTER, "subject_code", "grade")
+    failing = regular_sittings(attempts).where(~F.col("pass_flag")).select(*alert, "received_at")
     # The range lets Spark expire state. Interval arithmetic follows daylight saving, so the range
     # is a little wide, and the exact limit is put on elapsed time.
     margin = f"INTERVAL {CONFLICT_WINDOW_HOURS + 2} HOURS"
@@ -81,9 +92,8 @@ def live_conflicts(
         *(F.col(f"mark.{key}") == F.col(f"verdict.{key}") for key in STUDENT_SEMESTER),
         F.expr(f"verdict.received_at >= mark.received_at - {margin}"),
         F.expr(f"verdict.received_at <= mark.received_at + {margin}"),
-        F.expr(f"abs(verdict.micros - mark.micros) <= {CONFLICT_WINDOW_HOURS} * 3600000000"),
+        F.expr(f"abs(verdict.micros - mark.micros) <= {_WINDOW_MICROS}"),
     ]
-    alerts = timed(failing, "mark", "entry_id", "subject_code", "grade").join(
-        timed(clear, "verdict"), conflict, "left_semi"
-    )
-    return appending(alerts.select("entry_id", *STUDENT_SEMESTER, "subject_code", "grade"), path)
+    verdicts = timed(_declared_passes(declared, settings), "verdict")
+    alerts = timed(failing, "mark").join(verdicts, conflict, "left_semi")
+    return appending(alerts.select(*alert), path)

@@ -17,6 +17,7 @@ from markledger.operators.backlog import never_passed, placed_attempts
 from markledger.operators.cohorts import with_cohort_label
 from markledger.operators.feed import without_placeholders
 from markledger.streaming.live import LiveTable, appending, upserting
+from markledger.streaming.thinning import first_sightings
 
 LATE_AFTER_HOURS = 72
 
@@ -28,7 +29,7 @@ def live_subject_outcomes(attempts: DataFrame, path: str) -> LiveTable:
     one to ``total``, and every pass adds one to ``passed``.
     """
     subject = (*COHORT, "semester", "subject_code")
-    newcomers = attempts.select(*ENROLMENT).dropDuplicates()
+    newcomers = first_sightings(attempts.select(*ENROLMENT))
     events = newcomers.select(*subject, F.lit(False).alias("is_pass")).unionByName(
         attempts.where("pass_flag").select(*subject, F.lit(True).alias("is_pass"))
     )
@@ -74,4 +75,4 @@ def live_publications(attempts: DataFrame, cohorts: DataFrame, path: str) -> Liv
 def live_distinct_entries(entries: DataFrame, path: str) -> LiveTable:
     """Every sitting and grade once. A resent entry is dropped, and a revaluation is a new row."""
     grade = empty_to_null(normalize_token("grade")).alias("grade")
-    return appending(without_placeholders(entries).select(*SITTING, grade).dropDuplicates(), path)
+    return appending(first_sightings(without_placeholders(entries).select(*SITTING, grade)), path)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -30,3 +31,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def set_conf(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Change session settings for the length of one test."""
+    earlier: dict[str, str] = {}
+
+    def change(values: Mapping[str, str]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

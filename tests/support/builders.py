@@ -56,10 +56,11 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping] = ()) -> Data
 
 
 def append(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one more file to a stored table."""
+    """Add one more file to a stored table. A running stream never sees it half written."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(_arrow(table, rows), folder / ".draft")
+    (folder / ".draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def store(data_dir: Path, **tables: Iterable[Mapping]) -> str:
