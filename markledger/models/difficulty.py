@@ -97,7 +97,9 @@ def _solve(enrolments: DataFrame, penalty: float, tolerance: float) -> DataFrame
     raise RuntimeError(f"subject ratings did not converge in {_MAX_STEPS} steps")
 
 
-def rate_subjects(attempts: DataFrame, penalty: float = 10.0, tolerance: float = 0.002) -> DataFrame:
+def rate_subjects(
+    attempts: DataFrame, penalty: float = 10.0, tolerance: float = 0.002
+) -> DataFrame:
     """Per subject, the plain mean points and the points that an average student would earn.
 
     Only regular sittings that carry credit are used. Lower ``adjusted_points`` means harder.

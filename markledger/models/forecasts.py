@@ -96,7 +96,9 @@ def failure_risk(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     if earlier.isEmpty():
         risk = F.lit(latest.agg(F.avg("failed_before")).first()[0]).cast("double")
     else:
-        learner = LogisticRegression(labelCol="failed", family="binomial", regParam=_RIDGE, tol=1e-4)
+        learner = LogisticRegression(
+            labelCol="failed", family="binomial", regParam=_RIDGE, tol=1e-4
+        )
         latest = learner.fit(earlier).transform(latest)
         risk = vector_to_array(F.col("probability"))[1]
     return latest.select(*STUDENT_SEMESTER, "failed", risk.alias("risk"))

@@ -1,4 +1,4 @@
-"""Performance profiles for mentoring: students grouped by the level and evenness of their grades."""
+"""Profiles for mentoring: students grouped by the level and evenness of their grades."""
 
 from __future__ import annotations
 

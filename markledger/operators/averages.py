@@ -77,7 +77,7 @@ def computed_averages(
 
 
 def printed_gpa_findings(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The regular semesters whose printed GPA is ``not_a_number``, ``out_of_range`` or ``differs``."""
+    """The regular semesters whose printed GPA is no number, off the scale or not as computed."""
     statements = (
         _in_regular_semesters(attempts)
         .groupBy(*STUDENT_SEMESTER, "gpa")

@@ -72,7 +72,7 @@ def with_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def catalog_gaps(attempts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The attempted subjects that the catalog lacks or gives no credit, and how far each reaches."""
+    """The attempted subjects that the catalog lacks or gives no credit, and their reach."""
     per_sheet = attempts.groupBy("subject_code", *COHORT, "sheet_id").count()
     gap = F.when(F.col("in_catalog"), "missing_credit").otherwise("missing_subject")
     return (

@@ -80,7 +80,7 @@ def enrich(
 
 
 def repeated_sittings(attempts: DataFrame) -> DataFrame:
-    """The sittings recorded more than once: ``outcome_changed``, ``grade_changed`` or ``resent``."""
+    """The sittings recorded more than once, and whether outcome, grade or nothing changed."""
     grade = F.coalesce(normalize_token("grade"), F.lit(""))
     finding = (
         F.when(F.min("pass_flag") != F.max("pass_flag"), "outcome_changed")

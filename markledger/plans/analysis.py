@@ -15,6 +15,7 @@ from markledger.operators import backlog, classes, outcomes, students
 from markledger.operators.cohorts import report_semesters
 from markledger.operators.master import build_master, master_attempts, master_key
 from markledger.operators.quality import issue_log
+from markledger.operators.relational import lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.reports import Report, ReportFolder
 from markledger.sinks.workbooks import ROWS_PER_SHEET, write_workbooks
@@ -43,17 +44,25 @@ PUBLISHED_TABLES = (*SHEET_NAMES, ISSUE_LOG)
 
 @dataclass(frozen=True)
 class Analysis:
-    """The analysis of any number of cohorts. The fields are those of ``build_master``."""
+    """The analysis of any number of cohorts, from the inputs of ``build_master``.
+
+    Cohorts that have a row in ``failures`` appear in the issue log and nowhere else.
+    """
 
     sheets: Sheets
     catalog: DataFrame
     biodata: DataFrame
     cohorts: DataFrame
     settings: Settings = DEFAULTS
+    failures: DataFrame | None = None
 
     def master(self) -> DataFrame:
         """The master table, not yet computed."""
-        return build_master(self.sheets, self.catalog, self.biodata, self.cohorts, self.settings)
+        sheets = self.sheets
+        if self.failures is not None:
+            failed = self.failures.select(*COHORT).distinct()
+            sheets = sheets.transform(lambda heads: lookup(heads, failed, COHORT, "left_anti"))
+        return build_master(sheets, self.catalog, self.biodata, self.cohorts, self.settings)
 
     def issues(self) -> Report:
         """The issue log, which also covers cohorts that have no usable row."""
@@ -71,8 +80,9 @@ class Analysis:
         attempts = master_attempts(master)
 
         def per_student() -> tuple[DataFrame, DataFrame]:
-            rows = pin(students.student_overall(attempts, self.biodata, self.cohorts, self.settings))
-            return rows, students.all_clear_registers(rows)
+            rows = students.student_overall(attempts, self.biodata, self.cohorts, self.settings)
+            stored = pin(rows)
+            return stored, students.all_clear_registers(stored)
 
         def backlog_sheet() -> DataFrame:
             semesters = report_semesters(attempts, self.cohorts, self.settings)

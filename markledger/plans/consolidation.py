@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from markledger.keys import COHORT
 from markledger.operators.biodata import biodata_by_header, validate_headers
 from markledger.operators.catalog import catalogs_from_workbooks
-from markledger.operators.relational import lookup
 from markledger.operators.uploads import latest_uploads
 from markledger.plans.analysis import Analysis
 from markledger.settings import DEFAULTS, Settings
@@ -33,8 +34,7 @@ def unreadable_report(blocks: DataFrame) -> Report:
     return Report(UNREADABLE_FILES, unreadable_parts(blocks), ["file_id", "sheet_idx"])
 
 
-def rejected_biodata(blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The biodata files that lack a column, and so fail their cohort, with the missing roles."""
+def _rejected_biodata(blocks: DataFrame, settings: Settings) -> DataFrame:
     rejected = validate_headers(blocks, settings).where(F.col("status") == "rejected")
     return rejected.select(*COHORT, "file_id", "missing_roles")
 
@@ -44,18 +44,20 @@ def analyse_blocks(
 ) -> Analysis:
     """The analysis of decoded workbooks, each cohort with its own catalog and biodata.
 
-    A cohort with rejected biodata is left out, since its equity figures would be wrong without
-    anyone noticing. A catalog or biodata file that is absent or unreadable counts as empty.
+    A biodata file that lacks a column fails its cohort, whose equity figures would otherwise be
+    wrong without anyone noticing. A catalog or biodata file that is absent or unreadable counts
+    as empty. All three lookups are stored, because each is joined in several places.
     """
-    failed = rejected_biodata(blocks, settings).select(*COHORT).distinct()
-    results = lookup(blocks.where(is_kind(RESULTS)), failed, COHORT, "left_anti")
-    return Analysis(
-        DecodedSheets.from_blocks(results),
-        catalogs_from_workbooks(blocks, settings),
-        biodata_by_header(blocks, settings),
-        cohorts,
-        settings,
+
+    def stored(read: Callable[[DataFrame, Settings], DataFrame]) -> DataFrame:
+        return land(read(blocks, settings), "lookup")
+
+    readers = (catalogs_from_workbooks, biodata_by_header, _rejected_biodata)
+    catalog, biodata, failures = side_by_side(
+        blocks.sparkSession, [partial(stored, read) for read in readers]
     )
+    sheets = DecodedSheets.from_blocks(blocks.where(is_kind(RESULTS)))
+    return Analysis(sheets, catalog, biodata, cohorts, settings, failures)
 
 
 def consolidate(
@@ -85,7 +87,7 @@ def consolidate(
     with folder.stage("analysis"):
         blocks = decode_once(uploads, latest_uploads(uploads) if chosen is None else chosen)
         analysis = analyse_blocks(blocks, cohorts, settings)
-        failed = Report(FAILED_COHORTS, rejected_biodata(blocks, settings), ["file_id"])
+        failed = Report(FAILED_COHORTS, analysis.failures, ["file_id"])
         analysis.publish(folder, failed, unreadable_report(blocks))
         if workbooks:
             analysis.export(folder)

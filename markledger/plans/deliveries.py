@@ -25,10 +25,11 @@ _GRADES = """
 
 
 def yearly_deliveries(rows: DataFrame) -> Iterator[DataFrame]:
-    """Split rows by the UTC year of ``received_at``, oldest first, with filters that reach the scan."""
+    """Split rows by the UTC year of ``received_at``, oldest first."""
     received = F.col("received_at")
     (years,) = rows.agg(F.sort_array(F.collect_set(F.year(utc_date(received))))).first()
     for year in years:
+        # A range, unlike a test on the year, lets the scan skip the files of other years.
         start, end = (datetime(n, 1, 1, tzinfo=timezone.utc) for n in (year, year + 1))
         yield rows.where((received >= start) & (received < end))
 

@@ -79,7 +79,7 @@ def run_full_workflow(
 def rerun_corrected_cohorts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the students of the first uploads, apply the corrections, and return the stored table."""
+    """Store the students of the first uploads, apply the corrections, and return the table."""
     uploads, cohorts = read_uploads(spark, data_dir), read_cohorts(spark, data_dir)
     results = StoredResults(spark, output_path(spark, output_dir))
     results.refresh(first_uploads(uploads), cohorts)

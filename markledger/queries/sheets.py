@@ -62,7 +62,7 @@ def unpivot_wide_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_attempts_custom_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide attempts under the configuration for colleges with roll numbers and ``CODE [credit]``."""
+    """Wide attempts under the settings for colleges with roll numbers and ``CODE [credit]``."""
     config = resources.files(__package__).joinpath("roll_number_colleges.json")
     settings = Settings.from_json(config.read_text(encoding="utf-8"))
     rows = tabular.student_rows(read_sheets(spark, data_dir), settings)

@@ -17,5 +17,6 @@ WITH arrears AS (
     GROUP BY ALL
 )
 SELECT *,
-    (sum(opened - cleared) OVER (PARTITION BY cohort_id ORDER BY month_start))::BIGINT AS outstanding
+    (sum(opened - cleared) OVER (PARTITION BY cohort_id ORDER BY month_start))::BIGINT
+        AS outstanding
 FROM months

@@ -6,8 +6,10 @@ SELECT cohort_id, sheet_id, row_idx, col_idx, register_no, student_name, semeste
     if(cohort_id IN (SELECT cohort_id FROM clean_biodata), gender, 'Unknown') AS gender,
     if(cohort_id IN (SELECT cohort_id FROM clean_biodata), community, 'Unknown') AS community,
     nullif(lower(trim(result, $padding)), '') AS result_norm,
-    subject_code IS NOT NULL AND coalesce(result_norm IN ('pass', 'p', 'passed'), false) AS pass_flag,
-    if(semester = coalesce(current_semester, 8) AND is_arrear = 'N', 'Y', 'N') AS is_current_semester
+    subject_code IS NOT NULL AND coalesce(result_norm IN ('pass', 'p', 'passed'), false)
+        AS pass_flag,
+    if(semester = coalesce(current_semester, 8) AND is_arrear = 'N', 'Y', 'N')
+        AS is_current_semester
 FROM (
     SELECT * FROM unpivot_wide_attempts
     UNION ALL BY NAME

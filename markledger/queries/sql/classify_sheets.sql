@@ -10,9 +10,11 @@ SELECT sheet_id, cohort_id,
     id_col,
     coalesce(ids, 0) AS valid_rows,
     coalesce(
-        try_cast(regexp_extract(lower(sheet_name), '\bsem(?:ester)?$space*([0-9]+)\b', 1) AS INT), -1
+        try_cast(regexp_extract(lower(sheet_name), '\bsem(?:ester)?$space*([0-9]+)\b', 1) AS INT),
+        -1
     ) AS semester,
-    if(regexp_matches(lower(sheet_name), (SELECT resit_name FROM sheet_rules)), 'Y', 'N') AS is_arrear
+    if(regexp_matches(lower(sheet_name), (SELECT resit_name FROM sheet_rules)), 'Y', 'N')
+        AS is_arrear
 FROM result_sheets
 LEFT JOIN resolve_columns USING (sheet_id)
 LEFT JOIN (SELECT sheet_id, count(*) AS ids FROM valid_ids GROUP BY sheet_id) USING (sheet_id)

@@ -1,6 +1,7 @@
 SELECT upper(trim(subject_code, $padding)) AS subject_code,
     nullif(trim(subject_name, $padding), '') AS subject_name,
-    if(regexp_full_match(c, $decimal) AND isfinite(try_cast(c AS DOUBLE)), c::DOUBLE, NULL) AS credit,
+    if(regexp_full_match(c, $decimal) AND isfinite(try_cast(c AS DOUBLE)), c::DOUBLE, NULL)
+        AS credit,
     if(regexp_full_match(s, $decimal), try_cast(trunc(s::DOUBLE) AS INT), NULL) AS catalog_semester
 FROM (
     SELECT *, trim(credit, $padding) AS c, trim(semester, $padding) AS s

@@ -1,5 +1,6 @@
 WITH failures AS (
-    SELECT cohort_id, register_no, subject_code, count(*) OVER (PARTITION BY subject_code) AS students
+    SELECT cohort_id, register_no, subject_code,
+        count(*) OVER (PARTITION BY subject_code) AS students
     FROM entries
     WHERE subject_code IS NOT NULL AND NOT pass_flag
     GROUP BY cohort_id, register_no, subject_code

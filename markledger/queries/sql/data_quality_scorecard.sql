@@ -9,6 +9,7 @@ SELECT coalesce(college_code, 'Unknown') AS college_code,
     flagged_sheets / sheets AS flagged_share,
     rank() OVER (ORDER BY issues DESC) AS issue_rank
 FROM classify_sheets
-LEFT JOIN (SELECT sheet_id, count(*) AS logged FROM data_quality_report GROUP BY ALL) USING (sheet_id)
+LEFT JOIN (SELECT sheet_id,
+    count(*) AS logged FROM data_quality_report GROUP BY ALL) USING (sheet_id)
 LEFT JOIN cohorts USING (cohort_id)
 GROUP BY 1

@@ -4,6 +4,7 @@ SELECT cohort_id, register_no,
 FROM (
     SELECT *
     FROM entries
-    QUALIFY is_arrear = 'N' OR NOT bool_or(is_arrear = 'N') OVER (PARTITION BY cohort_id, register_no)
+    QUALIFY is_arrear = 'N' OR NOT bool_or(is_arrear = 'N')
+        OVER (PARTITION BY cohort_id, register_no)
 )
 GROUP BY ALL

@@ -1,14 +1,17 @@
 WITH headed AS (
     SELECT file_id,
         coalesce(
-            min(col_idx) FILTER (header LIKE '%subject code%'), min(col_idx) FILTER (header LIKE '%code%')
+            min(col_idx) FILTER (header LIKE '%subject code%'),
+            min(col_idx) FILTER (header LIKE '%code%')
         ) AS code_col,
         coalesce(
-            min(col_idx) FILTER (header LIKE '%subject name%'), min(col_idx) FILTER (header LIKE '%name%')
+            min(col_idx) FILTER (header LIKE '%subject name%'),
+            min(col_idx) FILTER (header LIKE '%name%')
         ) AS name_col,
         min(col_idx) FILTER (header LIKE '%credit%') AS credit_col,
         coalesce(
-            min(col_idx) FILTER (header LIKE '%semester%'), min(col_idx) FILTER (header LIKE '%sem%')
+            min(col_idx) FILTER (header LIKE '%semester%'),
+            min(col_idx) FILTER (header LIKE '%sem%')
         ) AS semester_col
     FROM first_sheet_cells
     WHERE kind = 'catalog'
@@ -28,4 +31,5 @@ SELECT cohort_id, subject_code, subject_name, c::DOUBLE AS credit,
     try_cast(trunc(s::DOUBLE) AS INT) AS catalog_semester
 FROM lines
 WHERE subject_code <> ''
-QUALIFY 1 = row_number() OVER (PARTITION BY cohort_id, subject_code ORDER BY file_id DESC, row_idx DESC)
+QUALIFY 1 = row_number()
+    OVER (PARTITION BY cohort_id, subject_code ORDER BY file_id DESC, row_idx DESC)

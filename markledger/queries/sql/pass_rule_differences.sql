@@ -3,5 +3,6 @@ SELECT spelling AS grade,
     if(points >= 5, 'Pass', 'Fail') AS on_student_sheet,
     count(*) AS entries
 FROM (SELECT *, upper(trim(grade, $padding)) AS spelling FROM entries)
-WHERE subject_code IS NOT NULL AND spelling <> '' AND on_wide_sheet IS DISTINCT FROM on_student_sheet
+WHERE subject_code IS NOT NULL AND spelling <> ''
+    AND on_wide_sheet IS DISTINCT FROM on_student_sheet
 GROUP BY ALL

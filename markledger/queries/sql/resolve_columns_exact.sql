@@ -1,4 +1,5 @@
-SELECT sheet_id, coalesce(exact_id, fallback) AS id_col, coalesce(exact_result, fallback) AS result_col
+SELECT sheet_id, coalesce(exact_id, fallback) AS id_col,
+    coalesce(exact_result, fallback) AS result_col
 FROM (
     SELECT sheet_id,
         min(col_idx) FILTER (label LIKE '%register%' AND label LIKE '%number%') AS fallback,

@@ -2,9 +2,11 @@ WITH axes AS (
     SELECT cohort_id,
         coalesce(list_count(semester_numbers), 0) > 0 AS configured,
         greatest(
-            if(total_semesters > 0, total_semesters, coalesce(nullif(current_semester, 0), 8)), highest
+            if(total_semesters > 0, total_semesters, coalesce(nullif(current_semester, 0), 8)),
+            highest
         ) AS reach,
-        if(configured, list_distinct(semester_numbers), generate_series(1, if(reach < 1, 8, reach))) AS axis
+        if(configured, list_distinct(semester_numbers),
+            generate_series(1, if(reach < 1, 8, reach))) AS axis
     FROM (SELECT cohort_id, coalesce(max(semester), 0) AS highest FROM mark_entries GROUP BY ALL)
     LEFT JOIN cohorts USING (cohort_id)
 )

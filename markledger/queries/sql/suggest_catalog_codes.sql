@@ -1,4 +1,5 @@
-SELECT subject_code, min(listed) AS suggestion, min(edits)::INT AS distance, count(listed) AS candidates
+SELECT subject_code, min(listed) AS suggestion, min(edits)::INT AS distance,
+    count(listed) AS candidates
 FROM (
     SELECT g.subject_code, k.subject_code AS listed,
         levenshtein(g.subject_code, k.subject_code) AS edits

@@ -1,6 +1,7 @@
 -- The first three cells of the rows of single-student sheets, and the verdict on them.
 SELECT *,
-    try_cast(trunc(if(regexp_full_match(a, $decimal), try_cast(a AS DOUBLE), NULL)) AS INT) AS semester,
+    try_cast(trunc(if(regexp_full_match(a, $decimal), try_cast(a AS DOUBLE), NULL)) AS INT)
+        AS semester,
     CASE
         WHEN a ILIKE 'sem%' THEN 'header'
         WHEN semester IS NULL THEN 'bad_semester'

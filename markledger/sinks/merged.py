@@ -112,7 +112,7 @@ class GroupedTable(_VersionedTable):
     """A table with any number of rows per key, all of which are replaced together."""
 
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the keys in ``groups``, emptying those without rows."""
+        """Make ``rows`` the whole content of the keys in ``groups``, which may empty some."""
         cleared = groups.select(*self.keys, F.lit(True).alias(_DELETED))
         kept = rows.withColumn(_DELETED, F.lit(False))
         self._commit(kept.unionByName(cleared, allowMissingColumns=True))

@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructType
 
 from markledger.concurrency import side_by_side
 from markledger.functions.text import ColumnOrName
-from markledger.storage import read_text, write_text
+from markledger.storage import exists, read_text, write_text
 
 COHORTS_PER_FOLDER = 1_000
 FILE_FORMATS = ("csv", "parquet")
@@ -36,7 +36,6 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"csv": {**_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF)}, "parquet": {}}
 
 _FOLDER = "ids_from"
-_LAYOUT_FILE = "_layout.json"
 _STATUS_FILE = "_STATUS"
 
 
@@ -70,11 +69,22 @@ class ReportFolder:
     file_format: str = "csv"
 
     def write(self, *reports: Report) -> None:
-        """Replace the stored reports of these names. Nothing else in the folder is touched."""
+        """Replace the stored reports of these names. Nothing else in the folder is touched.
+
+        Raises:
+            FileExistsError: if a report's name is taken by something that is not such a report.
+        """
         side_by_side(self.spark, [partial(self._write, report) for report in reports])
 
+    def _locations(self, name: str) -> tuple[str, str]:
+        """Where a report's rows lie, and the description that is empty until they are complete."""
+        return f"{self.path}/{name}", f"{self.path}/_layouts/{name}.json"
+
     def _write(self, report: Report) -> None:
-        location = f"{self.path}/{report.name}"
+        location, layout_file = self._locations(report.name)
+        if exists(self.spark, location) and not exists(self.spark, layout_file):
+            raise FileExistsError(f"{location} exists and was not written as a report")
+        write_text(self.spark, layout_file, "")
         owner = F.col(report.owner)
         order = [owner, *report.sort_keys()]
         (
@@ -92,7 +102,7 @@ class ReportFolder:
             "owner": report.owner,
             "ids_per_folder": self.cohorts_per_folder,
         }
-        write_text(self.spark, f"{location}/{_LAYOUT_FILE}", json.dumps(layout))
+        write_text(self.spark, layout_file, json.dumps(layout))
 
     def read(self, name: str, owner_id: int | None = None) -> DataFrame:
         """Read a report back with the types it was written with, for one cohort or for all.
@@ -100,8 +110,11 @@ class ReportFolder:
         Raises:
             FileNotFoundError: if the report is absent or its last write did not finish.
         """
-        location = f"{self.path}/{name}"
-        layout = json.loads(read_text(self.spark, f"{location}/{_LAYOUT_FILE}"))
+        location, layout_file = self._locations(name)
+        description = read_text(self.spark, layout_file)
+        if not description:
+            raise FileNotFoundError(f"{location} was not written to the end")
+        layout = json.loads(description)
         schema = StructType.fromJson(layout["schema"]).add(_FOLDER, LongType())
         reader = self.spark.read.options(**_READ_OPTIONS[layout["format"]])
         rows = reader.load(location, layout["format"], schema)

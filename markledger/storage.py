@@ -22,6 +22,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -69,7 +69,7 @@ def live_conflicts(
     settings: Settings = DEFAULTS,
     max_disorder: str = ANY_DISORDER,
 ) -> LiveTable:
-    """Alerts for regular failures whose semester was declared a pass within a week of their arrival.
+    """Alerts for regular failures that arrive within a week of a pass declared for the semester.
 
     This is a semi join of two streams, so an entry is reported once however often it matches.
 

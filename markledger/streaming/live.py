@@ -45,12 +45,13 @@ def upserting(
     Updates state whole values rather than increments, so replaying a batch is harmless.
     """
     table = KeyedTable(updates.sparkSession, f"{path}/table", updates.schema.toDDL(), keys)
-    writer = updates.writeStream.outputMode("update")
-    return LiveTable(path, writer.foreachBatch(lambda rows, _: table.upsert(rows, deleted)), table.read)
+    writer = updates.writeStream.foreachBatch(lambda rows, _: table.upsert(rows, deleted))
+    return LiveTable(path, writer.outputMode("update"), table.read)
 
 
 def appending(rows: DataFrame, path: str) -> LiveTable:
     """Store a stream whose rows are final, through Spark's exactly-once file sink."""
     location = f"{path}/table"
     writer = rows.writeStream.format("parquet").option("path", location)
-    return LiveTable(path, writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(location))
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return LiveTable(path, writer, lambda: reader.parquet(location))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def _per_batch(rows: DataFrame, keys: Sequence[str], aggregates: list[tuple[str, str]]) -> DataFrame:
+def _per_batch(
+    rows: DataFrame, keys: Sequence[str], aggregates: list[tuple[str, str]]
+) -> DataFrame:
     """Group each Arrow batch on its own. An aggregate ``(a, f)`` gives the column ``a_f``."""
     results = [StructField(f"{name}_{how}", rows.schema[name].dataType) for name, how in aggregates]
     schema = StructType([*(rows.schema[key] for key in keys), *results])

@@ -83,7 +83,8 @@ def attempts(spark: SparkSession, entries: Iterable[Mapping]) -> DataFrame:
 
 def grid(text: str) -> Grid:
     """A sheet from comma-separated lines, in which an empty field is an absent cell."""
-    return [[cell or None for cell in line.strip().split(",")] for line in text.strip().splitlines()]
+    lines = text.strip().splitlines()
+    return [[cell or None for cell in line.strip().split(",")] for line in lines]
 
 
 def sheet_tables(sheets: Iterable[Mapping]) -> dict[str, list[dict]]:

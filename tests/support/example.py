@@ -1,4 +1,4 @@
-"""One small made-up cohort with a sheet of every layout, whose reports can be worked out by hand."""
+"""A made-up cohort with a sheet of every layout, small enough to be worked out by hand."""
 
 from __future__ import annotations
 

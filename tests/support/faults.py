@@ -12,7 +12,7 @@ _MESSAGE = "stopped on purpose"
 
 @contextmanager
 def stopped_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
-    """Make a function raise, before or after it does its work, and expect the block to fail of it."""
+    """Make a function raise, before or after it does its work, and expect the block to fail."""
     original = getattr(owner, name)
 
     def stop(*args, **kwargs):

@@ -1,7 +1,7 @@
 """A made-up data folder that is far untidier than any real one.
 
-Every column draws from a pool of awkward values, so nulls, padding, repeats, ties and dangling
-references occur in all combinations. Cohort 1 holds about half of everything.
+Every column draws from a pool of awkward values, so nulls, padding, repeats, ties and unmatched
+keys occur in all combinations. Cohort 1 holds about half of everything.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ ODD_IDS = [None, "", " ", "-", "010001.0", "\t010002\xa0", "123", "21CS001", "Se
 CODES = ["CS101", "CS102", "MA201", "PH301", "EE401", "ZZ999"]
 ODD_CODES = [None, "", " cs101 ", "CS 102", "MA21", "Subject", "X" * 30]
 GRADES = ["O", "A+", "A", "B+", "B", "C", "S", "pass"]
-ODD_GRADES = ["U", "RA", " ab", "a+\xa0", "A +", " b", "-", "n/a", "78", "", " ", None]
+ODD_GRADES = ["U", "RA", " ab", "a+\xa0", "A +", "\u2003b", "-", "n/a", "78", "", " ", None]
 NUMBERS = ["7", "7.50", "7.5", "6.99", "8.25", "5.1", " 9.0\n", "1e1", "+.5", "5.", "0", "3"]
 ODD_NUMBERS = [None, "", " ", "NaN", "7f", "7,5", "-1", "11", "3+1", "1e12", "IV"]
 RESULTS = ["PASS", "PASS", " pass", "Reappear", "ABSENT", "FAIL", "f", "withheld ", "", None]
@@ -37,8 +37,8 @@ OTHER_HEADERS = [
     "Subjects reappear", "Name", " ", None,
 ]
 SHEET_NAMES = [
-    "Sem 4", "SEMESTER\xa08", "sem2 Arrears", "Sem-4", "Re-exam Sem 3", "Sem 99999999999", "A&B <5>",
-    'Names, "old"',
+    "Sem 4", "SEMESTER\xa08", "sem2 Arrears", "Sem-4", "Re-exam Sem 3", "Sem 99999999999",
+    "A&B <5>", 'Names, "old"',
 ]
 
 
@@ -73,10 +73,8 @@ class Untidy(Random):
 
     def vertical_sheet(self) -> Grid:
         semesters = ["4", "8", "8.0", " 8.9", "2"], ["V", "Semester", "", None, "5f", "1e10", "-1"]
-        rows = [
-            [self.mostly(*semesters), self.mostly(CODES, ODD_CODES), self.mostly(GRADES, ODD_GRADES)]
-            for _ in range(self.randrange(8))
-        ]
+        pools = (semesters, (CODES, ODD_CODES), (GRADES, ODD_GRADES))
+        rows = [[self.mostly(*pool) for pool in pools] for _ in range(self.randrange(8))]
         identity = [[self.choice([None, " "]), self.mostly(IDS, ODD_IDS)], [" ", 'Name, "N" é']]
         return [*identity, *rows, [None, " ", None, "a note"]]
 

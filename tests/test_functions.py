@@ -13,7 +13,7 @@ from markledger.settings import Settings
 from tests.support.builders import frame, utc
 
 CASES = {
-    text.strip: {"\xa0 a\n b\t ": "a\n b", "a": "a", " \n": "", None: None},
+    text.strip: {"\xa0 a\n b\t\u2003": "a\n b", "a": "a", " \n": "", None: None},
     text.strip_to_null: {" a b ": "a b", "\xa0": None, "": None, None: None},
     text.normalize_text: {" Reg.\xa0\n NO ": "reg. no", None: None},
     text.normalize_token: {" re  appear\t": "RE  APPEAR"},
@@ -34,7 +34,9 @@ CASES = {
         "012345": None, None: "blank", "N/a": "blank", "Semester total": "label", "REG NO": "label",
         "123456.0": "float_suffix", "123": "too_short", "123.0": "malformed",
     },
-    demographics.normalize_gender: {" BOYS": "Male", "f": "Female", "x": "Unknown", None: "Unknown"},
+    demographics.normalize_gender: {
+        " BOYS": "Male", "f": "Female", "x": "Unknown", None: "Unknown",
+    },
     demographics.fuzzy_community: {
         "m.b.c": "MBC", "MBC/DNC": "BC", "SCA": "SCA", "SCA (X)": "SC", "Christian": "ST",
         "General": "GENERAL", "OBC / Others": "OBC", "other": "Others", ".": "Unknown",
@@ -63,7 +65,7 @@ def test_single_values(spark, function):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(strategies.lists(strategies.text("aB.é \t\r\n\xa0 　"), min_size=20))
+@given(strategies.lists(strategies.text("aB.é \t\r\n\xa0\u2028\u3000"), min_size=20))
 def test_white_space_is_handled_as_python_does(spark, values):
     assert evaluate(spark, text.strip, values) == [value.strip() for value in values]
     assert evaluate(spark, text.normalize_text, values) == [

@@ -191,6 +191,7 @@ def test_rejected_rows_and_unreadable_sheets_are_quarantined(spark, tmp_path, fo
     data_dir = store(tmp_path / "data", **sheets, workbook_files=files)
     rejected_register_rows(spark, data_dir, folder.path)
     scan_workbook_sheets(spark, data_dir, folder.path)
-    assert_rows(folder.read("quarantined_rows"), [(1, 2, 1, "12", "too_short", '{"1":"12","2":"A"}')])
+    quarantined = folder.read("quarantined_rows")
+    assert_rows(quarantined, [(1, 2, 1, "12", "too_short", '{"1":"12","2":"A"}')])
     (unreadable,) = folder.read("unreadable_files").collect()
     assert unreadable.sheet_name == "Cut" and unreadable.read_error.startswith("ParseError")

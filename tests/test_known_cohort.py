@@ -30,7 +30,7 @@ def data_dir(spark, tmp_path_factory) -> str:
         for n, community in enumerate(Counter(communities).elements()):
             cgpa = "7.0" if n < FIRST_CLASS[gender] else "6.99"
             entry = mark(str(100_000 + len(students)), 8, "CS801", grade, cgpa=cgpa)
-            students.append(entry | {"gender": gender, "community": community, "raw_result": verdict})
+            students.append(dict(entry, gender=gender, community=community, raw_result=verdict))
     folder = tmp_path_factory.mktemp("cohort")
     return store(folder, mark_entries=students, biodata=students, declared_results=students)
 

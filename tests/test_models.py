@@ -151,7 +151,8 @@ def test_grades_of_the_held_out_semester_do_not_reach_the_forecast(spark, sample
 
 @pytest.mark.parametrize("semesters", [2, 3])
 def test_forecasts_cope_with_little_or_uniform_history(spark, semesters):
-    entries = attempts(spark, (mark(id_, n + 1, "A", "A") for id_ in "12" for n in range(semesters)))
+    marks = (mark(id_, n + 1, "A", "A") for id_ in "12" for n in range(semesters))
+    entries = attempts(spark, marks)
     assert [row.risk for row in failure_risk(entries).collect()] == pytest.approx([0, 0])
     assert [row.predicted_gpa for row in next_gpa(entries).collect()] == pytest.approx([8, 8])
 
@@ -174,18 +175,19 @@ def test_profiles_are_ordered_and_hold_their_nearest_students(spark, database):
 
 
 def test_fewer_distinct_students_than_profiles(spark):
-    entries = attempts(spark, [mark("1", 1, "A", "O"), mark("2", 1, "A", "C"), mark("3", 1, "A", "C")])
+    entries = attempts(spark, (mark(str(n), 1, "A", grade) for n, grade in enumerate("OCC", 1)))
     profiles = student_profiles(entries).select("register_no", "profile")
     assert_rows(profiles, [("1", 2), ("2", 1), ("3", 1)])
 
 
 def test_missed_headers_get_their_role_and_others_get_none(spark, sample):
-    proposals = {row.header: row for row in models.suggest_header_aliases(spark, sample.data_dir).collect()}
-    roles = {header: row.role for header, row in proposals.items()}
+    rows = models.suggest_header_aliases(spark, sample.data_dir).collect()
+    proposals = {row.header: row.proposal for row in rows}
+    roles = {row.header: row.role for row in rows}
     assert roles.items() >= {"roll number": "id", "CODE [N]": "subject", "c.g.p.a": "cgpa"}.items()
     assert roles.keys().isdisjoint({"name", "s.no", "remarks", "regular", "N"})
-    assert re.match(proposals["CODE [N]"].proposal, "MA201 [1.5]", re.I).groups() == ("MA201", "1.5")
-    assert re.match(proposals["roll number"].proposal, "Roll  Number", re.I)
+    assert re.match(proposals["CODE [N]"], "MA201 [1.5]", re.I).groups() == ("MA201", "1.5")
+    assert re.match(proposals["roll number"], "Roll  Number", re.I)
 
 
 def test_student_estimates_are_close_to_the_exact_counts(spark, database):
@@ -207,11 +209,13 @@ def test_cut_offs_are_real_cgpas_of_about_the_right_rank(spark, database):
         f"""SELECT coalesce(programme, 'Unknown'), list(cgpa) FROM ({statement("graded_students")})
         LEFT JOIN cohorts USING (cohort_id) WHERE cgpa BETWEEN 0 AND 10 GROUP BY ALL"""
     )
-    estimates = {row[0]: row for row in outcomes.approx_cgpa_percentiles(spark, database.data_dir).collect()}
+    rows = outcomes.approx_cgpa_percentiles(spark, database.data_dir).collect()
+    estimates = {row.programme: row for row in rows}
     assert estimates.keys() == dict(programmes).keys()
     for programme, cgpas in programmes:
         _, students, *cut_offs = estimates[programme]
-        assert students == len(cgpas) and cut_offs == sorted(cut_offs) and set(cut_offs) <= set(cgpas)
+        assert students == len(cgpas)
+        assert cut_offs == sorted(cut_offs) and set(cut_offs) <= set(cgpas)
         for share, cut_off in zip((0.1, 0.25, 0.5, 0.75, 0.9), cut_offs, strict=True):
             assert sum(cgpa < cut_off for cgpa in cgpas) <= (share + 0.01) * students + 1
             assert sum(cgpa <= cut_off for cgpa in cgpas) >= (share - 0.01) * students - 1

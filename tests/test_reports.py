@@ -22,7 +22,8 @@ def test_the_three_meanings_of_clear(spark):
         mark("4", 1, None, None),
     ]
     verdicts = [("1", "Reappear"), ("1", "PASS"), ("2", "PASS"), ("2", "FAIL"), ("3.0", "absent")]
-    declared = ({"register_no": id_, "raw_result": said} for id_, said in [*verdicts, ("5", "FAIL")])
+    verdicts.append(("5", "FAIL"))
+    declared = ({"register_no": id_, "raw_result": said} for id_, said in verdicts)
     statuses = status.student_statuses(frame(spark, "declared_results", declared))
     assert_rows(
         status.reconcile(attempts(spark, entries), statuses).drop("cohort_id"),
@@ -90,7 +91,8 @@ def test_clearance_and_trend_follow_publication_not_arrival(spark):
         ("owing", "U", march),
         ("undated", "B", None), ("undated", "U", january),
     ]
-    entries = attempts(spark, (mark(id_, 1, "A", grade, published_at=at) for id_, grade, at in history))
+    marks = (mark(id_, 1, "A", grade, published_at=at) for id_, grade, at in history)
+    entries = attempts(spark, marks)
     assert_rows(backlog.clearance_by_subject(entries), [("A", 3, 2, 1, 2.5)])
     assert_rows(
         backlog.monthly_trend(entries),

@@ -61,9 +61,8 @@ def test_a_banner_turns_a_wide_sheet_into_one_students(spark):
 
 
 def test_gpa_counts_only_credited_passes_of_the_current_semester(spark):
-    catalog = catalog_of(
-        spark, ("A1", "4", "8"), ("A2", "2"), ("FAILED", "4", "8"), ("MOVED", "4", "7"), ("NIL", "0")
-    )
+    lines = [("A1", "4", "8"), ("A2", "2"), ("FAILED", "4", "8"), ("MOVED", "4", "7"), ("NIL", "0")]
+    catalog = catalog_of(spark, *lines)
     mixed = grid("1\nName\n8,A1,O\n8,A2,C\n8,FAILED,U\n8,MOVED,C\n8,NIL,C\n8,NEW,C\n7,A1,C")
     attempts = vertical_attempts(spark, {"a": mixed, "b": grid("1\nName\n8,A1,U")}, catalog)
     assert_rows(vertical.sheet_gpa(attempts), [(1, 1, "1", 6.0, "8.33"), (2, 1, "1", 0.0, None)])
@@ -116,7 +115,8 @@ def test_a_dataframe_of_many_blocks_parses_as_one_sheet(spark):
     wide = spark.range(2, 10_002).selectExpr(
         "id AS row_idx", "id + 100000 AS `Reg. No`", "if(id % 2 = 0, 'A', 'U') AS `CS101 (1.5)`"
     )
-    attempts = tabular.wide_attempts(tabular.student_rows(LandedSheets.from_frame(wide, 9, "Sem 2")))
+    sheet = LandedSheets.from_frame(wide, 9, "Sem 2")
+    attempts = tabular.wide_attempts(tabular.student_rows(sheet))
     assert_rows(
         attempts.groupBy("cohort_id", "semester", "credit", "result").count(),
         [(9, 2, 1.5, "Pass", 5000), (9, 2, 1.5, "Fail", 5000)],

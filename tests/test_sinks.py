@@ -15,7 +15,9 @@ from markledger.sinks.workbooks import measure_workbooks, write_workbooks
 from markledger.sources.xlsx import Workbook
 from tests.support.compare import assert_rows
 
-AWKWARD_TEXTS = ["007", " a ", "a,b", 'say "hi"', "a\nb", "a\r\nb", "\r", "\\", "#x", "<&>", "é\xa0"]
+AWKWARD_TEXTS = [
+    "007", " a ", "a,b", 'say "hi"', "a\nb", "a\r\nb", "\r", "\\", "#x", "<&>", "é\xa0",
+]
 PAIRS = "key string, value int"
 
 
@@ -31,7 +33,8 @@ def sheet_values(path) -> list[list[list[str]]]:
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_texts_survive_being_written_and_read(spark, tmp_path, file_format):
     rows = notes(spark, [(n - 2, n, text) for n, text in enumerate([*AWKWARD_TEXTS, "", None])])
-    ReportFolder(spark, str(tmp_path), file_format=file_format).write(Report("notes", rows, ["line"]))
+    folder = ReportFolder(spark, str(tmp_path), file_format=file_format)
+    folder.write(Report("notes", rows, ["line"]))
     stored = ReportFolder(spark, str(tmp_path)).read("notes")
     assert stored.dtypes == rows.dtypes
     assert_rows(stored, rows)
@@ -65,9 +68,28 @@ def test_writing_again_drops_vanished_cohorts_and_spares_other_files(spark, tmp_
     assert (tmp_path / "mine.txt").read_text() == "kept"
 
 
+def test_a_folder_that_is_no_report_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "mine.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        ReportFolder(spark, str(tmp_path)).write(Report("notes", notes(spark, [(1, 1, "a")])))
+    assert (tmp_path / "notes" / "mine.txt").read_text() == "kept"
+
+
+def test_a_report_whose_write_failed_cannot_be_read_until_it_is_rewritten(spark, tmp_path):
+    folder, rows = ReportFolder(spark, str(tmp_path)), notes(spark, [(1, 1, "a")])
+    folder.write(Report("notes", rows))
+    with pytest.raises(Exception, match="lost"):
+        folder.write(Report("notes", rows.withColumn("note", F.raise_error("lost").cast("string"))))
+    with pytest.raises(FileNotFoundError):
+        folder.read("notes")
+    folder.write(Report("notes", rows))
+    assert_rows(folder.read("notes"), rows)
+
+
 def test_workbooks_keep_texts_and_types(spark, tmp_path):
     rows = notes(spark, [(1, n, text) for n, text in enumerate([*AWKWARD_TEXTS, "bell\a"])])
-    typed = rows.withColumns({"flag": F.lit(True), "ratio": F.lit(1.5), "none": F.lit(float("nan"))})
+    typed = rows.selectExpr("*", "true AS flag", "1.5D AS ratio", "double('NaN') AS none")
     write_workbooks(ReportFolder(spark, str(tmp_path)), "books", [Report("A&B", typed, ["line"])])
 
     ((header, *body),) = sheet_values(tmp_path / "books" / "1.xlsx")

@@ -41,7 +41,8 @@ def first_sheet_rows(content: bytes) -> list:
 
 
 def decode(spark, *contents):
-    return decode_workbooks(frame(spark, "workbook_files", (upload("results", c) for c in contents)))
+    uploads = (upload("results", content) for content in contents)
+    return decode_workbooks(frame(spark, "workbook_files", uploads))
 
 
 def exports(spark, *texts):
@@ -55,7 +56,8 @@ def test_cell_texts(stored, text):
 
 
 def test_addresses_keep_their_gaps():
-    data = '<row r="3"><c r="AB3"><v>1</v></c><c><v>2</v></c></row><row><c r="XFD4"><v>3</v></c></row>'
+    data = '<row r="3"><c r="AB3"><v>1</v></c><c><v>2</v></c></row>'
+    data += '<row><c r="XFD4"><v>3</v></c></row>'
     assert first_sheet_rows(workbook({"S": data})) == [(3, {28: "1", 29: "2"}), (4, {16384: "3"})]
 
 

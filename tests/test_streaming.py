@@ -96,7 +96,8 @@ def test_a_student_who_changes_status_leaves_the_old_count(spark, tmp_path):
 def test_conflicts_reach_exactly_a_week_across_a_clock_change(spark, tmp_path):
     spring, week, tick = utc(2024, 3, 8), timedelta(weeks=1), timedelta(microseconds=1)
     autumn = utc(2024, 11, 1)
-    arrivals = [spring - week, spring + week, autumn + week, spring + week + tick, autumn - week - tick]
+    within = [spring - week, spring + week, autumn + week]
+    arrivals = [*within, spring + week + tick, autumn - week - tick]
     data_dir = store(
         tmp_path / "data",
         mark_entries=[mark("100001", 1, "A", "U", received_at=at) for at in arrivals],
