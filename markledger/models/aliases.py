@@ -59,8 +59,8 @@ def _headed_columns(sheets: Sheets, settings: Settings) -> DataFrame:
     )
 
 
-def _shape_shares(sheets: Sheets, settings: Settings) -> DataFrame:
-    """Per column, the map ``shares`` from shape to its share of the filled cells."""
+def _shape_counts(sheets: Sheets, settings: Settings) -> DataFrame:
+    """Per column, the number of filled ``cells`` and the map ``counts`` of their shapes."""
     token = normalize_token("cell_text")
     counts = F.map_from_entries(F.collect_list(F.struct("shape", "count")))
     return (
@@ -119,7 +119,7 @@ def suggest_aliases(
     extend, the alias or pattern to add to it, and the evidence. Sheets on which no column holds
     ids are not tables, so their first row is no header and they are passed over.
     """
-    columns = pin(_headed_columns(sheets, settings).join(_shape_shares(sheets, settings), _COLUMN))
+    columns = pin(_headed_columns(sheets, settings).join(_shape_counts(sheets, settings), _COLUMN))
     guesses = _guess_roles(columns, min_likeness)
     id_columns = columns.select("sheet_id", "role").union(guesses.select("sheet_id", "role"))
     votes = (

@@ -27,17 +27,22 @@ from markledger.sources.workbooks import BIODATA, block_rows, is_kind
 DEMOGRAPHICS = ("gender", "community")
 
 
-def latest_biodata(biodata: DataFrame, order: Sequence[str] = ("bio_id",)) -> DataFrame:
-    """Each student's last row in ``order``, normalised. Rows without an id are dropped."""
-    rows = biodata.select(*COHORT, strip("register_no").alias("register_no"), *order, *DEMOGRAPHICS)
-    return keep_last(rows.where(F.col("register_no") != ""), STUDENT, order).withColumns(
+def identified(biodata: DataFrame, *kept: str) -> DataFrame:
+    """The rows that have an id, as the stripped id, demographics and ``kept`` columns."""
+    rows = biodata.select(*COHORT, strip("register_no").alias("register_no"), *kept, *DEMOGRAPHICS)
+    return rows.where(F.col("register_no") != "")
+
+
+def normalized(biodata: DataFrame) -> DataFrame:
+    """Gender and community in the categories of the equity report."""
+    return biodata.withColumns(
         {"gender": normalize_gender("gender"), "community": fuzzy_community("community")}
     )
 
 
 def clean_biodata(biodata: DataFrame, order: Sequence[str] = ("bio_id",)) -> DataFrame:
     """One gender and community per student. The last row wins whole, even where it is blank."""
-    return latest_biodata(biodata, order).drop(*order)
+    return normalized(keep_last(identified(biodata, *order), STUDENT, order).drop(*order))
 
 
 def as_declared(biodata: DataFrame) -> DataFrame:

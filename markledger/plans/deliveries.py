@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.functions.dates import utc_date
-from markledger.keys import SITTING, STUDENT
-from markledger.operators.biodata import latest_biodata
+from markledger.keys import COHORT, SITTING, STUDENT
+from markledger.operators.biodata import identified, normalized
 from markledger.operators.feed import PUBLICATION_ORDER, without_placeholders
 from markledger.sinks.merged import KeyedTable
 
@@ -42,7 +42,7 @@ class StoredBiodata:
 
     def merge(self, biodata: DataFrame) -> None:
         """Insert new students and apply corrections. An older row that arrives late is ignored."""
-        self._table.merge(latest_biodata(biodata), precedence=["bio_id"])
+        self._table.merge(normalized(identified(biodata, "bio_id")), ["bio_id"], locality=COHORT)
 
     def read(self) -> DataFrame:
         """The stored students."""
