@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,7 +121,10 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of stored tables."""
-    result = named_queries()[args.name](spark, args.data)
+    query = named_queries()[args.name]
+    if "output_dir" in inspect.signature(query).parameters:
+        query = partial(query, output_dir=args.store)
+    result = query(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -197,6 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of the stored tables")
+    query.add_argument("--store", help="folder for the tables that the query writes, if any")
     query.add_argument("--output", help="new folder for the result as Parquet, instead of printing")
     query.add_argument("--show", type=int, default=20, help="rows to print")
     return parser

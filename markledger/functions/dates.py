@@ -21,6 +21,11 @@ def utc_month(instant: ColumnOrName) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def utc_new_year(year: int) -> Column:
+    """The instant at which a UTC year begins."""
+    return F.expr(f"make_timestamp({year:d}, 1, 1, 0, 0, 0, 'UTC')")
+
+
 def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Elapsed hours, unaffected by daylight saving."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / _MICROS_PER_HOUR

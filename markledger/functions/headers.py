@@ -72,17 +72,26 @@ def find_column(
     return F.coalesce(*choices, F.lit(None).cast("int"))
 
 
+def _from_the_start(pattern: str) -> str:
+    return rf"(?iU)\A(?:{pattern})"
+
+
+def is_subject_header(text: ColumnOrName, pattern: str) -> Column:
+    """Whether ``pattern`` matches the stripped text from its start, ignoring case."""
+    return strip(text).rlike(_from_the_start(pattern))
+
+
 def subject_columns(headers: Column, pattern: str) -> Column:
     """The ``(col_idx, subject_code, credit)`` of each header that ``pattern`` matches.
 
     The pattern's first group is the code and its second the credit. A header that repeats one
     further left letter for letter is a pasted copy and is left out.
     """
-    regex = rf"(?iU)\A(?:{pattern})"
+    regex = _from_the_start(pattern)
 
     def is_subject(header: Column, offset: Column) -> Column:
         is_first = F.array_position(headers["text"], header["text"]) == offset + 1
-        return strip(header["text"]).rlike(regex) & is_first
+        return is_subject_header(header["text"], pattern) & is_first
 
     def describe(header: Column) -> Column:
         text = strip(header["text"])

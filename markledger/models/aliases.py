@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markledger.functions.headers import is_subject_header
 from markledger.functions.text import normalize_token, translate
 from markledger.keys import COHORT
 from markledger.operators.layouts import with_roles
-from markledger.operators.relational import keep_last, lookup
+from markledger.relational import keep_last, lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.sheets import Sheets
 from markledger.storage import pin
@@ -44,14 +45,17 @@ def _shape(token: Column) -> Column:
 
 def _headed_columns(sheets: Sheets, settings: Settings) -> DataFrame:
     """Each column with a header: its ``role`` if recognised, and the roles its sheet has filled."""
-    col_idx = F.col("col_idx")
+    # A pasted copy of a subject column is ignored by the parser, but its header is understood.
+    is_subject = is_subject_header("text", settings.subject_header_regex)
     role = F.coalesce(
-        F.when(F.array_contains("subjects.col_idx", col_idx), "subject"),
-        *(F.when(F.col(f"{name}_col") == col_idx, name) for name in _SINGLE_ROLES),
+        F.when(is_subject, "subject"),
+        *(F.when(F.col(f"{name}_col") == F.col("col_idx"), name) for name in _SINGLE_ROLES),
     )
     filled = F.array(*(F.when(F.col(f"{name}_col").isNotNull(), name) for name in _SINGLE_ROLES))
+    # A lone text in the first row is a banner or a student's id.
+    has_headers = F.size(F.array_remove(F.col("headers")["label"], "")) > 1
     return (
-        with_roles(sheets.heads.where(F.col("read_error").isNull()), settings)
+        with_roles(sheets.heads.where(F.col("read_error").isNull() & has_headers), settings)
         .select("*", F.array_compact(filled).alias("filled_roles"))
         .select("*", F.inline("headers"))
         .where(F.col("label") != "")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from markledger.keys import STUDENT
 from markledger.operators.averages import carries_credit
 from markledger.operators.feed import regular_sittings
-from markledger.operators.relational import lookup
+from markledger.relational import lookup
 from markledger.storage import land
 
 _MAX_STEPS = 200

@@ -21,8 +21,8 @@ from markledger.operators.backlog import (
     students_per_subject,
     subject_combinations,
 )
-from markledger.operators.ordering import number_rows
-from markledger.operators.relational import lookup
+from markledger.ordering import number_rows
+from markledger.relational import lookup
 from markledger.storage import pin
 
 # A wave holds at most this many subjects, and so at most its square in clashes.

@@ -15,8 +15,8 @@ from markledger.functions.dates import utc_month
 from markledger.functions.text import join_sorted
 from markledger.keys import COHORT, ENROLMENT, STUDENT, STUDENT_SEMESTER
 from markledger.operators.feed import without_placeholders
-from markledger.operators.ordering import number_rows
-from markledger.operators.relational import lookup
+from markledger.ordering import number_rows
+from markledger.relational import lookup
 
 
 def placed_attempts(attempts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from markledger.functions.headers import find_column, header_row
 from markledger.functions.registers import normalize_register
 from markledger.functions.text import empty_to_null, name_those, strip, translate
 from markledger.keys import COHORT, STUDENT
-from markledger.operators.relational import keep_last, lookup, with_computed
+from markledger.relational import keep_last, lookup, with_computed
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.workbooks import BIODATA, block_rows, is_kind
 

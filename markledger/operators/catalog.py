@@ -11,7 +11,7 @@ from markledger.functions.headers import find_column, header_row
 from markledger.functions.numbers import to_number, to_whole_number
 from markledger.functions.text import normalize_token, strip_to_null
 from markledger.keys import COHORT
-from markledger.operators.relational import keep_last, lookup
+from markledger.relational import keep_last, lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.workbooks import CATALOG, block_rows, is_kind
 

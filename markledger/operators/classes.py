@@ -12,7 +12,7 @@ from markledger.functions.numbers import percentage, to_average, to_number
 from markledger.keys import COHORT, STUDENT
 from markledger.operators.biodata import DEMOGRAPHICS
 from markledger.operators.cohorts import with_cohort_label
-from markledger.operators.ordering import rank_descending
+from markledger.ordering import rank_descending
 from markledger.settings import DEFAULTS, Settings
 from markledger.storage import pin
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from markledger.functions.demographics import UNKNOWN
 from markledger.keys import COHORT, STUDENT
 from markledger.operators.biodata import DEMOGRAPHICS
-from markledger.operators.relational import lookup
+from markledger.relational import lookup
 from markledger.settings import DEFAULT_SEMESTERS, DEFAULTS, Settings
 
 # No programme runs longer. A sheet named "Even Sem 2025" must not ask for 2,025 report columns.

@@ -26,7 +26,7 @@ from markledger.operators.cohorts import (
     with_cohort_context,
     with_recorded_demographics,
 )
-from markledger.operators.relational import keep_last, with_computed
+from markledger.relational import keep_last, with_computed
 from markledger.settings import DEFAULTS, Settings
 
 # Of two entries for the same subject the later publication stands; an undated one is earliest.

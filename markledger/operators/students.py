@@ -11,7 +11,7 @@ from markledger.functions.text import yes_no
 from markledger.keys import COHORT, STUDENT, STUDENT_SEMESTER
 from markledger.operators.biodata import with_demographics
 from markledger.operators.cohorts import is_current_sitting, with_current_semester
-from markledger.operators.ordering import number_rows
+from markledger.ordering import number_rows
 from markledger.settings import DEFAULTS, Settings
 
 OVERALL_COLUMNS = (

@@ -10,7 +10,7 @@ from markledger.functions.registers import is_valid_register, rejection_reason
 from markledger.functions.text import is_one_of, normalize_text, strip
 from markledger.keys import COHORT
 from markledger.operators.layouts import tabular_layout, with_name_facts, with_roles
-from markledger.operators.relational import with_computed
+from markledger.relational import with_computed
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.sheets import Sheets
 

@@ -12,7 +12,7 @@ from markledger.functions.text import strip, yes_no
 from markledger.keys import STUDENT
 from markledger.operators.catalog import with_catalog
 from markledger.operators.layouts import id_column
-from markledger.operators.relational import with_computed
+from markledger.relational import with_computed
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.sheets import Sheets
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from markledger.functions.text import ColumnOrName
-from markledger.operators.relational import lookup
+from markledger.relational import lookup
 from markledger.storage import land, pin
 
 

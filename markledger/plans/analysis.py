@@ -15,7 +15,7 @@ from markledger.operators import backlog, classes, outcomes, students
 from markledger.operators.cohorts import report_semesters
 from markledger.operators.master import build_master, master_attempts, master_key
 from markledger.operators.quality import issue_log
-from markledger.operators.relational import lookup
+from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.reports import Report, ReportFolder
 from markledger.sinks.workbooks import ROWS_PER_SHEET, write_workbooks

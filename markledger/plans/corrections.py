@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markledger.keys import COHORT
 from markledger.operators.master import master_attempts
-from markledger.operators.relational import lookup
 from markledger.operators.students import student_tallies
 from markledger.operators.uploads import latest_uploads
 from markledger.plans.consolidation import analyse_blocks, decode_once
+from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.merged import GroupedTable, KeyedTable
 from markledger.storage import pin

@@ -7,12 +7,11 @@ deliveries or in which order those arrive, and a delivery may be merged any numb
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.functions.dates import utc_date
+from markledger.functions.dates import utc_date, utc_new_year
 from markledger.keys import COHORT, SITTING, STUDENT
 from markledger.operators.biodata import identified, normalized
 from markledger.operators.feed import PUBLICATION_ORDER, without_placeholders
@@ -30,8 +29,7 @@ def yearly_deliveries(rows: DataFrame) -> Iterator[DataFrame]:
     (years,) = rows.agg(F.sort_array(F.collect_set(F.year(utc_date(received))))).first()
     for year in years:
         # A range, unlike a test on the year, lets the scan skip the files of other years.
-        start, end = (datetime(n, 1, 1, tzinfo=timezone.utc) for n in (year, year + 1))
-        yield rows.where((received >= start) & (received < end))
+        yield rows.where((received >= utc_new_year(year)) & (received < utc_new_year(year + 1)))
 
 
 class StoredBiodata:

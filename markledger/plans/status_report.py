@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from markledger.keys import COHORT
 from markledger.operators import status
 from markledger.operators.biodata import biodata_by_position
-from markledger.operators.relational import lookup
 from markledger.operators.uploads import latest_uploads
 from markledger.plans.consolidation import decode_once
+from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.reports import Report, ReportFolder
 from markledger.sources.sheets import DecodedSheets

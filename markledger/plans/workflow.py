@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markledger.keys import COHORT
-from markledger.operators.relational import lookup
 from markledger.operators.uploads import latest_uploads, required_inputs
 from markledger.plans.class_report import snapshot_analysis
 from markledger.plans.consolidation import consolidate
+from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.reports import Report, ReportFolder
 

@@ -34,7 +34,7 @@ _SETTINGS = Settings(semester_numbers=tuple(range(1, DEFAULT_SEMESTERS + 1)))
 
 def _landed_analysis(spark: SparkSession, data_dir: str) -> Analysis:
     return Analysis(
-        read_sheets(spark, data_dir),
+        read_sheets(spark, data_dir).with_stored_heads(),
         read_catalog(spark, data_dir),
         read_biodata(spark, data_dir),
         read_cohorts(spark, data_dir),

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.operators.relational import keep_last, lookup
+from markledger.relational import keep_last, lookup
 from markledger.storage import land, matching_paths
 
 _VERSION = "_version"

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.operators.ordering import number_rows
+from markledger.ordering import number_rows
 from markledger.sources.tables import empty_table
 from markledger.storage import matching_paths
 

@@ -24,6 +24,7 @@ from markledger.functions.headers import header_row
 from markledger.functions.text import word_list
 from markledger.sources.workbooks import block_cells, block_rows
 from markledger.sources.xlsx import BLOCK_ROWS
+from markledger.storage import land
 
 HeadStep = Callable[[DataFrame], DataFrame]
 
@@ -32,21 +33,29 @@ def _block_no() -> Column:
     return F.expr(f"row_idx div {BLOCK_ROWS}")
 
 
-def _cell_map(condition: Column) -> Column:
-    """Aggregate the cells of one sheet row, of which the file format allows 16,384 at most."""
-    return F.map_from_entries(F.collect_list(F.when(condition, F.struct("col_idx", "cell_text"))))
+def _cell() -> Column:
+    return F.struct("col_idx", "cell_text")
 
 
 def sheet_tops(cells: DataFrame) -> DataFrame:
-    """Each sheet's ``headers``, ``second_row`` and the number of its last block of rows."""
+    """Each sheet's ``headers``, ``second_row`` and the number of its last block of rows.
+
+    Both rows are gathered by one aggregate, so that branches of a plan which need different ones
+    still share a scan. The file format holds a row to 16,384 cells.
+    """
     row_idx = F.col("row_idx")
+    top_cells = F.collect_list(F.when(row_idx <= 2, F.struct(row_idx, _cell().alias("cell"))))
+
+    def row(number: int) -> Column:
+        return F.map_from_entries(F.filter(top_cells, lambda top: top["row_idx"] == number)["cell"])
+
     return (
-        cells.dropna(subset=["sheet_id", "cell_text"])
+        cells.where("sheet_id IS NOT NULL AND cell_text IS NOT NULL")
         .where((row_idx <= 2) | (row_idx >= BLOCK_ROWS))
         .groupBy("sheet_id")
         .agg(
-            header_row(_cell_map(row_idx == 1)).alias("headers"),
-            _cell_map(row_idx == 2).alias("second_row"),
+            header_row(row(1)).alias("headers"),
+            row(2).alias("second_row"),
             F.max(_block_no()).alias("last_block"),
         )
     )
@@ -66,7 +75,8 @@ class LandedSheets:
         """Cells of a sheet that is not listed are ignored; a sheet without cells stays."""
         listed = result_sheets.select("sheet_id", "cohort_id", "sheet_name", "read_error")
         cells = sheet_cells.select("sheet_id", "row_idx", "col_idx", "cell_text")
-        heads = listed.join(sheet_tops(cells), "sheet_id", "left")
+        # Cells compress so well that Spark would take what is made of them for broadcastable.
+        heads = listed.join(sheet_tops(cells).hint("merge"), "sheet_id", "left")
         return cls(heads, cells.where(F.col("cell_text").isNotNull()))
 
     @classmethod
@@ -90,6 +100,10 @@ class LandedSheets:
         )
         return cls.from_tables(listing, cells)
 
+    def with_stored_heads(self) -> LandedSheets:
+        """Work out the heads now, which saves a scan of the cells in each job that follows."""
+        return LandedSheets(land(self.heads, "heads"), self.cells)
+
     def transform(self, step: HeadStep) -> LandedSheets:
         """Apply a row-by-row step to the heads."""
         return LandedSheets(step(self.heads), self.cells)
@@ -108,7 +122,7 @@ class LandedSheets:
             cells.withColumn("block_no", _block_no())
             .repartition(*block)
             .groupBy(*block, "row_idx")
-            .agg(_cell_map(F.lit(True)).alias("cells"))
+            .agg(F.map_from_entries(F.collect_list(_cell())).alias("cells"))
         )
         blocks = F.sequence(F.lit(0), F.coalesce("last_block", F.lit(0)))
         return rows.join(self.heads.withColumn("block_no", F.explode(blocks)).hint("merge"), block)

@@ -185,7 +185,7 @@ def test_missed_headers_get_their_role_and_others_get_none(spark, sample):
     proposals = {row.header: row.proposal for row in rows}
     roles = {row.header: row.role for row in rows}
     assert roles.items() >= {"roll number": "id", "CODE [N]": "subject", "c.g.p.a": "cgpa"}.items()
-    assert roles.keys().isdisjoint({"name", "s.no", "remarks", "regular", "N"})
+    assert roles.keys() <= {"roll number", "roll no", "CODE [N]", "CODE", "c.g.p.a"}
     assert re.match(proposals["CODE [N]"], "MA201 [1.5]", re.I).groups() == ("MA201", "1.5")
     assert re.match(proposals["roll number"], "Roll  Number", re.I)
 
