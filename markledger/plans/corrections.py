@@ -12,7 +12,7 @@ from markledger.plans.consolidation import analyse_blocks, decode_once
 from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.merged import GroupedTable, KeyedTable
-from markledger.storage import pin
+from markledger.storage import land, pin
 
 _STUDENTS = """
     cohort_id bigint, register_no string, total_subjects_attempted bigint,
@@ -46,7 +46,9 @@ class StoredResults:
         if pending.isEmpty():
             return affected
 
-        blocks = decode_once(uploads, lookup(latest, affected, COHORT, "left_semi"))
+        # Stored, a short list of files is seen to be short, and the others are never shuffled.
+        chosen = land(lookup(latest, affected, COHORT, "left_semi"), "chosen")
+        blocks = decode_once(uploads, chosen)
         master = analyse_blocks(blocks, cohorts, self._settings).master()
         self._students.replace(affected, student_tallies(master_attempts(master)))
         self._applied.upsert(pending)

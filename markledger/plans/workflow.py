@@ -14,6 +14,7 @@ from markledger.plans.consolidation import consolidate
 from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.reports import Report, ReportFolder
+from markledger.storage import land
 
 MISSING_INPUTS = "missing_inputs"
 
@@ -53,6 +54,7 @@ def run_workflow(
     if dry_run:
         return WorkflowResult(readiness)
     with folder.stage("input check"):
+        readiness = land(readiness, "readiness")
         folder.write(Report(MISSING_INPUTS, readiness.where(~F.col("ready"))))
 
     ready = lookup(latest_uploads(uploads), readiness.where("ready"), COHORT, "left_semi")

@@ -38,8 +38,8 @@ def decode_workbooks(
 
     Args:
         uploads: rows of the ``workbook_files`` table.
-        chosen: the ``file_id`` values to decode, if not all. Choosing is done on metadata, so
-            the files' bytes are shuffled only once.
+        chosen: the ``file_id`` values to decode, if not all. Choosing on metadata keeps the
+            files' bytes out of aggregations.
         all_sheets: also read the further sheets of catalog and biodata files, which no
             analysis looks at.
     """
@@ -48,12 +48,13 @@ def decode_workbooks(
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    files = uploads.repartition(tasks, "file_id")
     if chosen is not None:
-        files = files.join(chosen.select("file_id"), "file_id", "left_semi")
+        uploads = uploads.join(chosen.select("file_id"), "file_id", "left_semi")
     sheet_limit = F.when(F.lit(not all_sheets) & ~is_kind(RESULTS), 1).alias("sheet_limit")
-    return files.select(*UPLOAD_COLUMNS, "file_bytes", sheet_limit).mapInArrow(
-        xlsx.decode_batches, from_arrow_schema(xlsx.BLOCK_SCHEMA)
+    return (
+        uploads.select(*UPLOAD_COLUMNS, "file_bytes", sheet_limit)
+        .repartition(tasks, "file_id")
+        .mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.BLOCK_SCHEMA))
     )
 
 

@@ -17,7 +17,7 @@ from markledger.operators.backlog import never_passed, placed_attempts
 from markledger.operators.cohorts import with_cohort_label
 from markledger.operators.feed import without_placeholders
 from markledger.streaming.live import LiveTable, appending, upserting
-from markledger.streaming.thinning import first_sightings
+from markledger.streaming.thinning import first_sightings, partial_sums
 
 LATE_AFTER_HOURS = 72
 
@@ -58,16 +58,22 @@ def live_backlogs(attempts: DataFrame, path: str) -> LiveTable:
 
 def live_publications(attempts: DataFrame, cohorts: DataFrame, path: str) -> LiveTable:
     """The entries, passes and late arrivals per college and day of publication."""
-    dated = attempts.where(F.col("published_at").isNotNull())
-    is_late = hours_between("published_at", "received_at") > LATE_AFTER_HOURS
+    flags = {
+        "entries": F.lit(True),
+        "passes": F.col("pass_flag"),
+        "late_entries": hours_between("published_at", "received_at") > LATE_AFTER_HOURS,
+    }
+    counts = attempts.where(F.col("published_at").isNotNull()).select(
+        *COHORT,
+        utc_date("published_at").alias("published_on"),
+        *(flag.cast("bigint").alias(name) for name, flag in flags.items()),
+    )
+    # Streams get no adaptive skew handling, so a large cohort is reduced before the join.
+    per_cohort = partial_sums(counts, [*COHORT, "published_on"])
     days = (
-        with_cohort_label(dated, cohorts, "college_code")
-        .groupBy("college_code", utc_date("published_at").alias("published_on"))
-        .agg(
-            F.count("*").alias("entries"),
-            F.count_if("pass_flag").alias("passes"),
-            F.count_if(is_late).alias("late_entries"),
-        )
+        with_cohort_label(per_cohort, cohorts, "college_code")
+        .groupBy("college_code", "published_on")
+        .agg(*(F.sum(name).alias(name) for name in flags))
     )
     return upserting(days, path, ["college_code", "published_on"])
 

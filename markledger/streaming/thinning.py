@@ -35,6 +35,12 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return _per_batch(rows, rows.columns, []).dropDuplicates()
 
 
+def partial_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fewer rows with the same sums per key. All other columns must be of type ``bigint``."""
+    measures = rows.drop(*keys).columns
+    return _per_batch(rows, keys, [(name, "sum") for name in measures]).toDF(*keys, *measures)
+
+
 def keep_extremes(rows: DataFrame, value: str) -> DataFrame:
     """Of rows that differ only in ``value``, keep at least the least and the greatest."""
     keys = rows.drop(value).columns
