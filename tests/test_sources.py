@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from markledger.operators.uploads import revision_changes
@@ -9,8 +11,9 @@ from markledger.sources import xlsx
 from markledger.sources.exports import export_records, unusable_exports
 from markledger.sources.files import exports_from_files, uploads_from_files
 from markledger.sources.workbooks import decode_workbooks, sheet_inventory, workbook_cells
-from tests.support.builders import frame, grid, upload, workbook
+from tests.support.builders import frame, grid, store, upload, workbook
 from tests.support.compare import assert_rows
+from tests.support.database import Database
 
 SHARED = [
     '<si><t xml:space="preserve"> 007\n</t></si>',
@@ -83,6 +86,16 @@ def test_damage_stays_within_its_file_or_sheet(spark):
     )
 
 
+def test_no_flipped_byte_fails_the_batch(spark):
+    sound = workbook({"S": grid("a,b\n1,2")}, SHARED)
+    flipped = [
+        sound[:offset] + bytes([sound[offset] ^ bits]) + sound[offset + 1 :]
+        for offset in range(len(sound))
+        for bits in (0x01, 0x04, 0x06, 0x80, 0xFF)
+    ]
+    assert decode(spark, *flipped).select("file_id").distinct().count() == len(flipped)
+
+
 def test_a_long_sheet_is_split_into_blocks_and_rejected_whole_if_its_end_is_damaged(spark):
     length = 2 * xlsx.BLOCK_ROWS + 1
     padding = " " * 600
@@ -126,6 +139,14 @@ def test_csv_records_follow_their_own_header(spark):
     )
 
 
+def test_any_text_is_split_as_the_csv_module_splits_it(spark, tmp_path):
+    draw = Random(2)
+    bodies = ("".join(draw.choices('a1 ,,""\r\n', k=draw.randrange(25))) for _ in range(3000))
+    texts = [f"{HEADER}\n{body}" for body in bodies]
+    database = Database(store(tmp_path, overall_exports=[{"csv_text": text} for text in texts]))
+    assert database.assert_matches(export_records(exports(spark, *texts)), "scan_overall_csv") > 0
+
+
 def test_a_long_quoted_field_is_read_whole(spark):
     note = 'a"' * 200_000
     quoted = note.replace('"', '""')
