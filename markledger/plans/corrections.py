@@ -11,7 +11,7 @@ from markledger.operators.uploads import latest_uploads
 from markledger.plans.consolidation import analyse_blocks, decode_once
 from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
-from markledger.sinks.merged import GroupedTable, KeyedTable
+from markledger.sinks.merged import MergedTable
 from markledger.storage import land, pin
 
 _STUDENTS = """
@@ -24,8 +24,8 @@ class StoredResults:
     """Each student's totals under ``path``, with a record of the uploads that they reflect."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
-        self._students = GroupedTable(spark, f"{path}/students", _STUDENTS, COHORT)
-        self._applied = KeyedTable(spark, f"{path}/applied_uploads", _APPLIED, ["file_path"])
+        self._students = MergedTable(spark, f"{path}/students", _STUDENTS, COHORT)
+        self._applied = MergedTable(spark, f"{path}/applied_uploads", _APPLIED, ["file_path"])
         self._settings = settings
 
     def read(self) -> DataFrame:

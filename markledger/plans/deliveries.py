@@ -15,7 +15,7 @@ from markledger.functions.dates import utc_date, utc_new_year
 from markledger.keys import COHORT, SITTING, STUDENT
 from markledger.operators.biodata import identified, normalized
 from markledger.operators.feed import PUBLICATION_ORDER, without_placeholders
-from markledger.sinks.merged import KeyedTable
+from markledger.sinks.merged import MergedTable
 
 _STUDENTS = "cohort_id bigint, register_no string, bio_id bigint, gender string, community string"
 _GRADES = """
@@ -36,7 +36,7 @@ class StoredBiodata:
     """One row per student: the one with the greatest ``bio_id`` delivered so far."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _STUDENTS, STUDENT)
+        self._table = MergedTable(spark, path, _STUDENTS, STUDENT)
 
     def merge(self, biodata: DataFrame) -> None:
         """Insert new students and apply corrections. An older row that arrives late is ignored."""
@@ -51,7 +51,7 @@ class StandingGrades:
     """One row per sitting: the grade that was published last."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _GRADES, SITTING)
+        self._table = MergedTable(spark, path, _GRADES, SITTING)
 
     def merge(self, entries: DataFrame) -> None:
         """Insert new sittings and apply revaluations, which a late original never overwrites."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,13 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
     No broadcast is forced. Spark broadcasts the table when it finds it small enough, and
@@ -32,16 +39,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     on the keys' hash as well gives the join a partitioning of its own, and so keeps it splittable.
     """
     renamed = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key) == F.col(table_key) for key, table_key in renamed.items()]
+    equals = F.equal_null if null_safe else operator.eq
+    matches = [equals(F.col(key), F.col(table_key)) for key, table_key in renamed.items()]
     matches.append(F.hash(*renamed) == F.hash(*renamed.values()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def keep_last(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *summaries: Column
+) -> DataFrame:
     """Keep, whole, the row of each key that comes last in ``order``; nulls come first there.
 
     This is an aggregation, so the copies of a hot key are reduced before they are shuffled.
+    ``summaries`` are further aggregates over all of the key's rows.
     """
     values = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
+    return rows.groupBy(*keys).agg(last, *summaries).select("*", "_last.*").drop("_last")

@@ -1,32 +1,42 @@
-"""Parquet tables that take updates without being rewritten.
+"""A Parquet table that takes updates without being rewritten.
 
-Each change is one Spark write into a new numbered folder, which counts once Spark has marked it
-``_SUCCESS``. A write that is cut short is therefore never seen, and repeating one only restates
-the same rows. Readers keep the newest version of each key. From time to time the whole table is
-written as a snapshot, after which older folders are no longer read and may be expired by the
-storage's retention policy. A table has one writer at a time.
+Each change is one Spark write into a new numbered folder, holding new rows and the keys whose
+earlier rows they retire. The folder counts once Spark has marked it ``_SUCCESS``, so a write that
+is cut short is never seen, and repeating one only restates the same rows. Reading is an anti join
+against the retired keys, which needs no shuffle while those are few.
+
+From time to time the whole table is written as a snapshot. Older folders are then no longer read,
+and may be expired by the storage's retention policy. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from markledger.relational import keep_last, lookup
-from markledger.storage import land, matching_paths
+from markledger.storage import exists, land, matching_paths
 
 _VERSION = "_version"
-_DELETED = "_deleted"
+_PART = "part"
+_ROWS = "rows"
+_RETIRED = "retired"
+
+
+def _name_fields(folder: str) -> list[str]:
+    return posixpath.basename(folder).split("-")
 
 
 @dataclass(frozen=True)
-class _VersionedTable(ABC):
+class MergedTable:
+    """A stored table whose rows are replaced by key. Null keys equal each other."""
+
     spark: SparkSession
     path: str
     schema: str
@@ -36,49 +46,31 @@ class _VersionedTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned DataFrame."""
         folders = self._live_folders()
-        rows = self._scan(folders)
+        rows = self._scan(folders, _ROWS)
         if len(folders) > 1:
-            rows = self._newest(rows).select(*rows.columns)
-        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
-
-    @abstractmethod
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows that no later version has replaced."""
-
-    def _live_folders(self) -> list[str]:
-        """The last snapshot and the changes after it, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
-        folders = sorted(map(posixpath.dirname, markers))
-        snapshots = [i for i, folder in enumerate(folders) if _name_parts(folder)[1] == "snapshot"]
-        return folders[max(snapshots, default=0) :]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        stored_schema = f"{self.schema}, {_VERSION} bigint, {_DELETED} boolean"
-        return self.spark.read.schema(stored_schema).parquet(*folders)
-
-    def _commit(self, changes: DataFrame) -> None:
-        folders = self._live_folders()
-        version = int(_name_parts(folders[-1])[0]) + 1 if folders else 0
-        self._write(changes, version, "changes")
-        if len(folders) >= self.changes_per_snapshot:
-            self._write(self.read().withColumn(_DELETED, F.lit(False)), version, "snapshot")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        stored = rows.withColumn(_VERSION, F.lit(version)).to(self._scan([]).schema)
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
-
-
-def _name_parts(folder: str) -> list[str]:
-    return posixpath.basename(folder).split("-")
-
-
-class KeyedTable(_VersionedTable):
-    """A table with one row per key. Null keys equal each other."""
+            retired = self._scan(folders[1:], _RETIRED).groupBy(*self.keys)
+            cut_offs = retired.agg(F.max(_VERSION).alias("_since"))
+            rows = lookup(rows, cut_offs, self.keys, null_safe=True)
+            rows = rows.where(F.col(_VERSION) >= F.coalesce("_since", _VERSION))
+        return rows.drop(_VERSION, "_since")
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``deleted`` leave the table."""
-        self._commit(rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted))
+        self._commit(rows, keeps=F.lit(True) if deleted is None else ~deleted, retires=F.lit(True))
+
+    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows``, any number per key, the whole content of the keys in ``groups``."""
+        markers = groups.select(*self.keys, F.lit(True).alias("_marker"))
+        is_row = F.col("_marker").isNull()
+        changes = rows.unionByName(markers, allowMissingColumns=True)
+        self._commit(changes, keeps=is_row, retires=~is_row)
+
+    def merge(
+        self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str] = ()
+    ) -> None:
+        """Insert new keys and update stored ones, writing only the ``superseding`` rows."""
+        winners = self._winners(rows, precedence, locality)
+        self._commit(winners, keeps=F.lit(True), retires=F.col("_is_update"))
 
     def superseding(
         self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str] = ()
@@ -88,35 +80,53 @@ class KeyedTable(_VersionedTable):
         ``locality`` names key columns in which ``rows`` have few of the stored values. Stored
         rows with other values are then dropped as they are scanned, and never shuffled.
         """
+        return self._winners(rows, precedence, locality).select(*rows.columns)
+
+    def _winners(
+        self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str]
+    ) -> DataFrame:
         folders = self._live_folders()
-        stored = self._scan(folders).select(*rows.columns, _VERSION)
+        stored = self._scan(folders, _ROWS).select(*rows.columns, _VERSION)
         if folders and locality:
             area = F.xxhash64(*locality).alias("_area")
             touched = land(rows.select(area).distinct(), "areas")
             stored = lookup(stored.select("*", area), touched, ["_area"], "left_semi").drop("_area")
         contenders = stored.unionByName(rows, allowMissingColumns=True)
-        winners = keep_last(contenders, self.keys, [*precedence, _VERSION])
-        return winners.where(F.col(_VERSION).isNull()).drop(_VERSION)
+        is_update = (F.count(_VERSION) > 0).alias("_is_update")
+        # New rows have no version yet, so they lose a tie with a stored row.
+        last = keep_last(contenders, self.keys, [*precedence, _VERSION], is_update)
+        return last.where(F.col(_VERSION).isNull())
 
-    def merge(
-        self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str] = ()
-    ) -> None:
-        """Insert new keys and update stored ones, writing only the ``superseding`` rows."""
-        self.upsert(self.superseding(rows, precedence, locality))
+    def _live_folders(self) -> list[str]:
+        """The last snapshot and the changes after it, oldest first."""
+        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
+        folders = sorted(map(posixpath.dirname, markers))
+        snapshots = [i for i, folder in enumerate(folders) if _name_fields(folder)[1] == "snapshot"]
+        return folders[max(snapshots, default=0) :]
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self.keys, [_VERSION])
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, {_VERSION} bigint").toNullable()
 
+    def _scan(self, folders: Sequence[str], part: str) -> DataFrame:
+        paths = (f"{folder}/{_PART}={part}" for folder in folders)
+        reader = self.spark.read.schema(self._stored_schema())
+        return reader.parquet(*(path for path in paths if exists(self.spark, path)))
 
-class GroupedTable(_VersionedTable):
-    """A table with any number of rows per key, all of which are replaced together."""
+    def _commit(self, changes: DataFrame, keeps: Column, retires: Column) -> None:
+        """Store the changes that meet ``keeps``; those that meet ``retires`` end earlier rows."""
+        folders = self._live_folders()
+        version = int(_name_fields(folders[-1])[0]) + 1 if folders else 0
+        parts = F.array(F.when(keeps, _ROWS), F.when(retires & F.lit(version > 0), _RETIRED))
+        sorted_out = changes.withColumn(_PART, F.explode(parts)).dropna(subset=[_PART])
+        self._write(sorted_out, version, "changes")
+        if len(folders) >= self.changes_per_snapshot:
+            self._write(self.read().withColumn(_PART, F.lit(_ROWS)), version, "snapshot")
 
-    def replace(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the keys in ``groups``, which may empty some."""
-        cleared = groups.select(*self.keys, F.lit(True).alias(_DELETED))
-        kept = rows.withColumn(_DELETED, F.lit(False))
-        self._commit(kept.unionByName(cleared, allowMissingColumns=True))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
-        return lookup(rows, newest, [*self.keys, _VERSION], "left_semi")
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        (
+            rows.withColumn(_VERSION, F.lit(version))
+            .to(self._stored_schema().add(_PART, "string"))
+            .write.partitionBy(_PART)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+        )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from markledger.sinks.merged import KeyedTable
+from markledger.sinks.merged import MergedTable
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def upserting(
 
     Updates state whole values rather than increments, so replaying a batch is harmless.
     """
-    table = KeyedTable(updates.sparkSession, f"{path}/table", updates.schema.toDDL(), keys)
+    table = MergedTable(updates.sparkSession, f"{path}/table", updates.schema.toDDL(), keys)
     writer = updates.writeStream.foreachBatch(lambda rows, _: table.upsert(rows, deleted))
     return LiveTable(path, writer.outputMode("update"), table.read)
 

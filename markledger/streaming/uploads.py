@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.sinks.merged import GroupedTable, KeyedTable
+from markledger.sinks.merged import MergedTable
 from markledger.sources.workbooks import RESULTS, block_cells, decode_workbooks, is_kind
 from markledger.storage import pin
 from markledger.streaming.live import LiveTable
@@ -21,8 +21,8 @@ class CellStore:
     """The cells of the newest upload to each path, and the list of those uploads."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._uploads = KeyedTable(spark, f"{path}/uploads", _UPLOADS, ["file_path"])
-        self._cells = GroupedTable(spark, f"{path}/cells", _CELLS, ["file_path"])
+        self._uploads = MergedTable(spark, f"{path}/uploads", _UPLOADS, ["file_path"])
+        self._cells = MergedTable(spark, f"{path}/cells", _CELLS, ["file_path"])
 
     def ingest(self, uploads: DataFrame) -> None:
         """Let each upload replace its path's cells, unless the store already has a newer one.

@@ -14,7 +14,7 @@ from markledger.plans.workflow import run_workflow
 from markledger.queries.audits import rejected_register_rows
 from markledger.queries.jobs import publish_report_tables
 from markledger.queries.workbooks import scan_workbook_sheets
-from markledger.sinks.merged import KeyedTable
+from markledger.sinks.merged import MergedTable
 from markledger.sinks.reports import ReportFolder
 from tests.support.builders import frame, grid, mark, sheet_tables, store, upload, utc, workbook
 from tests.support.compare import assert_rows
@@ -153,7 +153,7 @@ def test_corrections_replace_only_their_cohorts_even_after_a_stop(spark, tmp_pat
 
     later = [marks_of(1, "100001,B"), upload("biodata", NO_GENDER, 3)]
     uploads = frame(spark, "workbook_files", [*first, *later])
-    with stopped_at(KeyedTable, "upsert"):
+    with stopped_at(MergedTable, "upsert"):
         results.refresh(uploads, cohorts)
     assert_rows(results.refresh(uploads, cohorts), [(1,), (3,)])
     assert results.refresh(uploads, cohorts).isEmpty()
@@ -178,7 +178,7 @@ def test_a_revaluation_stands_whenever_its_original_arrives(spark, tmp_path):
     revalued = mark("1", None, "A", "C", entry_id=2, published_at=utc(2024, 2, 1))
     stored = StandingGrades(spark, str(tmp_path))
     stored.merge(frame(spark, "mark_entries", [original]))
-    with stopped_at(KeyedTable, "upsert", after=True):
+    with stopped_at(MergedTable, "merge", after=True):
         stored.merge(frame(spark, "mark_entries", [revalued]))
     for entry in (revalued, original):
         stored.merge(frame(spark, "mark_entries", [entry]))

@@ -9,7 +9,7 @@ from xml.dom import minidom
 import pytest
 from pyspark.sql import functions as F
 
-from markledger.sinks.merged import GroupedTable, KeyedTable
+from markledger.sinks.merged import MergedTable
 from markledger.sinks.reports import FILE_FORMATS, Report, ReportFolder
 from markledger.sinks.workbooks import measure_workbooks, write_workbooks
 from markledger.sources.xlsx import Workbook
@@ -125,7 +125,7 @@ def test_long_tables_continue_in_further_workbooks(spark, tmp_path):
 
 
 def test_upserts_deletes_and_snapshots_behave_like_a_dictionary(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], changes_per_snapshot=3)
+    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"], changes_per_snapshot=3)
     assert table.read().collect() == []
     expected = {}
     for changes in ({"a": 1, None: 2}, {"a": 0, "b": 3}, {None: 4}, {"c": 0}, {"a": 5, "b": 0}):
@@ -136,14 +136,17 @@ def test_upserts_deletes_and_snapshots_behave_like_a_dictionary(spark, tmp_path)
 
 
 def test_a_merge_writes_only_what_supersedes_the_stored_rows(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.merge(spark.createDataFrame([("a", 5), ("b", 5), (None, 5)], PAIRS), ["value"])
     delivery = spark.createDataFrame([("a", 5), ("b", 6), ("b", 7), ("c", 1), (None, 4)], PAIRS)
     assert_rows(table.superseding(delivery, ["value"], locality=["key"]), [("b", 7), ("c", 1)])
+    table.merge(delivery, ["value"])
+    assert_rows(table.read(), [("a", 5), ("b", 7), ("c", 1), (None, 5)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/*/part=retired").select("key"), [("b",)])
 
 
 def test_a_write_that_fails_is_never_seen(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(spark.createDataFrame([("a", 1)], PAIRS))
     failing = spark.range(4).selectExpr("'a' AS key", "if(id = 3, raise_error('lost'), 9) AS value")
     with pytest.raises(Exception, match="lost"):
@@ -153,7 +156,7 @@ def test_a_write_that_fails_is_never_seen(spark, tmp_path):
 
 
 def test_groups_are_replaced_whole(spark, tmp_path):
-    table = GroupedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"])
     first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4)], PAIRS)
     table.replace(first, first)
     table.replace(first.where("key != 'c'"), spark.createDataFrame([("a", 9)], PAIRS))

@@ -10,7 +10,7 @@ import pytest
 
 from markledger.operators.feed import feed_attempts
 from markledger.queries import streams
-from markledger.sinks.merged import GroupedTable
+from markledger.sinks.merged import MergedTable
 from markledger.sources.tables import stream_table
 from markledger.streaming.declarations import live_conflicts
 from markledger.streaming.marks import live_backlogs
@@ -120,7 +120,7 @@ def test_an_unreadable_upload_empties_its_path_and_an_older_one_is_ignored(spark
         return streams.stream_workbook_ingest(spark, str(tmp_path), str(tmp_path / "output"))
 
     assert arrive(2, workbook({"S": grid("a,b")})).first().cells == 2
-    with stopped_at(GroupedTable, "replace", after=True):
+    with stopped_at(MergedTable, "replace", after=True):
         arrive(3, b"junk")
     inventory = arrive(1, workbook({"S": grid("old")}))
     assert_rows(inventory.drop("file_path"), [(3, 1, False, 0, 0)])
