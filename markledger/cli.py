@@ -23,7 +23,7 @@ from markledger.sinks.reports import COHORTS_PER_FOLDER, FILE_FORMATS, ReportFol
 from markledger.sources.files import exports_from_files, uploads_from_files
 from markledger.sources.tables import empty_table, read_parquet
 from markledger.sources.workbooks import BIODATA, KINDS, RESULTS
-from markledger.storage import matching_paths, read_text
+from markledger.storage import has_match, read_text
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def _uploads(spark: SparkSession, args: argparse.Namespace, required: Sequence[s
     absent = [
         f"{kind} ({locations.get(kind, 'not given')})"
         for kind in required
-        if kind not in locations or not matching_paths(spark, locations[kind])
+        if kind not in locations or not has_match(spark, locations[kind])
     ]
     if absent:
         raise FileNotFoundError(", ".join(absent))

@@ -15,6 +15,7 @@ from markledger.functions.dates import utc_month
 from markledger.functions.text import join_sorted
 from markledger.keys import COHORT, ENROLMENT, STUDENT, STUDENT_SEMESTER
 from markledger.operators.feed import without_placeholders
+from markledger.operators.students import with_all_clear
 from markledger.ordering import number_rows
 from markledger.relational import lookup
 
@@ -48,17 +49,38 @@ def outstanding_arrears(attempts: DataFrame) -> DataFrame:
     )
 
 
-def arrear_sheet(attempts: DataFrame, semesters: Sequence[int]) -> DataFrame:
-    """One row per student, in order of first appearance, with a backlog count per semester."""
-    per_semester = attempts.groupBy(*STUDENT_SEMESTER).agg(
+def _semester_standings(attempts: DataFrame) -> DataFrame:
+    """Per student and semester, placeholders included, the tallies and the number ``owed``."""
+    return attempts.groupBy(*STUDENT_SEMESTER).agg(
+        F.count("subject_code").alias("attempted"),
+        F.count_if("pass_flag").alias("passed"),
         F.size(never_passed(F.col("subject_code"))).alias("owed"),
         F.min("entry_order").alias("first_entry"),
     )
-    counts = (
-        F.sum(F.when(F.col("semester") == n, F.col("owed")).otherwise(0)).alias(f"arrear_sem_{n}")
-        for n in semesters
+
+
+def _owed_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("owed")).otherwise(0))
+
+
+def student_backlogs(attempts: DataFrame) -> DataFrame:
+    """Every student's attempts, passes, ``all_clear`` flag and ``backlog`` over all semesters."""
+    return with_all_clear(
+        _semester_standings(attempts)
+        .groupBy(*STUDENT)
+        .agg(
+            F.sum("attempted").alias("total_subjects_attempted"),
+            F.sum("passed").alias("total_subjects_passed"),
+            _owed_where(F.col("semester").isNotNull()).alias("backlog"),
+        )
     )
-    students = per_semester.groupBy(*STUDENT).agg(*counts, F.min("first_entry").alias("arrival"))
+
+
+def arrear_sheet(attempts: DataFrame, semesters: Sequence[int]) -> DataFrame:
+    """One row per student, in order of first appearance, with a backlog count per semester."""
+    counts = (_owed_where(F.col("semester") == n).alias(f"arrear_sem_{n}") for n in semesters)
+    arrival = F.min("first_entry").alias("arrival")
+    students = _semester_standings(attempts).groupBy(*STUDENT).agg(*counts, arrival)
     return number_rows(students, COHORT, ["arrival"]).drop("arrival")
 
 

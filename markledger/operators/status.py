@@ -10,9 +10,8 @@ from markledger.functions.headers import leftmost
 from markledger.functions.registers import is_numeric_register, normalize_register
 from markledger.functions.text import empty_to_null, normalize_token, translate
 from markledger.keys import COHORT, STUDENT
-from markledger.operators.backlog import owed_subjects
+from markledger.operators.backlog import student_backlogs
 from markledger.operators.biodata import DEMOGRAPHICS
-from markledger.operators.students import student_tallies
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.sheets import Sheets
 
@@ -131,8 +130,7 @@ def summary_order() -> list[Column]:
 
 def reconcile(attempts: DataFrame, statuses: DataFrame) -> DataFrame:
     """Set three meanings of clear side by side: never failed, no backlog, and declared clear."""
-    backlogs = owed_subjects(attempts).groupBy(*STUDENT).agg(F.sum(F.size("owed")).alias("backlog"))
-    marks = student_tallies(attempts).join(backlogs, list(STUDENT), "left").fillna(0, ["backlog"])
+    marks = student_backlogs(attempts)
     status, all_clear, backlog = F.col("status"), F.col("all_clear"), F.col("backlog")
     finding = (
         F.when(all_clear.isNull(), "no_marks")

@@ -24,7 +24,7 @@ def _sortable_semester() -> Column:
     return F.coalesce("semester", F.lit(UNKNOWN_SEMESTER))
 
 
-def _with_all_clear(students: DataFrame) -> DataFrame:
+def with_all_clear(students: DataFrame) -> DataFrame:
     """All clear means some attempt and no failure. A later pass never undoes a failure."""
     attempted = F.col("total_subjects_attempted")
     all_clear = (attempted > 0) & (attempted == F.col("total_subjects_passed"))
@@ -49,7 +49,7 @@ def _statements(attempts: DataFrame) -> DataFrame:
 def _per_student(statements: DataFrame, *extra: Column) -> DataFrame:
     recency = F.struct(_sortable_semester(), "last_entry")
     regular = F.col("is_arrear") == "N"
-    return _with_all_clear(
+    return with_all_clear(
         statements.groupBy(*STUDENT).agg(
             F.sum("attempted").alias("total_subjects_attempted"),
             F.sum("passed").alias("total_subjects_passed"),
@@ -63,7 +63,7 @@ def _per_student(statements: DataFrame, *extra: Column) -> DataFrame:
 
 def student_tallies(attempts: DataFrame) -> DataFrame:
     """Per student, the attempts, the passes, the ``first_entry`` and the ``all_clear`` flag."""
-    return _with_all_clear(
+    return with_all_clear(
         attempts.groupBy(*STUDENT).agg(
             F.count("subject_code").alias("total_subjects_attempted"),
             F.count_if("pass_flag").alias("total_subjects_passed"),

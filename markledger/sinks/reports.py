@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructType
 
 from markledger.concurrency import side_by_side
 from markledger.functions.text import ColumnOrName
-from markledger.storage import exists, read_text, write_text
+from markledger.storage import exists, has_match, read_text, write_text
 
 COHORTS_PER_FOLDER = 1_000
 FILE_FORMATS = ("csv", "parquet")
@@ -61,6 +61,7 @@ class ReportFolder:
     Each subfolder holds a range of ``cohorts_per_folder`` cohort ids. One cohort can thus be read
     without scanning the others, while millions of small cohorts do not make millions of files.
     With 1, every cohort has its own folder. Part files, in name order, continue each other.
+    A CSV report without rows is a single file that holds the header.
     """
 
     spark: SparkSession
@@ -84,7 +85,17 @@ class ReportFolder:
         location, layout_file = self._locations(report.name)
         if exists(self.spark, location) and not exists(self.spark, layout_file):
             raise FileExistsError(f"{location} exists and was not written as a report")
+        layout = {
+            "schema": report.rows.schema.jsonValue(),
+            "format": self.file_format,
+            "owner": report.owner,
+            "ids_per_folder": self.cohorts_per_folder,
+        }
         write_text(self.spark, layout_file, "")
+        self._write_rows(report, location)
+        write_text(self.spark, layout_file, json.dumps(layout))
+
+    def _write_rows(self, report: Report, location: str) -> None:
         owner = F.col(report.owner)
         order = [owner, *report.sort_keys()]
         (
@@ -96,13 +107,8 @@ class ReportFolder:
             .options(partitionOverwriteMode="static", **_WRITE_OPTIONS[self.file_format])
             .save(location, self.file_format, mode="overwrite")
         )
-        layout = {
-            "schema": report.rows.schema.jsonValue(),
-            "format": self.file_format,
-            "owner": report.owner,
-            "ids_per_folder": self.cohorts_per_folder,
-        }
-        write_text(self.spark, layout_file, json.dumps(layout))
+        if self.file_format == "csv" and not has_match(self.spark, f"{location}/{_FOLDER}=*"):
+            write_text(self.spark, f"{location}/empty.csv", ",".join(report.rows.columns) + "\n")
 
     def read(self, name: str, owner_id: int | None = None) -> DataFrame:
         """Read a report back with the types it was written with, for one cohort or for all.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from markledger.ordering import number_rows
 from markledger.sources.tables import empty_table
-from markledger.storage import matching_paths
+from markledger.storage import has_match
 
 SOLE_COHORT = 1
 
@@ -39,7 +39,7 @@ def uploads_from_files(spark: SparkSession, locations: Mapping[str, str]) -> Dat
     found = [
         _scan(spark, location, "*.[xX][lL][sS]*").withColumn("kind", F.lit(kind))
         for kind, location in locations.items()
-        if matching_paths(spark, location)
+        if has_match(spark, location)
     ]
     if not found:
         return empty_table(spark, "workbook_files")
@@ -55,7 +55,7 @@ def exports_from_files(spark: SparkSession, location: str) -> DataFrame:
     Raises:
         FileNotFoundError: if there is nothing at the location.
     """
-    if not matching_paths(spark, location):
+    if not has_match(spark, location):
         raise FileNotFoundError(location)
     return _numbered(_scan(spark, location, "*.[cC][sS][vV]"), ["path"], "export_id").selectExpr(
         "export_id", "cohort_id", "path AS file_path", "modificationTime AS saved_at",

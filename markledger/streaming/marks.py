@@ -47,8 +47,9 @@ def live_backlogs(attempts: DataFrame, path: str) -> LiveTable:
     Passes are remembered as well as failures, because a pass may arrive before its failure.
     """
     owed = never_passed(F.struct("semester", "subject_code")).alias("owed")
-    students = placed_attempts(attempts).groupBy(*STUDENT).agg(owed)
-    backlogs = students.select(
+    ever_failed = F.bool_or(~F.col("pass_flag")).alias("ever_failed")
+    students = placed_attempts(attempts).groupBy(*STUDENT).agg(owed, ever_failed)
+    backlogs = students.where("ever_failed").select(
         *STUDENT,
         F.size("owed").cast("bigint").alias("backlog"),
         F.array_min("owed.semester").alias("oldest_semester"),

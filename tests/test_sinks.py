@@ -7,8 +7,10 @@ import zipfile
 from xml.dom import minidom
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from markledger.sinks import xlsx
 from markledger.sinks.merged import MergedTable
 from markledger.sinks.reports import FILE_FORMATS, Report, ReportFolder
 from markledger.sinks.workbooks import measure_workbooks, write_workbooks
@@ -68,6 +70,13 @@ def test_writing_again_drops_vanished_cohorts_and_spares_other_files(spark, tmp_
     assert (tmp_path / "mine.txt").read_text() == "kept"
 
 
+def test_an_empty_report_still_has_its_header(spark, tmp_path):
+    folder = ReportFolder(spark, str(tmp_path))
+    folder.write(Report("notes", notes(spark, [])))
+    assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["cohort_id,line,note\n"]
+    assert folder.read("notes").collect() == folder.read("notes", 1).collect() == []
+
+
 def test_a_folder_that_is_no_report_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes").mkdir()
     (tmp_path / "notes" / "mine.txt").write_text("kept")
@@ -124,6 +133,22 @@ def test_long_tables_continue_in_further_workbooks(spark, tmp_path):
     assert_rows(measure_workbooks(folder, "books"), sizes)
 
 
+def test_a_task_that_dies_while_packing_leaves_only_whole_workbooks(spark, tmp_path, monkeypatch):
+    pack_sheet = xlsx._pack_sheet
+
+    def die_on_first_attempt(*args) -> None:
+        pack_sheet(*args)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    monkeypatch.setattr(xlsx, "_pack_sheet", die_on_first_attempt)
+    sheet = Report("notes", notes(spark, [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]), ["line"])
+    folder = ReportFolder(spark, str(tmp_path))
+    write_workbooks(folder, "books", [sheet])
+    assert sorted(path.name for path in (tmp_path / "books").iterdir()) == ["1.xlsx", "2.xlsx"]
+    assert_rows(measure_workbooks(folder, "books"), [(1, 1, "notes", 2), (2, 1, "notes", 1)])
+
+
 def test_upserts_deletes_and_snapshots_behave_like_a_dictionary(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), PAIRS, ["key"], changes_per_snapshot=3)
     assert table.read().collect() == []
