@@ -29,6 +29,8 @@ def local_config(cores: int) -> dict[str, str]:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
         # By default every sort and aggregation of every task would claim 32 MB or more at once.
         "spark.buffer.pageSize": "2m",
+        # With one session there is nothing to isolate, and generated code is compiled only once.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

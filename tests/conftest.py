@@ -20,8 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             **local_config(os.cpu_count()),
             # Every task gets a second attempt, as on a cluster.
             "spark.master": "local[*,2]",
-            # On inputs this small, the optimising compiler costs more time than it saves.
-            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
