@@ -50,8 +50,9 @@ def is_passing_grade(grade: Column, settings: Settings = DEFAULTS) -> Column:
 
 def result_from_grade(grade: ColumnOrName, settings: Settings = DEFAULTS) -> Column:
     """``Pass`` or ``Fail`` for a known grade, null for anything else."""
-    results = {name.upper(): FAIL for name in settings.fail_grades}
-    results |= {name.upper(): PASS for name in settings.pass_grades}
+    results = {name.upper(): PASS for name in settings.pass_grades}
+    for name in settings.fail_grades:
+        results.setdefault(name.upper(), FAIL)
     return F.coalesce(translate(grade, results), translate(normalize_token(grade), results))
 
 

@@ -56,8 +56,9 @@ def rejected_rows(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
 def _grade_cells(rows: DataFrame, settings: Settings) -> DataFrame:
     """Unpivot student rows over their subject columns; a row without any stays as it is."""
     cells = rows.select("*", F.inline_outer("subjects"))
-    graded = with_computed(cells, {"grade": strip(F.try_element_at("cells", "col_idx"))})
-    return with_computed(graded, {"grade_result": result_from_grade("grade", settings)})
+    typed = F.try_element_at("cells", "col_idx")
+    graded = with_computed(cells, {"grade_result": result_from_grade(typed, settings)})
+    return graded.withColumn("grade", strip(typed))
 
 
 def attempts_and_placeholders(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

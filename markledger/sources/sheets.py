@@ -111,21 +111,20 @@ class LandedSheets:
     def rows(self, first_row: int, last_col: int | None = None) -> DataFrame:
         """The rows from ``first_row`` on. Columns after ``last_col`` need not be read.
 
-        Cells are shuffled once, by sheet and block of rows, which serves both to assemble the
-        rows and to meet their head. A very long sheet is thereby spread over many tasks.
+        Cells that are stored together are combined into rows before any shuffle. Rows then meet
+        their head by sheet and block of rows, which spreads a very long sheet over many tasks.
         """
         cells = self.cells.where(F.col("row_idx") >= first_row)
         if last_col is not None:
             cells = cells.where(F.col("col_idx") <= last_col)
-        block = ["sheet_id", "block_no"]
         rows = (
-            cells.withColumn("block_no", _block_no())
-            .repartition(*block)
-            .groupBy(*block, "row_idx")
+            cells.groupBy("sheet_id", "row_idx")
             .agg(F.map_from_entries(F.collect_list(_cell())).alias("cells"))
+            .withColumn("block_no", _block_no())
         )
         blocks = F.sequence(F.lit(0), F.coalesce("last_block", F.lit(0)))
-        return rows.join(self.heads.withColumn("block_no", F.explode(blocks)).hint("merge"), block)
+        head_per_block = self.heads.withColumn("block_no", F.explode(blocks))
+        return rows.join(head_per_block.hint("merge"), ["sheet_id", "block_no"])
 
 
 @dataclass(frozen=True)
