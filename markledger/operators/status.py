@@ -65,7 +65,7 @@ def declared_in_sheets(sheets: Sheets) -> DataFrame:
     raw_result = empty_to_null(normalize_token(F.try_element_at("cells", "result_col")))
     return (
         sheets.transform(with_results)
-        .rows(first_row=2)
+        .rows()
         .withColumns({"register_no": register_no, "raw_result": raw_result})
         .where(is_numeric_register(F.col("register_no")))
         .select(*sheets.key, "row_idx", *STUDENT, "raw_result")

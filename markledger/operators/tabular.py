@@ -34,7 +34,7 @@ def _body_rows(sheets: Sheets, settings: Settings) -> DataFrame:
         return tables.withColumn("layout", tabular_layout())
 
     values = {name: F.try_element_at("cells", column) for name, column in _VALUE_COLUMNS.items()}
-    rows = sheets.transform(tabular_heads).rows(first_row=2)
+    rows = sheets.transform(tabular_heads).rows()
     return with_computed(rows, {"register_no": strip(values["raw_id"])}).withColumns(values)
 
 

@@ -18,6 +18,10 @@ from markledger.sources.sheets import Sheets
 
 ATTEMPT = "attempt"
 
+# The last column that matters below the name.
+GRADE_COL = 3
+_NAME_ROW = 2
+
 # The wording of the issue log for each kind of faulty row.
 ROW_ISSUES = {
     "bad_semester": ("Unrecognised semester value '%s' at row %d", "semester_text", "row_idx"),
@@ -53,7 +57,7 @@ def row_verdicts(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
         for col_idx, name in enumerate(_CELLS, start=1)
     }
     verdict = (
-        F.when(F.concat(*_CELLS) == "", None)
+        F.when((F.col("row_idx") == _NAME_ROW) | (F.concat(*_CELLS) == ""), None)
         .when(_starts_with("semester_text", "sem"), "header")
         .when(F.col("semester").isNull(), "bad_semester")
         .when(F.col("code_text") == "", "missing_code")
@@ -65,7 +69,7 @@ def row_verdicts(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
         F.when(F.col("verdict") == fault, F.format_string(*wording))
         for fault, wording in ROW_ISSUES.items()
     )
-    rows = sheets.transform(vertical_heads).rows(first_row=3, last_col=len(_CELLS))
+    rows = sheets.transform(vertical_heads).rows()
     rows = with_computed(rows, {**texts, "semester": to_whole_number(F.col("cells")[1])})
     return (
         with_computed(rows, {"verdict": verdict})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from markledger.operators.biodata import clean_biodata
 from markledger.operators.catalog import clean_catalog
 from markledger.operators.feed import feed_attempts
+from markledger.operators.vertical import GRADE_COL
 from markledger.sinks.reports import ReportFolder
 from markledger.sources.sheets import LandedSheets
 from markledger.sources.tables import read_table
@@ -40,6 +41,11 @@ def read_sheets(spark: SparkSession, data_dir: str) -> LandedSheets:
     )
 
 
+def read_vertical_sheets(spark: SparkSession, data_dir: str) -> LandedSheets:
+    """The landed sheets, cut to the columns that the single-student layout uses."""
+    return read_sheets(spark, data_dir).up_to_column(GRADE_COL)
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded workbook, superseded ones too."""
     return read_table(spark, data_dir, "workbook_files")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markledger.operators import biodata, catalog
 from markledger.operators.vertical import attempt_rows
-from markledger.queries.inputs import read_biodata, read_catalog, read_sheets
+from markledger.queries.inputs import read_biodata, read_catalog, read_vertical_sheets
 from markledger.queries.sheets import detect_subject_columns
 from markledger.sources.tables import read_table
 
@@ -19,7 +19,7 @@ def clean_subject_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects on single-student sheets that the catalog lacks or gives no credit."""
-    attempts = attempt_rows(read_sheets(spark, data_dir))
+    attempts = attempt_rows(read_vertical_sheets(spark, data_dir))
     return catalog.catalog_gaps(attempts, read_catalog(spark, data_dir))
 
 

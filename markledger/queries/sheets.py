@@ -11,7 +11,13 @@ from markledger.keys import STUDENT
 from markledger.operators import layouts, status, tabular, vertical
 from markledger.operators.cohorts import with_current_semester
 from markledger.operators.master import build_master
-from markledger.queries.inputs import read_biodata, read_catalog, read_cohorts, read_sheets
+from markledger.queries.inputs import (
+    read_biodata,
+    read_catalog,
+    read_cohorts,
+    read_sheets,
+    read_vertical_sheets,
+)
 from markledger.settings import Settings
 from markledger.sources.sheets import sheet_tops
 from markledger.sources.tables import read_table
@@ -76,13 +82,13 @@ def result_from_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vertical_row_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of single-student sheets as an attempt, a header or a fault with its message."""
-    verdicts = vertical.row_verdicts(read_sheets(spark, data_dir))
+    verdicts = vertical.row_verdicts(read_vertical_sheets(spark, data_dir))
     return verdicts.select("sheet_id", "row_idx", "verdict", "issue")
 
 
 def _vertical_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     cohorts = read_cohorts(spark, data_dir)
-    sheets = read_sheets(spark, data_dir).transform(
+    sheets = read_vertical_sheets(spark, data_dir).transform(
         lambda heads: with_current_semester(heads, cohorts)
     )
     return vertical.vertical_attempts(sheets, read_catalog(spark, data_dir))

@@ -5,7 +5,7 @@ Both forms offer the same three views, so the layout operators are written once:
 * ``heads``: one row per sheet, with ``sheet_id``, ``cohort_id``, ``sheet_name``, ``read_error``,
   the header row ``headers`` and the map ``second_row``;
 * ``cells``: one row per cell that holds a value;
-* ``rows()``: one row per sheet row, with the map ``cells`` and every column of its head.
+* ``rows()``: one row per sheet row after the first, with the map ``cells`` and its head's columns.
 
 ``transform`` adds columns to the heads or filters them. What is worked out there once per sheet
 then comes with each of the sheet's rows.
@@ -108,17 +108,19 @@ class LandedSheets:
         """Apply a row-by-row step to the heads."""
         return LandedSheets(step(self.heads), self.cells)
 
-    def rows(self, first_row: int, last_col: int | None = None) -> DataFrame:
-        """The rows from ``first_row`` on. Columns after ``last_col`` need not be read.
+    def up_to_column(self, last_col: int) -> LandedSheets:
+        """The same sheets for a reader that looks no further than ``last_col`` below the heads."""
+        return LandedSheets(self.heads, self.cells.where(F.col("col_idx") <= last_col))
+
+    def rows(self) -> DataFrame:
+        """The rows below the first.
 
         Cells that are stored together are combined into rows before any shuffle. Rows then meet
         their head by sheet and block of rows, which spreads a very long sheet over many tasks.
         """
-        cells = self.cells.where(F.col("row_idx") >= first_row)
-        if last_col is not None:
-            cells = cells.where(F.col("col_idx") <= last_col)
         rows = (
-            cells.groupBy("sheet_id", "row_idx")
+            self.cells.where(F.col("row_idx") > 1)
+            .groupBy("sheet_id", "row_idx")
             .agg(F.map_from_entries(F.collect_list(_cell())).alias("cells"))
             .withColumn("block_no", _block_no())
         )
@@ -159,9 +161,13 @@ class DecodedSheets:
         """Apply a row-by-row step to the heads."""
         return DecodedSheets(step(self.blocks))
 
-    def rows(self, first_row: int, last_col: int | None = None) -> DataFrame:
-        """The rows from ``first_row`` on. They are stored whole, so ``last_col`` saves nothing."""
-        return block_rows(self.blocks).where(F.col("row_idx") >= first_row)
+    def up_to_column(self, last_col: int) -> DecodedSheets:
+        """The same sheets. Their rows are stored whole, so fewer columns would save nothing."""
+        return self
+
+    def rows(self) -> DataFrame:
+        """The rows below the first."""
+        return block_rows(self.blocks).where(F.col("row_idx") > 1)
 
 
 Sheets = LandedSheets | DecodedSheets
