@@ -10,6 +10,7 @@ from markledger.keys import COHORT, STUDENT
 from markledger.operators.biodata import DEMOGRAPHICS, with_demographics
 from markledger.operators.cohorts import with_cohort_label
 from markledger.operators.feed import regular_sittings, without_placeholders
+from markledger.ordering import number_rows
 from markledger.settings import DEFAULTS, Settings
 
 # Sketches of 2**14 registers have a standard error of 0.8%.
@@ -28,19 +29,17 @@ def subject_outcomes(attempts: DataFrame) -> DataFrame:
     """Per cohort, semester and subject, the distinct students and the passing attempts.
 
     Repeated passes all count, so the percentage can exceed 100. Placeholders form a row with a
-    null subject. The numbering window sees one row per subject in a cohort's curriculum.
+    null subject. ``position`` numbers a cohort's rows by semester and subject, nulls last.
     """
-    listing = Window.partitionBy(*COHORT).orderBy(
-        F.asc_nulls_last("semester"), F.asc_nulls_last("subject_code")
-    )
-    return (
+    outcomes = (
         attempts.groupBy(*COHORT, "semester", "subject_code")
         .agg(
             F.count_distinct("register_no").alias("total"), F.count_if("pass_flag").alias("passed")
         )
         .withColumn("pass_pct", percentage("passed", "total"))
-        .withColumn("position", F.row_number().over(listing).cast("bigint"))
     )
+    order = [F.asc_nulls_last("semester"), F.asc_nulls_last("subject_code")]
+    return number_rows(outcomes, COHORT, order)
 
 
 def semester_overview(attempts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.functions.grades import grade_points, normalize_grade, result_from_points
@@ -10,9 +10,10 @@ from markledger.functions.headers import first_text, header_row
 from markledger.functions.numbers import format_average, to_whole_number
 from markledger.functions.text import strip, yes_no
 from markledger.keys import STUDENT
+from markledger.operators.averages import earns_credit
 from markledger.operators.catalog import with_catalog
 from markledger.operators.layouts import id_column
-from markledger.relational import with_computed
+from markledger.relational import lookup, with_computed
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.sheets import Sheets
 
@@ -90,7 +91,7 @@ def vertical_attempts(
     """The attempts with their points, result and catalog data.
 
     The sheets must carry ``current_semester``. Every attempt of an earlier semester counts as an
-    arrear, as these sheets list only what was sat in the current session.
+    arrear, even a pass at the first sitting.
     """
     return (
         with_catalog(attempt_rows(sheets, settings), catalog)
@@ -100,35 +101,31 @@ def vertical_attempts(
     )
 
 
-def _gpa_sums(settings: Settings) -> tuple[Column, Column]:
-    """The sums of weighted points and of credits over the passes of the current semester."""
+def sheet_gpa(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The credit-weighted GPA of each sheet's current semester as text, and the credits behind it.
+
+    Failed subjects are left out of both sums, as are subjects that the catalog places in another
+    semester. The GPA is null if nothing is left.
+    """
     current = F.col("current_semester")
     qualifies = (
         (F.col("semester") == current)
         & (F.coalesce("catalog_semester", current) == current)
-        & (F.col("grade_point") >= settings.pass_points)
-        & (F.col("credit") > 0)
+        & earns_credit(settings)
     )
     credit = F.when(qualifies, F.col("credit")).otherwise(0.0)
-    return F.sum(credit * F.col("grade_point")), F.sum(credit)
-
-
-def sheet_gpa(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The credit-weighted GPA of each sheet as text, and the credits behind it.
-
-    Failed subjects are left out of both sums, as are subjects that the catalog places in another
-    semester. The GPA is null if nothing is left.
-    """
-    weighted_points, credits = _gpa_sums(settings)
-    gpa = format_average(F.try_divide(weighted_points, credits))
-    return attempts.groupBy("sheet_id", *STUDENT).agg(credits.alias("credits"), gpa.alias("gpa"))
+    gpa = format_average(F.try_divide(F.sum(credit * F.col("grade_point")), F.sum(credit)))
+    return attempts.groupBy("sheet_id", *STUDENT).agg(
+        F.sum(credit).alias("credits"), gpa.alias("gpa")
+    )
 
 
 def with_sheet_gpa(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Put the sheet's GPA on each of its attempts in the current semester, failed ones too.
 
-    The window spans one student's sheet, which the file format holds to 1,048,576 rows.
+    It is joined back rather than taken over a window, because a long table under a title banner
+    is also read as one student's sheet.
     """
-    sheet = Window.partitionBy("sheet_id")
-    gpa = format_average(F.try_divide(*(total.over(sheet) for total in _gpa_sums(settings))))
-    return attempts.withColumn("gpa", F.when(F.col("semester") == F.col("current_semester"), gpa))
+    gpas = sheet_gpa(attempts, settings).select("sheet_id", "gpa")
+    is_current = F.col("semester") == F.col("current_semester")
+    return lookup(attempts, gpas, ["sheet_id"]).withColumn("gpa", F.when(is_current, F.col("gpa")))

@@ -88,10 +88,11 @@ class Analysis:
             semesters = report_semesters(attempts, self.cohorts, self.settings)
             return backlog.arrear_sheet(attempts, semesters)
 
-        (overall, clear), arrears = side_by_side(master.sparkSession, [per_student, backlog_sheet])
+        jobs = [per_student, backlog_sheet, lambda: outcomes.subject_outcomes(attempts)]
+        (overall, clear), arrears, subjects = side_by_side(master.sparkSession, jobs)
         contents = (
             (master, master_key(master)),
-            (outcomes.subject_outcomes(attempts), ["position"]),
+            (subjects, ["position"]),
             (students.semester_summary(attempts), ["register_no", "semester"]),
             (overall.select(*students.OVERALL_COLUMNS), ["register_no"]),
             (classes.class_performance(overall, settings=self.settings), ["position"]),

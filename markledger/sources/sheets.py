@@ -75,7 +75,7 @@ class LandedSheets:
         """Cells of a sheet that is not listed are ignored; a sheet without cells stays."""
         listed = result_sheets.select("sheet_id", "cohort_id", "sheet_name", "read_error")
         cells = sheet_cells.select("sheet_id", "row_idx", "col_idx", "cell_text")
-        # Cells compress so well that Spark would take what is made of them for broadcastable.
+        # Cells compress so well that Spark could underestimate the tops and broadcast them.
         heads = listed.join(sheet_tops(cells).hint("merge"), "sheet_id", "left")
         return cls(heads, cells.where(F.col("cell_text").isNotNull()))
 
@@ -105,7 +105,7 @@ class LandedSheets:
         return LandedSheets(land(self.heads, "heads"), self.cells)
 
     def transform(self, step: HeadStep) -> LandedSheets:
-        """Apply a row-by-row step to the heads."""
+        """Apply a step that adds columns to the heads or filters them."""
         return LandedSheets(step(self.heads), self.cells)
 
     def up_to_column(self, last_col: int) -> LandedSheets:
@@ -158,7 +158,7 @@ class DecodedSheets:
         return block_cells(self.blocks.select("sheet_id", "rows"))
 
     def transform(self, step: HeadStep) -> DecodedSheets:
-        """Apply a row-by-row step to the heads."""
+        """Apply a step that adds columns to the heads or filters them."""
         return DecodedSheets(step(self.blocks))
 
     def up_to_column(self, last_col: int) -> DecodedSheets:

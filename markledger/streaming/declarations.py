@@ -28,6 +28,7 @@ def live_status_counts(
 
     A status can only rise. So the stream notes the first time that a student reaches each
     level, and those at a level are those who reached it less those who reached the next.
+    ``biodata`` must stay the same for the life of the table; after correcting it, use a new path.
     """
     levels = F.explode(F.sequence(F.lit(0), F.col("precedence"))).alias("level")
     arrivals = first_sightings(
