@@ -41,28 +41,38 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file, such as a configuration."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small UTF-8 file."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file, such as a configuration."""
+    return read_bytes(spark, path).decode("utf-8-sig")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """This application's own folder under the shared checkpoint folder; it goes when Spark ends."""
     context = spark.sparkContext
