@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markledger.llm.components import connected_components
+from markledger.graphs import connected_components
 from markledger.llm.documents import keep_rows, pick_rows
 from markledger.llm.shingles import private_counts, set_summaries, with_shingles
 from markledger.llm.staging import stage
@@ -230,7 +230,7 @@ class JaccardJoin:
     def _components(self) -> DataFrame:
         """The classes that have a link, each with its ``component``."""
         known = self._links_to_centres()
-        components = connected_components(known.union(self._links_between_stars(known)))
+        components = connected_components(known.union(self._links_between_stars(known)), stage)
         return stage(self._classes.join(components, "node"), "components")
 
     def _grouped_rows(self) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markledger.llm.documents import doc_id, whole_text
-from markledger.llm.key_formats import is_signed_token, private_key_at_start
+from markledger.llm.key_formats import OPENSSH_MAGIC, is_signed_token, private_key_at_start
 from markledger.llm.workers import Columns, map_slabs, ship_package
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -104,14 +104,13 @@ def _end_of_digits(lines: list[re.Match], digits: int) -> int:
 
 # DER begins with the byte 0x30, and OpenSSH keys with a fixed name. The look-behinds keep the
 # search out of the middle of other data.
-_BASE64_DIGIT = "[A-Za-z0-9+/]"
+_BASE64 = ("[A-Za-z0-9+/]", 6, _from_base64)
+_HEX = ("[0-9A-Fa-f]", 4, _from_hex)
 _ENCODINGS = (
-    _Encoding(
-        rf"M(?:(?<!{_BASE64_DIGIT}M)|(?<=\\nM))[C-I]{_BASE64_DIGIT}{{38}}",
-        _BASE64_DIGIT, 6, _from_base64,
-    ),
-    _Encoding("b3BlbnNzaC1rZXktdjEA", _BASE64_DIGIT, 6, _from_base64),
-    _Encoding(r"30(?<![0-9A-Fa-f]30)[0-9A-Fa-f]{30}", "[0-9A-Fa-f]", 4, _from_hex),
+    _Encoding(r"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\nM))[C-I][A-Za-z0-9+/]{38}", *_BASE64),
+    _Encoding(base64.b64encode(OPENSSH_MAGIC).decode(), *_BASE64),
+    _Encoding(r"30(?<![0-9A-Fa-f]30)[0-9A-Fa-f]{30}", *_HEX),
+    _Encoding(f"(?i){OPENSSH_MAGIC.hex()}", *_HEX),
 )
 
 
