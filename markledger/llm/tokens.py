@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import string
-from array import array
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from markledger.llm.arrays import Ragged, Words, follows, is_space
+from markledger.llm.arrays import Ragged, Words, follows, is_space, offsets_of
+from markledger.llm.workers import slabs
 
-# The memory of one worker holds this many words of up to this many bytes: under 100 MB.
+# A worker remembers the first so many words of up to so many bytes. Frequent words turn up early.
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 4096
+_BYTES_PER_CALL = 1 << 14
 
 _IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
@@ -37,32 +37,33 @@ class WordwiseTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
         self._cuts_words = not any(token.normalized for token in added)
-        self._cuts_words &= self.encode(pa.array([_PROBE])).values.tobytes() == b"".join(
-            self._tokenize([_PROBE.encode()])
-        )
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        probe = pa.array([_PROBE])
+        self._cuts_words &= self.encode(probe).to_binary().equals(self._tokenize(probe))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word on its own. Unlike a batch call, this starts no threads."""
+        packed = [pa.array([], pa.large_binary())]
+        for slab in slabs(words, _BYTES_PER_CALL):
+            texts = words[slab].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+            packed.append(Ragged(np.array(encoding.ids, np.uint32), offsets_of(lengths)).to_binary())
+        return pa.concat_arrays(packed)
 
     def _ids_of_words(self, vocabulary: pa.Array) -> Ragged:
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        unknown = (n for n, ids in enumerate(packed) if ids is None)
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
-            for n, ids in zip(places, self._tokenize([words[n] for n in places]), strict=True):
-                packed[n] = ids
-                if len(words[n]) <= _LONGEST_REMEMBERED:
-                    self._known[words[n]] = ids
-        # Frequent words turn up early, so it is the latest arrivals that make room.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        ids = Ragged.of_bytes(pa.array(packed, pa.large_binary()))
+        places = pc.index_in(vocabulary, self._known_words)
+        new_words = vocabulary.filter(places.is_null())
+        new_ids = self._tokenize(new_words)
+        packed = pc.replace_with_mask(self._known_ids.take(places), places.is_null(), new_ids)
+        if room := _REMEMBERED_WORDS - len(self._known_words):
+            short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
+            self._known_words = pa.concat_arrays([self._known_words, new_words.filter(short)[:room]])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(short)[:room]])
+        ids = Ragged.of_bytes(packed)
         return Ragged(ids.values.view(np.uint32), ids.offsets // 4)
 
     def encode(self, texts: pa.Array) -> Ragged:

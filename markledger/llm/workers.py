@@ -53,7 +53,11 @@ def slabs(values: pa.Array, limit: int = SLAB_BYTES) -> Iterator[slice]:
 
 
 def map_slabs(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: str = "text"
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    sized_by: str = "text",
+    limit: int = SLAB_BYTES,
 ) -> DataFrame:
     """Apply ``work`` to slabs of ``rows``. It returns the columns of ``schema``, by name."""
     ship_package(rows.sparkSession)
@@ -62,7 +66,7 @@ def map_slabs(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab in slabs(batch[sized_by]):
+            for slab in slabs(batch[sized_by], limit):
                 yield pa.RecordBatch.from_pydict(work(batch[slab]), fields)
 
     return rows.mapInArrow(run, result)
