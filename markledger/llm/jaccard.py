@@ -80,7 +80,7 @@ class JaccardJoin:
         return named.select("class_a", "class_b", "overlap", jaccard)
 
     def members(self) -> DataFrame:
-        """Each row's ``doc_id``, its ``class_id`` in ``links``, and its ``n_links`` to other rows."""
+        """Each row's ``doc_id``, its ``class_id`` in ``links``, and ``n_links`` to other rows."""
         ends = self._all_links.select("a", "b")
         partners = ends.union(ends.select("b", "a")).toDF("node", "b")
         sized = lookup(partners, _side(self._classes.select("node", "rows"), "b"), ["b"])
@@ -208,7 +208,7 @@ class JaccardJoin:
         return self._counted(meetings.filter("a != b"))
 
     def _links_between_stars(self, known: DataFrame) -> DataFrame:
-        """All links but those within a *star*: sets that are ``known`` to be linked with one set."""
+        """All links but those within a *star*: the sets ``known`` to be linked with one set."""
         spokes = known.select(F.explode(F.array("a", "b")).alias("node"), "b")
         spokes = lookup(spokes, known.groupBy("b").count(), ["b"], "inner")
         stars = spokes.groupBy("node").agg(F.max(F.struct("count", "b"))["b"].alias("star"))

@@ -27,7 +27,7 @@ from markledger.storage import read_text
 
 
 class Slots(NamedTuple):
-    """Places for ``pieces`` of one length, ``per_sequence`` side by side in consecutive sequences."""
+    """Places for ``pieces`` of one length, ``per_sequence`` in each of a run of sequences."""
 
     length: int
     first_rank: int
@@ -134,7 +134,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("pieces.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -162,7 +162,9 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
 

@@ -141,7 +141,7 @@ def _confirmed_findings(text: str) -> Iterator[Finding]:
 
 
 def find_secrets(text: str) -> list[Finding]:
-    """All findings by their start. At the same start, the ``PATTERN_KINDS`` come first, in order."""
+    """All findings by their start. At the same start the ``PATTERN_KINDS`` lead, in order."""
     findings = [*_pattern_findings(text), *_confirmed_findings(text)]
     return sorted(findings, key=lambda finding: finding.start)
 

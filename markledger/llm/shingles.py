@@ -54,7 +54,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     counts = np.maximum(lengths - padding, np.minimum(lengths, 1))
     offsets = offsets_of(counts)
     shifts = offsets_of(lengths + padding)[:-1] - offsets[:-1]
-    bags = Ragged(hashes[np.arange(offsets[-1]) + np.repeat(shifts, counts)].view(np.int64), offsets)
+    starts = np.arange(offsets[-1]) + np.repeat(shifts, counts)
+    bags = Ragged(hashes[starts].view(np.int64), offsets)
     for bag in bags.sequences():
         bag.sort()
     is_new = _differs_from_last(bags.values)

@@ -65,7 +65,7 @@ def _long_runs(chunks: Iterable[Sequence[int]], min_words: int) -> Iterator[tupl
         yield run_start, run_end
 
 
-def _without(text: bytes, runs: Iterable[tuple[int, int]]) -> tuple[str, list[tuple[int, int]], int]:
+def _without(text: bytes, runs: Iterable[tuple[int, int]]) -> tuple[str, list[tuple], int]:
     """The text without these byte ranges, the same ranges in code points, and their total."""
     kept, spans, done, position = [], [], 0, 0
     for start, end in runs:
@@ -103,7 +103,7 @@ def remove_repeated_passages(
     def cut(slab: pa.RecordBatch) -> Columns:
         places = (Ragged.of_lists(slab[name]).sequences() for name in ("start", "end", "words"))
         results = [
-            _without(text.tobytes(), _long_runs(zip(*(part.tolist() for part in chunks)), min_words))
+            _without(text.tobytes(), _long_runs(zip(*(row.tolist() for row in chunks)), min_words))
             for text, *chunks in zip(Ragged.of_bytes(slab["text"]).sequences(), *places)
         ]
         text, spans, removed = zip(*results, strict=True)

@@ -51,7 +51,8 @@ class WordwiseTokenizer:
             texts = words[slab].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-            packed.append(Ragged(np.array(encoding.ids, np.uint32), offsets_of(lengths)).to_binary())
+            ids = Ragged(np.array(encoding.ids, np.uint32), offsets_of(lengths))
+            packed.append(ids.to_binary())
         return pa.concat_arrays(packed)
 
     def _ids_of_words(self, vocabulary: pa.Array) -> Ragged:
@@ -61,7 +62,8 @@ class WordwiseTokenizer:
         packed = pc.replace_with_mask(self._known_ids.take(places), places.is_null(), new_ids)
         if room := _REMEMBERED_WORDS - len(self._known_words):
             short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
-            self._known_words = pa.concat_arrays([self._known_words, new_words.filter(short)[:room]])
+            admitted = new_words.filter(short)[:room]
+            self._known_words = pa.concat_arrays([self._known_words, admitted])
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(short)[:room]])
         ids = Ragged.of_bytes(packed)
         return Ragged(ids.values.view(np.uint32), ids.offsets // 4)

@@ -44,7 +44,8 @@ def sha1_base32(data: bytes) -> str:
 def serialize(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those ``fields`` that have a value, and with its block's length and digest."""
     checks = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **checks}.items() if value is not None]
+    given = {**fields, **checks}
+    lines = [f"{name}: {value}" for name, value in given.items() if value is not None]
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
 
 

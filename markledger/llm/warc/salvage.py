@@ -55,7 +55,7 @@ def _next_mark(stream: BinaryIO, offset: int, size: int) -> int:
 
 
 def _open_member(stream: BinaryIO, offset: int) -> tuple[BinaryIO, int, int]:
-    """The content of a gzip member whose checksum holds, the content's size, and the member's end."""
+    """The content of a gzip member whose checksum holds, its size, and the member's end."""
     inflater, held, size, end = zlib.decompressobj(wbits=31), [], 0, offset
     while not inflater.eof:
         compressed = read_at(stream, end, _STEP)

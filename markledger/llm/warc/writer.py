@@ -37,7 +37,9 @@ def _record_id(page_id: int | None, payload_digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{payload_digest}').urn}>"
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, holder: int | None, date: str) -> bytes:
+def _record(
+    page_id: int | None, url: str | None, payload: bytes, holder: int | None, date: str
+) -> bytes:
     digest = sha1_base32(payload)
     fields = {
         "WARC-Type": "response",

@@ -40,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def slabs(values: pa.Array, limit: int = SLAB_BYTES) -> Iterator[slice]:
-    """Stretches of texts or lists of at most ``limit`` bytes or items; a longer one stands alone."""
+    """Runs of texts or lists with up to ``limit`` bytes or items; a longer one stands alone."""
     is_list = pa.types.is_nested(values.type)
     sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)

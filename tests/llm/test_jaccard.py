@@ -75,7 +75,8 @@ def test_groups_links_and_members_against_all_pairs(spark, width, percent):
     assert bag((*sorted(row[:2]), row.overlap) for row in join.links().collect()) == bag(
         (a, b, common) for (a, b), common in pairs.items() if (class_of[a], class_of[b]) == (a, b)
     )
-    assert bag(join.members()) == bag((n, class_of[n], sum(n in pair for pair in pairs)) for n in sets)
+    n_links = {n: sum(n in pair for pair in pairs) for n in sets}
+    assert bag(join.members()) == bag((n, class_of[n], n_links[n]) for n in sets)
 
 
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):

@@ -5,7 +5,13 @@ import re
 
 import pytest
 
-from markledger.llm.licenses import LICENSE_NAMES, SHORT_NOTICES, Notice, NoticeFinder, scan_licenses
+from markledger.llm.licenses import (
+    LICENSE_NAMES,
+    SHORT_NOTICES,
+    Notice,
+    NoticeFinder,
+    scan_licenses,
+)
 from markledger.llm.queries import license_notices
 from tests.llm.support import ODD_ROWS, bag, fold
 
@@ -62,7 +68,8 @@ def test_names_count_only_as_whole_consecutive_words(text):
     n_words, matches = NoticeFinder(LICENSE_NAMES).scan(text)
     assert n_words == len(words_of(text))
     assert [(word, label) for label, _, _, word, _, _ in matches] == named_places(text)
-    assert all(" ".join(words_of(text[start:end])) == phrase for _, phrase, *_, start, end in matches)
+    for _, phrase, *_, start, end in matches:
+        assert " ".join(words_of(text[start:end])) == phrase
 
 
 def test_a_misspelt_notice_is_found_with_its_span_and_edits():
@@ -90,7 +97,8 @@ def test_seeds_lose_no_match_that_brute_force_finds():
         phrase = notice.phrase
         for _ in range(draw.randint(0, 5)):
             at = draw.randrange(len(phrase) + 1)
-            phrase = phrase[:at] + draw.choice(["", "e", "é", " "]) + phrase[at + draw.randint(0, 1) :]
+            inserted, removed = draw.choice(["", "e", "é", " "]), draw.randint(0, 1)
+            phrase = phrase[:at] + inserted + phrase[at + removed :]
         text = draw.choice(["", "a ", "it is "]) + phrase + draw.choice(["", " v", " version two"])
         words = words_of(text)
         stretches = (" ".join(words[a:b]) for b in range(len(words) + 1) for a in range(b))

@@ -56,10 +56,12 @@ def loads_of(places):
     return sorted(loads.values())
 
 
-def test_the_query_has_the_librarys_ids_in_best_fit_places(spark, sample_dir, sample_texts, tokenizer_dir):
+def test_the_query_has_the_librarys_ids_in_best_fit_places(
+    spark, sample_dir, sample_texts, tokenizer_dir
+):
     rows = packed_pieces(spark, sample_dir).collect()
     pieces = expected_pieces(sample_texts.items(), tokenizer_dir / PACKING_TOKENIZER, 2048)
-    assert bag(row[:5] for row in rows) == bag((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
+    assert bag(row[:5] for row in rows) == bag((*place, zlib.crc32(ids)) for *place, ids in pieces)
     loads = loads_of((row.sequence_id, row.offset, row.length) for row in rows)
     assert loads == best_fit_loads([row.length for row in rows], 2048)
 
@@ -81,7 +83,7 @@ def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 25)))
 def test_the_plan_equals_best_fit_piece_by_piece(histogram):
     plan = plan_slots(histogram, 30)
-    seats = [(slots, n, *divmod(n, slots.per_sequence)) for slots in plan for n in range(slots.pieces)]
+    seats = [(run, n, *divmod(n, run.per_sequence)) for run in plan for n in range(run.pieces)]
     ranks = sorted((slots.length, slots.first_rank + n) for slots, n, _, _ in seats)
     assert ranks == sorted((length, n) for length, total in histogram.items() for n in range(total))
     places = (

@@ -43,7 +43,8 @@ def test_measures_of_random_and_odd_texts(spark):
     parts = ["a", "b", "A", "é#", " ", " ", "\n", "\r\n", "\x0b", "\x1c", "\x85", " "]
     rows = [(n, "".join(draw.choices(parts, k=n % 60))) for n in range(600)]
     rows += [row[:2] for row in ODD_ROWS]
-    assert bag(assess_quality(corpus(spark, rows)), *MEASURES) == bag(measured(*row) for row in rows)
+    report = assess_quality(corpus(spark, rows))
+    assert bag(report, *MEASURES) == bag(measured(*row) for row in rows)
 
 
 def test_a_value_at_a_limit_passes(spark):
@@ -77,7 +78,7 @@ def test_the_prior_recovers_the_distribution_of_host_rates(spark):
     draw = np.random.default_rng(1)
     sizes = draw.integers(1, 200, 4000)
     failed = draw.binomial(sizes, draw.beta(4, 16, len(sizes)))
-    hosts = spark.createDataFrame(zip(sizes.tolist(), failed.tolist()), "documents long, failed long")
+    hosts = spark.createDataFrame(zip(sizes.tolist(), failed.tolist()), ["documents", "failed"])
     assert fit_prior(hosts) == pytest.approx((0.2, 20), rel=0.1)
 
 

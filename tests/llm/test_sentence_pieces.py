@@ -92,6 +92,7 @@ def test_odd_rows_and_an_empty_table(spark, odd_docs, no_docs, model_path):
     path = str(model_path)
     back = decode_documents(encode_documents(odd_docs, path), path)
     assert bag(back) == bag((n, (text or "").replace("▁", " ")) for n, text, _ in ODD_ROWS)
-    odd_ids = spark.createDataFrame([(1, None), (2, [1, None, 264, 2])], "doc_id long, ids array<int>")
+    rows = [(1, None), (2, [1, None, 264, 2])]
+    odd_ids = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert bag(decode_documents(odd_ids, path)) == bag([(1, ""), (2, "a")])
     assert encode_documents(no_docs, path).collect() == []

@@ -44,7 +44,8 @@ def test_shares_follow_weights_and_only_the_changed_shard_trades_keys(spark):
         for shard, weight in weights.items():
             share = sum(n for shards, n in moves.items() if shards[place] == shard) / 40_000
             assert share == pytest.approx(weight / sum(weights.values()), abs=0.01)
-    assert all(before in (removed, 1) and heavier in (before, 0) for before, removed, heavier in moves)
+    for before, removed, heavier in moves:
+        assert before in (removed, 1) and heavier in (before, 0)
 
 
 @pytest.mark.parametrize("shards", [0, {}, {0: 0}, {0: float("nan")}, {0: float("inf")}])

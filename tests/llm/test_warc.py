@@ -35,7 +35,7 @@ MEMBERS = [gzip.compress(record, mtime=0) for record in RECORDS]
 
 def pages_of(spark, rows):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    return pages.withColumns(dict.fromkeys(("payload", "content", "holder", "path"), F.lit("extra")))
+    return pages.withColumns(dict.fromkeys(("payload", "content", "holder", "path"), F.lit("x")))
 
 
 def summary(page_id, html, refers_to=None):
@@ -70,7 +70,8 @@ def test_odd_pages_survive_and_equal_payloads_revisit_the_largest_id(spark, tmp_
         (2, "http://c.example/\r\nWARC-Type: revisit", nested), (3, None, None), (4, "", ""),
         (5, "u", long), (5, "u", long),
     ]
-    index = write_archives(pages_of(spark, rows), str(tmp_path / "a b"), compress=compress, file_bytes=1)
+    pages = pages_of(spark, rows)
+    index = write_archives(pages, str(tmp_path / "a b"), compress=compress, file_bytes=1)
     assert bag(index, "records") == {(1,): len(rows)}
     entries = read_archives(list_archives(spark, str(tmp_path / "a b"))).collect()
     assert bag([entry[name] for name in SUMMARY] for entry in entries) == bag(
@@ -100,7 +101,8 @@ def test_a_retried_task_doubles_no_record(spark, tmp_path, set_conf):
 
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     pages = spark.range(500, numPartitions=1).selectExpr("id AS page_id", "string(id) AS html")
-    index = write_archives(pages.withColumn("url", failing_once("page_id")), str(tmp_path), file_bytes=9000)
+    pages = pages.withColumn("url", failing_once("page_id"))
+    index = write_archives(pages, str(tmp_path), file_bytes=9000)
     assert bag(read_archives(index), "page_id") == bag([n] for n in range(500))
 
 
@@ -162,5 +164,6 @@ def test_each_failed_check_names_its_gap(middle, problem):
 @pytest.mark.parametrize("held_bytes", [100, 3000, 1 << 20])
 def test_a_file_compressed_as_a_whole_reads_alike_at_any_size(monkeypatch, held_bytes):
     monkeypatch.setattr(salvage_module, "HELD_MEMBER_BYTES", held_bytes)
-    entries = entries_of(gzip.compress(b"".join([*RECORDS[:5], b"junk", *RECORDS[5:]])) + MEMBERS[0])
+    whole = gzip.compress(b"".join([*RECORDS[:5], b"junk", *RECORDS[5:]]))
+    entries = entries_of(whole + MEMBERS[0])
     assert blocks_of(entries) == [*BLOCKS, BLOCKS[0]] and len(entries) == len(BLOCKS) + 2
