@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from markledger.functions.text import ColumnOrName
 from markledger.relational import lookup
-from markledger.storage import land, pin
+from markledger.storage import byte_setting, estimated_bytes, land, pin
 
 
 def _rows_before(window: WindowSpec) -> Column:
@@ -26,7 +26,8 @@ def number_rows(
     """Add a column that numbers each group's rows from 1, without gaps, in ``order``.
 
     The rows are sorted across all partitions and checkpointed at once, so that a lost executor
-    cannot move a row to another partition after the partitions have been counted.
+    cannot move a row to another partition after the partitions have been counted. They are
+    returned in that order, so whoever writes them need not sort them across partitions again.
     """
     placed = pin(
         rows.repartitionByRange(*group, *order)
@@ -41,7 +42,13 @@ def number_rows(
         .select(*piece, (earlier + 1 - F.col("_first_serial")).alias("_shift"))
     )
     position = (F.col("_serial") + F.col("_shift")).alias(name)
-    return placed.join(land(shifts, "shifts"), piece, "left").select(*rows.columns, position)
+    shifts = land(shifts, "shifts")
+    limit = byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    if estimated_bytes(shifts) <= limit:
+        numbered = placed.join(F.broadcast(shifts), piece, "left")
+    else:
+        numbered = placed.join(shifts, piece, "left").orderBy("_serial")
+    return numbered.select(*rows.columns, position)
 
 
 def rank_descending(

@@ -36,11 +36,11 @@ class StoredBiodata:
     """One row per student: the one with the greatest ``bio_id`` delivered so far."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, _STUDENTS, STUDENT)
+        self._table = MergedTable(spark, path, _STUDENTS, STUDENT, locality=COHORT)
 
     def merge(self, biodata: DataFrame) -> None:
         """Insert new students and apply corrections. An older row that arrives late is ignored."""
-        self._table.merge(normalized(identified(biodata, "bio_id")), ["bio_id"], locality=COHORT)
+        self._table.merge(normalized(identified(biodata, "bio_id")), ["bio_id"])
 
     def read(self) -> DataFrame:
         """The stored students."""
@@ -51,12 +51,12 @@ class StandingGrades:
     """One row per sitting: the grade that was published last."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, _GRADES, SITTING)
+        self._table = MergedTable(spark, path, _GRADES, SITTING, locality=["exam_session"])
 
     def merge(self, entries: DataFrame) -> None:
         """Insert new sittings and apply revaluations, which a late original never overwrites."""
         grades = without_placeholders(entries).select(*SITTING, *PUBLICATION_ORDER, "grade")
-        self._table.merge(grades, PUBLICATION_ORDER, locality=["semester", "exam_session"])
+        self._table.merge(grades, PUBLICATION_ORDER)
 
     def read(self) -> DataFrame:
         """The stored sittings."""

@@ -1,58 +1,87 @@
-"""A Parquet table that takes updates without being rewritten.
+"""A Parquet table that takes updates at a cost that follows their size, not its own.
 
-Each change is one Spark write into a new numbered folder, holding new rows and the keys whose
-earlier rows they retire. The folder counts once Spark has marked it ``_SUCCESS``, so a write that
-is cut short is never seen, and repeating one only restates the same rows. Reading is an anti join
-against the retired keys, which needs no shuffle while those are few.
+Rows are divided into *areas* by the hash of some key columns. A change adds a *layer* to the areas
+that it touches, holding new rows and the keys whose earlier rows they retire. It counts once a
+manifest lists it, so a write that is cut short is never seen, and repeating one only restates the
+same rows. Reading is a join against the retired keys, which needs no shuffle while those are few.
 
-From time to time the whole table is written as a snapshot. Older folders are then no longer read,
-and may be expired by the storage's retention policy. A table has one writer at a time.
+When an area has too many layers, its newer ones are merged. An older layer joins in only once
+those after it have half its size, so a row is rewritten a logarithmic number of times. Folders
+that the last manifest does not list are never read again, and are left to whoever manages storage.
 """
 
 from __future__ import annotations
 
-import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from markledger.relational import keep_last, lookup
-from markledger.storage import exists, land, matching_paths
+from markledger.storage import Manifests, land, matching_sizes
 
 _VERSION = "_version"
+_AREA = "area"
 _PART = "part"
 _ROWS = "rows"
 _RETIRED = "retired"
 
+# A new table gets one area for so many shuffle partitions, and at least so many areas.
+_AREA_SCALE = 16
 
-def _name_fields(folder: str) -> list[str]:
-    return posixpath.basename(folder).split("-")
+
+class _Layer(NamedTuple):
+    """What one write put into one area: its folder, and the bytes of each part there."""
+
+    folder: str
+    sizes: dict[str, int]
+
+
+_Layers = dict[int, list[_Layer]]
+
+
+class _State(NamedTuple):
+    """The next version, the fixed number of areas, and each area's live layers, oldest first."""
+
+    version: int
+    areas: int
+    layers: _Layers
+
+
+def _worth_merging(layers: Sequence[_Layer]) -> int:
+    """The place of the oldest layer that has at most twice the size of all that follow it."""
+    sizes = [sum(layer.sizes.values()) for layer in layers]
+    outgrown = (n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :]))
+    return next(outgrown, len(sizes) - 2)
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table whose rows are replaced by key. Null keys equal each other."""
+    """A stored table whose rows are replaced by key. Null keys equal each other.
+
+    ``locality`` names the key columns that decide a row's area, by default the first. Choose ones
+    of which a delivery has few values. A table has one writer at a time.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    changes_per_snapshot: int = 16
+    locality: Sequence[str] = ()
+    max_layers: int = 16
+
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return self._state().version == 0
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not affect the returned DataFrame."""
-        folders = self._live_folders()
-        rows = self._scan(folders, _ROWS)
-        if len(folders) > 1:
-            retired = self._scan(folders[1:], _RETIRED).groupBy(*self.keys)
-            cut_offs = retired.agg(F.max(_VERSION).alias("_since"))
-            rows = lookup(rows, cut_offs, self.keys, null_safe=True)
-            rows = rows.where(F.col(_VERSION) >= F.coalesce("_since", _VERSION))
-        return rows.drop(_VERSION, "_since")
+        return self._standing(self._state().layers).drop(_VERSION)
 
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``deleted`` leave the table."""
@@ -65,68 +94,116 @@ class MergedTable:
         changes = rows.unionByName(markers, allowMissingColumns=True)
         self._commit(changes, keeps=is_row, retires=~is_row)
 
-    def merge(
-        self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str] = ()
-    ) -> None:
+    def merge(self, rows: DataFrame, precedence: Sequence[str]) -> None:
         """Insert new keys and update stored ones, writing only the ``superseding`` rows."""
-        winners = self._winners(rows, precedence, locality)
-        self._commit(winners, keeps=F.lit(True), retires=F.col("_is_update"))
+        self._commit(self._winners(rows, precedence), F.lit(True), retires=F.col("_is_update"))
 
-    def superseding(
-        self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str] = ()
-    ) -> DataFrame:
-        """Each key's last row by ``precedence``, unless the table has held one at least as late.
+    def superseding(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        """Each key's last row by ``precedence``, unless the table holds one at least as late.
 
-        ``locality`` names key columns in which ``rows`` have few of the stored values. Stored
-        rows with other values are then dropped as they are scanned, and never shuffled.
+        Only the areas of ``rows`` are read. In those, stored rows of another locality are dropped
+        as they are scanned, and never shuffled.
         """
-        return self._winners(rows, precedence, locality).select(*rows.columns)
-
-    def _winners(
-        self, rows: DataFrame, precedence: Sequence[str], locality: Sequence[str]
-    ) -> DataFrame:
-        folders = self._live_folders()
-        stored = self._scan(folders, _ROWS).select(*rows.columns, _VERSION)
-        if folders and locality:
-            area = F.xxhash64(*locality).alias("_area")
-            touched = land(rows.select(area).distinct(), "areas")
-            stored = lookup(stored.select("*", area), touched, ["_area"], "left_semi").drop("_area")
+        return self._winners(rows, precedence).select(*rows.columns)
+
+    def _winners(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        stored = self._neighbours(rows).select(*rows.columns, _VERSION)
         contenders = stored.unionByName(rows, allowMissingColumns=True)
         is_update = (F.count(_VERSION) > 0).alias("_is_update")
         # New rows have no version yet, so they lose a tie with a stored row.
         last = keep_last(contenders, self.keys, [*precedence, _VERSION], is_update)
         return last.where(F.col(_VERSION).isNull())
 
-    def _live_folders(self) -> list[str]:
-        """The last snapshot and the changes after it, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
-        folders = sorted(map(posixpath.dirname, markers))
-        snapshots = [i for i, folder in enumerate(folders) if _name_fields(folder)[1] == "snapshot"]
-        return folders[max(snapshots, default=0) :]
+    def _neighbours(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, retired ones too, that have the locality of one of ``rows``."""
+        state = self._state()
+        if not state.layers:
+            return self._scan({}, _ROWS)
+        place = self._place().alias("_place")
+        touched = land(rows.select(place).distinct(), "places")
+        (areas,) = touched.agg(F.collect_set(F.pmod("_place", state.areas))).first()
+        stored = self._scan({area: state.layers.get(area, []) for area in areas}, _ROWS)
+        return lookup(stored.select("*", place), touched, ["_place"], "left_semi")
+
+    def _place(self) -> Column:
+        schema, names = self._stored_schema(), self.locality or self.keys[:1]
+        return F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in names))
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, {_VERSION} bigint").toNullable()
 
-    def _scan(self, folders: Sequence[str], part: str) -> DataFrame:
-        paths = (f"{folder}/{_PART}={part}" for folder in folders)
-        reader = self.spark.read.schema(self._stored_schema())
-        return reader.parquet(*(path for path in paths if exists(self.spark, path)))
+    def _state(self) -> _State:
+        version, manifest = Manifests(self.spark, self.path).latest()
+        if manifest is None:
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            return _State(0, max(_AREA_SCALE, partitions // _AREA_SCALE), {})
+        listed = manifest["layers"].items()
+        layers = {int(area): [_Layer(*layer) for layer in own] for area, own in listed}
+        return _State(version, manifest["areas"], layers)
+
+    def _publish(self, state: _State, kept: _Layers, written: dict[int, _Layer]) -> _State:
+        layers = kept | {area: [*kept.get(area, ()), layer] for area, layer in written.items()}
+        manifest = {"areas": state.areas, "layers": layers}
+        Manifests(self.spark, self.path).publish(state.version, manifest)
+        return _State(state.version + 1, state.areas, layers)
+
+    def _scan(self, layers: _Layers, part: str) -> DataFrame:
+        paths = (
+            f"{self.path}/{layer.folder}/{_AREA}={area}/{_PART}={part}"
+            for area, own in layers.items()
+            for layer in own
+            if part in layer.sizes
+        )
+        return self.spark.read.schema(self._stored_schema()).parquet(*paths)
+
+    def _retirements(self, layers: _Layers) -> DataFrame:
+        """For each retired key, the version from which its rows count."""
+        return self._scan(layers, _RETIRED).groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
+
+    def _standing(self, layers: _Layers) -> DataFrame:
+        """The rows of these layers that none of them retires."""
+        rows = self._scan(layers, _ROWS)
+        later = {area: own[1:] for area, own in layers.items()}
+        if not any(later.values()):
+            return rows
+        cut_offs = self._retirements(later).withColumnRenamed(_VERSION, "_since")
+        rows = lookup(rows, cut_offs, self.keys, null_safe=True)
+        return rows.where(F.col(_VERSION) >= F.coalesce("_since", _VERSION)).drop("_since")
 
     def _commit(self, changes: DataFrame, keeps: Column, retires: Column) -> None:
         """Store the changes that meet ``keeps``; those that meet ``retires`` end earlier rows."""
-        folders = self._live_folders()
-        version = int(_name_fields(folders[-1])[0]) + 1 if folders else 0
-        parts = F.array(F.when(keeps, _ROWS), F.when(retires & F.lit(version > 0), _RETIRED))
+        state = self._state()
+        parts = F.array(F.when(keeps, _ROWS), F.when(retires & F.lit(state.version > 0), _RETIRED))
         sorted_out = changes.withColumn(_PART, F.explode(parts)).dropna(subset=[_PART])
-        self._write(sorted_out, version, "changes")
-        if len(folders) >= self.changes_per_snapshot:
-            self._write(self.read().withColumn(_PART, F.lit(_ROWS)), version, "snapshot")
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        written = self._write(sorted_out.withColumn(_VERSION, F.lit(state.version)), state)
+        self._compact(self._publish(state, state.layers, written))
+
+    def _compact(self, state: _State) -> None:
+        """Merge the newer layers of the areas that have too many. Rows keep their versions."""
+        crowded = {area: own for area, own in state.layers.items() if len(own) > self.max_layers}
+        if not crowded:
+            return
+        kept = {area: own[: _worth_merging(own)] for area, own in crowded.items()}
+        merged = {area: own[len(kept[area]) :] for area, own in crowded.items()}
+        rows = self._standing(merged).withColumn(_PART, F.lit(_ROWS))
+        still_needed = {area: own for area, own in merged.items() if kept[area]}
+        retired = self._retirements(still_needed).withColumn(_PART, F.lit(_RETIRED))
+        written = self._write(rows.unionByName(retired, allowMissingColumns=True), state)
+        self._publish(state, state.layers | kept, written)
+
+    def _write(self, rows: DataFrame, state: _State) -> dict[int, _Layer]:
+        """Write a new folder, and return the layer that it holds for each area."""
+        folder = f"{state.version:010d}-{uuid.uuid4().hex}"
         (
-            rows.withColumn(_VERSION, F.lit(version))
-            .to(self._stored_schema().add(_PART, "string"))
-            .write.partitionBy(_PART)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+            rows.to(self._stored_schema().add(_PART, "string"))
+            .withColumn(_AREA, F.pmod(self._place(), state.areas))
+            .hint("rebalance", _AREA)
+            .write.partitionBy(_AREA, _PART)
+            .parquet(f"{self.path}/{folder}")
         )
+        layers: dict[int, _Layer] = {}
+        parts = matching_sizes(self.spark, f"{self.path}/{folder}/{_AREA}=*/{_PART}=*")
+        for path, size in parts.items():
+            area, part = re.search(rf"{_AREA}=(\d+)/{_PART}=(\w+)$", path).groups()
+            layers.setdefault(int(area), _Layer(folder, {})).sizes[part] = size
+        return layers

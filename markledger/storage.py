@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from bisect import bisect_left
+from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +38,11 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern."""
+def matching_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The existing paths that match a glob pattern, each with the bytes in or below it."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    paths = (status.getPath() for status in file_system.globStatus(location) or ())
+    return {path.toString(): file_system.getContentSummary(path).getLength() for path in paths}
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -73,6 +77,61 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+@dataclass(frozen=True)
+class Manifests:
+    """The numbered descriptions of a store at ``path``, of which the last says what counts.
+
+    Data goes into new folders and takes effect when a manifest names it, so a write that is cut
+    short is never seen and nothing has to be deleted. A store has one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def _file(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:010d}.json"
+
+    def latest(self) -> tuple[int, dict | None]:
+        """The number of versions and the last one's content, found by bisection, not by listing."""
+
+        def is_absent(version: int) -> bool:
+            return not exists(self.spark, self._file(version))
+
+        known, beyond = 0, 0
+        while not is_absent(beyond):
+            known, beyond = beyond + 1, 2 * beyond + 1
+        versions = bisect_left(range(beyond), True, known, key=is_absent)
+        if not versions:
+            return 0, None
+        return versions, json.loads(read_text(self.spark, self._file(versions - 1)))
+
+    def publish(self, version: int, content: dict) -> None:
+        """Make ``content`` the given version, which appears whole or not at all.
+
+        Raises:
+            FileExistsError: if another writer has published that version meanwhile.
+        """
+        draft = f"{self.path}/_manifests/.{uuid.uuid4().hex}.draft"
+        write_text(self.spark, draft, json.dumps(content))
+        file_system, target = _locate(self.spark, self._file(version))
+        source = _locate(self.spark, draft)[1]
+        if file_system.exists(target) or not file_system.rename(source, target):
+            raise FileExistsError(self._file(version))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes. For stored rows it is that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting of the session, such as "10m", in bytes; negative if it is switched off."""
+    value = spark.conf.get(name)
+    if value.startswith("-"):
+        return -1
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """This application's own folder under the shared checkpoint folder; it goes when Spark ends."""
     context = spark.sparkContext
