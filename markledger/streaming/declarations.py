@@ -11,15 +11,13 @@ from markledger.operators.biodata import with_demographics
 from markledger.operators.feed import regular_sittings
 from markledger.operators.status import ALL_CLEAR, STATUSES, with_precedence
 from markledger.settings import DEFAULTS, Settings
+from markledger.sinks.merged import MergedTable
 from markledger.streaming.live import LiveTable, appending, upserting
 from markledger.streaming.thinning import first_sightings, keep_extremes
 
 CONFLICT_WINDOW_HOURS = 168
 _WINDOW_MICROS = CONFLICT_WINDOW_HOURS * 3_600_000_000
 
-# A watermark that trails by a century never drops a row.
-ANY_DISORDER = "36500 days"
-
 
 def live_status_counts(
     declared: DataFrame, biodata: DataFrame, path: str, settings: Settings = DEFAULTS
@@ -28,8 +26,13 @@ def live_status_counts(
 
     A status can only rise. So the stream notes the first time that a student reaches each
     level, and those at a level are those who reached it less those who reached the next.
-    ``biodata`` must stay the same for the life of the table; after correcting it, use a new path.
+
+    ``biodata`` is stored with the table when that is first built. Batches therefore do not clean
+    it again, and no student changes gender between two levels. For new biodata, use a new path.
     """
+    snapshot = MergedTable(biodata.sparkSession, f"{path}/biodata", biodata.schema.toDDL(), STUDENT)
+    if snapshot.is_new():
+        snapshot.upsert(biodata)
     levels = F.explode(F.sequence(F.lit(0), F.col("precedence"))).alias("level")
     arrivals = first_sightings(
         with_precedence(declared, settings)
@@ -41,7 +44,7 @@ def live_status_counts(
         return F.count_if(F.col("level") == level)
 
     counts = (
-        with_demographics(arrivals, biodata)
+        with_demographics(arrivals, snapshot.read())
         .groupBy(*COHORT, "gender")
         .agg(*((reached(n) - reached(n + 1)).alias(status) for n, status in enumerate(STATUSES)))
         .unpivot([*COHORT, "gender"], STATUSES, "status", "students")
@@ -68,33 +71,45 @@ def live_conflicts(
     declared: DataFrame,
     path: str,
     settings: Settings = DEFAULTS,
-    max_disorder: str = ANY_DISORDER,
+    max_disorder: str | None = None,
+    lanes: int = 4,
 ) -> LiveTable:
     """Alerts for regular failures that arrive within a week of a pass declared for the semester.
 
-    This is a semi join of two streams, so an entry is reported once however often it matches.
+    An entry is reported once however often it matches. By default no row is too late and none is
+    forgotten, so neither the order of arrival nor a wrong date in some other row costs an alert.
 
     Args:
-        max_disorder: how far behind the newest ``received_at`` a row may still turn up. Feeds
-            that are read as they arrive should set it, for example to ``"2 days"``, which bounds
-            the state to that plus a week. The default suits replaying files in any order.
+        max_disorder: how far behind the newest ``received_at`` a row may still turn up, such as
+            ``"2 days"``. That bounds the state, but later rows are then lost.
+        lanes: over how many tasks the failures of one student and semester are spread, as streams
+            get no adaptive skew handling. Every lane keeps its own copy of the declarations.
     """
 
-    def timed(rows: DataFrame, name: str) -> DataFrame:
-        with_micros = rows.withColumn("micros", F.unix_micros("received_at"))
-        return with_micros.withWatermark("received_at", max_disorder).alias(name)
+    def timed(rows: DataFrame, lane: Column, name: str) -> DataFrame:
+        rows = rows.withColumn("lane", lane).withColumn("micros", F.unix_micros("received_at"))
+        if max_disorder:
+            rows = rows.withWatermark("received_at", max_disorder)
+        return rows.alias(name)
 
     alert = ("entry_id", *STUDENT_SEMESTER, "subject_code", "grade")
     failing = regular_sittings(attempts).where(~F.col("pass_flag")).select(*alert, "received_at")
+    marks = timed(failing, F.pmod(F.hash("entry_id"), lanes), "mark")
+    every_lane = F.explode(F.lit(list(range(lanes))))
+    verdicts = timed(_declared_passes(declared, settings), every_lane, "verdict")
+    conflict = [
+        *(F.col(f"mark.{key}") == F.col(f"verdict.{key}") for key in (*STUDENT_SEMESTER, "lane")),
+        F.expr(f"abs(verdict.micros - mark.micros) <= {_WINDOW_MICROS}"),
+    ]
+    shown = [f"mark.{name}" for name in alert]
+    if not max_disorder:
+        return appending(marks.join(verdicts, conflict).select(*shown).dropDuplicates(), path)
+
     # The range lets Spark expire state. Interval arithmetic follows daylight saving, so the range
-    # is a little wide, and the exact limit is put on elapsed time.
+    # is a little wide, and the exact limit is the one on elapsed time above.
     margin = f"INTERVAL {CONFLICT_WINDOW_HOURS + 2} HOURS"
-    conflict = [
-        *(F.col(f"mark.{key}") == F.col(f"verdict.{key}") for key in STUDENT_SEMESTER),
+    conflict += [
         F.expr(f"verdict.received_at >= mark.received_at - {margin}"),
         F.expr(f"verdict.received_at <= mark.received_at + {margin}"),
-        F.expr(f"abs(verdict.micros - mark.micros) <= {_WINDOW_MICROS}"),
     ]
-    verdicts = timed(_declared_passes(declared, settings), "verdict")
-    alerts = timed(failing, "mark").join(verdicts, conflict, "left_semi")
-    return appending(alerts.select(*alert), path)
+    return appending(marks.join(verdicts, conflict, "left_semi").select(*shown), path)

@@ -93,7 +93,8 @@ def test_a_student_who_changes_status_leaves_the_old_count(spark, tmp_path):
         assert_rows(counts, [(1, status, "Female", 1)])
 
 
-def test_conflicts_reach_exactly_a_week_across_a_clock_change(spark, tmp_path):
+@pytest.mark.parametrize("max_disorder", [None, "2 days"])
+def test_conflicts_reach_exactly_a_week_across_a_clock_change(spark, tmp_path, max_disorder):
     spring, week, tick = utc(2024, 3, 8), timedelta(weeks=1), timedelta(microseconds=1)
     autumn = utc(2024, 11, 1)
     within = [spring - week, spring + week, autumn + week]
@@ -109,11 +110,30 @@ def test_conflicts_reach_exactly_a_week_across_a_clock_change(spark, tmp_path):
         feed_attempts(stream_table(spark, data_dir, "mark_entries")),
         stream_table(spark, data_dir, "declared_results"),
         str(tmp_path / "output"),
-        max_disorder="2 days",
+        max_disorder=max_disorder,
     )
     assert_rows(alerts.catch_up().select("entry_id"), [(1,), (2,), (3,)])
 
 
+def test_far_future_rows_in_an_earlier_batch_cost_no_alert(spark, tmp_path):
+    for entry_id, at in enumerate([utc(2200, 1, 1), utc(2024, 6, 1)], start=1):
+        failure = mark("100001", 1, "A", "U", entry_id=entry_id, received_at=at)
+        append(tmp_path, "mark_entries", [failure])
+        verdict = {"semester": 1, "raw_result": "PASS", "received_at": at}
+        append(tmp_path, "declared_results", [verdict])
+        alerts = streams.stream_result_conflicts(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_rows(alerts.select("entry_id"), [(1,), (2,)])
+    assert "RocksDB" in (tmp_path / "output" / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_status_counts_keep_the_biodata_that_they_started_with(spark, tmp_path):
+    for bio_id, (gender, verdict) in enumerate([("F", "PASS"), ("M", "ABSENT")]):
+        append(tmp_path, "biodata", [{"bio_id": bio_id, "gender": gender}])
+        append(tmp_path, "declared_results", [{"raw_result": verdict}])
+        counts = streams.stream_status_by_gender(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_rows(counts, [(1, "Reappear", "Female", 1)])
+
+
 def test_an_unreadable_upload_empties_its_path_and_an_older_one_is_ignored(spark, tmp_path):
     def arrive(file_id: int, content: bytes):
         append(tmp_path, "workbook_files", [{**upload("results", content), "file_id": file_id}])
