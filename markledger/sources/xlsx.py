@@ -122,14 +122,17 @@ class Workbook:
         return _number_text(stored) if kind == "n" else stored
 
     def _elements(self, part: str | None, name: str) -> Iterator[ElementTree.Element]:
-        """The elements of a given local name. Large parts are streamed, which is slower."""
+        """The elements of that name in the root's namespace. Large parts are streamed."""
         if self._archive.getinfo(part).file_size <= _STREAM_ABOVE_BYTES:
             root = ElementTree.fromstring(self._archive.read(part))
             yield from root.iter(_namespace(root) + name)
             return
         with self._archive.open(part) as stream:
+            _, root = next(ElementTree.iterparse(stream, ["start"]))
+            tag = _namespace(root) + name
+            stream.seek(0)
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.rpartition("}")[2] == name:
+                if element.tag == tag:
                     yield element
                     element.clear()
 

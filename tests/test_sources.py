@@ -8,7 +8,7 @@ import pytest
 
 from markledger.operators.uploads import revision_changes
 from markledger.sources import xlsx
-from markledger.sources.exports import export_records, unusable_exports
+from markledger.sources.exports import BLOCK_RECORDS, export_records, unusable_exports
 from markledger.sources.files import exports_from_files, uploads_from_files
 from markledger.sources.workbooks import decode_workbooks, sheet_inventory, workbook_cells
 from tests.support.builders import frame, grid, store, upload, workbook
@@ -173,3 +173,17 @@ def test_loose_files_take_their_cohort_from_their_folder(spark, tmp_path):
     )
     saved = exports_from_files(spark, str(tmp_path))
     assert_rows(saved.select("export_id", "cohort_id", "csv_text"), [(1, 7, "ts.csv")])
+
+
+def test_records_are_numbered_across_blocks(spark):
+    numbers = range(1, 3 * BLOCK_RECORDS + 2)
+    lines = (f'{n},"two\nlines"' + "\r\n" * (1 + n % 3) for n in numbers)
+    records = export_records(exports(spark, f"\n{HEADER}\n{''.join(lines)}"))
+    assert_rows(records.select("record_no", "register_no"), [(n, str(n)) for n in numbers])
+
+
+@pytest.mark.parametrize("padding", [0, 5 << 20])
+def test_a_foreign_row_element_is_ignored_in_sheets_of_any_size(padding):
+    own, foreign = '<row r="1"><c r="A1"><v>7</v></c></row>', '<z:row xmlns:z="urn:z" r="1"/>'
+    book = xlsx.Workbook(workbook({"S": own + " " * padding + f"<extLst>{foreign}</extLst>"}))
+    assert list(book.rows(book.tabs[0][1])) == [(1, {1: "7"})]
