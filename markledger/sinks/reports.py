@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,17 @@ _FOLDER = "ids_from"
 _STATUS_FILE = "_STATUS"
 
 
+class Spread(Enum):
+    """How a report's rows reach the tasks that write them."""
+
+    # Ranges over the whole sort key, which spread a large cohort over many tasks.
+    BY_RANGE = auto()
+    # A task per subfolder, for reports of a few rows per owner. This needs no sampling pass.
+    BY_FOLDER = auto()
+    # Not at all, because they are in order across their partitions already.
+    IN_PLACE = auto()
+
+
 @dataclass(frozen=True)
 class Report:
     """A table to publish. Its rows belong to an ``owner``, and ``order`` sorts those of one."""
@@ -47,6 +59,7 @@ class Report:
     rows: DataFrame
     order: Sequence[ColumnOrName] = ()
     owner: str = "cohort_id"
+    spread: Spread = Spread.BY_RANGE
 
     def sort_keys(self) -> list[Column]:
         """The order as ascending columns, with nulls after all values."""
@@ -77,13 +90,24 @@ class ReportFolder:
         """
         side_by_side(self.spark, [partial(self._write, report) for report in reports])
 
+    def has(self, name: str) -> bool:
+        """Whether a report of that name was ever begun here."""
+        return exists(self.spark, self._locations(name)[1])
+
+    def clear(self, name: str, owner: str = "cohort_id") -> None:
+        """Rewrite a report without rows, if the folder has one of that name and kind of owner."""
+        description = self.has(name) and read_text(self.spark, self._locations(name)[1])
+        if description and (layout := json.loads(description))["owner"] == owner:
+            no_rows = self.spark.createDataFrame([], StructType.fromJson(layout["schema"])).limit(0)
+            self._write(Report(name, no_rows, owner=owner, spread=Spread.IN_PLACE))
+
     def _locations(self, name: str) -> tuple[str, str]:
         """Where a report's rows lie, and the description that is empty until they are complete."""
         return f"{self.path}/{name}", f"{self.path}/_layouts/{name}.json"
 
     def _write(self, report: Report) -> None:
         location, layout_file = self._locations(report.name)
-        if exists(self.spark, location) and not exists(self.spark, layout_file):
+        if exists(self.spark, location) and not self.has(report.name):
             raise FileExistsError(f"{location} exists and was not written as a report")
         layout = {
             "schema": report.rows.schema.jsonValue(),
@@ -98,11 +122,13 @@ class ReportFolder:
     def _write_rows(self, report: Report, location: str) -> None:
         owner = F.col(report.owner)
         order = [owner, *report.sort_keys()]
+        rows = report.rows.withColumn(_FOLDER, owner - F.pmod(owner, self.cohorts_per_folder))
+        if report.spread is Spread.BY_RANGE:
+            rows = rows.repartitionByRange(*order)
+        elif report.spread is Spread.BY_FOLDER:
+            rows = rows.repartition(_FOLDER)
         (
-            # Ranges over the whole sort key spread a large cohort over many tasks.
-            report.rows.repartitionByRange(*order)
-            .withColumn(_FOLDER, owner - F.pmod(owner, F.lit(self.cohorts_per_folder)))
-            .sortWithinPartitions(_FOLDER, *order)
+            rows.sortWithinPartitions(_FOLDER, *order)
             .write.partitionBy(_FOLDER)
             .options(partitionOverwriteMode="static", **_WRITE_OPTIONS[self.file_format])
             .save(location, self.file_format, mode="overwrite")

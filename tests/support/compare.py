@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from markledger.sources.xlsx import Workbook
+
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """The rows with their multiplicities. Floats are cut to nine decimals."""
@@ -27,3 +30,9 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
             f"{len(unexpected)} unexpected rows: {unexpected[:5]}\n"
             f"{len(missing)} missing rows: {missing[:5]}"
         )
+
+
+def sheet_values(path: Path) -> list[list[list[str]]]:
+    """The cell texts of a workbook, by sheet and row."""
+    book = Workbook(path.read_bytes())
+    return [[list(cells.values()) for _, cells in book.rows(part)] for _, part in book.tabs]

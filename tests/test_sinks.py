@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import csv
+import re
+import shutil
 import zipfile
 from xml.dom import minidom
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -13,9 +16,10 @@ from pyspark.sql import functions as F
 from markledger.sinks import xlsx
 from markledger.sinks.merged import MergedTable
 from markledger.sinks.reports import FILE_FORMATS, Report, ReportFolder
-from markledger.sinks.workbooks import measure_workbooks, write_workbooks
-from markledger.sources.xlsx import Workbook
-from tests.support.compare import assert_rows
+from markledger.sinks.workbooks import LONGEST_CELL, measure_workbooks, write_workbooks
+from markledger.storage import Manifests
+from tests.support.compare import assert_rows, sheet_values
+from tests.support.faults import stopped_at
 
 AWKWARD_TEXTS = [
     "007", " a ", "a,b", 'say "hi"', "a\nb", "a\r\nb", "\r", "\\", "#x", "<&>", "é\xa0",
@@ -27,11 +31,6 @@ def notes(spark, rows):
     return spark.createDataFrame(rows, "cohort_id bigint, line int, note string")
 
 
-def sheet_values(path) -> list[list[list[str]]]:
-    book = Workbook(path.read_bytes())
-    return [[list(cells.values()) for _, cells in book.rows(part)] for _, part in book.tabs]
-
-
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_texts_survive_being_written_and_read(spark, tmp_path, file_format):
     rows = notes(spark, [(n - 2, n, text) for n, text in enumerate([*AWKWARD_TEXTS, "", None])])
@@ -97,12 +96,13 @@ def test_a_report_whose_write_failed_cannot_be_read_until_it_is_rewritten(spark,
 
 
 def test_workbooks_keep_texts_and_types(spark, tmp_path):
-    rows = notes(spark, [(1, n, text) for n, text in enumerate([*AWKWARD_TEXTS, "bell\a"])])
+    escapes = {"bell\a<\0": "bell_x0007_<_x0000_", "_x0041_ _x": "_x005F_x0041_ _x"}
+    rows = notes(spark, [(1, n, text) for n, text in enumerate([*AWKWARD_TEXTS, *escapes])])
     typed = rows.selectExpr("*", "true AS flag", "1.5D AS ratio", "double('NaN') AS none")
     write_workbooks(ReportFolder(spark, str(tmp_path)), "books", [Report("A&B", typed, ["line"])])
 
     ((header, *body),) = sheet_values(tmp_path / "books" / "1.xlsx")
-    texts = [*AWKWARD_TEXTS, "bell\N{REPLACEMENT CHARACTER}"]
+    texts = [*AWKWARD_TEXTS, *escapes.values()]
     assert header == ["line", "note", "flag", "ratio", "none"]
     assert body == [[str(n), text, "True", "1.5"] for n, text in enumerate(texts)]
     with zipfile.ZipFile(tmp_path / "books" / "1.xlsx") as archive:
@@ -133,13 +133,45 @@ def test_long_tables_continue_in_further_workbooks(spark, tmp_path):
     assert_rows(measure_workbooks(folder, "books"), sizes)
 
 
+def test_a_rerun_leaves_no_rows_in_its_old_workbooks_and_spares_other_files(spark, tmp_path):
+    folder, books = ReportFolder(spark, str(tmp_path)), tmp_path / "books"
+    old = notes(spark, [(1, 1, "old"), (1, 2, "old"), (2, 1, "old")])
+    write_workbooks(folder, "books", [Report("notes", old, ["line"])], rows_per_sheet=1)
+    shutil.copy(books / "2.xlsx", books / "my copy.xlsx")
+    (books / "3.xlsx").write_text("mine")
+
+    write_workbooks(folder, "books", [Report("notes", notes(spark, [(1, 1, "new")]), ["line"])])
+    assert sheet_values(books / "1.xlsx") == [[["line", "note"], ["1", "new"]]]
+    assert sheet_values(books / "1-2.xlsx") == sheet_values(books / "2.xlsx") == [[]]
+    assert sheet_values(books / "my copy.xlsx") == [[["line", "note"], ["1", "old"]]]
+    assert (books / "3.xlsx").read_text() == "mine"
+
+
+def test_over_long_cells_are_kept_whole_and_counted(spark, tmp_path):
+    texts = ["é" * LONGEST_CELL, "a" * (LONGEST_CELL + 1), "😀" * 20_000]
+    folder = ReportFolder(spark, str(tmp_path))
+    rows = notes(spark, [(1, line, text) for line, text in enumerate(texts)])
+    write_workbooks(folder, "books", [Report("notes", rows, ["line"])])
+    assert [row[1] for row in sheet_values(tmp_path / "books" / "1.xlsx")[0][1:]] == texts
+    assert_rows(folder.read("books_index"), [(1, "1.xlsx", 2)])
+
+
+def test_a_sheet_beyond_the_plain_zip_limit_reopens(tmp_path, monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 2000)
+    row = {"owner": 1, "file": "1.xlsx", "sheet": 1, "cells": "7".join(xlsx.NUMBER_CELL), "long": 0}
+    batches = [pa.RecordBatch.from_pylist([row] * 100)] * 3
+    list(xlsx.pack_batches(batches, tmp_path.as_uri(), [("sevens", ["n"])]))
+    assert sheet_values(tmp_path / "1.xlsx") == [[["n"], *[["7"]] * 300]]
+
+
 def test_a_task_that_dies_while_packing_leaves_only_whole_workbooks(spark, tmp_path, monkeypatch):
     pack_sheet = xlsx._pack_sheet
 
-    def die_on_first_attempt(*args) -> None:
-        pack_sheet(*args)
+    def die_on_first_attempt(*args) -> int:
+        long_cells = pack_sheet(*args)
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("lost")
+        return long_cells
 
     monkeypatch.setattr(xlsx, "_pack_sheet", die_on_first_attempt)
     sheet = Report("notes", notes(spark, [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]), ["line"])
@@ -149,25 +181,69 @@ def test_a_task_that_dies_while_packing_leaves_only_whole_workbooks(spark, tmp_p
     assert_rows(measure_workbooks(folder, "books"), [(1, 1, "notes", 2), (2, 1, "notes", 1)])
 
 
-def test_upserts_deletes_and_snapshots_behave_like_a_dictionary(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"], changes_per_snapshot=3)
+def test_upserts_deletes_and_compactions_behave_like_a_dictionary(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=1)
     assert table.read().collect() == []
     expected = {}
     for changes in ({"a": 1, None: 2}, {"a": 0, "b": 3}, {None: 4}, {"c": 0}, {"a": 5, "b": 0}):
         table.upsert(spark.createDataFrame(changes.items(), PAIRS), deleted=F.col("value") == 0)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(table.read(), expected.items())
-    assert not any("0000000000-changes" in path for path in table.read().inputFiles())
+    assert not any("/0000000000-" in path for path in table.read().inputFiles())
 
 
 def test_a_merge_writes_only_what_supersedes_the_stored_rows(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.merge(spark.createDataFrame([("a", 5), ("b", 5), (None, 5)], PAIRS), ["value"])
     delivery = spark.createDataFrame([("a", 5), ("b", 6), ("b", 7), ("c", 1), (None, 4)], PAIRS)
-    assert_rows(table.superseding(delivery, ["value"], locality=["key"]), [("b", 7), ("c", 1)])
+    assert_rows(table.superseding(delivery, ["value"]), [("b", 7), ("c", 1)])
     table.merge(delivery, ["value"])
     assert_rows(table.read(), [("a", 5), ("b", 7), ("c", 1), (None, 5)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/*/part=retired").select("key"), [("b",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/*/*/part=retired").select("key"), [("b",)])
+
+
+def test_small_deliveries_read_and_compact_only_their_own_area(spark, tmp_path):
+    def areas(paths) -> set[str]:
+        return {area for path in paths for area in re.findall(r"area=\d+", str(path))}
+
+    schema = "cohort_id bigint, line int, note string"
+    table = MergedTable(spark, str(tmp_path), schema, ["cohort_id", "line"], max_layers=2)
+    columns = ("id % 20 AS cohort_id", "id AS line", "md5(hex(id)) AS note")
+    table.upsert(spark.range(60_000).selectExpr(*columns))
+    first_files = set(table.read().inputFiles())
+
+    table.upsert(notes(spark, [(7, 27, "")]), deleted=F.lit(True))
+    for note in ("x", "z", "y"):
+        delivery = notes(spark, [(7, 7, note)])
+        assert len(areas(table.superseding(delivery, ["note"]).inputFiles())) == 1
+        table.merge(delivery, ["note"])
+
+    assert_rows(table.read().where("line IN (7, 27)"), [(7, 7, "z")])
+    assert table.read().count() == 59_999
+    live_files = set(table.read().inputFiles())
+    assert first_files < live_files and len(areas(first_files)) > 5
+    assert len(live_files - first_files) == 2 and len(areas(live_files - first_files)) == 1
+
+
+def test_a_stop_before_a_manifest_or_a_compaction_loses_nothing(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=1)
+    table.upsert(spark.createDataFrame([("a", 1)], PAIRS))
+    with stopped_at(Manifests, "publish"):
+        table.upsert(spark.createDataFrame([("a", 2)], PAIRS))
+    assert_rows(table.read(), [("a", 1)])
+    with stopped_at(Manifests, "publish", after=True):
+        table.upsert(spark.createDataFrame([("a", 3)], PAIRS))
+    assert_rows(table.read(), [("a", 3)])
+
+
+def test_the_latest_manifest_is_found_and_never_replaced(spark, tmp_path):
+    manifests = Manifests(spark, str(tmp_path))
+    assert manifests.latest() == (0, None)
+    for version in range(20):
+        manifests.publish(version, {"n": version})
+        assert manifests.latest() == (version + 1, {"n": version})
+    with pytest.raises(FileExistsError):
+        manifests.publish(19, {})
 
 
 def test_a_write_that_fails_is_never_seen(spark, tmp_path):
