@@ -22,6 +22,7 @@ from markledger.functions.text import (
     word_list,
     yes_no,
 )
+from markledger.settings import Patterns, as_list
 
 UNKNOWN_SEMESTER = -1
 
@@ -51,8 +52,12 @@ def first_text(headers: ColumnOrName) -> Column:
     return strip(F.get(F.filter(headers, lambda header: header["label"] != ""), 0)["text"])
 
 
+def _any_of(patterns: Patterns) -> str:
+    return "|".join(f"(?:{pattern})" for pattern in as_list(patterns)) or "(?!)"
+
+
 def find_column(
-    headers: ColumnOrName, aliases: Sequence[str] = (), pattern: str | None = None
+    headers: ColumnOrName, aliases: Sequence[str] = (), pattern: Patterns = None
 ) -> Column:
     """The number of the column that plays a role; null if there is none.
 
@@ -67,27 +72,31 @@ def find_column(
         )
         choices.append(F.get(F.array_compact(by_alias), 0))
     if pattern:
-        regex = f"(?iU){pattern}"
+        regex = f"(?iU){_any_of(pattern)}"
         choices.append(leftmost(headers, lambda header: strip(header["text"]).rlike(regex)))
     return F.coalesce(*choices, F.lit(None).cast("int"))
 
 
-def _from_the_start(pattern: str) -> str:
-    return rf"(?iU)\A(?:{pattern})"
+def _from_the_start(pattern: Patterns) -> str:
+    return rf"(?iU)\A(?:{_any_of(pattern)})"
 
 
-def is_subject_header(text: ColumnOrName, pattern: str) -> Column:
+def is_subject_header(text: ColumnOrName, pattern: Patterns) -> Column:
     """Whether ``pattern`` matches the stripped text from its start, ignoring case."""
     return strip(text).rlike(_from_the_start(pattern))
 
 
-def subject_columns(headers: Column, pattern: str) -> Column:
+def subject_columns(headers: Column, pattern: Patterns) -> Column:
     """The ``(col_idx, subject_code, credit)`` of each header that ``pattern`` matches.
 
-    The pattern's first group is the code and its second the credit. A header that repeats one
-    further left letter for letter is a pasted copy and is left out.
+    In the first pattern that matches, group 1 is the code and group 2 the credit. A header that
+    repeats one further left letter for letter is a pasted copy and is left out.
     """
-    regex = _from_the_start(pattern)
+    *earlier, last = map(_from_the_start, as_list(pattern) or [None])
+
+    def group(text: Column, number: int) -> Column:
+        tried = (F.when(text.rlike(one), F.regexp_extract(text, one, number)) for one in earlier)
+        return F.coalesce(*tried, F.regexp_extract(text, last, number))
 
     def is_subject(header: Column, offset: Column) -> Column:
         is_first = F.array_position(headers["text"], header["text"]) == offset + 1
@@ -97,8 +106,8 @@ def subject_columns(headers: Column, pattern: str) -> Column:
         text = strip(header["text"])
         return F.struct(
             header["col_idx"].alias("col_idx"),
-            normalize_token(F.regexp_extract(text, regex, 1)).alias("subject_code"),
-            to_number(F.regexp_extract(text, regex, 2)).alias("credit"),
+            normalize_token(group(text, 1)).alias("subject_code"),
+            to_number(group(text, 2)).alias("credit"),
         )
 
     return F.transform(F.filter(headers, is_subject), describe)

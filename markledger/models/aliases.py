@@ -7,7 +7,10 @@ by the Bhattacharyya coefficient. Header wording plays no part in that judgement
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from markledger.functions.headers import is_subject_header
@@ -15,7 +18,7 @@ from markledger.functions.text import normalize_token, translate
 from markledger.keys import COHORT
 from markledger.operators.layouts import with_roles
 from markledger.relational import keep_last, lookup
-from markledger.settings import DEFAULTS, Settings
+from markledger.settings import DEFAULTS, Settings, as_list
 from markledger.sources.sheets import Sheets
 from markledger.storage import pin
 
@@ -120,8 +123,8 @@ def suggest_aliases(
     """One proposal per unrecognised header wording.
 
     Each gives the ``role`` that most of the columns so headed appear to play, the ``setting`` to
-    extend, the alias or pattern to add to it, and the evidence. Sheets on which no column holds
-    ids are not tables, so their first row is no header and they are passed over.
+    extend, the alias or pattern to add to its list, and the evidence. Sheets on which no column
+    holds ids are not tables, so their first row is no header and they are passed over.
     """
     columns = pin(_headed_columns(sheets, settings).join(_shape_counts(sheets, settings), _COLUMN))
     guesses = _guess_roles(columns, min_likeness)
@@ -142,3 +145,11 @@ def suggest_aliases(
         header, "role", setting.alias("setting"), proposal.alias("proposal"),
         "example", "columns", "cohorts", "likeness",
     )
+
+
+def with_proposals(settings: Settings, accepted: Iterable[Row]) -> Settings:
+    """``settings`` extended by rows of ``suggest_aliases``. What matched before still does."""
+    for row in accepted:
+        extended = [*as_list(getattr(settings, row.setting)), row.proposal]
+        settings = replace(settings, **{row.setting: extended})
+    return settings

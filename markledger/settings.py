@@ -8,6 +8,8 @@ from dataclasses import dataclass, field, fields
 
 DEFAULT_SEMESTERS = 8
 
+Patterns = str | Sequence[str] | None
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -15,18 +17,19 @@ class Settings:
 
     Patterns are Java regular expressions. A list of headers is tried in order, and each entry
     matches any header that contains it. Headers and grades are compared without regard to case.
+    A header pattern may also be a list of patterns, each with its own groups.
     """
 
     # Headers, ids and names of result sheets.
-    register_header_regex: str = r"^reg(ister)?\s*\.?\s*(no|number)\b"
+    register_header_regex: Patterns = r"^reg(ister)?\s*\.?\s*(no|number)\b"
     register_value_regex: str = r"^[0-9]{6,}$"
-    subject_header_regex: str = r"^([A-Z]{2,}[0-9]{3,4})\s*\(\s*([0-9.]+)\s*\)$"
+    subject_header_regex: Patterns = r"^([A-Z]{2,}[0-9]{3,4})\s*\(\s*([0-9.]+)\s*\)$"
     result_headers: Sequence[str] = ("result",)
-    result_header_regex: str | None = None
+    result_header_regex: Patterns = None
     gpa_headers: Sequence[str] = ("gpa",)
-    gpa_header_regex: str | None = None
+    gpa_header_regex: Patterns = None
     cgpa_headers: Sequence[str] = ("cgpa",)
-    cgpa_header_regex: str | None = None
+    cgpa_header_regex: Patterns = None
     no_of_subjects_reappear_aliases: Sequence[str] = (
         "no. of subjects reappear",
         "no of subjects reappear",
@@ -44,7 +47,7 @@ class Settings:
     catalog_credit_headers: Sequence[str] = ("credit",)
     catalog_semester_headers: Sequence[str] = ("semester", "sem")
     biodata_register_headers: Sequence[str] = ("register number", "register no", "reg no")
-    biodata_register_header_regex: str = r"^reg"
+    biodata_register_header_regex: Patterns = r"^reg"
     biodata_gender_headers: Sequence[str] = ("gender", "sex")
     biodata_community_headers: Sequence[str] = ("community", "category", "caste")
 
@@ -84,11 +87,17 @@ class Settings:
         chosen = {f.name: given[f.name] for f in fields(cls) if given.get(f.name) is not None}
         for name, value in chosen.items():
             expected = _json_kind(getattr(defaults, name))
-            if _json_kind(value) != expected:
+            is_pattern_list = name.endswith("_header_regex") and isinstance(value, list)
+            if _json_kind(value) != expected and not is_pattern_list:
                 raise ValueError(f"setting {name!r} must be {expected}, not {value!r}")
         return cls(**chosen)
 
 
+def as_list(patterns: Patterns) -> list[str]:
+    """A setting that holds no, one or several texts, as a list."""
+    return [patterns] if patterns and isinstance(patterns, str) else list(patterns or ())
+
+
 def _json_kind(value: object) -> str:
     if value is None or isinstance(value, str):
         return "a string"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from markledger.models.aliases import suggest_aliases, with_proposals
 from markledger.operators.tabular import student_rows, wide_attempts
 from markledger.settings import DEFAULTS, Settings
 from tests.support.builders import grid, landed
@@ -40,3 +41,12 @@ def test_patterns_keywords_and_grades_come_from_the_configuration(spark):
         rows.select("register_no", "subject_code", "credit", "result", "cgpa", "is_arrear"),
         [("21CS1", "ART1", 2.0, "Pass", "7.1", "Y")],
     )
+
+
+def test_applied_proposals_add_to_what_was_recognised_before(spark):
+    rows = "\n100001,A\n100002,A"
+    tabs = {"Sem 1": grid("Reg No,CS101 (4)" + rows), "Sem 2": grid("Hall Ticket,MA201 [3]" + rows)}
+    sheets = landed(spark, tabs)
+    settings = with_proposals(DEFAULTS, suggest_aliases(sheets).collect())
+    found = wide_attempts(student_rows(sheets, settings), settings)
+    assert_rows(found.select("subject_code", "credit"), [("CS101", 4.0), ("MA201", 3.0)] * 2)
