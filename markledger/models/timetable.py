@@ -1,9 +1,10 @@
 """A re-sit timetable in which no student has two papers at once.
 
 Spark reduces the backlogs of all students to a graph of clashing subjects. Subjects then take the
-first free slot, the most contested first (Welsh and Powell, 1967). That rule is sequential, so it
-is applied in waves of bounded size: joins work out which slots earlier waves have taken from
-each subject, and one task settles the clashes inside the wave.
+first free slot, the most contested first (Welsh and Powell, 1967). That rule is sequential only
+among connected subjects. The few subjects that many programmes share go first; without them the
+graph falls into parts, which separate tasks settle side by side. A large part takes several waves
+of bounded size, and joins work out which slots all earlier waves have taken from each subject.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markledger.graphs import connected_components
 from markledger.keys import STUDENT
 from markledger.operators.backlog import (
     owed_subjects,
@@ -23,11 +25,14 @@ from markledger.operators.backlog import (
 )
 from markledger.ordering import number_rows
 from markledger.relational import lookup
-from markledger.storage import pin
+from markledger.storage import land, pin
 
 # A wave holds at most this many subjects, and so at most its square in clashes.
 WAVE_SUBJECTS = 2_048
 
+# A subject counts as shared if it has this many times the mean number of clashes.
+_SHARED_FACTOR = 2
+
 _SLOTS = "subject_code string, slot int"
 
 
@@ -45,16 +50,33 @@ def _settle_wave(wave: DataFrame, clashes: DataFrame, settled: DataFrame) -> Dat
     relevant = lookup(clashes, rivals.toDF("rival", "slot"), ["rival"], "inner")
     return (
         wave.join(relevant, "subject_code", "left")
-        .groupBy("wave", "position", "subject_code")
+        .groupBy("part", "position", "subject_code")
         .agg(
             F.collect_set("slot").alias("taken"),
             F.collect_list(F.when(F.col("slot").isNull(), F.col("rival"))).alias("rivals"),
         )
-        .groupBy("wave")
+        # The groups are small in bytes, so Spark would otherwise give them all to one task.
+        .repartition(wave.sparkSession.sparkContext.defaultParallelism, "part")
+        .groupBy("part")
         .applyInPandas(first_fit, _SLOTS)
     )
 
 
+def _queue(contested: DataFrame, pairs: DataFrame, wave_subjects: int) -> DataFrame:
+    """Each subject's ``tier``, its ``part`` of the tier's graph, and its turn in that part."""
+    (mean,) = contested.agg(F.avg("clashes")).first()
+    tier = F.when(F.col("clashes") > _SHARED_FACTOR * (mean or 0), 1).otherwise(2)
+    tiers = contested.select("subject_code", tier)
+    for end in ("a", "b"):
+        pairs = lookup(pairs, tiers.toDF(end, f"tier_{end}"), [end])
+    parts = connected_components(pairs.where("tier_a = tier_b")).toDF("subject_code", "part")
+    placed = lookup(contested, parts, ["subject_code"]).withColumns(
+        {"tier": tier, "part": F.coalesce("part", "subject_code")}
+    )
+    numbered = number_rows(placed, ["part"], [F.desc("clashes"), "subject_code"])
+    return numbered.withColumn("wave", F.ceil(F.col("position") / wave_subjects))
+
+
 def schedule_resits(attempts: DataFrame, wave_subjects: int = WAVE_SUBJECTS) -> DataFrame:
     """Per owed subject, its ``candidates``, the subjects it ``clashes`` with, and its ``slot``.
 
@@ -62,21 +84,16 @@ def schedule_resits(attempts: DataFrame, wave_subjects: int = WAVE_SUBJECTS) ->
     """
     owed = owed_subjects(attempts).select(*STUDENT, F.explode("owed").alias("subject_code"))
     combinations = pin(subject_combinations(owed))
-    both_ways = F.expr("stack(2, subject_a, subject_b, subject_b, subject_a)")
-    clashes = students_per_pair(combinations).select(both_ways.alias("subject_code", "rival"))
+    pairs = land(students_per_pair(combinations).drop("students").toDF("a", "b"), "clashes")
+    clashes = pairs.select(F.expr("stack(2, a, b, b, a)").alias("subject_code", "rival"))
     degrees = clashes.groupBy("subject_code").agg(F.count("*").alias("clashes"))
-    subjects = (
-        students_per_subject(combinations)
-        .withColumnRenamed("students", "candidates")
-        .join(degrees, "subject_code", "left")
-        .fillna(0, ["clashes"])
-    )
-    queue = number_rows(subjects, (), [F.desc("clashes"), "subject_code"]).withColumn(
-        "wave", F.ceil(F.col("position") / wave_subjects)
-    )
+    candidates = students_per_subject(combinations).withColumnRenamed("students", "candidates")
+    subjects = land(candidates.join(degrees, "subject_code", "left").fillna(0), "subjects")
 
-    settled = attempts.sparkSession.createDataFrame([], _SLOTS).limit(0)
-    for wave in range(1, (queue.agg(F.max("wave")).first()[0] or 0) + 1):
-        slots = _settle_wave(queue.where(F.col("wave") == wave), clashes, settled)
-        settled = pin(settled.unionByName(slots))
-    return queue.join(settled, "subject_code").select(*subjects.columns, "slot")
+    queue = _queue(subjects.where("clashes > 0"), pairs, wave_subjects)
+    settled = subjects.where("clashes = 0").select("subject_code", F.lit(1).alias("slot"))
+    (turns,) = queue.agg(F.sort_array(F.collect_set(F.struct("tier", "wave")))).first()
+    for tier, wave in turns:
+        own = queue.where((F.col("tier") == tier) & (F.col("wave") == wave))
+        settled = settled.unionByName(land(_settle_wave(own, clashes, settled), "slots"))
+    return subjects.join(settled, "subject_code")

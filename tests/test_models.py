@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from markledger.models import timetable
 from markledger.models.difficulty import rate_subjects
 from markledger.models.forecasts import failure_risk, next_gpa
 from markledger.models.profiles import student_profiles
@@ -92,15 +93,30 @@ def test_the_timetable_has_no_clash_and_no_idle_slot(spark, database, waves):
             rivals[code] |= set(codes) - {code}
 
     entries = read_attempts(spark, database.data_dir)
-    timetable = schedule_resits(entries, wave_subjects=len(candidates) // waves + 1).collect()
+    table = schedule_resits(entries, wave_subjects=len(candidates) // waves + 1).collect()
     counts = ((code, n, len(rivals[code])) for code, n in candidates.items())
-    assert_rows((row[:3] for row in timetable), counts)
-    slots = {row.subject_code: row.slot for row in timetable}
+    assert_rows((row[:3] for row in table), counts)
+    slots = {row.subject_code: row.slot for row in table}
     for code, slot in slots.items():
         taken = {slots[rival] for rival in rivals[code]}
         assert slot >= 1 and slot not in taken and taken >= set(range(1, slot))
 
 
+def test_subjects_that_only_a_shared_one_connects_are_settled_apart(spark, monkeypatch):
+    waves, settle_wave = [], timetable._settle_wave
+
+    def recorded(wave, *rest):
+        waves.append(sorted(row["count"] for row in wave.groupBy("part").count().collect()))
+        return settle_wave(wave, *rest)
+
+    monkeypatch.setattr(timetable, "_settle_wave", recorded)
+    owed = [(course, code) for course in "ABCD" for code in ("MATHS", course, course * 2)]
+    entries = attempts(spark, (mark(id_, 1, code, "U") for id_, code in [*owed, ("E", "ALONE")]))
+    slots = {row.subject_code: row.slot for row in schedule_resits(entries).collect()}
+    assert waves == [[1], [2, 2, 2, 2]]
+    assert slots == {code: len(code) + 1 for _, code in owed} | {"MATHS": 1, "ALONE": 1}
+
+
 def test_failure_risk_scores_each_latest_semester(spark, database):
     scored = models.predict_failure_risk(spark, database.data_dir).collect()
     expected = database.rows(
