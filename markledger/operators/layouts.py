@@ -61,6 +61,17 @@ def tabular_layout() -> Column:
     return F.when(F.size("subjects") > 0, WIDE).otherwise(SUMMARY_ONLY)
 
 
+def sheet_layout(has_body: Column, tabular: Column) -> Column:
+    """The layout of a sheet with ``read_error``, ``id_col`` and ``valid_rows``."""
+    return (
+        F.when(F.col("read_error").isNotNull(), UNREADABLE)
+        .when(~has_body, EMPTY)
+        .when(F.col("id_col").isNull(), VERTICAL)
+        .when(F.col("valid_rows") == 0, REJECTED)
+        .otherwise(tabular)
+    )
+
+
 def list_subject_columns(heads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per subject column, with the code and credit that its header states."""
     subjects = subject_columns(F.col("headers"), settings.subject_header_regex)
@@ -82,16 +93,9 @@ def classify(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
         .groupBy("sheet_id")
         .agg(per_column.alias("valid_ids"))
     )
-    layout = (
-        F.when(F.col("read_error").isNotNull(), UNREADABLE)
-        .when(F.col("valid_ids").isNull(), EMPTY)
-        .when(F.col("id_col").isNull(), VERTICAL)
-        .when(F.col("valid_rows") == 0, REJECTED)
-        .otherwise(tabular_layout())
-    )
     return (
         with_table_shape(sheets.heads.join(bodies, "sheet_id", "left"), settings)
         .withColumn("valid_rows", F.coalesce(F.try_element_at("valid_ids", "id_col"), F.lit(0)))
-        .withColumn("layout", layout)
+        .withColumn("layout", sheet_layout(F.col("valid_ids").isNotNull(), tabular_layout()))
         .drop("valid_ids")
     )

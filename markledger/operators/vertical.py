@@ -37,22 +37,15 @@ def _starts_with(name: str, word: str) -> Column:
     return F.lower(name).startswith(word)
 
 
-def row_verdicts(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge every filled row from the third on: an attempt, a repeated header or a fault.
+def with_student(heads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``id_col``, the first row's ``register_no``, and whether the sheet ``is_transcript``."""
+    first_row = {"id_col": id_column(settings), "register_no": first_text("headers")}
+    is_transcript = F.expr("read_error IS NULL AND id_col IS NULL AND register_no IS NOT NULL")
+    return with_computed(heads, first_row).withColumn("is_transcript", is_transcript)
 
-    Rows come with their sheet's ``register_no`` and ``student_name``, their own ``semester``,
-    ``subject_code`` and ``grade``, and for a fault the ``issue`` to log. A blank semester is a
-    fault too: it is never filled down from the row above.
-    """
-
-    def vertical_heads(heads: DataFrame) -> DataFrame:
-        first_row = {"id_col": id_column(settings), "register_no": first_text("headers")}
-        return (
-            with_computed(heads, first_row)
-            .where("read_error IS NULL AND id_col IS NULL AND register_no IS NOT NULL")
-            .withColumn("student_name", first_text(header_row("second_row")))
-        )
 
+def with_verdict(rows: DataFrame) -> DataFrame:
+    """Judge sheet rows as ``row_verdicts`` does. One with nothing to judge has a null verdict."""
     texts = {
         name: F.coalesce(strip(F.col("cells")[col_idx]), F.lit(""))
         for col_idx, name in enumerate(_CELLS, start=1)
@@ -70,16 +63,30 @@ def row_verdicts(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
         F.when(F.col("verdict") == fault, F.format_string(*wording))
         for fault, wording in ROW_ISSUES.items()
     )
-    rows = sheets.transform(vertical_heads).rows()
-    rows = with_computed(rows, {**texts, "semester": to_whole_number(F.col("cells")[1])})
+    # The semester comes first, so that a filter on it spares the other rows all further work.
+    rows = with_computed(rows, {"semester": to_whole_number(F.col("cells")[1])})
     return (
-        with_computed(rows, {"verdict": verdict})
-        .where("verdict IS NOT NULL")
+        with_computed(with_computed(rows, texts), {"verdict": verdict})
         .withColumns({"subject_code": F.upper("code_text"), "grade": normalize_grade("grade_text")})
         .withColumn("issue", F.coalesce(*issues))
     )
 
 
+def row_verdicts(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge every filled row from the third on: an attempt, a repeated header or a fault.
+
+    Rows come with their sheet's ``register_no`` and ``student_name``, their own ``semester``,
+    ``subject_code`` and ``grade``, and for a fault the ``issue`` to log. A blank semester is a
+    fault too: it is never filled down from the row above.
+    """
+
+    def transcripts(heads: DataFrame) -> DataFrame:
+        named = with_student(heads, settings).where("is_transcript")
+        return named.withColumn("student_name", first_text(header_row("second_row")))
+
+    return with_verdict(sheets.transform(transcripts).rows()).where("verdict IS NOT NULL")
+
+
 def attempt_rows(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that are attempts, not yet graded."""
     return row_verdicts(sheets, settings).where(F.col("verdict") == ATTEMPT)
@@ -126,6 +133,6 @@ def with_sheet_gpa(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     It is joined back rather than taken over a window, because a long table under a title banner
     is also read as one student's sheet.
     """
-    gpas = sheet_gpa(attempts, settings).select("sheet_id", "gpa")
     is_current = F.col("semester") == F.col("current_semester")
+    gpas = sheet_gpa(attempts.where(is_current), settings).select("sheet_id", "gpa")
     return lookup(attempts, gpas, ["sheet_id"]).withColumn("gpa", F.when(is_current, F.col("gpa")))

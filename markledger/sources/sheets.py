@@ -40,23 +40,25 @@ def _cell() -> Column:
 def sheet_tops(cells: DataFrame) -> DataFrame:
     """Each sheet's ``headers``, ``second_row`` and the number of its last block of rows.
 
-    Both rows are gathered by one aggregate, so that branches of a plan which need different ones
-    still share a scan. The file format holds a row to 16,384 cells.
+    All three are gathered by one aggregate, so that branches of a plan which need different ones
+    still share a scan. It holds the cells of the two rows, which the file format limits to 16,384
+    each, and an empty entry for each later block.
     """
-    row_idx = F.col("row_idx")
-    top_cells = F.collect_list(F.when(row_idx <= 2, F.struct(row_idx, _cell().alias("cell"))))
+    row_idx, on_top = F.col("row_idx"), F.col("row_idx") <= 2
+    entry = (F.when(on_top, row_idx).alias("row_idx"), F.when(on_top, _cell()).alias("cell"))
+    top_cells = F.collect_set(F.struct(*entry, _block_no().alias("block_no")))
 
     def row(number: int) -> Column:
         return F.map_from_entries(F.filter(top_cells, lambda top: top["row_idx"] == number)["cell"])
 
     return (
         cells.where("sheet_id IS NOT NULL AND cell_text IS NOT NULL")
-        .where((row_idx <= 2) | (row_idx >= BLOCK_ROWS))
+        .where(on_top | (row_idx >= BLOCK_ROWS))
         .groupBy("sheet_id")
         .agg(
             header_row(row(1)).alias("headers"),
             row(2).alias("second_row"),
-            F.max(_block_no()).alias("last_block"),
+            F.array_max(top_cells["block_no"]).alias("last_block"),
         )
     )
 
