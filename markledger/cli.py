@@ -6,17 +6,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from markledger.plans.class_report import snapshot_analysis, snapshot_exports
-from markledger.plans.consolidation import consolidate
+from markledger.plans.consolidation import consolidate, publish_backlogs
 from markledger.plans.corrections import StoredResults
 from markledger.plans.landing import land_sheets
+from markledger.plans.refiling import refile_sheets
 from markledger.plans.status_report import report_statuses
 from markledger.plans.workflow import run_workflow
 from markledger.queries import named_queries
+from markledger.queries.inputs import landed_analysis
 from markledger.session import build_session, local_config
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.reports import COHORTS_PER_FOLDER, FILE_FORMATS, ReportFolder
@@ -71,6 +72,26 @@ def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn landed sheets into the master table, eight reports and the issue log."""
+    folder, settings = _folder(spark, args), _settings(spark, args)
+    with folder.stage("analysis"):
+        landed_analysis(spark, args.data, settings).publish(folder, workbooks=args.workbooks)
+
+
+def _backlog_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each cohort's backlogs on its own semester axis, and nothing else."""
+    uploads, cohorts = _uploads(spark, args, required=[RESULTS]), _cohorts(spark, args)
+    publish_backlogs(uploads, cohorts, _folder(spark, args), _settings(spark, args))
+
+
+def _refile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the master table with doubtfully named sheets under their subjects' semester."""
+    analysis = landed_analysis(spark, args.data, _settings(spark, args))
+    relieved = refile_sheets(analysis, _folder(spark, args)).where("new_backlog < old_backlog")
+    print(f"{relieved.count()} students had false backlogs")
+
+
 def _workflow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the inputs, consolidate the cohorts that are ready, then take the class snapshot."""
     result = run_workflow(
@@ -122,9 +143,11 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of stored tables."""
     query = named_queries()[args.name]
-    if "output_dir" in inspect.signature(query).parameters:
-        query = partial(query, output_dir=args.store)
-    result = query(spark, args.data)
+    given = {"output_dir": args.store, "settings": args.config and _settings(spark, args)}
+    options = {name: value for name, value in given.items() if value}
+    if unused := options.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"the query {args.name} takes no {' and no '.join(sorted(unused))}")
+    result = query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -147,17 +170,30 @@ def _add_workbooks(parser: argparse.ArgumentParser, kinds: Sequence[str]) -> Non
         parser.add_argument(f"--{kind}", help=f"{kind} workbook, or a folder or glob of them")
 
 
-def _add_analysis(parser: argparse.ArgumentParser) -> None:
+def _add_cohort_inputs(parser: argparse.ArgumentParser) -> None:
     _add_workbooks(parser, KINDS)
     _add_output(parser)
     parser.add_argument("--cohorts", help="Parquet table of per-cohort settings")
-    parser.add_argument("--current-semester", type=int, help="overrides cohorts and configuration")
+
+
+def _add_export(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--workbooks", action=argparse.BooleanOptionalAction, default=True,
         help="also write each cohort's reports as one xlsx workbook",
     )
 
 
+def _add_analysis(parser: argparse.ArgumentParser) -> None:
+    _add_cohort_inputs(parser)
+    parser.add_argument("--current-semester", type=int, help="overrides cohorts and configuration")
+    _add_export(parser)
+
+
+def _add_landed(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of the stored tables")
+    _add_output(parser)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="markledger", description=__doc__)
@@ -170,6 +206,12 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     _add_analysis(command("consolidate", _consolidate))
+    _add_cohort_inputs(command("backlog-sheets", _backlog_sheets))
+    _add_landed(command("refile", _refile))
+
+    analyse = command("analyse", _analyse)
+    _add_landed(analyse)
+    _add_export(analyse)
 
     workflow = command("workflow", _workflow)
     _add_analysis(workflow)
@@ -202,6 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of the stored tables")
+    query.add_argument("--config", help="JSON file of settings, for the queries that take any")
     query.add_argument("--store", help="folder for the tables that the query writes, if any")
     query.add_argument("--output", help="new folder for the result as Parquet, instead of printing")
     query.add_argument("--show", type=int, default=20, help="rows to print")

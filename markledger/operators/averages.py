@@ -13,8 +13,11 @@ from markledger.functions.numbers import (
     to_average,
     to_number,
 )
+from markledger.functions.text import normalize_token, strip_to_null, translate
 from markledger.keys import ENROLMENT, STUDENT, STUDENT_SEMESTER
 from markledger.operators.catalog import with_catalog
+from markledger.operators.layouts import WIDE
+from markledger.relational import with_computed
 from markledger.settings import DEFAULTS, Settings
 
 # Both lie between two hundredths, so that values printed to two places never sit on the line.
@@ -76,6 +79,19 @@ def computed_averages(
     )
 
 
+def _finding() -> Column:
+    """How the text ``printed`` stands to the number ``computed``."""
+    printed = to_number("printed")
+    return (
+        F.when(F.col("printed").isNull(), "not_printed")
+        .when(printed.isNull(), "not_a_number")
+        .when(~printed.between(*AVERAGE_RANGE), "out_of_range")
+        .when(F.col("computed").isNull(), "not_computable")
+        .when(F.abs(printed - F.col("computed")) > PRINTED_TOLERANCE, "differs")
+        .otherwise("agrees")
+    )
+
+
 def printed_gpa_findings(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The regular semesters whose printed GPA is no number, off the scale or not as computed."""
     statements = (
@@ -83,20 +99,45 @@ def printed_gpa_findings(attempts: DataFrame, settings: Settings = DEFAULTS) ->
         .groupBy(*STUDENT_SEMESTER, "gpa")
         .agg(*gpa_sums(settings), F.min("entry_order").alias("first_entry"))
     )
-    printed = to_number("printed")
-    finding = (
-        F.when(printed.isNull(), "not_a_number")
-        .when(~printed.between(*AVERAGE_RANGE), "out_of_range")
-        .when(F.abs(printed - F.col("computed")) > PRINTED_TOLERANCE, "differs")
-    )
     return (
         statements.groupBy(*STUDENT_SEMESTER)
         .agg(
             first_non_blank("gpa", F.col("first_entry")).alias("printed"),
             round_two_places(F.sum("weighted_points") / F.sum("credits")).alias("computed"),
         )
-        .withColumn("finding", finding)
-        .dropna(subset=["printed", "finding"])
+        .withColumn("finding", _finding())
+        .where(F.col("finding").isin("not_a_number", "out_of_range", "differs"))
+    )
+
+
+def wide_gpa_findings(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each student row of wide sheets with its printed GPA, and the one that its grades give.
+
+    A row holds all that is needed, so it is summed where it lies, from left to right.
+    """
+    scale = {name.upper(): points for name, points in settings.grade_points.items()}
+
+    def graded(subject: Column) -> Column:
+        grade = normalize_token(F.try_element_at("cells", subject["col_idx"]))
+        return subject.withField("points", translate(grade, scale))
+
+    def qualifies(subject: Column) -> Column:
+        credit = subject["credit"]
+        return (credit > 0) & is_finite(credit) & (subject["points"] >= settings.pass_points)
+
+    earned = F.filter(F.transform("subjects", graded), qualifies)
+    credits = F.aggregate("earned", F.lit(0.0), lambda total, one: total + one["credit"])
+    points = F.aggregate(
+        "earned", F.lit(0.0), lambda total, one: total + one["credit"] * one["points"]
+    )
+    averages = {
+        "printed": strip_to_null("gpa"),
+        "credits": credits,
+        "computed": round_two_places(F.try_divide(points, credits)),
+    }
+    wide = with_computed(rows.where(F.col("layout") == WIDE), {"earned": earned})
+    return with_computed(wide, averages).select(
+        "sheet_id", "row_idx", *STUDENT_SEMESTER, *averages, _finding().alias("finding")
     )
 
 

@@ -6,18 +6,18 @@ was recorded before or after the failure.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markledger.functions.dates import utc_month
 from markledger.functions.text import join_sorted
 from markledger.keys import COHORT, ENROLMENT, STUDENT, STUDENT_SEMESTER
+from markledger.operators.cohorts import semesters_shown
 from markledger.operators.feed import without_placeholders
 from markledger.operators.students import with_all_clear
 from markledger.ordering import number_rows
 from markledger.relational import lookup
+from markledger.settings import DEFAULT_SEMESTERS, DEFAULTS, Settings
 
 
 def placed_attempts(attempts: DataFrame) -> DataFrame:
@@ -76,14 +76,46 @@ def student_backlogs(attempts: DataFrame) -> DataFrame:
     )
 
 
-def arrear_sheet(attempts: DataFrame, semesters: Sequence[int]) -> DataFrame:
-    """One row per student, in order of first appearance, with a backlog count per semester."""
-    counts = (_owed_where(F.col("semester") == n).alias(f"arrear_sem_{n}") for n in semesters)
-    arrival = F.min("first_entry").alias("arrival")
-    students = _semester_standings(attempts).groupBy(*STUDENT).agg(*counts, arrival)
+def student_standings(attempts: DataFrame) -> DataFrame:
+    """Every student in order of first appearance, with that ``position`` in their cohort.
+
+    The map ``owed`` has the number of subjects still to pass for each semester with a row.
+    """
+    entry = F.when(F.col("semester").isNotNull(), F.struct("semester", "owed"))
+    students = _semester_standings(attempts).groupBy(*STUDENT).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("owed"),
+        F.min("first_entry").alias("arrival"),
+    )
     return number_rows(students, COHORT, ["arrival"]).drop("arrival")
 
 
+def _owed_in(semester: Column) -> Column:
+    return F.coalesce(F.try_element_at("owed", semester), F.lit(0)).cast("bigint")
+
+
+def arrear_sheet(standings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The backlogs in wide form: a column for each semester of the settings, or else for 1 to 8.
+
+    The columns are the same for all cohorts and never depend on the data. Semesters outside
+    them are found in ``backlog_sheet``.
+    """
+    semesters = sorted(set(settings.semester_numbers)) or range(1, DEFAULT_SEMESTERS + 1)
+    counts = (_owed_in(F.lit(n)).alias(f"arrear_sem_{n}") for n in semesters)
+    return standings.select(*STUDENT, *counts, "position")
+
+
+def backlog_sheet(
+    standings: DataFrame, cohorts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The backlogs in long form: a row per student and semester of their cohort's own axis."""
+    attended = standings.select(*COHORT, F.explode_outer(F.map_keys("owed")).alias("semester"))
+    return (
+        lookup(standings, semesters_shown(attended, cohorts, settings), COHORT)
+        .withColumn("semester", F.explode_outer("semesters"))
+        .select(*STUDENT_SEMESTER, _owed_in(F.col("semester")).alias("arrear_count"), "position")
+    )
+
+
 def clearance_by_subject(attempts: DataFrame) -> DataFrame:
     """Per subject, how many first failures were cleared later, and at which attempt on average.
 

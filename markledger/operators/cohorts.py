@@ -11,9 +11,6 @@ from markledger.operators.biodata import DEMOGRAPHICS
 from markledger.relational import lookup
 from markledger.settings import DEFAULT_SEMESTERS, DEFAULTS, Settings
 
-# No programme runs longer. A sheet named "Even Sem 2025" must not ask for 2,025 report columns.
-LONGEST_PROGRAMME = 20
-
 
 def _current_semester(settings: Settings) -> Column:
     fallback = settings.current_semester or DEFAULT_SEMESTERS
@@ -83,6 +80,10 @@ def _semester_counts(attempts: DataFrame, cohorts: DataFrame, settings: Settings
     )
 
 
+def _axis_end(reach: Column) -> Column:
+    return F.when(reach >= 1, reach).otherwise(DEFAULT_SEMESTERS)
+
+
 def semester_axis(
     attempts: DataFrame, cohorts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -101,7 +102,7 @@ def semester_axis(
             F.sum(F.when(on_axis, 0).otherwise(F.col("count"))).alias("entries_off_axis"),
         )
     )
-    end = F.when(F.col("reach") >= 1, F.col("reach")).otherwise(DEFAULT_SEMESTERS)
+    end = _axis_end(F.col("reach"))
     return per_cohort.select(
         *COHORT,
         configured.alias("configured"),
@@ -112,25 +113,21 @@ def semester_axis(
     )
 
 
-def report_semesters(
+def semesters_shown(
     attempts: DataFrame, cohorts: DataFrame, settings: Settings = DEFAULTS
-) -> list[int]:
-    """The semesters that get a column in a backlog sheet shared by all cohorts.
+) -> DataFrame:
+    """Each cohort's sorted ``semesters``: its ``semester_axis`` without the empty stretches.
 
-    These are the ones listed in the settings, else those on any cohort's axis up to
-    ``LONGEST_PROGRAMME``, which bounds what is collected.
+    Those are the semesters beyond both the planned and the usual length in which nobody has a
+    row. A tab named "Even Sem 2025" thus adds one semester to its cohort, and not two thousand.
     """
-    if settings.semester_numbers:
-        return sorted(set(settings.semester_numbers))
-    plausible = F.when(F.col("semester") <= LONGEST_PROGRAMME, F.col("semester"))
-    reach = F.least(F.greatest("planned", plausible), F.lit(LONGEST_PROGRAMME))
-    axis = F.when(F.size("listed") > 0, F.col("listed")).when(
-        reach >= 1, F.sequence(F.lit(1), reach)
-    )
-    wanted = (
+    seen = F.collect_set(F.when(F.col("semester") >= 1, F.col("semester"))).alias("seen")
+    end = _axis_end(F.greatest("planned", F.array_max("seen")))
+    unbroken = F.sequence(F.lit(1), F.least(end, F.greatest("planned", F.lit(DEFAULT_SEMESTERS))))
+    shown = F.when(F.size("listed") > 0, F.col("listed")).otherwise(F.array_union(unbroken, "seen"))
+    return (
         _semester_counts(attempts, cohorts, settings)
-        .select(F.explode(axis).alias("semester"))
-        .where(F.col("semester").between(1, LONGEST_PROGRAMME))
-        .agg(F.sort_array(F.collect_set("semester")))
+        .groupBy(*COHORT, "listed", "planned")
+        .agg(seen)
+        .select(*COHORT, F.sort_array(shown).alias("semesters"))
     )
-    return wanted.first()[0] or list(range(1, DEFAULT_SEMESTERS + 1))

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from markledger.concurrency import side_by_side
 from markledger.keys import COHORT
 from markledger.operators import backlog, classes, outcomes, students
-from markledger.operators.cohorts import report_semesters
 from markledger.operators.master import build_master, master_attempts, master_key
 from markledger.operators.quality import issue_log
 from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
-from markledger.sinks.reports import Report, ReportFolder
-from markledger.sinks.workbooks import ROWS_PER_SHEET, write_workbooks
-from markledger.sources.sheets import Sheets
+from markledger.sinks.reports import Report, ReportFolder, Spread
+from markledger.sinks.workbooks import ROWS_PER_SHEET, clear_workbooks, write_workbooks
+from markledger.sources.sheets import LandedSheets, Sheets
 from markledger.storage import land, pin
 
 MASTER = "master_results"
 STUDENT_OVERALL = "analytics_student_overall"
 ISSUE_LOG = "data_quality_report"
+BACKLOG_SHEETS = "backlog_sheets"
+CLASS_SNAPSHOT = "class_snapshot"
 WORKBOOKS = "workbooks"
 
 # The published tables in order, each with the name of its sheet in a cohort's workbook.
@@ -42,6 +43,20 @@ SHEET_NAMES = {
 PUBLISHED_TABLES = (*SHEET_NAMES, ISSUE_LOG)
 
 
+def backlog_report(standings: DataFrame, cohorts: DataFrame, settings: Settings) -> Report:
+    """Every cohort's backlogs on its own semester axis."""
+    rows = backlog.backlog_sheet(standings, cohorts, settings)
+    return Report(BACKLOG_SHEETS, rows, ["position", "semester"])
+
+
+def clear_snapshot(folder: ReportFolder) -> None:
+    """Leave no rows in the class snapshot of an earlier analysis, in whichever form it has."""
+    if folder.has(CLASS_SNAPSHOT):
+        folder.clear(CLASS_SNAPSHOT)
+    else:
+        clear_workbooks(folder, CLASS_SNAPSHOT)
+
+
 @dataclass(frozen=True)
 class Analysis:
     """The analysis of any number of cohorts, from the inputs of ``build_master``.
@@ -69,6 +84,14 @@ class Analysis:
         log = issue_log(self.sheets, self.catalog, self.settings)
         return Report(ISSUE_LOG, log, log.drop(*COHORT, "sheet").columns)
 
+    @cached_property
+    def _stored_master(self) -> DataFrame:
+        return land(self.master(), "master")
+
+    @cached_property
+    def _standings(self) -> DataFrame:
+        return backlog.student_standings(master_attempts(self._stored_master))
+
     @cached_property
     def reports(self) -> list[Report]:
         """The tables of ``SHEET_NAMES``, in that order.
@@ -76,7 +99,7 @@ class Analysis:
         Sheets are parsed once: the master table is stored, and every report reads only the
         columns that it needs. The per-student table, on which three more rest, is stored too.
         """
-        master = land(self.master(), "master")
+        master = self._stored_master
         attempts = master_attempts(master)
 
         def per_student() -> tuple[DataFrame, DataFrame]:
@@ -84,36 +107,68 @@ class Analysis:
             stored = pin(rows)
             return stored, students.all_clear_registers(stored)
 
-        def backlog_sheet() -> DataFrame:
-            semesters = report_semesters(attempts, self.cohorts, self.settings)
-            return backlog.arrear_sheet(attempts, semesters)
-
-        jobs = [per_student, backlog_sheet, lambda: outcomes.subject_outcomes(attempts)]
-        (overall, clear), arrears, subjects = side_by_side(master.sparkSession, jobs)
+        jobs = [per_student, lambda: self._standings, lambda: outcomes.subject_outcomes(attempts)]
+        (overall, clear), standings, subjects = side_by_side(master.sparkSession, jobs)
+        degrees = classes.class_performance(overall, settings=self.settings)
         contents = (
-            (master, master_key(master)),
-            (subjects, ["position"]),
-            (students.semester_summary(attempts), ["register_no", "semester"]),
-            (overall.select(*students.OVERALL_COLUMNS), ["register_no"]),
-            (classes.class_performance(overall, settings=self.settings), ["position"]),
-            (classes.gender_community(overall), ["gender", "community"]),
-            (outcomes.semester_overview(attempts), ["semester"]),
-            (arrears, ["position"]),
-            (clear, ["position"]),
+            (master, master_key(master), Spread.BY_RANGE),
+            (subjects, ["position"], Spread.IN_PLACE),
+            (students.semester_summary(attempts), ["register_no", "semester"], Spread.BY_RANGE),
+            (overall.select(*students.OVERALL_COLUMNS), ["register_no"], Spread.BY_RANGE),
+            (degrees, ["position"], Spread.BY_FOLDER),
+            (classes.gender_community(overall), ["gender", "community"], Spread.BY_FOLDER),
+            (outcomes.semester_overview(attempts), ["semester"], Spread.BY_FOLDER),
+            (backlog.arrear_sheet(standings, self.settings), ["position"], Spread.IN_PLACE),
+            (clear, ["position"], Spread.IN_PLACE),
         )
-        return [Report(name, *content) for name, content in zip(SHEET_NAMES, contents, strict=True)]
+        return [
+            Report(name, rows, order, spread=spread)
+            for name, (rows, order, spread) in zip(SHEET_NAMES, contents, strict=True)
+        ]
 
-    def publish(self, folder: ReportFolder, *extra: Report) -> None:
-        """Write ``PUBLISHED_TABLES`` and any extra reports as CSV, replacing earlier ones."""
-        side_by_side(
-            folder.spark,
-            [lambda: folder.write(*self.reports), lambda: folder.write(self.issues(), *extra)],
-        )
+    def publish(self, folder: ReportFolder, *extra: Report, workbooks: bool = False) -> None:
+        """Write ``PUBLISHED_TABLES``, the backlog sheets and any extra reports over earlier ones.
+
+        What was derived from an earlier analysis in the folder loses its rows: the class snapshot,
+        and the workbooks unless they are written anew.
+        """
+
+        def tables() -> None:
+            reports = self.reports
+            folder.write(*reports, backlog_report(self._standings, self.cohorts, self.settings))
+
+        clear_snapshot(folder)
+        side_by_side(folder.spark, [tables, lambda: folder.write(self.issues(), *extra)])
+        if workbooks:
+            self.export(folder)
+        else:
+            clear_workbooks(folder, WORKBOOKS)
 
     def export(self, folder: ReportFolder, rows_per_sheet: int = ROWS_PER_SHEET) -> None:
         """Write each cohort's nine-sheet workbook."""
         sheets = [replace(report, name=SHEET_NAMES[report.name]) for report in self.reports]
-        write_workbooks(folder, WORKBOOKS, sheets, rows_per_sheet)
+        # Apart from the lines of the class report, every row of a report sums up master rows.
+        (largest,) = self._stored_master.groupBy(*COHORT).count().agg(F.max("count")).first()
+        most_rows = max(largest or 0, len(classes.CATEGORIES))
+        write_workbooks(folder, WORKBOOKS, sheets, rows_per_sheet, most_rows)
+
+
+def analyse_landed(
+    sheets: LandedSheets,
+    catalog: DataFrame,
+    biodata: DataFrame,
+    cohorts: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> Analysis:
+    """The analysis of landed sheets. Their heads and both lookups are worked out only once."""
+    jobs = [sheets.with_stored_heads, lambda: land(catalog, "codes"), lambda: land(biodata, "bio")]
+    return Analysis(*side_by_side(cohorts.sparkSession, jobs), cohorts, settings)
+
+
+def students_with_issue_counts(folder: ReportFolder) -> DataFrame:
+    """The published per-student table, with the number of issues logged for each one's cohort."""
+    issues = folder.read(ISSUE_LOG).groupBy(*COHORT).agg(F.count("*").alias("cohort_issues"))
+    return lookup(folder.read(STUDENT_OVERALL), issues, COHORT).fillna(0, ["cohort_issues"])
 
 
 def published_row_counts(

@@ -11,23 +11,29 @@ from pyspark.sql import functions as F
 
 from markledger.concurrency import side_by_side
 from markledger.keys import COHORT
+from markledger.operators.backlog import student_standings
 from markledger.operators.biodata import biodata_by_header, validate_headers
 from markledger.operators.catalog import catalogs_from_workbooks
-from markledger.operators.uploads import latest_uploads
-from markledger.plans.analysis import Analysis
+from markledger.operators.master import master_attempts
+from markledger.operators.uploads import superseded_uploads
+from markledger.plans.analysis import Analysis, backlog_report
+from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
-from markledger.sinks.reports import Report, ReportFolder
+from markledger.sinks.reports import Report, ReportFolder, Spread
 from markledger.sources.sheets import DecodedSheets
 from markledger.sources.workbooks import KINDS, RESULTS, decode_workbooks, is_kind, unreadable_parts
 from markledger.storage import land
 
 FAILED_COHORTS = "failed_cohorts"
+MISSING_INPUTS = "missing_inputs"
 UNREADABLE_FILES = "unreadable_files"
 
 
-def decode_once(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Decode the chosen uploads into scratch space, where each kind can be read on its own."""
-    return land(decode_workbooks(uploads, chosen.where(is_kind(*KINDS))), "blocks", "kind")
+def decode_once(
+    uploads: DataFrame, only: DataFrame | None = None, without: DataFrame | None = None
+) -> DataFrame:
+    """Decode uploads into scratch space, where each kind can be read on its own."""
+    return land(decode_workbooks(uploads.where(is_kind(*KINDS)), only, without), "blocks", "kind")
 
 
 def unreadable_report(blocks: DataFrame) -> Report:
@@ -68,7 +74,7 @@ def consolidate(
     settings: Settings = DEFAULTS,
     current_semester: int | None = None,
     workbooks: bool = False,
-    chosen: DataFrame | None = None,
+    not_ready: DataFrame | None = None,
 ) -> None:
     """Analyse the latest upload of every path and replace the reports in ``folder``.
 
@@ -80,15 +86,30 @@ def consolidate(
         cohorts: rows of the ``cohorts`` table.
         current_semester: overrides both the cohorts' own current semester and the settings.
         workbooks: also write each cohort's reports as an xlsx workbook.
-        chosen: the uploads to analyse, if only some of the latest ones.
+        not_ready: cohorts to leave out, and to list as lacking inputs.
     """
     if current_semester:
         cohorts = cohorts.withColumn("current_semester", F.lit(current_semester))
         settings = replace(settings, current_semester=current_semester)
     with folder.stage("analysis"):
-        blocks = decode_once(uploads, latest_uploads(uploads) if chosen is None else chosen)
+        skipped = superseded_uploads(uploads)
+        if not_ready is None:
+            folder.clear(MISSING_INPUTS)
+        else:
+            folder.write(Report(MISSING_INPUTS, not_ready, spread=Spread.BY_FOLDER))
+            left_out = lookup(uploads, not_ready, COHORT, "left_semi")
+            skipped = skipped.union(left_out.select("file_id"))
+        blocks = decode_once(uploads, without=skipped)
         analysis = analyse_blocks(blocks, cohorts, settings)
         failed = Report(FAILED_COHORTS, analysis.failures, ["file_id"])
-        analysis.publish(folder, failed, unreadable_report(blocks))
-        if workbooks:
-            analysis.export(folder)
+        analysis.publish(folder, failed, unreadable_report(blocks), workbooks=workbooks)
+
+
+def publish_backlogs(
+    uploads: DataFrame, cohorts: DataFrame, folder: ReportFolder, settings: Settings = DEFAULTS
+) -> None:
+    """Write only the backlog sheets of ``consolidate``, each cohort on its own semester axis."""
+    with folder.stage("backlog sheets"):
+        blocks = decode_once(uploads, without=superseded_uploads(uploads))
+        master = analyse_blocks(blocks, cohorts, settings).master()
+        folder.write(backlog_report(student_standings(master_attempts(master)), cohorts, settings))

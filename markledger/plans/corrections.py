@@ -1,13 +1,19 @@
-"""A stored per-student table that follows corrected uploads, one affected cohort at a time."""
+"""Following corrected uploads, one affected cohort at a time."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from markledger.keys import COHORT
+from markledger.concurrency import side_by_side
+from markledger.keys import COHORT, STUDENT
+from markledger.operators.backlog import never_passed
+from markledger.operators.classes import degree_classes
 from markledger.operators.master import master_attempts
-from markledger.operators.students import student_tallies
-from markledger.operators.uploads import latest_uploads
+from markledger.operators.students import student_records, student_tallies
+from markledger.operators.uploads import latest_uploads, with_path_history
 from markledger.plans.consolidation import analyse_blocks, decode_once
 from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
@@ -46,10 +52,64 @@ class StoredResults:
         if pending.isEmpty():
             return affected
 
-        # Stored, a short list of files is seen to be short, and the others are never shuffled.
-        chosen = land(lookup(latest, affected, COHORT, "left_semi"), "chosen")
-        blocks = decode_once(uploads, chosen)
+        blocks = decode_once(uploads, only=lookup(latest, affected, COHORT, "left_semi"))
         master = analyse_blocks(blocks, cohorts, self._settings).master()
         self._students.replace(affected, student_tallies(master_attempts(master)))
         self._applied.upsert(pending)
         return affected
+
+
+def _certified(
+    blocks: DataFrame, files: DataFrame, cohorts: DataFrame, settings: Settings
+) -> DataFrame:
+    """Each student's ``standing`` by the given files: what a certificate would state."""
+    own_blocks = blocks.join(files, "file_id", "left_semi")
+    master = master_attempts(analyse_blocks(own_blocks, cohorts, settings).master())
+    needed = ("semester", "subject_code", "is_arrear", "gpa", "cgpa", "pass_flag", "entry_order")
+    attempts = land(master.select(*STUDENT, *needed), "attempts")
+    subject = F.when(F.col("subject_code").isNotNull(), F.struct("semester", "subject_code"))
+    owed = attempts.groupBy(*STUDENT).agg(F.sort_array(never_passed(subject)).alias("owed"))
+    return (
+        degree_classes(student_records(attempts), settings)
+        .replace("Total Passed", "Passed", ["category"])
+        .join(owed, list(STUDENT))
+        .select(*STUDENT, F.struct("all_clear", "category", "owed").alias("standing"))
+    )
+
+
+def standing_changes(
+    uploads: DataFrame, cohorts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The students whose certificate differs between each path's first and latest upload.
+
+    A student is ``added``, ``removed``, or ``changed`` in all-clear flag, degree class or the set
+    of subjects owed. Only cohorts with a corrected file are analysed, and no file is decoded twice.
+    """
+    files = with_path_history(uploads).where("file_id IN (first_id, latest_id)")
+    affected = files.where("first_id < latest_id").select(*COHORT).distinct()
+    files = land(lookup(files, affected, COHORT, "left_semi"), "files")
+    blocks = decode_once(uploads, only=files)
+    sides = (files.where(F.col("file_id") == F.col(side)) for side in ("first_id", "latest_id"))
+    old, new = side_by_side(
+        uploads.sparkSession, [partial(_certified, blocks, own, cohorts, settings) for own in sides]
+    )
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .otherwise("changed")
+    )
+    return (
+        old.toDF(*STUDENT, "old")
+        .join(new.toDF(*STUDENT, "new"), list(STUDENT), "full")
+        .where("old IS DISTINCT FROM new")
+        .select(
+            *STUDENT,
+            change.alias("change"),
+            F.col("old.all_clear").alias("old_all_clear"),
+            F.col("new.all_clear").alias("new_all_clear"),
+            F.col("old.category").alias("old_class"),
+            F.col("new.category").alias("new_class"),
+            F.array_size("old.owed").cast("bigint").alias("old_backlog"),
+            F.array_size("new.owed").cast("bigint").alias("new_backlog"),
+        )
+    )

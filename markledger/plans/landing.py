@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markledger.operators.uploads import decode_latest
-from markledger.sources.tables import write_table
+from markledger.ordering import number_rows
+from markledger.relational import lookup
+from markledger.sources.tables import LANDED_TABLES, LANDINGS, write_table
 from markledger.sources.workbooks import RESULTS, block_cells
-from markledger.storage import land
+from markledger.storage import Manifests, exists, land
 
-_SHEETS_PER_FILE = 1_000_000
+_SHEET = ("file_id", "sheet_idx")
 
 
 def land_sheets(uploads: DataFrame, data_dir: str) -> None:
-    """Create the tables ``result_sheets`` and ``sheet_cells`` from the latest results uploads.
+    """Make the latest results uploads the tables ``result_sheets`` and ``sheet_cells``.
+
+    Sheets are numbered from 1 in file and tab order. A file that does not open is listed as one
+    unreadable sheet, named by its path. Both tables go into a new folder and replace the last
+    landing together once they are whole, so the job can be stopped and repeated at any time.
 
-    Sheet ids follow file and tab order. A file that does not open is listed as one unreadable
-    sheet, named by its path. Existing tables are not replaced: landing into them is an error.
+    Raises:
+        FileExistsError: if ``data_dir`` holds such a table that this job did not write.
     """
-    identity = {
-        "sheet_id": F.col("file_id") * _SHEETS_PER_FILE + F.col("sheet_idx"),
-        "sheet_name": F.coalesce("sheet_name", "file_path"),
-        "landed_at": F.current_timestamp(),
-    }
-    blocks = land(decode_latest(uploads, RESULTS), "blocks").withColumns(identity)
-    write_table(block_cells(blocks), data_dir, "sheet_cells")
-    write_table(blocks.where(F.col("block_no") == 0), data_dir, "result_sheets")
+    spark = uploads.sparkSession
+    for foreign in (f"{data_dir}/{table}.parquet" for table in LANDED_TABLES):
+        if exists(spark, foreign):
+            raise FileExistsError(f"{foreign} exists and was not written by this job")
+    landings = Manifests(spark, f"{data_dir}/{LANDINGS}")
+    version, _ = landings.latest()
+    folder = f"{version:010d}-{uuid.uuid4().hex}"
+
+    blocks = land(decode_latest(uploads, RESULTS), "blocks")
+    is_head = F.col("block_no") == 0
+    ids = land(number_rows(blocks.where(is_head).select(*_SHEET), (), _SHEET, "sheet_id"), "ids")
+    blocks = lookup(blocks, ids, _SHEET).withColumns(
+        {"sheet_name": F.coalesce("sheet_name", "file_path"), "landed_at": F.current_timestamp()}
+    )
+    write_table(block_cells(blocks), f"{landings.path}/{folder}", "sheet_cells")
+    write_table(blocks.where(is_head), f"{landings.path}/{folder}", "result_sheets")
+    landings.publish(version, {"folder": folder})

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from markledger.keys import COHORT
 from markledger.operators import status
 from markledger.operators.biodata import biodata_by_position
-from markledger.operators.uploads import latest_uploads
+from markledger.operators.uploads import superseded_uploads
 from markledger.plans.consolidation import decode_once
 from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
-from markledger.sinks.reports import Report, ReportFolder
+from markledger.sinks.reports import Report, ReportFolder, Spread
 from markledger.sources.sheets import DecodedSheets
 from markledger.sources.workbooks import BIODATA, RESULTS, is_kind
 from markledger.storage import pin
@@ -41,7 +41,8 @@ def report_statuses(
     A cohort needs a results file and a biodata file that open, and at least one valid id.
     """
     with folder.stage("status report"):
-        blocks = decode_once(uploads, latest_uploads(uploads).where(is_kind(*_NEEDED_KINDS)))
+        needed = uploads.where(is_kind(*_NEEDED_KINDS))
+        blocks = decode_once(needed, without=superseded_uploads(uploads))
         problems = _file_problems(blocks)
 
         sheets = DecodedSheets.from_blocks(blocks.where(is_kind(RESULTS)))
@@ -57,6 +58,6 @@ def report_statuses(
             .select(*COHORT, F.coalesce("problem", undecoded).alias("reason"))
         )
         folder.write(
-            Report(STATUS_SUMMARY, summary, status.summary_order()),
-            Report(SKIPPED_COHORTS, skipped),
+            Report(STATUS_SUMMARY, summary, status.summary_order(), spread=Spread.BY_FOLDER),
+            Report(SKIPPED_COHORTS, skipped, spread=Spread.BY_FOLDER),
         )

@@ -7,17 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markledger.keys import COHORT
-from markledger.operators.uploads import latest_uploads, required_inputs
+from markledger.operators.uploads import required_inputs
+from markledger.plans.analysis import clear_snapshot
 from markledger.plans.class_report import snapshot_analysis
 from markledger.plans.consolidation import consolidate
-from markledger.relational import lookup
 from markledger.settings import DEFAULTS, Settings
-from markledger.sinks.reports import Report, ReportFolder
+from markledger.sinks.reports import ReportFolder
 from markledger.storage import land
 
-MISSING_INPUTS = "missing_inputs"
-
 
 @dataclass(frozen=True)
 class WorkflowResult:
@@ -55,10 +52,10 @@ def run_workflow(
         return WorkflowResult(readiness)
     with folder.stage("input check"):
         readiness = land(readiness, "readiness")
-        folder.write(Report(MISSING_INPUTS, readiness.where(~F.col("ready"))))
-
-    ready = lookup(latest_uploads(uploads), readiness.where("ready"), COHORT, "left_semi")
-    consolidate(uploads, cohorts, folder, settings, current_semester, workbooks, chosen=ready)
+    if snapshot_folder not in (None, folder):
+        clear_snapshot(snapshot_folder)
+    not_ready = readiness.where(~F.col("ready"))
+    consolidate(uploads, cohorts, folder, settings, current_semester, workbooks, not_ready)
     if skip_snapshot:
         return WorkflowResult(readiness)
     return WorkflowResult(readiness, snapshot_analysis(folder, snapshot_folder or folder, settings))

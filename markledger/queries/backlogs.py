@@ -6,34 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markledger.operators import backlog, cohorts
 from markledger.queries.inputs import read_attempts, read_cohorts
-from markledger.settings import DEFAULT_SEMESTERS
+from markledger.settings import DEFAULTS, Settings
 
 
-def outstanding_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+def outstanding_arrears(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The number and codes of the subjects that each student has yet to pass, per semester."""
-    return backlog.outstanding_arrears(read_attempts(spark, data_dir))
+    return backlog.outstanding_arrears(read_attempts(spark, data_dir, settings))
 
 
-def arrear_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrear_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The backlog sheet: a row per student and a zero-filled count for semesters 1 to 8."""
-    return backlog.arrear_sheet(read_attempts(spark, data_dir), range(1, DEFAULT_SEMESTERS + 1))
+    standings = backlog.student_standings(read_attempts(spark, data_dir, settings))
+    return backlog.arrear_sheet(standings, settings)
 
 
-def semester_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+def semester_axis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The semesters that each cohort's backlog report spans, and the entries outside them."""
-    return cohorts.semester_axis(read_attempts(spark, data_dir), read_cohorts(spark, data_dir))
+    attempts = read_attempts(spark, data_dir, settings)
+    return cohorts.semester_axis(attempts, read_cohorts(spark, data_dir), settings)
 
 
-def arrear_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrear_clearance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per subject, how many first failures were cleared later, and after how many attempts."""
-    return backlog.clearance_by_subject(read_attempts(spark, data_dir))
+    return backlog.clearance_by_subject(read_attempts(spark, data_dir, settings))
 
 
-def backlog_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's arrears opened, cleared and outstanding, month by month."""
-    return backlog.monthly_trend(read_attempts(spark, data_dir))
+    return backlog.monthly_trend(read_attempts(spark, data_dir, settings))
 
 
-def co_failed_subject_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_failed_subject_pairs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The subjects that the same students tend to fail, for planning remedial classes."""
-    return backlog.co_failed_pairs(read_attempts(spark, data_dir))
+    return backlog.co_failed_pairs(read_attempts(spark, data_dir, settings))

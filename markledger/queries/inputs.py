@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from markledger.operators.biodata import clean_biodata
 from markledger.operators.catalog import clean_catalog
 from markledger.operators.feed import feed_attempts
 from markledger.operators.vertical import GRADE_COL
+from markledger.plans.analysis import Analysis, analyse_landed
+from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.reports import ReportFolder
 from markledger.sources.sheets import LandedSheets
 from markledger.sources.tables import read_table
 from markledger.storage import scratch_path
 
 
-def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_attempts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The marks feed as attempts."""
-    return feed_attempts(read_table(spark, data_dir, "mark_entries"))
+    return feed_attempts(read_table(spark, data_dir, "mark_entries"), settings)
 
 
 def read_biodata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +55,17 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workbook_files")
 
 
+def landed_analysis(spark: SparkSession, data_dir: str, settings: Settings) -> Analysis:
+    """The analysis of the landed sheets, with the university's catalog and biodata."""
+    readers = (read_sheets, read_catalog, read_biodata, read_cohorts)
+    return analyse_landed(*(read(spark, data_dir) for read in readers), settings)
+
+
+def example_settings(name: str) -> Settings:
+    """One of the JSON configurations that come with the queries."""
+    return Settings.from_json(resources.files(__package__).joinpath(name).read_text("utf-8"))
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> ReportFolder:
     """The folder that a query writes its reports to: the one given, else fresh scratch space."""
     return ReportFolder(spark, output_path(spark, output_dir))

@@ -6,114 +6,142 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markledger.keys import COHORT
 from markledger.operators.uploads import first_uploads
-from markledger.plans.analysis import MASTER, WORKBOOKS, Analysis, published_row_counts
+from markledger.plans.analysis import (
+    BACKLOG_SHEETS,
+    MASTER,
+    WORKBOOKS,
+    published_row_counts,
+    students_with_issue_counts,
+)
 from markledger.plans.class_report import snapshot_exports
-from markledger.plans.consolidation import consolidate
+from markledger.plans.consolidation import consolidate, publish_backlogs
 from markledger.plans.corrections import StoredResults
 from markledger.plans.deliveries import StandingGrades, StoredBiodata, yearly_deliveries
 from markledger.plans.landing import land_sheets
+from markledger.plans.refiling import refile_sheets
 from markledger.plans.status_report import STATUS_SUMMARY, report_statuses
 from markledger.plans.workflow import run_workflow
 from markledger.queries.inputs import (
+    example_settings,
+    landed_analysis,
     output_folder,
     output_path,
-    read_biodata,
-    read_catalog,
     read_cohorts,
-    read_sheets,
     read_uploads,
 )
 from markledger.queries.sheets import classify_sheets
-from markledger.settings import DEFAULT_SEMESTERS, Settings
+from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.workbooks import measure_workbooks
 from markledger.sources.tables import read_table
 
-# The published backlog sheet has the same columns from run to run.
-_SETTINGS = Settings(semester_numbers=tuple(range(1, DEFAULT_SEMESTERS + 1)))
-
-
-def _landed_analysis(spark: SparkSession, data_dir: str) -> Analysis:
-    return Analysis(
-        read_sheets(spark, data_dir).with_stored_heads(),
-        read_catalog(spark, data_dir),
-        read_biodata(spark, data_dir),
-        read_cohorts(spark, data_dir),
-        _SETTINGS,
-    )
-
 
 def run_workbook_consolidation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every table from the uploaded workbooks, and return the master table as written."""
     folder = output_folder(spark, output_dir)
-    consolidate(read_uploads(spark, data_dir), read_cohorts(spark, data_dir), folder, _SETTINGS)
+    consolidate(read_uploads(spark, data_dir), read_cohorts(spark, data_dir), folder, settings)
     return folder.read(MASTER)
 
 
 def run_pass_reappear_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish and return the all-clear and reappear counts that the uploaded workbooks declare."""
     folder = output_folder(spark, output_dir)
-    report_statuses(read_uploads(spark, data_dir), folder)
+    report_statuses(read_uploads(spark, data_dir), folder, settings)
     return folder.read(STATUS_SUMMARY)
 
 
 def run_class_performance_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish and return the class performance of each saved per-student file."""
     exports = read_table(spark, data_dir, "overall_exports")
-    return snapshot_exports(exports, output_folder(spark, output_dir))
+    return snapshot_exports(exports, output_folder(spark, output_dir), settings)
 
 
 def run_full_workflow(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check the inputs, analyse the cohorts that are ready, and return their class snapshot."""
     uploads, cohorts = read_uploads(spark, data_dir), read_cohorts(spark, data_dir)
-    return run_workflow(uploads, cohorts, output_folder(spark, output_dir), _SETTINGS).snapshot
+    return run_workflow(uploads, cohorts, output_folder(spark, output_dir), settings).snapshot
 
 
 def rerun_corrected_cohorts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the students of the first uploads, apply the corrections, and return the table."""
     uploads, cohorts = read_uploads(spark, data_dir), read_cohorts(spark, data_dir)
-    results = StoredResults(spark, output_path(spark, output_dir))
+    results = StoredResults(spark, output_path(spark, output_dir), settings)
     results.refresh(first_uploads(uploads), cohorts)
     results.refresh(uploads, cohorts)
     return results.read()
 
 
 def land_workbook_sheets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Land the latest results workbooks as sheets and cells, and return each sheet's layout."""
     landed_dir = output_path(spark, output_dir)
     land_sheets(read_uploads(spark, data_dir), landed_dir)
-    return classify_sheets(spark, landed_dir)
+    return classify_sheets(spark, landed_dir, settings)
 
 
 def publish_report_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the ten CSV tables from landed sheets, and count each cohort's records in them."""
     folder = output_folder(spark, output_dir)
     with folder.stage("analysis"):
-        _landed_analysis(spark, data_dir).publish(folder)
+        landed_analysis(spark, data_dir, settings).publish(folder)
     cohorts = read_table(spark, data_dir, "result_sheets").select(*COHORT)
     return published_row_counts(folder, cohorts)
 
 
+def run_configured_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
+) -> DataFrame:
+    """Publish the tables from landed sheets under a configuration, and return the students.
+
+    Each student comes with the number of issues logged for their cohort. Without ``settings``,
+    the configuration is that of the roll-number colleges' winter session.
+    """
+    settings = settings or example_settings("roll_number_winter_session.json")
+    folder = output_folder(spark, output_dir)
+    with folder.stage("analysis"):
+        landed_analysis(spark, data_dir, settings).publish(folder)
+    return students_with_issue_counts(folder)
+
+
+def publish_backlog_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish and return the uploads' backlogs in long form, each cohort on its own semesters."""
+    folder = output_folder(spark, output_dir)
+    publish_backlogs(read_uploads(spark, data_dir), read_cohorts(spark, data_dir), folder, settings)
+    return folder.read(BACKLOG_SHEETS)
+
+
+def refile_sheet_semesters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """File doubtfully named sheets under their subjects' semester, and show whom that concerns."""
+    analysis = landed_analysis(spark, data_dir, settings)
+    return refile_sheets(analysis, output_folder(spark, output_dir))
+
+
 def export_report_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write each cohort's nine-sheet workbook from landed sheets, and count the rows in them."""
     folder = output_folder(spark, output_dir)
     with folder.stage("export"):
-        _landed_analysis(spark, data_dir).export(folder)
+        landed_analysis(spark, data_dir, settings).export(folder)
     return measure_workbooks(folder, WORKBOOKS)
 
 

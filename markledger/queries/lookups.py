@@ -9,6 +9,7 @@ from markledger.operators import biodata, catalog
 from markledger.operators.vertical import attempt_rows
 from markledger.queries.inputs import read_biodata, read_catalog, read_vertical_sheets
 from markledger.queries.sheets import detect_subject_columns
+from markledger.settings import DEFAULTS, Settings
 from markledger.sources.tables import read_table
 
 
@@ -17,21 +18,25 @@ def clean_subject_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_catalog(spark, data_dir)
 
 
-def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The subjects on single-student sheets that the catalog lacks or gives no credit."""
-    attempts = attempt_rows(read_vertical_sheets(spark, data_dir))
+    attempts = attempt_rows(read_vertical_sheets(spark, data_dir), settings)
     return catalog.catalog_gaps(attempts, read_catalog(spark, data_dir))
 
 
-def suggest_catalog_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_catalog_codes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The catalog code that each unknown subject code was probably meant to be."""
-    unknown = catalog_gaps(spark, data_dir).where(F.col("gap") == "missing_subject")
+    unknown = catalog_gaps(spark, data_dir, settings).where(F.col("gap") == "missing_subject")
     return catalog.suggest_codes(unknown, read_catalog(spark, data_dir))
 
 
-def header_credit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_credit_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The subjects that sheet headers and the catalog would weigh differently."""
-    columns = detect_subject_columns(spark, data_dir)
+    columns = detect_subject_columns(spark, data_dir, settings)
     return catalog.header_credit_conflicts(columns, read_catalog(spark, data_dir))
 
 

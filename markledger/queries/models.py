@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markledger.models import aliases, difficulty, forecasts, profiles, timetable
 from markledger.queries.inputs import read_attempts, read_sheets
+from markledger.settings import DEFAULTS, Settings
 
 
 def subject_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,9 +14,9 @@ def subject_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     return difficulty.rate_subjects(read_attempts(spark, data_dir))
 
 
-def resit_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+def resit_timetable(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A slot for every subject with a backlog, such that no student has two papers at once."""
-    return timetable.schedule_resits(read_attempts(spark, data_dir))
+    return timetable.schedule_resits(read_attempts(spark, data_dir, settings))
 
 
 def predict_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,8 @@ def cluster_student_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.student_profiles(read_attempts(spark, data_dir))
 
 
-def suggest_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_header_aliases(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Aliases and patterns for unrecognised headers, judged by what stands beneath them."""
-    return aliases.suggest_aliases(read_sheets(spark, data_dir))
+    return aliases.suggest_aliases(read_sheets(spark, data_dir), settings)

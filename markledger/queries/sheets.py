@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from importlib import resources
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markledger.concurrency import side_by_side
 from markledger.keys import STUDENT
 from markledger.operators import layouts, status, tabular, vertical
 from markledger.operators.cohorts import with_current_semester
 from markledger.operators.master import build_master
 from markledger.queries.inputs import (
+    example_settings,
     read_biodata,
     read_catalog,
     read_cohorts,
     read_sheets,
     read_vertical_sheets,
 )
-from markledger.settings import Settings
+from markledger.settings import DEFAULTS, Settings
 from markledger.sources.sheets import sheet_tops
 from markledger.sources.tables import read_table
+from markledger.storage import land
 
 _WIDE_ATTEMPT = (
     "sheet_id", "row_idx", "col_idx", *STUDENT, "semester", "subject_code", "credit", "grade",
@@ -29,16 +30,17 @@ _WIDE_ATTEMPT = (
 _ROW_SUMMARY = ("gpa", "cgpa", "no_of_subjects_reappear")
 
 
-def classify_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_sheets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Route every sheet to its layout, and read semester and re-sit flag from its name."""
-    return layouts.with_name_facts(layouts.classify(read_sheets(spark, data_dir))).select(
+    classified = layouts.classify(read_sheets(spark, data_dir), settings)
+    return layouts.with_name_facts(classified, settings).select(
         "sheet_id", "cohort_id", "layout", "id_col", "valid_rows", "semester", "is_arrear"
     )
 
 
-def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_columns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The id, result, GPA, CGPA and reappear-count columns of each sheet with an id header."""
-    roles = layouts.with_roles(sheet_tops(read_table(spark, data_dir, "sheet_cells")))
+    roles = layouts.with_roles(sheet_tops(read_table(spark, data_dir, "sheet_cells")), settings)
     return roles.where(F.col("id_col").isNotNull()).select("sheet_id", *layouts.ROLE_COLUMNS)
 
 
@@ -48,73 +50,91 @@ def resolve_columns_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.where(F.col("id_col").isNotNull()).select("sheet_id", "id_col", "result_col")
 
 
-def detect_subject_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_subject_columns(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The columns headed ``CODE (credit)``, split into subject code and credit."""
-    return layouts.list_subject_columns(sheet_tops(read_table(spark, data_dir, "sheet_cells")))
+    tops = sheet_tops(read_table(spark, data_dir, "sheet_cells"))
+    return layouts.list_subject_columns(tops, settings)
 
 
-def sheet_student_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_student_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The rows of tabular sheets that name a student, under canonical column names."""
-    return tabular.student_rows(read_sheets(spark, data_dir)).select(
+    return tabular.student_rows(read_sheets(spark, data_dir), settings).select(
         "sheet_id", "row_idx", "cohort_id", "layout", "register_no", "semester", "is_arrear",
         "result", *_ROW_SUMMARY,
     )
 
 
-def unpivot_wide_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_wide_attempts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Wide sheets as one row per student and attended subject, passed or failed."""
-    attempts = tabular.wide_attempts(tabular.student_rows(read_sheets(spark, data_dir)))
-    return attempts.select(*_WIDE_ATTEMPT, *_ROW_SUMMARY, "is_arrear")
+    rows = tabular.student_rows(read_sheets(spark, data_dir), settings)
+    return tabular.wide_attempts(rows, settings).select(*_WIDE_ATTEMPT, *_ROW_SUMMARY, "is_arrear")
 
 
 def wide_attempts_custom_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide attempts under the settings for colleges with roll numbers and ``CODE [credit]``."""
-    config = resources.files(__package__).joinpath("roll_number_colleges.json")
-    settings = Settings.from_json(config.read_text(encoding="utf-8"))
-    rows = tabular.student_rows(read_sheets(spark, data_dir), settings)
-    return tabular.wide_attempts(rows, settings).select(*_WIDE_ATTEMPT, "is_arrear")
+    settings = example_settings("roll_number_colleges.json")
+    return unpivot_wide_attempts(spark, data_dir, settings).drop(*_ROW_SUMMARY)
 
 
-def result_from_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_from_grade(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A result for every filled grade cell, from the row's own result if the grade is unknown."""
-    return tabular.results_with_fallback(tabular.student_rows(read_sheets(spark, data_dir)))
+    rows = tabular.student_rows(read_sheets(spark, data_dir), settings)
+    return tabular.results_with_fallback(rows, settings)
 
 
-def vertical_row_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def vertical_row_verdicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each row of single-student sheets as an attempt, a header or a fault with its message."""
-    verdicts = vertical.row_verdicts(read_vertical_sheets(spark, data_dir))
+    verdicts = vertical.row_verdicts(read_vertical_sheets(spark, data_dir), settings)
     return verdicts.select("sheet_id", "row_idx", "verdict", "issue")
 
 
-def _vertical_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _vertical_attempts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     cohorts = read_cohorts(spark, data_dir)
     sheets = read_vertical_sheets(spark, data_dir).transform(
-        lambda heads: with_current_semester(heads, cohorts)
+        lambda heads: with_current_semester(heads, cohorts, settings)
     )
-    return vertical.vertical_attempts(sheets, read_catalog(spark, data_dir))
+    return vertical.vertical_attempts(sheets, read_catalog(spark, data_dir), settings)
 
 
-def parse_vertical_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_vertical_attempts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Single-student sheets as attempts, with identity, grade points and catalog credits."""
-    return _vertical_attempts(spark, data_dir).select(
+    return _vertical_attempts(spark, data_dir, settings).select(
         "sheet_id", "row_idx", *STUDENT, "student_name", "semester", "subject_code", "subject_name",
         "credit", "catalog_semester", "grade", "grade_point", "result", "is_arrear",
     )
 
 
-def semester_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
+def semester_gpa(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The credit-weighted GPA of the current semester on each single-student sheet."""
-    return vertical.sheet_gpa(_vertical_attempts(spark, data_dir))
+    return vertical.sheet_gpa(_vertical_attempts(spark, data_dir, settings), settings)
 
 
-def build_master_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_master_attempts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Sheets of every layout as one long table, with credits, GPA, demographics and flags."""
-    return build_master(
-        read_sheets(spark, data_dir),
-        read_catalog(spark, data_dir),
-        read_biodata(spark, data_dir),
-        read_cohorts(spark, data_dir),
+    # Both lookups are joined in several places, so they are cleaned once and stored.
+    catalog, biodata = side_by_side(
+        spark,
+        [
+            lambda: land(read_catalog(spark, data_dir), "lookup"),
+            lambda: land(read_biodata(spark, data_dir), "lookup"),
+        ],
     )
+    sheets, cohorts = read_sheets(spark, data_dir), read_cohorts(spark, data_dir)
+    return build_master(sheets, catalog, biodata, cohorts, settings)
 
 
 def load_declared_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,3 @@
--- result_sheets := uploaded_sheets
+-- result_sheets := landed_uploads
 -- sheet_cells := uploaded_cells
 SELECT * FROM classify_sheets

@@ -5,7 +5,10 @@ FROM (
     SELECT sheet_id,
         min(col_idx) FILTER (regexp_matches(label, (SELECT id_header FROM sheet_rules))) AS id_col,
         min(col_idx) FILTER (label LIKE '%result%') AS result_col,
-        min(col_idx) FILTER (label LIKE '%cgpa%') AS cgpa_col,
+        coalesce(
+            min(col_idx) FILTER (label LIKE '%cgpa%'),
+            min(col_idx) FILTER (regexp_matches(label, (SELECT cgpa_header FROM sheet_rules)))
+        ) AS cgpa_col,
         list(col_idx) FILTER (label LIKE '%gpa%') AS gpa_cols,
         coalesce(
             min(col_idx) FILTER (label LIKE '%no. of subjects reappear%'),

@@ -1,6 +1,5 @@
 -- The sheets of the results workbooks that count, in the shape of the result_sheets table.
-SELECT file_id * 1000000 + sheet_idx AS sheet_id, file_id, sheet_idx, cohort_id,
+SELECT sheet_id, file_id, sheet_idx, cohort_id,
     sheet_name, if(damaged, 'damaged', NULL) AS read_error
-FROM latest_uploads
-JOIN decoded_sheets USING (file_id)
-WHERE kind = 'results'
+FROM numbered_uploads
+WHERE sheet_idx IS NOT NULL

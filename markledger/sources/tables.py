@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from markledger.storage import Manifests, exists
+
 SCHEMAS = {
     "cohorts": """
         cohort_id bigint, college_code string, programme string, intake_year int,
@@ -33,6 +35,12 @@ SCHEMAS = {
         csv_text string""",
 }
 
+# The subfolder in which the landing job keeps the versions of these two tables.
+LANDINGS = "landings"
+LANDED_TABLES = ("result_sheets", "sheet_cells")
+# What an analysis can do without, and so need not be supplied beside a landing.
+_OPTIONAL_TABLES = ("cohorts", "subject_catalog", "biodata")
+
 # A micro-batch takes about two scan tasks' worth of input for each core of the cluster.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
@@ -43,8 +51,19 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of them."""
-    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
+    """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of them.
+
+    Where workbooks have been landed, sheets and cells are those of the latest landing, and an
+    optional table that is absent is empty.
+    """
+    path = f"{data_dir}/{table}.parquet"
+    if table in LANDED_TABLES + _OPTIONAL_TABLES and not exists(spark, path):
+        _, landing = Manifests(spark, f"{data_dir}/{LANDINGS}").latest()
+        if landing and table in _OPTIONAL_TABLES:
+            return empty_table(spark, table)
+        if landing:
+            path = f"{data_dir}/{LANDINGS}/{landing['folder']}/{table}.parquet"
+    return read_parquet(spark, path, table)
 
 
 def write_table(rows: DataFrame, data_dir: str, table: str) -> None:

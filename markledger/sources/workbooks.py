@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from markledger.sources import xlsx
+from markledger.storage import byte_setting, estimated_bytes, land
 
 # The decoder travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -31,31 +32,41 @@ def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
+def _has_few_splits(uploads: DataFrame) -> bool:
+    """Whether scanning the uploads would leave cores idle."""
+    spark = uploads.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    one_split_each = cores * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return estimated_bytes(uploads) < one_split_each and len(uploads.inputFiles()) < cores
+
+
 def decode_workbooks(
-    uploads: DataFrame, chosen: DataFrame | None = None, all_sheets: bool = False
+    uploads: DataFrame,
+    only: DataFrame | None = None,
+    without: DataFrame | None = None,
+    all_sheets: bool = False,
 ) -> DataFrame:
-    """Decode uploads into blocks.
+    """Decode uploads into blocks, in the tasks that read them.
+
+    Decoding costs far more per byte than scanning, so an input with fewer splits than there are
+    cores is dealt out first. No larger input is.
 
     Args:
         uploads: rows of the ``workbook_files`` table.
-        chosen: the ``file_id`` values to decode, if not all. Choosing on metadata keeps the
-            files' bytes out of aggregations.
+        only, without: the ``file_id`` values to decode, or to leave out. Pass the shorter list. It
+            is stored, so that Spark sees when it can broadcast it rather than shuffle the files.
         all_sheets: also read the further sheets of catalog and biodata files, which no
             analysis looks at.
     """
-    spark = uploads.sparkSession
-    # Decoding costs far more per byte than scanning, so files are dealt out over all cores.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    if chosen is not None:
-        uploads = uploads.join(chosen.select("file_id"), "file_id", "left_semi")
+    deal_out = _has_few_splits(uploads)
+    for files, how in ((only, "left_semi"), (without, "left_anti")):
+        if files is not None:
+            uploads = uploads.join(land(files.select("file_id"), "files"), "file_id", how)
     sheet_limit = F.when(F.lit(not all_sheets) & ~is_kind(RESULTS), 1).alias("sheet_limit")
-    return (
-        uploads.select(*UPLOAD_COLUMNS, "file_bytes", sheet_limit)
-        .repartition(tasks, "file_id")
-        .mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.BLOCK_SCHEMA))
-    )
+    uploads = uploads.select(*UPLOAD_COLUMNS, "file_bytes", sheet_limit)
+    if deal_out:
+        uploads = uploads.repartition(uploads.sparkSession.sparkContext.defaultParallelism)
+    return uploads.mapInArrow(xlsx.decode_batches, from_arrow_schema(xlsx.BLOCK_SCHEMA))
 
 
 def block_rows(blocks: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class CellStore:
         cells, so one that is cut short is simply ingested again.
         """
         newer = self._uploads.superseding(uploads.select(*_UPLOAD), precedence=["file_id"])
-        blocks = pin(decode_workbooks(uploads, newer))
+        blocks = pin(decode_workbooks(uploads, only=newer))
         file_error = F.when(F.col("sheet_idx") == 0, F.col("read_error")).alias("read_error")
         files = blocks.where("sheet_idx <= 1 AND block_no = 0").select(*_UPLOAD, file_error)
         self._cells.replace(files, block_cells(blocks))

@@ -46,7 +46,8 @@ _DEFAULTS = {
 def _arrow(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a stored table. Ids count from 1, and columns that cannot be null have defaults."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    filled = [{schema.names[0]: n, **_DEFAULTS, **row} for n, row in enumerate(rows, start=1)]
+    defaults = {} if table == "cohorts" else _DEFAULTS
+    filled = [{schema.names[0]: n, **defaults, **row} for n, row in enumerate(rows, start=1)]
     return pa.Table.from_pylist(filled, schema)
 
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from markledger.cli import main
+from markledger.plans import landing
 from markledger.plans.analysis import Analysis
-from markledger.plans.consolidation import consolidate
-from markledger.plans.corrections import StoredResults
+from markledger.plans.class_report import snapshot_exports
+from markledger.plans.consolidation import consolidate, publish_backlogs
+from markledger.plans.corrections import StoredResults, standing_changes
 from markledger.plans.deliveries import StandingGrades, StoredBiodata, yearly_deliveries
 from markledger.plans.status_report import report_statuses
 from markledger.plans.workflow import run_workflow
 from markledger.queries.audits import rejected_register_rows
-from markledger.queries.jobs import publish_report_tables
+from markledger.queries.jobs import publish_report_tables, refile_sheet_semesters
 from markledger.queries.workbooks import scan_workbook_sheets
 from markledger.sinks.merged import MergedTable
 from markledger.sinks.reports import ReportFolder
+from markledger.sources.tables import read_table
 from tests.support.builders import frame, grid, mark, sheet_tables, store, upload, utc, workbook
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, sheet_values
 from tests.support.database import Database
 from tests.support.example import example_uploads
 from tests.support.faults import stopped_at
@@ -102,10 +107,139 @@ def test_a_failed_stage_stops_the_workflow_and_a_restart_completes_it(spark, tmp
     assert (folder.read("master_results").count(), folder.read("class_snapshot").count()) == (17, 5)
 
 
-def test_the_snapshot_can_be_skipped(spark, cohorts, folder):
-    uploads = frame(spark, "workbook_files", example_uploads())
-    assert run_workflow(uploads, cohorts, folder, skip_snapshot=True).snapshot is None
+def test_a_rerun_without_snapshot_or_workbooks_leaves_no_old_rows(spark, tmp_path, cohorts, folder):
+    both = frame(spark, "workbook_files", [*example_uploads(1), *example_uploads(2)])
+    run_workflow(both, cohorts, folder, workbooks=True)
+    books = sorted(tmp_path.glob("reports/workbooks/*"))
+    assert [len(sheet_values(path)) for path in books] == [9, 9]
+
+    one = both.where("cohort_id = 1")
+    assert run_workflow(one, cohorts, folder, skip_snapshot=True).snapshot is None
     assert folder.status() == "analysis: complete"
+    assert [sheet_values(path) for path in books] == [[[]], [[]]]
+    assert folder.read("class_snapshot").isEmpty() and folder.read("workbooks_index").isEmpty()
+    lines = [line for path in tmp_path.rglob("*.csv") for line in path.read_text().splitlines()]
+    assert not any(line.startswith("2,") for line in lines)
+
+
+def test_the_workbook_of_a_vanished_export_loses_its_rows(spark, tmp_path):
+    saved = {"csv_text": "register_no,gender,cgpa,all_clear\n1,M,7,1"}
+    destination = ReportFolder(spark, str(tmp_path / "classes.xlsx"))
+    for files in (2, 1):
+        snapshot_exports(frame(spark, "overall_exports", [saved] * files), destination)
+    books = sorted(tmp_path.glob("classes.xlsx/class_snapshot/*"))
+    assert [len(sheet_values(path)[0]) for path in books] == [6, 0]
+
+
+def test_each_cohort_has_its_own_backlog_axis_whatever_else_is_in_the_run(spark, folder):
+    def failed_in(cohort_id: int, tab: str) -> dict:
+        return upload("results", workbook({tab: grid("Reg No,CS101 (4)\n100001,U")}), cohort_id)
+
+    calendars = [
+        {"semester_numbers": [21, 22]}, {"semester_numbers": [-1, 2]}, {"total_semesters": 24},
+    ]
+    tabs = enumerate(["Sem 21", "Arrears", "Sem 24", "Even Sem 2025"], start=1)
+    uploads = frame(spark, "workbook_files", (failed_in(*tab) for tab in tabs))
+    cohorts = frame(spark, "cohorts", calendars)
+    axes = {1: [21, 22], 2: [-1, 2], 3: range(1, 25), 4: [*range(1, 9), 2025]}
+    failures = {(1, 21), (2, -1), (3, 24), (4, 2025)}
+    expected = [
+        (cohort, "100001", semester, int((cohort, semester) in failures), 1)
+        for cohort, axis in axes.items()
+        for semester in axis
+    ]
+
+    consolidate(uploads, cohorts, folder)
+    assert_rows(folder.read("backlog_sheets"), expected)
+    wide = folder.read("analytics_student_arrear_counts")
+    assert wide.columns[2:-1] == [f"arrear_sem_{n}" for n in range(1, 9)]
+    publish_backlogs(uploads.where("cohort_id = 1"), cohorts, folder)
+    assert_rows(folder.read("backlog_sheets"), expected[:2])
+
+
+def test_landing_survives_a_stop_a_rerun_and_huge_file_ids(spark, tmp_path):
+    def uploads(text: str):
+        content = workbook({"A": grid(text), "B": grid("b")})
+        return frame(spark, "workbook_files", [{**upload("results", content), "file_id": 10**13}])
+
+    def cells():
+        return read_table(spark, str(tmp_path), "sheet_cells").select("sheet_id", "cell_text")
+
+    landing.land_sheets(uploads("old"), str(tmp_path))
+    with stopped_at(landing, "write_table", after=True):
+        landing.land_sheets(uploads("new"), str(tmp_path))
+    assert_rows(cells(), [(1, "old"), (2, "b")])
+    landing.land_sheets(uploads("new"), str(tmp_path))
+    assert_rows(cells(), [(1, "new"), (2, "b")])
+    with pytest.raises(FileExistsError):
+        landing.land_sheets(uploads("new"), store(tmp_path / "foreign"))
+
+
+def test_a_roll_number_college_lands_and_analyses_under_its_own_settings(spark, tmp_path, folder):
+    (tmp_path / "a.xlsx").write_bytes(workbook({"Sem 1": grid("Roll No,CS101 [4]\n21CS001,A")}))
+    settings = {
+        "register_header_regex": "^roll",
+        "register_value_regex": "[0-9A-Z]+",
+        "subject_header_regex": [r"(\w+) \((\d)\)", r"(\w+) \[(\d)\]"],
+        "default_exam_session": "Winter",
+    }
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    data, config = f"--data={tmp_path}/data", f"--config={tmp_path}/settings.json"
+    assert main(["land", f"--results={tmp_path}/a.xlsx", data]) == 0
+    assert main(["analyse", data, config, "--no-workbooks", f"--output={folder.path}"]) == 0
+    assert main(["query", "build_master_attempts", data, config, f"--output={tmp_path}/m"]) == 0
+    assert main(["query", "clean_biodata", data, config]) == 1
+    for master in (folder.read("master_results"), spark.read.parquet(f"{tmp_path}/m")):
+        shown = master.select("register_no", "subject_code", "credit", "exam_session")
+        assert_rows(shown, [("21CS001", "CS101", 4.0, "Winter")])
+    assert folder.read("data_quality_report").isEmpty()
+
+
+def test_corrections_list_the_students_whose_certificate_changes(spark, cohorts):
+    def sheet(cohort_id: int, *lines: str) -> dict:
+        rows = grid("\n".join(["Reg No,CS101 (4),CS102 (4),CGPA", *lines]))
+        return upload("results", workbook({"Sem 1": rows}), cohort_id)
+
+    uploads = [
+        sheet(1, "100001,U,A,7", "100002,A,A,6.99", "100003,U,A,", "100004,A,A,8", "100005,A,A,x"),
+        sheet(1, "100009,U,U,"),
+        sheet(1, "100001,B,A,7", "100002,A,A,7.00", "100003,A,U,", "100004,O,O,9", "100006,U,U,"),
+        sheet(2, "100001,U,U,"),
+        sheet(3, "100001,A,A,"),
+        upload("results", b"junk", 3),
+    ]
+    first, second = "Passed with First Class", "Passed with Second Class"
+    assert_rows(
+        standing_changes(frame(spark, "workbook_files", uploads), cohorts),
+        [
+            (1, "100001", "changed", 0, 1, "Yet to Pass", first, 1, 0),
+            (1, "100002", "changed", 1, 1, second, first, 0, 0),
+            (1, "100003", "changed", 0, 0, "Yet to Pass", "Yet to Pass", 1, 1),
+            (1, "100005", "removed", 1, None, "Passed", None, 0, None),
+            (1, "100006", "added", None, 0, None, "Yet to Pass", None, 2),
+            (3, "100001", "removed", 1, None, "Passed", None, 0, None),
+        ],
+    )
+
+
+def test_a_doubtful_sheet_moves_only_on_a_majority_of_its_subjects(spark, tmp_path, folder):
+    tabs = {
+        "Sem 2": "Reg No,CS201 (4),CS101 (4)\n100001,U,A",
+        "Even Sem 2025": "Reg No,CS201 (4),CS202 (4),CS101 (4),XX999 (1)\n100001,A,U,A,A",
+        "Arrears": "Reg No,CS201 (4),CS101 (4)\n100002,U,U",
+    }
+    listed = {"CS101": "1", "CS201": "2", "CS202": "2"}
+    data_dir = store(
+        tmp_path / "data",
+        **sheet_tables({"sheet_name": name, "grid": grid(text)} for name, text in tabs.items()),
+        subject_catalog=({"subject_code": code, "semester": n} for code, n in listed.items()),
+        cohorts=[{"current_semester": 2}],
+    )
+    assert_rows(refile_sheet_semesters(spark, data_dir, folder.path), [(1, "100001", 4, 2, 1)])
+    doubtful = folder.read("doubtful_sheets").select("sheet_name", "old_semester", "new_semester")
+    assert_rows(doubtful, [("Even Sem 2025", 2025, 2), ("Arrears", -1, -1)])
+    master = folder.read("master_results_refiled").groupBy("semester", "is_current_semester")
+    assert_rows(master.count(), [(2, "Y", 6), (-1, "N", 2)])
 
 
 def test_the_status_report_says_why_it_skipped_a_cohort(spark, folder):

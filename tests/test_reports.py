@@ -7,7 +7,7 @@ import pytest
 from markledger.operators import backlog, feed, status, students
 from markledger.operators.biodata import clean_biodata
 from markledger.operators.catalog import clean_catalog
-from markledger.operators.cohorts import report_semesters
+from markledger.operators.cohorts import semesters_shown
 from markledger.settings import DEFAULTS, Settings
 from tests.support.builders import attempts, frame, mark, utc
 from tests.support.compare import assert_rows
@@ -39,8 +39,9 @@ def test_the_three_meanings_of_clear(spark):
 
 def test_a_pass_under_an_unknown_semester_clears_nothing(spark):
     entries = [mark("2", 1, None, None), mark("1", 2, "A", "U"), mark("1", -1, "A", "O")]
+    standings = backlog.student_standings(attempts(spark, entries * 2))
     assert_rows(
-        backlog.arrear_sheet(attempts(spark, entries * 2), [1, 2]),
+        backlog.arrear_sheet(standings, Settings(semester_numbers=[2, 1, 2])),
         [(1, "2", 0, 0, 1), (1, "1", 0, 1, 2)],
     )
 
@@ -105,7 +106,11 @@ def test_clearance_and_trend_follow_publication_not_arrival(spark):
     [
         (DEFAULTS, {}, [3], range(1, 9)),
         (DEFAULTS, {"current_semester": 2}, [-1, None], [1, 2]),
-        (DEFAULTS, {"current_semester": 2}, [4, 2025], range(1, 5)),
+        (DEFAULTS, {"current_semester": 2}, [4], range(1, 5)),
+        (DEFAULTS, {"current_semester": 2}, [4, 2025], [*range(1, 9), 2025]),
+        (DEFAULTS, {"total_semesters": 24}, [23, 26], [*range(1, 25), 26]),
+        (DEFAULTS, {"semester_numbers": [21, 22]}, [21], [21, 22]),
+        (DEFAULTS, {"semester_numbers": [2, None, -1]}, [-1], [-1, 2]),
         (DEFAULTS, {"current_semester": -3}, [-1], range(1, 9)),
         (DEFAULTS, {"semester_numbers": [4, 2, 2]}, [9], [2, 4]),
         (Settings(total_semesters=6, current_semester=2), {}, [1], range(1, 7)),
@@ -114,4 +119,5 @@ def test_clearance_and_trend_follow_publication_not_arrival(spark):
 )
 def test_the_semesters_of_a_backlog_sheet(spark, settings, cohort, seen, expected):
     entries = attempts(spark, (mark("1", semester, "A", "U") for semester in seen))
-    assert report_semesters(entries, frame(spark, "cohorts", [cohort]), settings) == list(expected)
+    shown = semesters_shown(entries, frame(spark, "cohorts", [cohort]), settings)
+    assert shown.first().semesters == list(expected)
