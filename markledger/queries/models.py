@@ -9,9 +9,11 @@ from markledger.queries.inputs import read_attempts, read_sheets
 from markledger.settings import DEFAULTS, Settings
 
 
-def subject_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_difficulty(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each subject's mean points, and what they would be with students of average strength."""
-    return difficulty.rate_subjects(read_attempts(spark, data_dir))
+    return difficulty.rate_subjects(read_attempts(spark, data_dir, settings))
 
 
 def resit_timetable(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -19,19 +21,25 @@ def resit_timetable(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return timetable.schedule_resits(read_attempts(spark, data_dir, settings))
 
 
-def predict_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_failure_risk(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each student's risk of a failure in their latest semester, learned from earlier ones."""
-    return forecasts.failure_risk(read_attempts(spark, data_dir))
+    return forecasts.failure_risk(read_attempts(spark, data_dir, settings), settings)
 
 
-def predict_next_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_next_gpa(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each student's latest GPA as forecast from earlier grades, beside the actual one."""
-    return forecasts.next_gpa(read_attempts(spark, data_dir))
+    return forecasts.next_gpa(read_attempts(spark, data_dir, settings), settings)
 
 
-def cluster_student_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_student_profiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The students in four profiles, by the level and evenness of their grades."""
-    return profiles.student_profiles(read_attempts(spark, data_dir))
+    return profiles.student_profiles(read_attempts(spark, data_dir, settings))
 
 
 def suggest_header_aliases(

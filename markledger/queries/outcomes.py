@@ -8,57 +8,81 @@ from markledger.operators import classes, outcomes
 from markledger.operators.biodata import with_demographics
 from markledger.operators.students import student_records, student_tallies
 from markledger.queries.inputs import read_attempts, read_biodata, read_cohorts
+from markledger.settings import DEFAULTS, Settings
 
 
-def subject_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Students, passes and pass percentage of each subject in each semester of each cohort."""
-    return outcomes.subject_outcomes(read_attempts(spark, data_dir))
+    return outcomes.subject_outcomes(read_attempts(spark, data_dir, settings))
 
 
-def semester_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def semester_overview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Participation and pass rate of each semester in each cohort."""
-    return outcomes.semester_overview(read_attempts(spark, data_dir))
+    return outcomes.semester_overview(read_attempts(spark, data_dir, settings))
 
 
-def gender_community(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_community(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All-clear counts and percentage by gender and community in each cohort."""
-    students = student_tallies(read_attempts(spark, data_dir))
+    students = student_tallies(read_attempts(spark, data_dir, settings))
     return classes.gender_community(with_demographics(students, read_biodata(spark, data_dir)))
 
 
-def class_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_performance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each cohort's appeared, first class, second class, passed and yet-to-pass counts."""
-    students = student_records(read_attempts(spark, data_dir))
-    return classes.class_performance(with_demographics(students, read_biodata(spark, data_dir)))
+    students = student_records(read_attempts(spark, data_dir, settings))
+    students = with_demographics(students, read_biodata(spark, data_dir))
+    return classes.class_performance(students, settings=settings)
 
 
-def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_distribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The spread of letter grades for each subject and exam session."""
-    return outcomes.grade_distribution(read_attempts(spark, data_dir))
+    return outcomes.grade_distribution(read_attempts(spark, data_dir, settings), settings)
 
 
-def hardest_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def hardest_subjects(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each college's five lowest pass rates, beside the university's rate in those subjects."""
-    return outcomes.hardest_subjects(read_attempts(spark, data_dir), read_cohorts(spark, data_dir))
+    attempts = read_attempts(spark, data_dir, settings)
+    return outcomes.hardest_subjects(attempts, read_cohorts(spark, data_dir))
 
 
-def college_pass_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def college_pass_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Students and pass rate by college, programme and intake, with subtotals."""
-    students = student_tallies(read_attempts(spark, data_dir))
+    students = student_tallies(read_attempts(spark, data_dir, settings))
     return outcomes.college_rollup(students, read_cohorts(spark, data_dir))
 
 
-def subject_equity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_equity_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each gender's and community's pass rate in a subject, beside everyone else's."""
-    return outcomes.equity_gaps(read_attempts(spark, data_dir), read_biodata(spark, data_dir))
+    attempts = read_attempts(spark, data_dir, settings)
+    return outcomes.equity_gaps(attempts, read_biodata(spark, data_dir))
 
 
-def approx_student_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_student_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated distinct candidates by subject, by session, by both and overall."""
-    return outcomes.candidate_estimates(read_attempts(spark, data_dir))
+    return outcomes.candidate_estimates(read_attempts(spark, data_dir, settings))
 
 
-def approx_cgpa_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cgpa_percentiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated CGPA cut-offs of each programme across all colleges."""
-    students = student_records(read_attempts(spark, data_dir))
+    students = student_records(read_attempts(spark, data_dir, settings))
     return classes.cgpa_cut_offs(students, read_cohorts(spark, data_dir))

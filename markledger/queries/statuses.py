@@ -7,26 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from markledger.operators import status
 from markledger.operators.biodata import as_declared
 from markledger.queries.inputs import read_attempts
+from markledger.settings import DEFAULTS, Settings
 from markledger.sources.tables import read_table
 
 
-def student_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each student's declared results reduced to Reappear, All Clear or Unknown."""
-    return status.student_statuses(read_table(spark, data_dir, "declared_results"))
+    return status.student_statuses(read_table(spark, data_dir, "declared_results"), settings)
 
 
-def status_with_biodata(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_with_biodata(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The students behind the status summary, and how many times each of them is counted in it."""
     biodata = as_declared(read_table(spark, data_dir, "biodata"))
-    return status.with_listings(student_status(spark, data_dir), biodata)
+    return status.with_listings(student_status(spark, data_dir, settings), biodata)
 
 
-def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort's declared statuses in total, by gender, by community and by both."""
     biodata = as_declared(read_table(spark, data_dir, "biodata"))
-    return status.status_summary(student_status(spark, data_dir), biodata)
+    return status.status_summary(student_status(spark, data_dir, settings), biodata)
 
 
-def reconcile_clear_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_clear_status(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per student, whether never failing, having no backlog and being declared clear agree."""
-    return status.reconcile(read_attempts(spark, data_dir), student_status(spark, data_dir))
+    attempts = read_attempts(spark, data_dir, settings)
+    return status.reconcile(attempts, student_status(spark, data_dir, settings))

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markledger.operators.feed import feed_attempts
 from markledger.queries.inputs import output_path, read_biodata, read_cohorts
+from markledger.settings import DEFAULTS, Settings
 from markledger.sources.tables import stream_table
 from markledger.streaming import declarations, marks, uploads
 
 
-def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_attempts(stream_table(spark, data_dir, "mark_entries"))
+def _attempts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return feed_attempts(stream_table(spark, data_dir, "mark_entries"), settings)
 
 
 def stream_workbook_ingest(
@@ -26,27 +27,27 @@ def stream_workbook_ingest(
 
 
 def stream_subject_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Subject pass rates, kept current while marks come in."""
     path = output_path(spark, output_dir)
-    return marks.live_subject_outcomes(_attempts(spark, data_dir), path).catch_up()
+    return marks.live_subject_outcomes(_attempts(spark, data_dir, settings), path).catch_up()
 
 
 def stream_backlog_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The students with outstanding subjects, who leave the list as their passes arrive."""
     path = output_path(spark, output_dir)
-    return marks.live_backlogs(_attempts(spark, data_dir), path).catch_up()
+    return marks.live_backlogs(_attempts(spark, data_dir, settings), path).catch_up()
 
 
 def stream_daily_publications(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Results by college and day of issue, and how many of them arrived late."""
     cohorts, path = read_cohorts(spark, data_dir), output_path(spark, output_dir)
-    return marks.live_publications(_attempts(spark, data_dir), cohorts, path).catch_up()
+    return marks.live_publications(_attempts(spark, data_dir, settings), cohorts, path).catch_up()
 
 
 def stream_dedup_entries(
@@ -58,18 +59,18 @@ def stream_dedup_entries(
 
 
 def stream_status_by_gender(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All-clear and reappear counts by gender, kept current as colleges declare results."""
     declared = stream_table(spark, data_dir, "declared_results")
     biodata, path = read_biodata(spark, data_dir), output_path(spark, output_dir)
-    return declarations.live_status_counts(declared, biodata, path).catch_up()
+    return declarations.live_status_counts(declared, biodata, path, settings).catch_up()
 
 
 def stream_result_conflicts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The failures in the feed whose semester a college declared passed within the same week."""
     declared = stream_table(spark, data_dir, "declared_results")
-    path = output_path(spark, output_dir)
-    return declarations.live_conflicts(_attempts(spark, data_dir), declared, path).catch_up()
+    attempts, path = _attempts(spark, data_dir, settings), output_path(spark, output_dir)
+    return declarations.live_conflicts(attempts, declared, path, settings).catch_up()

@@ -7,40 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 from markledger.keys import STUDENT, STUDENT_SEMESTER
 from markledger.operators import averages, classes, feed, students
 from markledger.queries.inputs import read_attempts, read_biodata, read_catalog, read_cohorts
+from markledger.settings import DEFAULTS, Settings
 from markledger.sources.tables import read_table
 
 
-def enrich_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_attempts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every feed entry with catalog data, demographics, grade points and flags."""
     return feed.enrich(
-        read_attempts(spark, data_dir),
+        read_attempts(spark, data_dir, settings),
         read_catalog(spark, data_dir),
         read_biodata(spark, data_dir),
         read_cohorts(spark, data_dir),
+        settings,
     )
 
 
-def student_semester_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_semester_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each student's attempts, passes and printed averages, semester by semester."""
-    return students.semester_summary(read_attempts(spark, data_dir))
+    return students.semester_summary(read_attempts(spark, data_dir, settings))
 
 
-def latest_regular_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_regular_gpa(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each student's most recent printed GPA and CGPA, preferring regular sittings."""
-    return students.student_records(read_attempts(spark, data_dir)).select(*STUDENT, "gpa", "cgpa")
+    attempts = read_attempts(spark, data_dir, settings)
+    return students.student_records(attempts).select(*STUDENT, "gpa", "cgpa")
 
 
-def student_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_overall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One cumulative record per student, with demographics and the all-clear flag."""
-    overall = students.student_overall(
-        read_attempts(spark, data_dir), read_biodata(spark, data_dir), read_cohorts(spark, data_dir)
-    )
+    attempts = read_attempts(spark, data_dir, settings)
+    biodata, cohorts = read_biodata(spark, data_dir), read_cohorts(spark, data_dir)
+    overall = students.student_overall(attempts, biodata, cohorts, settings)
     return overall.select(*students.OVERALL_COLUMNS)
 
 
-def all_clear_registers(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_clear_registers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The students who never failed, in the order in which they first appear."""
-    return students.all_clear_registers(students.student_tallies(read_attempts(spark, data_dir)))
+    attempts = read_attempts(spark, data_dir, settings)
+    return students.all_clear_registers(students.student_tallies(attempts))
 
 
 def order_student_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +66,28 @@ def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.transcripts(read_table(spark, data_dir, "mark_entries"))
 
 
-def computed_gpa_cgpa(spark: SparkSession, data_dir: str) -> DataFrame:
+def computed_gpa_cgpa(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every semester's GPA and the running CGPA, from grades and catalog credits."""
-    return averages.computed_averages(read_attempts(spark, data_dir), read_catalog(spark, data_dir))
+    attempts = read_attempts(spark, data_dir, settings)
+    return averages.computed_averages(attempts, read_catalog(spark, data_dir), settings)
 
 
-def gpa_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+def gpa_progression(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each student's printed GPA from semester to semester, with sharp falls flagged."""
-    return averages.gpa_progression(read_attempts(spark, data_dir))
+    return averages.gpa_progression(read_attempts(spark, data_dir, settings))
 
 
-def classify_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_degree(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The students behind the class performance report, each with the line that they stand on."""
-    return classes.degree_classes(students.student_records(read_attempts(spark, data_dir)))
+    attempts = read_attempts(spark, data_dir, settings)
+    return classes.degree_classes(students.student_records(attempts), settings)
 
 
-def cohort_rank_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_rank_list(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The merit list: all-clear students ranked by CGPA in their cohort and the university."""
-    return classes.merit_list(students.student_records(read_attempts(spark, data_dir)))
+    attempts = read_attempts(spark, data_dir, settings)
+    return classes.merit_list(students.student_records(attempts), settings)
