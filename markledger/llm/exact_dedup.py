@@ -102,7 +102,8 @@ def exact_duplicates(
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``group_id`` and
     ``row_key`` for every row. The smallest id stays, or the largest; a null id stays only where
     the group has no other. Repeated rows all count, and exactly one row of a group is ``kept``.
-    Null and empty texts form one group.
+    Null and empty texts form one group, and long ones are compared whole. Further columns are
+    ignored, and an empty table gives no rows.
 
     Each round merges ``2 ** levels_per_round`` runs, and verifies equal digests by an independent
     hash of length and text. With ``confirm``, the texts of all copies are then read again and

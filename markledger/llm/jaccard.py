@@ -43,7 +43,9 @@ class JaccardJoin:
     Words are separated by ASCII white space, and A to Z are read in lower case. A text of fewer
     than ``width`` words is a single n-gram. A text without words, or a null one, has an empty set
     and is linked with nothing, not even its like. Rows are told apart by id and text, so ids may
-    repeat or be null; a null id names a group only if no member has another.
+    repeat or be null; a null id names a group only if no member has another. Repeated rows are
+    linked with each other, and a pair exactly at the threshold is linked. Long texts count whole,
+    further columns play no part, and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 80) -> None:

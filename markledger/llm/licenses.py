@@ -180,7 +180,11 @@ def scan_licenses(
     Returns ``doc_id``, ``n_words`` and ``matches`` in the order of the text. A match has the
     notice's ``label`` and ``phrase``, its ``edits``, the number of its first ``word`` from 0, and
     ``start`` and ``end`` in code points. Matches of different notices may overlap, those of one
-    notice do not. A null or empty text has no words and no matches.
+    notice do not; of equally close readings the leftmost counts.
+
+    A null or empty text has no words and no matches, and a long one is searched whole. Repeated
+    rows and null ids are scanned like any other row, further columns are ignored, and an empty
+    table gives no rows.
     """
     notices = tuple(notices)
     # Unusable notices are refused before a job starts.

@@ -22,8 +22,7 @@ from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.numbering import number_shuffled
 from markledger.llm.staging import stage
 from markledger.llm.tokens import tokenizer_of_worker
-from markledger.llm.workers import SLAB_BYTES, Columns, map_slabs
-from markledger.storage import read_text
+from markledger.llm.workers import SLAB_BYTES, Columns, map_slabs, share_file
 
 
 class Slots(NamedTuple):
@@ -73,12 +72,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """Tokenize each row, append ``end_id``, and cut only what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, ``length``, and ``ids`` as
-    little-endian unsigned 32-bit numbers. A null or empty text is one piece, the end id.
+    little-endian unsigned 32-bit numbers. A null or empty text is one piece, the end id. Repeated
+    rows and null ids are cut like any other row, and further columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_text(spark, tokenizer_path))
+    definition = share_file(docs.sparkSession, tokenizer_path)
 
     def cut(slab: pa.RecordBatch) -> Columns:
         tokens = tokenizer_of_worker(definition.value).encode(slab["text"])
@@ -106,7 +105,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``, and keeps any other columns. Pieces of
     one length are ranked by a hash of the first two, which mixes documents and is the same in
-    every run. A repeated row takes a slot of its own.
+    every run. A repeated row takes a slot of its own, input columns with the two new names are
+    replaced, and an empty table gives no rows.
     """
     row = F.struct(*pieces.drop("sequence_id", "offset")).alias("row")
     stored = stage(pieces.select("doc_id", "piece", "length", row), "pieces")

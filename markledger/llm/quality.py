@@ -175,8 +175,11 @@ def assess_quality(
 
     Returns ``doc_id``, the ``MEASURES``, ``failed_rules``, ``host``, ``host_failure_rate``,
     ``host_rejected`` and ``kept``, which needs both no failed rule and a host that is not rejected.
-    A null or empty text measures 0 and is too short. A document without a host is judged alone.
-    A repeated row counts for its host each time.
+
+    A null or empty text measures 0 and is too short, and a long one is measured whole. A document
+    with a null or blank source is judged alone. A repeated row counts for its host each time, and
+    a host exactly at the limit is accepted. Null ids are passed on, further columns are ignored,
+    and an empty table gives no rows.
     """
     checked = stage(_checked(docs, rules, source), "measures")
     verdicts = host_verdicts(checked, rules).drop("documents", "failed")

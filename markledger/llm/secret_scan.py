@@ -160,7 +160,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``findings`` of each row on its own, without a shuffle.
 
     Findings of one kind do not overlap, those of different kinds may. They hold places, never the
-    secret itself. A null or empty text has none.
+    secret itself. A null or empty text has none, and a long one is searched whole. Repeated rows
+    and null ids are scanned like any other row, further columns are ignored, and an empty table
+    gives no rows.
     """
 
     def scan(slab: pa.RecordBatch) -> Columns:

@@ -20,8 +20,7 @@ from markledger.llm.arrays import Ragged, Words, follows, starts_character
 from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.merge_rounds import merge_words
 from markledger.llm.piece_model import SPACE_MARK, PieceModel
-from markledger.llm.workers import Columns, map_slabs
-from markledger.storage import read_bytes
+from markledger.llm.workers import Columns, map_slabs, share_file
 
 _REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -78,17 +77,21 @@ def _parsed(content: bytes) -> PieceModel:
 
 
 def _share_model(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """Check the model file and send it to the executors. Its size is set by its vocabulary."""
-    content = read_bytes(spark, path)
-    _parsed(content)
-    return spark.sparkContext.broadcast(content)
+    """Send the model file to the executors. One that is not supported is refused at once."""
+    shared = share_file(spark, path)
+    _parsed(shared.value)
+    return shared
 
 
 def encode_documents(docs: DataFrame, model_path: str, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and the piece ``ids`` of each row, without begin or end ids and without a shuffle.
 
-    A null or empty text has no ids. ``with_decoded`` adds ``decoded``, the text that those ids
-    give back, which differs from the original only where that holds the model's space mark.
+    ``with_decoded`` adds ``decoded``, the text that those ids give back, which differs from the
+    original only where that holds the model's space mark.
+
+    A null or empty text has no ids, and a long one is encoded whole. Of pairs with equal scores
+    the leftmost merges first. Repeated rows and null ids are encoded like any other row, further
+    columns are ignored, and an empty table gives no rows.
     """
     shared = _share_model(docs.sparkSession, model_path)
 

@@ -53,8 +53,11 @@ def assign_shards(docs: DataFrame, shards: Shards, next_shards: Shards | None =
 
     Returns ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot`` and ``next_shard``, which is
     its shard under ``next_shards`` or else null. Slots run from 0 without gaps, in an order that
-    mixes the corpus and is the same in every run. Rows with equal ids, or with null ids, share a
-    shard and each take a slot of their own.
+    mixes the corpus and is the same in every run.
+
+    Rows with equal ids, or with null ids, share a shard and each take a slot of their own. A null
+    text counts as empty, and the length of a text plays no part in placing it. Of shards that draw
+    equally the lower wins. Further columns are ignored, and an empty table gives no rows.
     """
     text = whole_text()
     later = F.lit(None) if next_shards is None else rendezvous_shard(doc_id(), next_shards)

@@ -88,7 +88,8 @@ def remove_repeated_passages(
     The comparison is by exact bytes, through 64-bit digests of which several in a row must agree.
     The first copy of a passage stays, and so do repeats within one document. Spans are in code
     points of the original text. Rows with equal ids count as one document, null ids come after
-    all others, and a null text is returned as an empty one.
+    all others, and a null text is returned as an empty one. Long texts are chunked whole, further
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < chunk_words < min_words:
         raise ValueError("chunk_words must be at least 1 and less than min_words")

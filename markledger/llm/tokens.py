@@ -81,6 +81,6 @@ class WordwiseTokenizer:
 
 
 @lru_cache(maxsize=1)
-def tokenizer_of_worker(definition: str) -> WordwiseTokenizer:
+def tokenizer_of_worker(definition: bytes) -> WordwiseTokenizer:
     """One tokenizer per process, so that what it has learnt serves the following tasks too."""
-    return WordwiseTokenizer(definition)
+    return WordwiseTokenizer(definition.decode())

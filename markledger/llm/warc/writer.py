@@ -62,22 +62,30 @@ def _record(
     return serialize(fields | revisit, http_header)
 
 
+def _fill(file: pa.NativeFile, records: Iterator[bytes], limit: int) -> dict[str, int]:
+    count = size = 0
+    with file:
+        while size < limit and (record := next(records, None)):
+            file.write(record)
+            count, size = count + 1, size + len(record)
+    return {"records": count, "bytes": size}
+
+
 def _write_files(records: Iterator[bytes], folder: str, suffix: str, limit: int) -> Iterator[dict]:
     """Fill one file after another. Each has a name of its own, and gets it only when whole."""
     storage, directory = locate(folder)
+    storage.create_dir(directory)
     for first in records:
         name = uuid.uuid4().hex + suffix
         draft = posixpath.join(directory, f".{name}.open")
-        storage.create_dir(directory)
-        count = size = 0
-        with storage.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-            for record in chain([first], records):
-                file.write(record)
-                count, size = count + 1, size + len(record)
-                if size >= limit:
-                    break
+        file = storage.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+        try:
+            contents = _fill(file, chain([first], records), limit)
+        except Exception:
+            storage.delete_file(draft)
+            raise
         storage.move(draft, posixpath.join(directory, name))
-        yield {"path": f"{folder}/{name}", "records": count, "bytes": size}
+        yield {"path": f"{folder}/{name}", **contents}
 
 
 def _with_holders(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -112,11 +120,14 @@ def write_archives(
     Of pages with equal payloads of at least ``revisit_min_bytes``, the one with the largest id is
     a response and the others revisit it. Rows that repeat that id are responses too. A null html
     is an empty payload, a null id is left out of the record, and a missing URL is ``about:blank``.
+    Long pages are stored whole, further columns are ignored, and an empty table gives no files.
 
     The index, a Parquet table in ``folder`` which must not exist yet, lists each file's ``path``,
     ``records`` and ``bytes``. Spark commits it, so it names the files of exactly one attempt of
     each task. Read the files that it lists: a lost executor may have left others.
     """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be at least 1")
     spark = pages.sparkSession
     ship_package(spark)
     uri = qualified_uri(spark, folder)

@@ -10,14 +10,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from markledger.storage import qualified_uri, scratch_path, write_bytes
+from markledger.storage import qualified_uri, read_bytes, scratch_path, write_bytes
 
 # Array code needs some tens of bytes of working memory for each byte of text.
 SLAB_BYTES = 2 << 20
+# Tokenizers with a quarter of a million entries take about half of this.
+LARGEST_SHARED_FILE = 64 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-workers.zip"
@@ -39,6 +42,14 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(qualified_uri(spark, path))
 
 
+def share_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
+    """Send a small file, such as a vocabulary, to every executor."""
+    content = read_bytes(spark, path)
+    if len(content) > LARGEST_SHARED_FILE:
+        raise ValueError(f"{path} is too large to send to every executor")
+    return spark.sparkContext.broadcast(content)
+
+
 def slabs(values: pa.Array, limit: int = SLAB_BYTES) -> Iterator[slice]:
     """Runs of texts or lists with up to ``limit`` bytes or items; a longer one stands alone."""
     is_list = pa.types.is_nested(values.type)
