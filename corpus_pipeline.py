@@ -8,15 +8,19 @@ left after either kind of deduplication.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markledger.llm.exact_dedup import drop_exact_duplicates
 from markledger.llm.jaccard import JaccardJoin
+from markledger.llm.packing import place_pieces
 from markledger.llm.quality import drop_low_quality
-from markledger.llm.queries import packing_manifest, read_documents
+from markledger.llm.queries import SEQUENCE_TOKENS, read_documents, sequence_pieces
 from markledger.llm.secret_scan import REDACTION, redact_secrets
-from markledger.llm.staging import stage
+from markledger.session import build_session
+from markledger.storage import scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +48,9 @@ def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence."""
-    return packing_manifest(docs)
+    """Tokenize the documents and return each piece's ids with their place in a sequence."""
+    placed = place_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
+    return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -57,9 +62,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``data_dir``, storing each result as Parquet."""
-    docs = read_documents(spark, data_dir)
+def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``data_dir``, and return the last one's result.
+
+    Each result is written as Parquet to ``<output_dir>/<stage>``, which must not exist yet, and
+    read again for the next stage. Without ``output_dir`` they last as long as the application.
+    """
+    docs, folder = read_documents(spark, data_dir), output_dir or scratch_path(spark, "pipeline")
     for name, step in STAGES:
-        docs = stage(step(spark, docs, data_dir), name)
+        step(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="new folder for the result of every stage")
+    run(build_session(), **vars(parser.parse_args()))

@@ -155,18 +155,18 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs``, in pieces that each fit into a sequence."""
     tokenizer = _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The sequence and offset of every piece of every document."""
-    return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
+    """The sequence and offset of every piece of every document, with a checksum of its ids."""
+    pieces = sequence_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from markledger.storage import land
-from tests.llm.support import bag, corpus, edited, prose
+from tests.llm.support import ODD_ROWS, bag, corpus, edited, prose
 
 
 def test_each_stage_takes_effect(spark):
@@ -35,10 +36,23 @@ def test_each_stage_takes_effect(spark):
     assert bag(STAGES[-1][1](spark, docs, ""), "doc_id") == bag([n] for n in texts)
 
 
-def test_odd_rows(spark, odd_docs, tmp_path):
+@pytest.mark.parametrize("name, step", STAGES, ids=[name for name, _ in STAGES])
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, odd_docs, name, step):
+    expected = {"quality_rules": 6, "exact_dedup": 7, "jaccard_join": 9}.get(name, len(ODD_ROWS))
+    result = step(spark, odd_docs, "")
+    if name == "best_fit_packing":
+        assert result.filter("piece = 0").count() == expected
+    else:
+        assert (result.dtypes, len(result.collect())) == (odd_docs.dtypes, expected)
+
+
+def test_a_run_stores_every_stage_and_ends_in_token_ids(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
-    first_pieces = run(spark, str(tmp_path)).filter("piece = 0")
-    assert bag(first_pieces, "doc_id") == bag([n] for n in (4, 4, None, -(2**63), 2**63 - 1))
+    pieces = run(spark, str(tmp_path), str(tmp_path / "prepared"))
+    assert {path.name for path in (tmp_path / "prepared").iterdir()} == set(dict(STAGES))
+    assert pieces.filter("octet_length(ids) != 4 * length").isEmpty()
+    left = (4, 4, None, -(2**63), 2**63 - 1)
+    assert bag(pieces.filter("piece = 0"), "doc_id") == bag([n] for n in left)
 
 
 def test_an_empty_table(spark, no_docs, tmp_path):
