@@ -22,7 +22,7 @@ from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.numbering import number_shuffled
 from markledger.llm.staging import stage
 from markledger.llm.tokens import tokenizer_of_worker
-from markledger.llm.workers import SLAB_BYTES, Columns, map_slabs, share_file
+from markledger.llm.workers import BATCH_BYTES, Columns, map_slabs, share_file
 
 
 class Slots(NamedTuple):
@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     # The work follows the distinct words of a slab, so larger slabs have less of it per byte.
-    return map_slabs(docs.select(doc_id(), whole_text()), cut, schema, limit=4 * SLAB_BYTES)
+    return map_slabs(docs.select(doc_id(), whole_text()), cut, schema, limit=BATCH_BYTES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from markledger.llm.arrays import Ragged, Words, is_space, starts_character
 from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.staging import stage
-from markledger.llm.workers import ship_package, slabs
+from markledger.llm.workers import prepare_workers, slabs
 from markledger.relational import lookup
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -105,7 +105,7 @@ def _measure(texts: pa.Array) -> pa.Array:
 
 def _measures(spark: SparkSession) -> Column:
     """A struct of the ``MEASURES`` of a row's text. Words are separated by ASCII white space."""
-    ship_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(_measure, ", ".join(f"{name} long" for name in MEASURES))(whole_text())
 
 

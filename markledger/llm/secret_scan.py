@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.key_formats import OPENSSH_MAGIC, is_signed_token, private_key_at_start
-from markledger.llm.workers import Columns, map_slabs, ship_package
+from markledger.llm.workers import Columns, map_slabs, prepare_workers
 
 PATTERN_KINDS = ("assign", "access", "hex")
 REDACTION = "[REDACTED]"
@@ -181,5 +181,5 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     The name in an assignment stays and its value goes. A null text stays null.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn("text", F.arrow_udf(_redact_all, "string")(F.make_valid_utf8("text")))

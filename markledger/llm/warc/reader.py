@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from markledger.llm.warc.files import locate
 from markledger.llm.warc.records import PAGE_ID, REFERS_TO_PAGE_ID, Record, sha1_base32
 from markledger.llm.warc.salvage import salvage
-from markledger.llm.workers import SLAB_BYTES, ship_package
+from markledger.llm.workers import SLAB_BYTES, prepare_workers
 
 ENTRY_SCHEMA = """
     path string, start long, end long, problem string,
@@ -80,7 +80,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     opened is an error and not a gap, since trying again may help.
     """
     spark = archives.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     schema = StructType.fromDDL(ENTRY_SCHEMA)
     fields = to_arrow_schema(schema)
 

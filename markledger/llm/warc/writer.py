@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from markledger.llm.staging import stage
 from markledger.llm.warc.files import locate
 from markledger.llm.warc.records import PAGE_ID, REFERS_TO_PAGE_ID, serialize, sha1_base32
-from markledger.llm.workers import ship_package, slabs
+from markledger.llm.workers import prepare_workers, slabs
 from markledger.storage import qualified_uri
 
 INDEX = "index"
@@ -129,7 +129,7 @@ def write_archives(
     if file_bytes < 1:
         raise ValueError("file_bytes must be at least 1")
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     uri = qualified_uri(spark, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 

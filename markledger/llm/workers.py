@@ -19,16 +19,18 @@ from markledger.storage import qualified_uri, read_bytes, scratch_path, write_by
 
 # Array code needs some tens of bytes of working memory for each byte of text.
 SLAB_BYTES = 2 << 20
+BATCH_BYTES = 6_000_000
 # Tokenizers with a quarter of a million entries take about half of this.
 LARGEST_SHARED_FILE = 64 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-workers.zip"
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed, once per application."""
     context = spark.sparkContext
     if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
@@ -42,6 +44,16 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(qualified_uri(spark, path))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and lower the size of Arrow batches unless the session has set its own.
+
+    The executor and its worker each hold a few copies of a batch, all outside the JVM's heap.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def share_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
     """Send a small file, such as a vocabulary, to every executor."""
     content = read_bytes(spark, path)
@@ -71,7 +83,7 @@ def map_slabs(
     limit: int = SLAB_BYTES,
 ) -> DataFrame:
     """Apply ``work`` to slabs of ``rows``. It returns the columns of ``schema``, by name."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 
