@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from markledger.relational import lookup
 from markledger.storage import land
 
+_ROUNDS_PER_ORDER = 4
+
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their leaders, where they have one."""
@@ -23,14 +24,16 @@ def connected_components(
 ) -> DataFrame:
     """``node`` and ``component`` for every end of the edges ``a`` to ``b``, a stored table.
 
-    Each round names every node after the first of itself and its neighbours in a fresh random
-    order, and fuses nodes of the same name. That takes a number of rounds which grows with the
-    logarithm of a component's size. Neighbours are only ever aggregated, never collected, so a
-    node may have any number of them. A component is named after one of its nodes.
+    Each round names every node after the first of itself and its neighbours in a random order,
+    and fuses nodes of the same name. An order is kept for a few rounds, which finishes stars and
+    cliques, and then drawn anew, which shrinks long chains in a logarithmic number of rounds.
+    Neighbours are only ever aggregated, never collected, so a node may have any number of them.
+    A component is named after one of its nodes.
     """
     edges = edges.select("a", "b")
     rounds = []
-    for salt in count():
+    while True:
+        salt = len(rounds) // _ROUNDS_PER_ORDER
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         drawn = [
             F.struct(F.xxhash64(F.lit(salt), end).alias("lot"), F.col(end).alias("node"))
