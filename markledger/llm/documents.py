@@ -37,7 +37,7 @@ def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A bit set of fixed size discards most other documents where they are read, so that their
     texts are not shuffled. Past some ten million wanted rows it lets more and more through, and
-    the exact join behind it does the work.
+    the exact join behind it does the work. A document that repeats is picked once.
     """
     spot = F.xxhash64("row_key")
     word = F.pmod(F.shiftright(spot, 6), F.lit(_FILTER_WORDS))
@@ -45,7 +45,7 @@ def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     bit_set = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
     likely = docs.select(row_key(), whole_text()).join(F.broadcast(bit_set), is_set, "left_semi")
-    return likely.join(wanted, "row_key")
+    return likely.groupBy("row_key").agg(F.min("text").alias("text")).join(wanted, "row_key")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:

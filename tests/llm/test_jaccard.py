@@ -106,6 +106,14 @@ def test_many_near_copies_and_a_common_template_are_not_compared_pairwise(spark,
     assert sum(meetings) < 50 * 3000
 
 
+def test_repeated_rows_and_null_ids_among_near_copies(spark):
+    text = prose("text", 104)
+    join = JaccardJoin(corpus(spark, [(7, text)] * 3 + [(None, edited(text, [50]))] * 2))
+    assert bag(join.groups()) == {(7, 100, 7, 5): 3, (None, 100, 7, 5): 2}
+    assert bag(join.links(), "overlap", "jaccard") == bag([(95, 95 / 105)])
+    assert join._segments.selectExpr("sum(size(segment))").first()[0] == 2 * 95
+
+
 def test_odd_rows(odd_docs):
     join = JaccardJoin(odd_docs)
     lowest, highest = -(2**63), 2**63 - 1
