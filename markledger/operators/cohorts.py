@@ -38,19 +38,26 @@ def with_cohort_label(rows: DataFrame, cohorts: DataFrame, label: str) -> DataFr
 def with_cohort_context(
     rows: DataFrame, cohorts: DataFrame, biodata: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add ``current_semester`` and ``has_biodata``, whether the cohort has any, in one join."""
-    supplied = biodata.select(*COHORT, F.lit(True).alias("has_biodata"))
+    """Add ``current_semester`` and ``has_biodata``, whether the cohort has any, in one join.
+
+    Both travel in one column, so that branches of a plan which need only one still share the work.
+    """
+    supplied = biodata.select(*COHORT, F.lit(1).alias("supplied"))
     context = (
         cohorts.select(*COHORT, "current_semester")
         .unionByName(supplied, allowMissingColumns=True)
         .groupBy(*COHORT)
-        .agg(*(F.max(name).alias(name) for name in ("current_semester", "has_biodata")))
+        .agg(F.collect_set(F.array("current_semester", "supplied")).alias("_facts"))
     )
-    return lookup(rows, context, COHORT).withColumns(
-        {
-            "current_semester": _current_semester(settings),
-            "has_biodata": F.col("has_biodata").isNotNull(),
-        }
+
+    def fact(place: int) -> Column:
+        return F.array_max(F.transform("_facts", lambda facts: facts[place]))
+
+    return (
+        lookup(rows, context, COHORT)
+        .withColumns({"current_semester": fact(0), "has_biodata": fact(1).isNotNull()})
+        .withColumn("current_semester", _current_semester(settings))
+        .drop("_facts")
     )
 
 
@@ -65,16 +72,14 @@ def with_recorded_demographics(rows: DataFrame, biodata: DataFrame) -> DataFrame
     return lookup(rows, biodata, STUDENT).withColumns(filled)
 
 
-def _semester_counts(attempts: DataFrame, cohorts: DataFrame, settings: Settings) -> DataFrame:
-    """Entries per cohort and semester, with the cohort's ``listed`` and ``planned`` semesters."""
+def _with_calendar(rows: DataFrame, cohorts: DataFrame, settings: Settings) -> DataFrame:
+    """Add the cohort's ``listed`` semesters and its ``planned`` number of them."""
     own_list = F.array_distinct(F.array_compact("semester_numbers"))
     common_list = F.lit(sorted(set(settings.semester_numbers))).cast("array<int>")
     totals = (F.col("total_semesters"), F.lit(settings.total_semesters))
     planned = F.coalesce(*(F.when(n > 0, n) for n in totals), _current_semester(settings))
-    return lookup(attempts.groupBy(*COHORT, "semester").count(), cohorts, COHORT).select(
-        *COHORT,
-        "semester",
-        "count",
+    return lookup(rows, cohorts, COHORT).select(
+        *rows.columns,
         F.when(F.size(own_list) > 0, own_list).otherwise(common_list).alias("listed"),
         planned.alias("planned"),
     )
@@ -95,7 +100,7 @@ def semester_axis(
     semester, configured = F.col("semester"), F.size("listed") > 0
     on_axis = F.when(configured, F.array_contains("listed", semester)).otherwise(semester >= 1)
     per_cohort = (
-        _semester_counts(attempts, cohorts, settings)
+        _with_calendar(attempts.groupBy(*COHORT, "semester").count(), cohorts, settings)
         .groupBy(*COHORT, "listed")
         .agg(
             F.max(F.greatest("planned", semester)).alias("reach"),
@@ -125,9 +130,5 @@ def semesters_shown(
     end = _axis_end(F.greatest("planned", F.array_max("seen")))
     unbroken = F.sequence(F.lit(1), F.least(end, F.greatest("planned", F.lit(DEFAULT_SEMESTERS))))
     shown = F.when(F.size("listed") > 0, F.col("listed")).otherwise(F.array_union(unbroken, "seen"))
-    return (
-        _semester_counts(attempts, cohorts, settings)
-        .groupBy(*COHORT, "listed", "planned")
-        .agg(seen)
-        .select(*COHORT, F.sort_array(shown).alias("semesters"))
-    )
+    calendars = _with_calendar(attempts.groupBy(*COHORT).agg(seen), cohorts, settings)
+    return calendars.select(*COHORT, F.sort_array(shown).alias("semesters"))

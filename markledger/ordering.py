@@ -35,6 +35,10 @@ def number_rows(
         .withColumns({"_piece": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     piece = [*group, "_piece"]
+    if placed.rdd.getNumPartitions() <= 1:
+        # Spark found so few rows that it left them in one piece, and there is nothing to shift.
+        number = F.row_number().over(Window.partitionBy(*piece).orderBy("_serial"))
+        return placed.coalesce(1).select(*rows.columns, number.cast("bigint").alias(name))
     earlier = _rows_before(Window.partitionBy(*group).orderBy("_piece"))
     shifts = (
         placed.groupBy(*piece)
