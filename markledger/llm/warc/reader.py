@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from markledger.llm.staging import stage
 from markledger.llm.warc.files import locate
 from markledger.llm.warc.records import PAGE_ID, REFERS_TO_PAGE_ID, Record, sha1_base32
 from markledger.llm.warc.salvage import salvage
 from markledger.llm.workers import SLAB_BYTES, prepare_workers
+from markledger.relational import lookup
 
 ENTRY_SCHEMA = """
     path string, start long, end long, problem string,
@@ -101,6 +103,32 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.select("path").dropna().repartition(tasks).mapInArrow(read, schema)
 
 
+def restore_pages(entries: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, ``payload`` and ``restored`` for each response and revisit.
+
+    A revisit takes the payload of the response that it refers to by record id. If that response
+    was lost in a gap or lies in a file that was not read, the payload is null and ``restored`` is
+    false: these are the further pages that a gap has cost. Other kinds of record are left out.
+    """
+    pages = entries.filter(F.col("record_type").isin("response", "revisit")).select(
+        "page_id",
+        F.col("target_uri").alias("url"),
+        "payload",
+        "record_type",
+        F.when(F.col("record_type") == "response", F.col("record_id"))
+        .otherwise(F.col("fields")["warc-refers-to"])
+        .alias("holder"),
+    )
+    pages = stage(pages, "archived-pages")
+    responses = pages.filter("record_type = 'response'")
+    revisits = pages.filter("record_type = 'revisit'").drop("payload")
+    revisited = responses.join(revisits.select("holder").distinct(), "holder", "left_semi")
+    payloads = revisited.groupBy("holder").agg(F.min("payload").alias("payload"))
+    return responses.unionByName(lookup(revisits, payloads, ["holder"])).select(
+        "page_id", "url", "payload", F.col("payload").isNotNull().alias("restored")
+    )
+
+
 def quarantine_log(entries: DataFrame) -> DataFrame:
     """The gaps among ``entries``: which bytes of which file were given up, and why."""
     return entries.filter("problem IS NOT NULL").select("path", "start", "end", "problem")

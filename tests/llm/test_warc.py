@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from markledger.llm.queries import archive_round_trip
 from markledger.llm.warc import salvage as salvage_module
-from markledger.llm.warc.reader import list_archives, quarantine_log, read_archives
+from markledger.llm.warc.reader import list_archives, quarantine_log, read_archives, restore_pages
 from markledger.llm.warc.records import serialize
 from markledger.llm.warc.salvage import salvage
 from markledger.llm.warc.writer import write_archives
@@ -44,6 +44,12 @@ def summary(page_id, html, refers_to=None):
     return page_id, len(payload), digest, "response" if refers_to is None else "revisit", refers_to
 
 
+def damage(entry):
+    with Path(unquote(urlparse(entry.path).path)).open("r+b") as file:
+        file.seek(entry.start + 100)
+        file.write(bytes(20))
+
+
 def entries_of(data):
     return list(salvage(io.BytesIO(data), len(data)))
 
@@ -110,16 +116,24 @@ def test_a_damaged_file_is_logged_and_its_other_records_are_kept(spark, tmp_path
     pages = pages_of(spark, [(n, "u", prose(n, 200)) for n in range(20)]).coalesce(1)
     index = write_archives(pages, str(tmp_path))
     victim = read_archives(index).filter("page_id = 7").first()
-    with Path(unquote(urlparse(victim.path).path)).open("r+b") as file:
-        file.seek(victim.start + 100)
-        file.write(bytes(20))
+    damage(victim)
     entries = read_archives(index)
     assert bag(quarantine_log(entries)) == bag([(*victim[:3], "corrupt gzip member")])
     assert bag(entries.dropna(subset="page_id"), "page_id") == bag([n] for n in range(20) if n != 7)
 
 
+def test_revisits_get_their_payload_back_unless_its_record_is_lost(spark, tmp_path):
+    texts = [(1, "é"), (2, "é"), (2, "é"), (None, "é"), (5, None), (6, "")]
+    texts += [(3, "lost"), (4, "lost")]
+    index = write_archives(pages_of(spark, [(n, "u", html) for n, html in texts]), str(tmp_path))
+    damage(read_archives(index).filter("page_id = 4").first())
+    whole = [(n, "u", (html or "").encode(), True) for n, html in texts if html != "lost"]
+    assert bag(restore_pages(read_archives(index))) == bag([*whole, (3, "u", None, False)])
+
+
 def test_an_empty_table(spark, tmp_path):
-    assert read_archives(write_archives(pages_of(spark, []), str(tmp_path))).collect() == []
+    entries = read_archives(write_archives(pages_of(spark, []), str(tmp_path)))
+    assert entries.collect() == restore_pages(entries).collect() == []
 
 
 @pytest.mark.parametrize("parts", [RECORDS, MEMBERS], ids=["plain", "compressed"])
