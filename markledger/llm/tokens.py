@@ -1,8 +1,9 @@
-"""Token ids from a ``tokenizers`` file, at the cost of tokenizing each distinct word about once."""
+"""Token ids from a ``tokenizers`` file, at the cost of tokenizing a slab's distinct words."""
 
 from __future__ import annotations
 
 import string
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -11,11 +12,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from markledger.llm.arrays import Ragged, Words, follows, is_space, offsets_of
+from markledger.llm.plain_words import PlainWords
 from markledger.llm.workers import slabs
 
-# A worker remembers the first so many words of up to so many bytes. Frequent words turn up early.
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 32
 _BYTES_PER_CALL = 1 << 14
 
 _IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
@@ -30,14 +29,17 @@ class WordwiseTokenizer:
 
     Texts are cut where white space begins and where punctuation follows a letter or digit, which
     are boundaries for the usual pre-tokenizers. A tokenizer that shows otherwise on a probe, and
-    a text that spells out a special token, are given whole texts instead.
+    a text that spells out a special token, are given whole texts instead. Words of letters are
+    merged together as arrays where the model allows it, and the library takes all others.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._plain_words = None
+        with suppress(ValueError):
+            self._plain_words = PlainWords(self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
         self._cuts_words = not any(token.normalized for token in added)
@@ -56,15 +58,15 @@ class WordwiseTokenizer:
         return pa.concat_arrays(packed)
 
     def _ids_of_words(self, vocabulary: pa.Array) -> Ragged:
-        places = pc.index_in(vocabulary, self._known_words)
-        new_words = vocabulary.filter(places.is_null())
-        new_ids = self._tokenize(new_words)
-        packed = pc.replace_with_mask(self._known_ids.take(places), places.is_null(), new_ids)
-        if room := _REMEMBERED_WORDS - len(self._known_words):
-            short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
-            admitted = new_words.filter(short)[:room]
-            self._known_words = pa.concat_arrays([self._known_words, admitted])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(short)[:room]])
+        words = vocabulary.cast(pa.large_string())
+        if self._plain_words and self._cuts_words:
+            is_plain = self._plain_words.accepts(words)
+            plain, others = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
+            parts = self._plain_words.encode(words.take(plain)), self._tokenize(words.take(others))
+            places = pc.sort_indices(pa.concat_arrays([plain, others]))
+            packed = pa.concat_arrays(parts).take(places)
+        else:
+            packed = self._tokenize(words)
         ids = Ragged.of_bytes(packed)
         return Ragged(ids.values.view(np.uint32), ids.offsets // 4)
 
@@ -82,5 +84,5 @@ class WordwiseTokenizer:
 
 @lru_cache(maxsize=1)
 def tokenizer_of_worker(definition: bytes) -> WordwiseTokenizer:
-    """One tokenizer per process, so that what it has learnt serves the following tasks too."""
+    """One tokenizer per process, so that the following tasks need not build it again."""
     return WordwiseTokenizer(definition.decode())

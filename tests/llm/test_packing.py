@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from markledger.llm.packing import assemble_sequences, place_pieces, plan_slots, token_pieces
+from markledger.llm.plain_words import PlainWords
 from markledger.llm.queries import PACKING_TOKENIZER, packed_pieces
 from markledger.llm.tokens import WordwiseTokenizer
 from tests.llm.support import ODD_ROWS, bag
@@ -74,6 +75,31 @@ def test_tokenizing_by_words_changes_no_id(tokenizers, texts):
     assert wordwise.encode(pa.array(texts)).to_lists().to_pylist() == expected
 
 
+def test_every_character_of_the_alphabets_gets_the_librarys_ids(tokenizers):
+    wordwise, library = tokenizers
+    texts = [f"{c} {c}{c}\n{c}he\tth{c} Σ{c}é {c}Σ {c}'s" for c in map(chr, range(0xA00))]
+    texts += ["a" * 999, " " + "Straße" * 300]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert wordwise.encode(pa.array(texts)).to_lists().to_pylist() == expected
+    accepted = PlainWords(library).accepts(pa.array([" Straße", "слово", "a1", " ", "a\n", "語"]))
+    assert accepted.to_pylist() == [True, True, False, False, False, False]
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        models.WordLevel({"?": 0, "a": 1, "ab": 2}, "?"),
+        models.BPE({"b": 0, "a": 1, "ab": 2}, [], ignore_merges=True),
+        models.BPE({"b": 0, "a": 1, "ab": 2}, [("a", "b")]),
+    ],
+    ids=["whole words", "words before merges", "few letters"],
+)
+def test_other_models_are_left_to_the_library(model):
+    library = Tokenizer(model)
+    library.pre_tokenizer = pre_tokenizers.Whitespace()
+    assert WordwiseTokenizer(library.to_str()).encode(pa.array(["ab a"])).values.tolist() == [2, 1]
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     across = Tokenizer(models.BPE({"f": 0, " ": 1, "f ": 2}, [("f", " ")]))
     assert WordwiseTokenizer(across.to_str()).encode(pa.array(["f f"])).values.tolist() == [2, 0]
