@@ -6,6 +6,7 @@ Public keys and certificates are well-formed as well, but are not secrets and ar
 from __future__ import annotations
 
 import json
+import re
 from typing import NamedTuple
 
 # DER tags.
@@ -15,7 +16,15 @@ _DEEPEST_NESTING = 12
 # The arcs of password-based encryption schemes: 1.2.840.113549.1.5 and 1.2.840.113549.1.12.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
+# A key in DER is a sequence that opens with version 0 or 1, or with the scheme that encrypts it.
+_LENGTH = rb"[\x00-\x7f]|\x81.|\x82.."
+_DER_KEY_START = re.compile(
+    rb"\x30(%b)(?:\x02\x01[\x00\x01]|\x30(?:%b)\x06)" % (_LENGTH, _LENGTH), re.DOTALL
+)
+
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+# This format states no total length. Its largest key, RSA with 16,384 bits, takes 9,300 bytes.
+_LONGEST_OPENSSH_KEY = 24_576
 
 # The possible sizes in bytes of a signature under each algorithm of RFC 7518 and RFC 8037.
 _RSA_SIZES = range(128, 1025, 64)
@@ -113,6 +122,15 @@ def _openssh_key(data: bytes) -> Key | None:
     return Key("openssh_private_key", end)
 
 
+def announced_size(head: bytes) -> int:
+    """The most bytes that a private key which opens with ``head`` can fill; 0 if none opens so."""
+    if head.startswith(OPENSSH_MAGIC):
+        return _LONGEST_OPENSSH_KEY
+    if found := _DER_KEY_START.match(head):
+        return found.end(1) + int.from_bytes(found[1][1:] or found[1], "big")
+    return 0
+
+
 def private_key_at_start(data: bytes) -> Key | None:
     """The PKCS #1, PKCS #8, SEC 1, DSA or OpenSSH private key that ``data`` begins with."""
     try:

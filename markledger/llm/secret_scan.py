@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markledger.llm.documents import doc_id, whole_text
-from markledger.llm.key_formats import OPENSSH_MAGIC, is_signed_token, private_key_at_start
+from markledger.llm.key_formats import (
+    OPENSSH_MAGIC,
+    announced_size,
+    is_signed_token,
+    private_key_at_start,
+)
 from markledger.llm.workers import Columns, map_slabs, prepare_workers
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -43,9 +48,7 @@ _BASIC_LOGIN = re.compile(r"Basic ((?:[A-Za-z0-9+/]{4})+[A-Za-z0-9+/]{2}[A-Za-z0
 _LOGIN = re.compile(rb"[\w.@+-]{2,}:[\x20-\x7E]{4,}")
 
 # A key may be broken over lines, and in JSON those breaks are escaped.
-_BREAK = r"[ \t\r\n]|\\[rn]"
-# No key in use is longer when written out: RSA with 16,384 bits takes 19,000 hex digits.
-_LONGEST_KEY_CHARS = 32_768
+_BREAK = re.compile(r"(?:[ \t\r\n]|\\[rn]){0,40}")
 
 
 class Finding(NamedTuple):
@@ -73,24 +76,28 @@ class _Encoding:
 
     def __init__(self, opening: str, digit: str, bits: int, decode: Callable[[str], bytes]) -> None:
         self._opening = re.compile(opening)
-        self._line = re.compile(rf"(?:{_BREAK}){{0,40}}({digit}+)(=?=?)")
+        self._line = re.compile(f"({digit}+)(=?=?)")
         self._bits, self._decode = bits, decode
 
-    def _lines(self, text: str, at: int) -> Iterator[re.Match]:
-        limit = at + _LONGEST_KEY_CHARS
-        while line := self._line.match(text, at, limit):
+    def _digits_for(self, size: int) -> int:
+        return math.ceil(size * 8 / self._bits)
+
+    def _lines(self, text: str, at: int, digits: int) -> Iterator[re.Match]:
+        """The lines from ``at`` on, as far as they hold so many digits and their padding."""
+        while digits > 0 and (line := self._line.match(text, at, at + digits + len("=="))):
             yield line
-            at = line.end()
+            at, digits = _BREAK.match(text, line.end()).end(), digits - len(line[1])
 
     def keys(self, text: str) -> Iterator[Finding]:
-        """Each key ends where its own lengths say, whatever text follows it."""
+        """Each key ends where its own lengths say, and no more text than that is decoded."""
         at = 0
         while opening := self._opening.search(text, at):
             start, at = opening.start(), opening.start() + 1
-            lines = list(self._lines(text, start))
-            if key := private_key_at_start(self._decode("".join(line[1] for line in lines))):
-                at = _end_of_digits(lines, math.ceil(key.size * 8 / self._bits))
-                yield Finding(key.kind, start, at, start, True)
+            if size := announced_size(self._decode(opening[0])):
+                lines = list(self._lines(text, start, self._digits_for(size)))
+                if key := private_key_at_start(self._decode("".join(line[1] for line in lines))):
+                    at = _end_of_digits(lines, self._digits_for(key.size))
+                    yield Finding(key.kind, start, at, start, True)
 
 
 def _end_of_digits(lines: list[re.Match], digits: int) -> int:
