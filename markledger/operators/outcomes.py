@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markledger.functions.numbers import percentage
-from markledger.keys import COHORT, STUDENT
+from markledger.keys import COHORT, SITTING, STUDENT
 from markledger.operators.biodata import DEMOGRAPHICS, with_demographics
 from markledger.operators.cohorts import with_cohort_label
-from markledger.operators.feed import regular_sittings, without_placeholders
+from markledger.operators.feed import PUBLICATION_ORDER, regular_sittings, without_placeholders
 from markledger.ordering import number_rows
 from markledger.settings import DEFAULTS, Settings
 
@@ -188,3 +188,28 @@ def candidate_estimates(attempts: DataFrame) -> DataFrame:
         )
         .select("level", subject, session, "attempts", "approx_students")
     )
+
+
+def revaluations(attempts: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Per college and subject, how many sittings now stand above or below their first grade.
+
+    Any pass ranks above any failure, and otherwise points decide. Only a sitting's first and last
+    publications count, so resent rows and changes that were taken back are no revaluations.
+    """
+    result, order = F.struct("pass_flag", "grade_point"), F.struct(*PUBLICATION_ORDER)
+    sittings = without_placeholders(attempts).groupBy(*SITTING).agg(
+        F.min_by(result, order).alias("first"), F.max_by(result, order).alias("last")
+    )
+    first, last = F.col("first"), F.col("last")
+    return (
+        with_cohort_label(sittings, cohorts, "college_code")
+        .groupBy("college_code", "subject_code")
+        .agg(
+            F.count("*").alias("sittings"),
+            F.count_if(last > first).alias("raised"),
+            F.count_if(last < first).alias("lowered"),
+            F.count_if(last["pass_flag"] & ~first["pass_flag"]).alias("fail_to_pass"),
+            F.count_if(first["pass_flag"] & ~last["pass_flag"]).alias("pass_to_fail"),
+        )
+        .withColumn("changed_pct", percentage(F.col("raised") + F.col("lowered"), "sittings"))
+    )

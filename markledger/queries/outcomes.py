@@ -57,6 +57,14 @@ def hardest_subjects(
     return outcomes.hardest_subjects(attempts, read_cohorts(spark, data_dir))
 
 
+def revaluation_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How often each college's grades in a subject changed later, to find unreliable marking."""
+    attempts = read_attempts(spark, data_dir, settings)
+    return outcomes.revaluations(attempts, read_cohorts(spark, data_dir))
+
+
 def college_pass_rollup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from markledger.keys import STUDENT, STUDENT_SEMESTER
-from markledger.operators import averages, classes, feed, students
+from markledger.operators import averages, classes, feed, promotion, students
 from markledger.queries.inputs import read_attempts, read_biodata, read_catalog, read_cohorts
 from markledger.settings import DEFAULTS, Settings
 from markledger.sources.tables import read_table
@@ -91,3 +91,11 @@ def cohort_rank_list(
     """The merit list: all-clear students ranked by CGPA in their cohort and the university."""
     attempts = read_attempts(spark, data_dir, settings)
     return classes.merit_list(students.student_records(attempts), settings)
+
+
+def promotion_eligibility(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Whether each student's earned credits and backlog let them go on to the next semester."""
+    attempts = read_attempts(spark, data_dir, settings)
+    return promotion.promotion_standings(attempts, read_catalog(spark, data_dir), settings)

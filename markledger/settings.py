@@ -63,6 +63,10 @@ class Settings:
     pass_points: int = 5
     first_class_cgpa: float = 7.0
 
+    # Promotion needs this share of the credits attempted, and at most so many subjects owed.
+    promotion_credit_percent: float = 50.0
+    promotion_max_backlog: int = 6
+
     # The verdicts with which a college declares a student clear, or due to reappear.
     clear_verdicts: Sequence[str] = ("PASS",)
     reappear_verdicts: Sequence[str] = ("REAPPEAR", "ABSENT")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from markledger.queries import audits, backlogs, lookups, outcomes, students
+from markledger.settings import Settings
 from tests.support.builders import grid, mark, sheet_tables, store, utc
 from tests.support.compare import assert_rows
 
@@ -340,3 +343,48 @@ def test_the_two_pass_rules_differ_on_ungraded_passes_and_unknown_spellings(run)
         run(audits.pass_rule_differences, mark_entries=entries),
         [("S", "Pass", "Fail", 2), ("A +", None, "Pass", 1), ("-", None, "Fail", 1)],
     )
+
+
+def test_a_revaluation_compares_a_sittings_first_and_last_publication(run):
+    histories = ["U B", "B A", "A C", "C RA", "U S", "A a", "B O B", "U AB"]
+    entries = [
+        mark(history, 1, "A", grade, published_at=utc(2024, 1, day) if day else None)
+        for history in histories
+        for day, grade in enumerate(history.split())
+    ]
+    resit = [mark("1", 1, "A", grade, exam_session=grade, cohort_id=2) for grade in "UB"]
+    assert_rows(
+        run(
+            outcomes.revaluation_outcomes,
+            mark_entries=[*reversed(entries), *resit, mark("1", 1, None, None)],
+            cohorts=[{"college_code": "C1"}],
+        ),
+        [("C1", "A", 8, 3, 2, 2, 1, 62.5), ("Unknown", "A", 2, 0, 0, 0, 0, 0.0)],
+    )
+
+
+def test_a_student_exactly_at_the_promotion_limits_is_eligible(run):
+    records = {
+        "at both": "A:U A:S B:U B:U",
+        "short": "A:U C:O",
+        "owing": "A:O FREE:U UNLISTED:U",
+        "neither": "A:U B:AB",
+        "no credits": "FREE:U",
+    }
+    entries = [
+        mark(student, 1, *graded.split(":"))
+        for student, record in records.items()
+        for graded in record.split()
+    ]
+    strict = partial(students.promotion_eligibility, settings=Settings(promotion_max_backlog=1))
+    catalog = credits(A="4", B="4", C="3.5", FREE="0")
+    assert_rows(
+        run(strict, mark_entries=entries, subject_catalog=catalog).drop("cohort_id"),
+        [
+            ("at both", 8.0, 4.0, 1, 50.0, True, ""),
+            ("short", 7.5, 3.5, 1, 46.67, False, "credits"),
+            ("owing", 4.0, 4.0, 2, 100.0, False, "backlog"),
+            ("neither", 8.0, 0.0, 2, 0.0, False, "backlog, credits"),
+            ("no credits", 0.0, 0.0, 1, None, True, ""),
+        ],
+    )
