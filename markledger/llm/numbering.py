@@ -4,26 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from markledger.llm.staging import stage
+
+# A block is a run of up to 2 ** 20 rows of one partition.
+_BLOCK_BITS = 20
+
+
+def stage_in_blocks(rows: DataFrame, label: str) -> DataFrame:
+    """Store ``rows`` for ``number_shuffled``, each with a ``_block`` that no retry can change."""
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    return stage(rows.withColumn("_block", block), label)
+
+
+def _rows_before(window: WindowSpec) -> Column:
+    return F.sum("count").over(window) - F.col("count")
+
 
 def number_shuffled(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Add a column that numbers each group's rows from 0, ordered by the hash of ``identity``.
 
-    A group is split into ranges of that hash, several for every shuffle partition. One window
-    runs over a group's counts per range and another over the rows of one range, so no task sees a
-    whole group. The numbers do not depend on how many ranges there are. ``rows`` is read twice.
+    ``rows`` comes from ``stage_in_blocks``, and ``group`` is never null. Rows that agree in group,
+    identity and block are a *bundle*. Running totals, over a group's ranges of the hash and over
+    the bundles of one range, say where each bundle's numbers begin. Only then do the rows move,
+    bundle by bundle, so no task sees a whole group, nor all the copies of a row.
+
+    Copies get consecutive numbers, which do not depend on how many ranges or blocks there are.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = F.xxhash64(*identity)
-    ranged = rows.withColumn("_range", F.shiftright(order, 62 - partitions.bit_length()))
-    so_far = F.sum("count").over(Window.partitionBy(group).orderBy("_range"))
-    starts = (
-        ranged.groupBy(group, "_range")
-        .count()
-        .select(group, "_range", (so_far - F.col("count")).alias("_start"))
-    )
-    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order, *identity))
-    number = (F.col("_start") + place - 1).alias(name)
-    return ranged.join(starts, [group, "_range"]).select(*rows.columns, number)
+    # As fields of a struct, nulls match each other in a join.
+    keyed = rows.withColumn("_identity", F.struct(*identity))
+    order, bundle = F.xxhash64("_identity"), [group, "_identity", "_block"]
+    hash_range = F.shiftright(order, 62 - partitions.bit_length()).alias("_range")
+
+    in_group = Window.partitionBy(group).orderBy("_range")
+    ranges = keyed.groupBy(group, hash_range).count()
+    starts = ranges.select(group, "_range", _rows_before(in_group).alias("_start"))
+
+    in_range = Window.partitionBy(group, "_range").orderBy(order, "_identity", "_block")
+    bundles = keyed.groupBy(bundle).count().select("*", hash_range).join(starts, [group, "_range"])
+    firsts = bundles.select(*bundle, (F.col("_start") + _rows_before(in_range)).alias("_first"))
+
+    copy = F.row_number().over(Window.partitionBy(bundle).orderBy("_block")) - 1
+    # A merge join finds the rows already sorted by that window, and leaves them in their tasks.
+    numbered = keyed.withColumn("_copy", copy).join(firsts.hint("merge"), bundle)
+    number = (F.col("_first") + F.col("_copy")).alias(name)
+    return numbered.select(*rows.drop("_block").columns, number)

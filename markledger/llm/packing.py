@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from markledger.llm.arrays import Ragged, offsets_of
 from markledger.llm.documents import doc_id, whole_text
-from markledger.llm.numbering import number_shuffled
-from markledger.llm.staging import stage
+from markledger.llm.numbering import number_shuffled, stage_in_blocks
 from markledger.llm.tokens import tokenizer_of_worker
 from markledger.llm.workers import Columns, map_slabs, share_file
 
@@ -103,12 +102,15 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to every piece.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``, and keeps any other columns. Pieces of
-    one length are ranked by a hash of the first two, which mixes documents and is the same in
+    one length are ranked by a hash of all their columns, which mixes documents and is the same in
     every run. A repeated row takes a slot of its own, input columns with the two new names are
     replaced, and an empty table gives no rows.
     """
-    row = F.struct(*pieces.drop("sequence_id", "offset")).alias("row")
-    stored = stage(pieces.select("doc_id", "piece", "length", row), "pieces")
+    columns = list(pieces.drop("sequence_id", "offset"))
+    # As text, columns of any type can be hashed.
+    content = F.xxhash64(*(column.cast("string") for column in columns)).alias("content")
+    row = F.struct(*columns).alias("row")
+    stored = stage_in_blocks(pieces.select("doc_id", "piece", "length", content, row), "pieces")
     # Lengths that cannot be placed are counted as one, so that the histogram's size is bounded.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(stored.groupBy(length).count().collect())
@@ -117,7 +119,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), Slots._fields))
 
-    ranked = number_shuffled(stored, "length", ["doc_id", "piece"], "rank")
+    ranked = number_shuffled(stored, "length", ["doc_id", "piece", "content"], "rank")
     nth = F.col("rank") - F.col("first_rank")
     seated = ranked.join(F.broadcast(plan), "length").filter((nth >= 0) & (nth < F.col("pieces")))
     sequence = F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.llm.documents import doc_id, whole_text
-from markledger.llm.numbering import number_shuffled
+from markledger.llm.numbering import number_shuffled, stage_in_blocks
 
 # A number of equal shards from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
@@ -55,9 +55,10 @@ def assign_shards(docs: DataFrame, shards: Shards, next_shards: Shards | None =
     its shard under ``next_shards`` or else null. Slots run from 0 without gaps, in an order that
     mixes the corpus and is the same in every run.
 
-    Rows with equal ids, or with null ids, share a shard and each take a slot of their own. A null
-    text counts as empty, and the length of a text plays no part in placing it. Of shards that draw
-    equally the lower wins. Further columns are ignored, and an empty table gives no rows.
+    Rows with equal ids, or with null ids, share a shard and each take a slot of their own, however
+    many they are. A null text counts as empty, and a text plays no part in choosing its shard. Of
+    shards that draw equally the lower wins. Further columns are ignored, and an empty table gives
+    no rows.
     """
     text = whole_text()
     later = F.lit(None) if next_shards is None else rendezvous_shard(doc_id(), next_shards)
@@ -65,13 +66,12 @@ def assign_shards(docs: DataFrame, shards: Shards, next_shards: Shards | None =
         doc_id(),
         (F.octet_length(text).cast("long") + RECORD_OVERHEAD).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        # A shard that cannot be null spares the join below a filter that would draw it again.
-        F.coalesce(rendezvous_shard(doc_id(), shards), F.lit(-1)).alias("shard"),
+        rendezvous_shard(doc_id(), shards).alias("shard"),
         later.cast("int").alias("next_shard"),
     )
-    return number_shuffled(placed, "shard", ["doc_id"], "slot").select(
-        "doc_id", "size", "text_crc32", "shard", "slot", "next_shard"
-    )
+    record = ["doc_id", "size", "text_crc32"]
+    numbered = number_shuffled(stage_in_blocks(placed, "placed"), "shard", record, "slot")
+    return numbered.select(*record, "shard", "slot", "next_shard")
 
 
 def write_shards(docs: DataFrame, shards: Shards, path: str) -> None:
