@@ -7,7 +7,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The size of the bit set in ``pick_rows``, in 64-bit words: 8 MB, however many rows are wanted.
+from markledger.llm.staging import stage
+
+# The size of the bit set in ``_sift``, in 64-bit words: 8 MB, however many keys it holds.
 _FILTER_WORDS = 1 << 20
 
 
@@ -32,33 +34,43 @@ def row_key() -> Column:
     ).alias("row_key")
 
 
-def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``text`` to the rows of ``wanted``, a stored table with a ``row_key``.
+def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``row_key`` may be among the stored ``keys``, and those whose key is not.
 
-    A bit set of fixed size discards most other documents where they are read, so that their
-    texts are not shuffled. Past some ten million wanted rows it lets more and more through, and
-    the exact join behind it does the work. A document that repeats is picked once.
+    A bit set of fixed size tells them apart where they are read, without a shuffle. With more keys
+    than bits it would rule out too few rows to be worth building, and every row may be among them.
     """
+    if keys.count() > 64 * _FILTER_WORDS:
+        return rows, rows.limit(0)
     spot = F.xxhash64("row_key")
     word = F.pmod(F.shiftright(spot, 6), F.lit(_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(spot, F.lit(64)).cast("int"))
-    bit_set = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bit_set = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
     is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    likely = docs.select(row_key(), whole_text()).join(F.broadcast(bit_set), is_set, "left_semi")
+    return rows.join(bit_set, is_set, "left_semi"), rows.join(bit_set, is_set, "left_anti")
+
+
+def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``text`` to the rows of ``wanted``, a stored table with a ``row_key``.
+
+    Up to some ten million wanted rows, few other texts are shuffled. Past that, the exact join
+    does more and more of the work. A document that repeats is picked once.
+    """
+    likely, _ = _sift(docs.select(row_key(), whole_text()), wanted)
     return likely.groupBy("row_key").agg(F.min("text").alias("text")).join(wanted, "row_key")
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` in ``chosen``.
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``row_key`` that is ``kept``, given a verdict per row.
 
-    Rows that agree in id and text are reduced to one before they are shuffled. If they differ
-    elsewhere, the choice is arbitrary but the same in every run.
+    Most documents are kept and occur once. As far as a bit set can tell them from the others, they
+    stay where they are. Rows that agree in id and text are reduced to one before they are shuffled.
+    If they differ elsewhere, the choice is arbitrary but the same in every run.
     """
+    keys = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    touched = stage(keys.filter("NOT kept OR n > 1"), "touched")
+    likely, untouched = _sift(docs.select(row_key(), F.struct("*").alias("row")), touched)
     others = F.to_json(F.col("row").dropFields("text"))
-    return (
-        docs.select(row_key(), F.struct("*").alias("row"))
-        .groupBy("row_key")
-        .agg(F.min_by("row", others).alias("row"))
-        .join(chosen, "row_key", "left_semi")
-        .select("row.*")
-    )
+    single = likely.groupBy("row_key").agg(F.min_by("row", others).alias("row"))
+    kept = single.join(touched.filter("NOT kept"), "row_key", "left_anti")
+    return untouched.select("row.*").union(kept.select("row.*"))

@@ -131,4 +131,4 @@ def drop_exact_duplicates(
     docs: DataFrame, keep_largest: bool = False, normalize: TextFunction = ascii_lower
 ) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    return keep_rows(docs, exact_duplicates(docs, keep_largest, normalize).filter("kept"))
+    return keep_rows(docs, exact_duplicates(docs, keep_largest, normalize))

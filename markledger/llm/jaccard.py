@@ -68,7 +68,8 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """The row with the smallest id of each component, with all its columns."""
-        return keep_rows(self._docs, self._grouped_rows().filter("row_key = leader"))
+        verdicts = self._grouped_rows().selectExpr("row_key", "row_key = leader AS kept")
+        return keep_rows(self._docs, verdicts)
 
     def links(self) -> DataFrame:
         """Every link between two classes: ``class_a``, ``class_b``, ``overlap`` and ``jaccard``.
