@@ -23,6 +23,8 @@ from markledger.relational import lookup
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
+# Measuring is mostly hashing, which is faster while its tables fit the processor's cache.
+_SLAB_BYTES = 1 << 19
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # The host of a URL, or a bare name: what lies between scheme, user and "www." and port or path.
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
@@ -100,7 +102,7 @@ def _measure_slab(texts: pa.Array) -> pa.Array:
 
 
 def _measure(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_measure_slab(texts[slab]) for slab in slabs(texts)])
+    return pa.concat_arrays([_measure_slab(texts[slab]) for slab in slabs(texts, _SLAB_BYTES)])
 
 
 def _measures(spark: SparkSession) -> Column:

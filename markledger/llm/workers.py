@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from markledger.storage import qualified_uri, read_bytes, scratch_path, write_bytes
 
 # Array code needs some tens of bytes of working memory for each byte of text.
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 BATCH_BYTES = 6_000_000
 # Tokenizers with a quarter of a million entries take about half of this.
 LARGEST_SHARED_FILE = 64 << 20
@@ -87,5 +87,7 @@ def map_slabs(
         for batch in batches:
             for slab in slabs(batch[sized_by]):
                 yield pa.RecordBatch.from_pydict(work(batch[slab]), fields)
+        # The worker outlives its task, and would hold this memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result)
