@@ -5,6 +5,10 @@ that it touches, holding new rows and the keys whose earlier rows they retire. I
 manifest lists it, so a write that is cut short is never seen, and repeating one only restates the
 same rows. Reading is a join against the retired keys, which needs no shuffle while those are few.
 
+A delivery finds the stored rows of its keys in three steps, none of which shuffles them. Only its
+own areas are listed. Files are sorted by key, so Parquet skips the pages outside the delivery's
+bounds. Of the rows that are still decoded, a Bloom filter on the whole key lets the right ones by.
+
 When an area has too many layers, its newer ones are merged. An older layer joins in only once
 those after it have half its size, so a row is rewritten a logarithmic number of times. Folders
 that the last manifest does not list are never read again, and are left to whoever manages storage.
@@ -14,7 +18,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from markledger.concurrency import side_by_side
+from markledger.pruning import key_bounds, sift
 from markledger.relational import keep_last, lookup
 from markledger.storage import Manifests, land, matching_sizes
 
@@ -43,6 +49,12 @@ class _Layer(NamedTuple):
 
 
 _Layers = dict[int, list[_Layer]]
+# Takes stored rows or retired keys, and drops some of those whose key is of no interest.
+_Pruning = Callable[[DataFrame], DataFrame]
+
+
+def _unpruned(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class _State(NamedTuple):
@@ -65,7 +77,8 @@ class MergedTable:
     """A stored table whose rows are replaced by key. Null keys equal each other.
 
     ``locality`` names the key columns that decide a row's area, by default the first. Choose ones
-    of which a delivery has few values. A table has one writer at a time.
+    of which a small delivery has few values. Within a file, rows are sorted by ``keys``. A table
+    has one writer at a time.
     """
 
     spark: SparkSession
@@ -83,6 +96,12 @@ class MergedTable:
         """The table as it stands now. Later writes do not affect the returned DataFrame."""
         return self._standing(self._state().layers).drop(_VERSION)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The table's rows that have the key of one of ``rows``, without reading all the others."""
+        keys = self._keys_of(rows)
+        near = self._standing(*self._reach(keys)).drop(_VERSION)
+        return lookup(near, keys.distinct(), self.keys, "left_semi", null_safe=True)
+
     def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``deleted`` leave the table."""
         self._commit(rows, keeps=F.lit(True) if deleted is None else ~deleted, retires=F.lit(True))
@@ -99,35 +118,43 @@ class MergedTable:
         self._commit(self._winners(rows, precedence), F.lit(True), retires=F.col("_is_update"))
 
     def superseding(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
-        """Each key's last row by ``precedence``, unless the table holds one at least as late.
-
-        Only the areas of ``rows`` are read. In those, stored rows of another locality are dropped
-        as they are scanned, and never shuffled.
-        """
+        """Each key's last row by ``precedence``, unless the table holds one at least as late."""
         return self._winners(rows, precedence).select(*rows.columns)
 
     def _winners(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
-        stored = self._neighbours(rows).select(*rows.columns, _VERSION)
+        stored = self._rivals(rows).select(*rows.columns, _VERSION)
         contenders = stored.unionByName(rows, allowMissingColumns=True)
         is_update = (F.count(_VERSION) > 0).alias("_is_update")
         # New rows have no version yet, so they lose a tie with a stored row.
         last = keep_last(contenders, self.keys, [*precedence, _VERSION], is_update)
         return last.where(F.col(_VERSION).isNull())
 
-    def _neighbours(self, rows: DataFrame) -> DataFrame:
-        """The stored rows, retired ones too, that have the locality of one of ``rows``."""
-        state = self._state()
-        if not state.layers:
+    def _rivals(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, retired ones too, that may have the key of one of ``rows``."""
+        if self.is_new():
             return self._scan({}, _ROWS)
-        place = self._place().alias("_place")
-        touched = land(rows.select(place).distinct(), "places")
-        (areas,) = touched.agg(F.collect_set(F.pmod("_place", state.areas))).first()
-        stored = self._scan({area: state.layers.get(area, []) for area in areas}, _ROWS)
-        return lookup(stored.select("*", place), touched, ["_place"], "left_semi")
+        layers, prune = self._reach(self._keys_of(rows))
+        return prune(self._scan(layers, _ROWS))
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        schema = self._stored_schema()
+        return land(rows.to(StructType([schema[name] for name in self.keys])), "keys")
+
+    def _reach(self, keys: DataFrame) -> tuple[_Layers, _Pruning]:
+        """The layers that may hold these keys, and how to pass over their other rows."""
+        state = self._state()
+        areas, bounds = side_by_side(
+            self.spark,
+            [
+                lambda: keys.agg(F.collect_set(self._area(state))).first()[0],
+                lambda: key_bounds(keys, clustered=[self.keys[0], *self.locality]),
+            ],
+        )
+        layers = {area: state.layers.get(area, []) for area in areas}
+        return layers, lambda stored: sift(stored.where(bounds), keys, self.keys)[0]
 
-    def _place(self) -> Column:
-        schema, names = self._stored_schema(), self.locality or self.keys[:1]
-        return F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in names))
+    def _area(self, state: _State) -> Column:
+        return F.pmod(F.xxhash64(*(self.locality or self.keys[:1])), state.areas)
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, {_VERSION} bigint").toNullable()
@@ -156,17 +183,18 @@ class MergedTable:
         )
         return self.spark.read.schema(self._stored_schema()).parquet(*paths)
 
-    def _retirements(self, layers: _Layers) -> DataFrame:
+    def _retirements(self, layers: _Layers, prune: _Pruning = _unpruned) -> DataFrame:
         """For each retired key, the version from which its rows count."""
-        return self._scan(layers, _RETIRED).groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
+        retired = prune(self._scan(layers, _RETIRED))
+        return retired.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
 
-    def _standing(self, layers: _Layers) -> DataFrame:
+    def _standing(self, layers: _Layers, prune: _Pruning = _unpruned) -> DataFrame:
         """The rows of these layers that none of them retires."""
-        rows = self._scan(layers, _ROWS)
+        rows = prune(self._scan(layers, _ROWS))
         later = {area: own[1:] for area, own in layers.items()}
         if not any(later.values()):
             return rows
-        cut_offs = self._retirements(later).withColumnRenamed(_VERSION, "_since")
+        cut_offs = self._retirements(later, prune).withColumnRenamed(_VERSION, "_since")
         rows = lookup(rows, cut_offs, self.keys, null_safe=True)
         return rows.where(F.col(_VERSION) >= F.coalesce("_since", _VERSION)).drop("_since")
 
@@ -196,8 +224,9 @@ class MergedTable:
         folder = f"{state.version:010d}-{uuid.uuid4().hex}"
         (
             rows.to(self._stored_schema().add(_PART, "string"))
-            .withColumn(_AREA, F.pmod(self._place(), state.areas))
+            .withColumn(_AREA, self._area(state))
             .hint("rebalance", _AREA)
+            .sortWithinPartitions(_AREA, _PART, *self.keys)
             .write.partitionBy(_AREA, _PART)
             .parquet(f"{self.path}/{folder}")
         )
