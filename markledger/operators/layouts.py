@@ -14,7 +14,8 @@ from markledger.functions.headers import (
 from markledger.functions.registers import is_valid_register
 from markledger.functions.text import strip
 from markledger.settings import DEFAULTS, Settings
-from markledger.sources.sheets import Sheets
+from markledger.sources.sheets import LandedSheets
+from markledger.storage import fits_broadcast, land
 
 UNREADABLE = "unreadable"
 EMPTY = "empty"
@@ -78,23 +79,39 @@ def list_subject_columns(heads: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return heads.select("sheet_id", F.inline(subjects))
 
 
-def classify(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
+def _with_id_col(cells: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add ``id_col`` to the cells that stand in an id column, and null to the others.
+
+    If the sheets are too many to tell every task their id columns, it is told which column numbers
+    serve as one anywhere, of which the file format allows 16,384. To test a few cells in vain costs
+    less than to shuffle them to their sheet.
+    """
+    if fits_broadcast(shapes):
+        id_columns = shapes.select("sheet_id", F.col("id_col").alias("col_idx"), "id_col")
+        return cells.join(F.broadcast(id_columns), ["sheet_id", "col_idx"], "left")
+    (in_use,) = shapes.agg(F.collect_set("id_col")).first()
+    return cells.withColumn("id_col", F.when(F.col("col_idx").isin(in_use), F.col("col_idx")))
+
+
+def classify(sheets: LandedSheets, settings: Settings = DEFAULTS) -> DataFrame:
     """The heads with their ``layout`` and ``valid_rows``, the number of valid ids under ``id_col``.
 
-    Valid ids are counted in every column before it is known which one matters, so only counts
-    are shuffled, never cells.
+    The headers are resolved first, so that the id pattern is tried in the id column alone. That is
+    done where the cells are read: only counts are shuffled, never cells.
     """
-    valid_ids = F.count_if(is_valid_register(strip("cell_text"), settings)).alias("valid_ids")
-    per_column = F.map_from_entries(F.collect_list(F.struct("col_idx", "valid_ids")))
+    shapes = land(with_table_shape(sheets.heads, settings).drop("headers", "second_row"), "shapes")
+    in_id_col = F.col("id_col").isNotNull()
+    is_valid = F.when(in_id_col, is_valid_register(strip("cell_text"), settings))
+    counted = F.when(in_id_col, F.struct("id_col", "valid_ids"))
     bodies = (
-        sheets.cells.where(F.col("row_idx") > 1)
-        .groupBy("sheet_id", "col_idx")
-        .agg(valid_ids)
+        _with_id_col(sheets.cells.where(F.col("row_idx") > 1), shapes)
+        .groupBy("sheet_id", "id_col")
+        .agg(F.count_if(is_valid).alias("valid_ids"))
         .groupBy("sheet_id")
-        .agg(per_column.alias("valid_ids"))
+        .agg(F.map_from_entries(F.collect_list(counted)).alias("valid_ids"))
     )
     return (
-        with_table_shape(sheets.heads.join(bodies, "sheet_id", "left"), settings)
+        shapes.join(bodies, "sheet_id", "left")
         .withColumn("valid_rows", F.coalesce(F.try_element_at("valid_ids", "id_col"), F.lit(0)))
         .withColumn("layout", sheet_layout(F.col("valid_ids").isNotNull(), tabular_layout()))
         .drop("valid_ids")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from markledger.functions.text import ColumnOrName
 from markledger.relational import lookup
-from markledger.storage import byte_setting, estimated_bytes, land, pin
+from markledger.storage import fits_broadcast, land, pin
 
 
 def _rows_before(window: WindowSpec) -> Column:
@@ -47,8 +47,7 @@ def number_rows(
     )
     position = (F.col("_serial") + F.col("_shift")).alias(name)
     shifts = land(shifts, "shifts")
-    limit = byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if estimated_bytes(shifts) <= limit:
+    if fits_broadcast(shifts):
         numbered = placed.join(F.broadcast(shifts), piece, "left")
     else:
         numbered = placed.join(shifts, piece, "left").orderBy("_serial")

@@ -132,6 +132,12 @@ def byte_setting(spark: SparkSession, name: str) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are within the session's limit for a broadcast."""
+    limit = byte_setting(stored.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(stored) <= limit
+
+
 def _scratch_root(spark: SparkSession) -> str:
     """This application's own folder under the shared checkpoint folder; it goes when Spark ends."""
     context = spark.sparkContext
