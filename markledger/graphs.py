@@ -13,7 +13,7 @@ from markledger.storage import land
 _ROUNDS_PER_ORDER = 4
 
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their leaders, where they have one."""
     led = lookup(rows, leaders.toDF(column, "_leader"), [column])
     return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
@@ -42,7 +42,7 @@ def connected_components(
         leader = F.min(F.least(*drawn))["node"].alias("component")
         leaders = store(ends.groupBy("node").agg(leader), "leaders")
         rounds.append(leaders)
-        fused = _renamed(_renamed(edges, "a", leaders), "b", leaders).filter("a != b")
+        fused = renamed(renamed(edges, "a", leaders), "b", leaders).filter("a != b")
         ordered = fused.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = store(ordered.distinct(), "edges")
         if edges.isEmpty():
@@ -50,5 +50,5 @@ def connected_components(
     # Later rounds have fewer nodes, so the names are handed down from the last one.
     components = rounds.pop()
     while rounds:
-        components = _renamed(rounds.pop(), "component", components)
+        components = renamed(rounds.pop(), "component", components)
     return components
