@@ -18,6 +18,25 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def differs_from_last(values: np.ndarray) -> np.ndarray:
+    """Which values are not the same as the one before them."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
+def spanned(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the given stretches, one stretch after the other."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def every_other(continues: np.ndarray) -> np.ndarray:
+    """The first, third and so on of each run, given which items continue the one before them."""
+    places = np.arange(len(continues))
+    return (places - np.maximum.accumulate(np.where(continues, 0, places))) % 2 == 0
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space: the space, and tab to carriage return."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

@@ -1,4 +1,4 @@
-"""Reading a document's text and identity, and applying decisions to a table of documents."""
+"""Reading a document's text and identity, and applying decisions with built-in functions alone."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markledger.llm.staging import stage
-
-# The size of the bit set in ``_sift``, in 64-bit words: 8 MB, however many keys it holds.
-_FILTER_WORDS = 1 << 20
+from markledger.pruning import sift
 
 
 def doc_id() -> Column:
@@ -34,29 +32,13 @@ def row_key() -> Column:
     ).alias("row_key")
 
 
-def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``row_key`` may be among the stored ``keys``, and those whose key is not.
-
-    A bit set of fixed size tells them apart where they are read, without a shuffle. With more keys
-    than bits it would rule out too few rows to be worth building, and every row may be among them.
-    """
-    if keys.count() > 64 * _FILTER_WORDS:
-        return rows, rows.limit(0)
-    spot = F.xxhash64("row_key")
-    word = F.pmod(F.shiftright(spot, 6), F.lit(_FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(spot, F.lit(64)).cast("int"))
-    bit_set = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return rows.join(bit_set, is_set, "left_semi"), rows.join(bit_set, is_set, "left_anti")
-
-
 def pick_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``text`` to the rows of ``wanted``, a stored table with a ``row_key``.
 
     Up to some ten million wanted rows, few other texts are shuffled. Past that, the exact join
     does more and more of the work. A document that repeats is picked once.
     """
-    likely, _ = _sift(docs.select(row_key(), whole_text()), wanted)
+    likely, _ = sift(docs.select(row_key(), whole_text()), wanted, ["row_key"])
     return likely.groupBy("row_key").agg(F.min("text").alias("text")).join(wanted, "row_key")
 
 
@@ -69,7 +51,8 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     keys = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
     touched = stage(keys.filter("NOT kept OR n > 1"), "touched")
-    likely, untouched = _sift(docs.select(row_key(), F.struct("*").alias("row")), touched)
+    rows = docs.select(row_key(), F.struct("*").alias("row"))
+    likely, untouched = sift(rows, touched, ["row_key"])
     others = F.to_json(F.col("row").dropFields("text"))
     single = likely.groupBy("row_key").agg(F.min_by("row", others).alias("row"))
     kept = single.join(touched.filter("NOT kept"), "row_key", "left_anti")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markledger.llm.addresses import ADDRESS, Addressed
 from markledger.llm.arrays import Ragged, Words, is_space, starts_character
 from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.staging import stage
@@ -160,14 +161,15 @@ def host_verdicts(checked: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _checked(docs: DataFrame, rules: QualityRules, source: str) -> DataFrame:
-    measured = docs.select(
-        doc_id(),
-        host_of(F.col(source)).alias("host"),
-        _measures(docs.sparkSession).alias("measures"),
-    )
-    failed_rules = rules.failures(F.col("measures")).alias("failed_rules")
-    return measured.select("doc_id", "measures.*", failed_rules, "host")
+def _host_and_measures(docs: DataFrame, source: str) -> tuple[Column, Column]:
+    return host_of(F.col(source)).alias("host"), _measures(docs.sparkSession).alias("measures")
+
+
+def _judged(checked: DataFrame, rules: QualityRules) -> DataFrame:
+    """Stored rows of ``host`` and ``failed_rules``, with their host's verdict and ``kept``."""
+    verdicts = host_verdicts(checked, rules).drop("documents", "failed")
+    judged = lookup(checked, verdicts, ["host"]).fillna({"host_rejected": False})
+    return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
 
 
 def assess_quality(
@@ -183,10 +185,10 @@ def assess_quality(
     a host exactly at the limit is accepted. Null ids are passed on, further columns are ignored,
     and an empty table gives no rows.
     """
-    checked = stage(_checked(docs, rules, source), "measures")
-    verdicts = host_verdicts(checked, rules).drop("documents", "failed")
-    judged = lookup(checked, verdicts, ["host"]).fillna({"host_rejected": False})
-    return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
+    measured = docs.select(doc_id(), *_host_and_measures(docs, source))
+    failed_rules = rules.failures(F.col("measures")).alias("failed_rules")
+    checked = measured.select("doc_id", "measures.*", failed_rules, "host")
+    return _judged(stage(checked, "measures"), rules)
 
 
 def drop_low_quality(
@@ -194,10 +196,10 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns.
 
-    Texts are measured a second time instead of being joined to their measures. They are then
-    shuffled only if Spark finds the list of rejected hosts too large to broadcast.
+    Every text is measured once, and none is shuffled: the verdicts are sent to where it lies.
     """
-    verdicts = host_verdicts(_checked(docs, rules, source), rules)
-    rejected = stage(verdicts.filter("host_rejected").select("host"), "rejected-hosts")
-    trusted = docs.join(rejected, host_of(docs[source]) == rejected["host"], "left_anti")
-    return trusted.filter(F.size(rules.failures(_measures(docs.sparkSession))) == 0)
+    addressed = Addressed.of(docs)
+    measured = addressed.select(*_host_and_measures(docs, source))
+    failed_rules = rules.failures(F.col("measures")).alias("failed_rules")
+    checked = stage(measured.select(*ADDRESS, "host", failed_rules), "failures")
+    return addressed.without(_judged(checked, rules).filter("NOT kept"))

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from markledger.storage import land
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` into shared scratch space, where the loss of an executor cannot touch them.
-
-    Nothing reads the step's shuffle files again, so Spark is told to free them at once instead of
-    at some later garbage collection.
-    """
-    conf = rows.sparkSession.conf
-    earlier = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files at once, not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return land(rows, label)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` into shared scratch space, where no loss of an executor can touch them."""
+    with freeing_shuffles(rows.sparkSession):
+        return land(rows, label)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -75,19 +76,28 @@ def slabs(values: pa.Array, limit: int = SLAB_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def map_slabs(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: str = "text"
+def map_partition(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    sized_by: str = "text",
 ) -> DataFrame:
-    """Apply ``work`` to slabs of ``rows``. It returns the columns of ``schema``, by name."""
+    """Hand ``work`` each partition as slabs. It yields batches of the columns of ``schema``."""
     prepare_workers(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in slabs(batch[sized_by]):
-                yield pa.RecordBatch.from_pydict(work(batch[slab]), fields)
+        for columns in work(batch[slab] for batch in batches for slab in slabs(batch[sized_by])):
+            yield pa.RecordBatch.from_pydict(columns, fields)
         # The worker outlives its task, and would hold this memory through all later stages.
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result)
+
+
+def map_slabs(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: str = "text"
+) -> DataFrame:
+    """Apply ``work`` to slabs of ``rows``. It returns the columns of ``schema``, by name."""
+    return map_partition(rows, partial(map, work), schema, sized_by)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "row", "row_key", "digest", "kept", "size", "node", "host", "count", "rank", "length", "shard",
-    "word", "bits", "measures", "start", "_range", "odd.name",
+    "word", "bits", "measures", "start", "_range", "odd.name", "block", "place", "n_chars",
 )
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from markledger.llm import documents
+from markledger import pruning
 from markledger.llm.documents import keep_rows, pick_rows, row_key
 from markledger.storage import land
 from tests.llm.support import bag, corpus
@@ -14,7 +14,7 @@ REPEATS = [(doc_id, text, "b.example") for doc_id, text, _ in SINGLE_ROWS[-9:]]
 
 @pytest.mark.parametrize("words", [1 << 20, 2, 1], ids=["sparse", "crowded", "too small"])
 def test_the_size_of_the_bit_set_changes_no_result(spark, monkeypatch, set_conf, words):
-    monkeypatch.setattr(documents, "_FILTER_WORDS", words)
+    monkeypatch.setattr(pruning, "SIEVE_WORDS", words)
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = land(corpus(spark, SINGLE_ROWS + REPEATS), "docs")
     verdicts = docs.select(row_key(), F.expr("coalesce(doc_id % 3 > 0, true) AS kept"))

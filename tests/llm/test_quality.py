@@ -74,6 +74,24 @@ def test_a_junk_host_loses_its_good_pages_but_a_small_one_does_not(spark):
     assert bag(drop_low_quality(docs), "doc_id") == expected
 
 
+def test_host_rates_against_a_direct_computation(spark):
+    draw = random.Random(2)
+    hosts = {f"h{n}": (size, draw.randint(0, size)) for n in range(30) for size in [1 + n % 17]}
+    pages = [(host, n < bad) for host, (size, bad) in hosts.items() for n in range(size)]
+    docs = corpus(spark, [(n, "" if bad else prose(n, 50), host) for n, (host, bad) in enumerate(pages)])
+    sizes, failed = np.array(list(hosts.values())).T
+    mean = failed.sum() / sizes.sum()
+    scatter = (sizes * (failed / sizes - mean) ** 2).sum() / (mean * (1 - mean))
+    correlation = (scatter - 29) / ((sizes * (1 - sizes / sizes.sum())).sum() - 29)
+    alpha, beta = np.array([mean, 1 - mean]) * (1 / correlation - 1)
+    rates = dict(zip(hosts, (failed + alpha) / (sizes + alpha + beta)))
+    rows = assess_quality(docs).collect()
+    assert {row.host_rejected for row in rows} == {True, False}
+    for row in rows:
+        assert row.host_failure_rate == pytest.approx(rates[row.host])
+        assert row.host_rejected == (1 - rates[row.host] < (1 - mean) / 2)
+
+
 def test_the_prior_recovers_the_distribution_of_host_rates(spark):
     draw = np.random.default_rng(1)
     sizes = draw.integers(1, 200, 4000)
