@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from markledger.llm.files import locate
 from markledger.llm.staging import stage
-from markledger.llm.warc.files import locate
 from markledger.llm.warc.records import PAGE_ID, REFERS_TO_PAGE_ID, Record, sha1_base32
 from markledger.llm.warc.salvage import salvage
 from markledger.llm.workers import SLAB_BYTES, prepare_workers
 from markledger.relational import lookup
 
 ENTRY_SCHEMA = """
-    path string, start long, end long, problem string,
+    path string, start long, end long, problem string, doubt string,
     record_type string, record_id string, target_uri string, page_id long, refers_to long,
     payload_bytes long, payload_digest string,
     fields map<string, string>, http_header binary, payload binary"""
 
 _HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})\s*$", re.I | re.M)
-# What a row is taken to weigh besides its payload, when rows are gathered into batches.
+# What a row is taken to weigh besides its fields and payload, when rows are gathered into batches.
 _ROW_BYTES = 1024
 
 
@@ -44,6 +44,7 @@ def _describe(record: Record) -> dict:
     else:
         size, digest = len(payload), sha1_base32(payload)
     return {
+        "doubt": record.doubt,
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "target_uri": fields.get("warc-target-uri"),
@@ -77,6 +78,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     ``start`` and ``end`` are bytes of the file. A record has a null ``problem``. A gap has nothing
     else: it is a stretch that failed a check, after which the reader found its way to the next
     sound record. A revisit has no ``payload``, but the size and digest of the one it stands for.
+    ``doubt`` says why a record next to damage may not be genuine, and is null for all others.
 
     Each file is streamed by one task, which holds one record at a time. A file that cannot be
     opened is an error and not a gap, since trying again may help.
@@ -91,7 +93,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
             for row in _rows(uri):
                 rows.append(row)
-                weight += _ROW_BYTES + len(row.get("payload") or b"")
+                parts = (row.get("payload") or b"", *row.get("fields", {}).values())
+                weight += _ROW_BYTES + sum(map(len, parts))
                 if weight >= SLAB_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, fields)
                     rows, weight = [], 0
@@ -103,13 +106,16 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.select("path").dropna().repartition(tasks).mapInArrow(read, schema)
 
 
-def restore_pages(entries: DataFrame) -> DataFrame:
+def restore_pages(entries: DataFrame, with_doubtful: bool = False) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and ``restored`` for each response and revisit.
 
     A revisit takes the payload of the response that it refers to by record id. If that response
     was lost in a gap or lies in a file that was not read, the payload is null and ``restored`` is
-    false: these are the further pages that a gap has cost. Other kinds of record are left out.
+    false: these are the further pages that a gap has cost. Other kinds of record are left out,
+    and so are those with a ``doubt`` unless they are asked for.
     """
+    if not with_doubtful:
+        entries = entries.filter("doubt IS NULL")
     pages = entries.filter(F.col("record_type").isin("response", "revisit")).select(
         "page_id",
         F.col("target_uri").alias("url"),

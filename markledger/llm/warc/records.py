@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 VERSION_MARK = b"WARC/1."
@@ -14,20 +14,37 @@ BLANK_LINE = b"\r\n\r\n"
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 _REQUIRED = {"warc-record-id", "warc-date", "warc-type", "content-length"}
-_FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):([^\r\n\0]*)", re.ASCII)
+_VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+# A field with its folded lines, and as much of one as stands before the end of what was read.
+_NAME = rb"[\w!#$%&'*+.^`|~-]"
+_VALUE = rb"[^\r\n\0]*+(?:\r\n[ \t][^\r\n\0]*+)*+"
+_FIELD = re.compile(rb"(%b++):(%b)\r\n(?=.)" % (_NAME, _VALUE), re.DOTALL)
+_UNFINISHED_FIELD = re.compile(rb"%b*+(?::%b)?(?:\r\n?)?\Z" % (_NAME, _VALUE))
 _FOLD = re.compile(r"\r\n[ \t]+")
-_HEADER_SIZES = (1 << 11, 1 << 20)
+_FIRST_READ = 1 << 11
 
 
 class Damage(Exception):
-    """Bytes that should have been a record, or a gzip member, failed the check that this names."""
+    """Bytes that should have been a record, or a gzip member, failed the check that this names.
+
+    No record starts before ``resume_at``. If the header was sound, its block ends at ``claimed_end``.
+    """
+
+    def __init__(self, problem: str, resume_at: int = 0, claimed_end: int = 0) -> None:
+        super().__init__(problem)
+        self.resume_at, self.claimed_end = resume_at, claimed_end
 
 
 class Record(NamedTuple):
-    """The header's fields under lower-case names, and the content block."""
+    """The header's fields under lower-case names, and the content block.
+
+    It ``is_verified`` if a digest vouches for the block. ``doubt`` is any reason to distrust it.
+    """
 
     fields: dict[str, str]
     block: bytes
+    is_verified: bool = False
+    doubt: str | None = None
 
     def http_parts(self) -> tuple[bytes, bytes]:
         """The HTTP header, if the block is an HTTP message, and the payload."""
@@ -54,35 +71,47 @@ def read_at(stream: BinaryIO, offset: int, size: int) -> bytes:
     return stream.read(size)
 
 
+def _header_fields(stream: BinaryIO, offset: int) -> Iterator[tuple[str, str, int]]:
+    """The name, value and end of each field from ``offset`` to the blank line, however far that is."""
+    data, at = read_at(stream, offset, _FIRST_READ), 0
+    while not data.startswith(b"\r\n", at):
+        if field := _FIELD.match(data, at):
+            value = _FOLD.sub(" ", field[2].decode(errors="replace")).strip(" \t")
+            at = field.end()
+            yield field[1].decode().lower(), value, offset + at
+            continue
+        offset, data, at = offset + at, data[at:], 0
+        # A header that began in one of the lines before would come to grief in this one too.
+        if not _UNFINISHED_FIELD.match(data):
+            raise Damage("malformed header", resume_at=offset)
+        more = read_at(stream, offset + len(data), max(len(data), _FIRST_READ))
+        if not more:
+            raise Damage("header without end", resume_at=offset)
+        data += more
+
+
 def _header(stream: BinaryIO, offset: int) -> tuple[dict[str, str], int]:
     """The fields of the header at ``offset``, and where its block starts."""
-    if read_at(stream, offset, 10) not in (b"WARC/1.0\r\n", b"WARC/1.1\r\n"):
+    fields, end = {}, offset + len(_VERSION_LINES[0])
+    if read_at(stream, offset, end - offset) not in _VERSION_LINES:
         raise Damage("no version line")
-    for size in _HEADER_SIZES:
-        header, ended, _ = read_at(stream, offset, size).partition(BLANK_LINE)
-        if ended:
-            break
-    else:
-        raise Damage("header without end")
-    lines = _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")[1:]
-    matches = list(map(_FIELD.fullmatch, lines))
-    if not all(matches):
-        raise Damage("malformed header")
-    names = [match[1].lower() for match in matches]
-    # A header that was cut off and runs into the next one has some field twice.
-    if any(names.count(name) != 1 for name in _REQUIRED):
-        raise Damage("required field missing or repeated")
-    fields = {name: match[2].strip(" \t") for name, match in zip(names, matches, strict=True)}
-    return fields, offset + len(header) + len(BLANK_LINE)
-
-
-def _contradicts(declared: str | None, data: bytes) -> bool:
-    """Whether a digest of a known algorithm, in base 32 or 16, is not that of ``data``."""
+    for name, value, field_end in _header_fields(stream, end):
+        # A header that was cut off and runs into the next one has some field twice.
+        if name in _REQUIRED and name in fields:
+            raise Damage("required field missing or repeated")
+        fields[name], end = value, field_end
+    if not _REQUIRED <= fields.keys():
+        raise Damage("required field missing or repeated", resume_at=end)
+    return fields, end + len(b"\r\n")
+
+
+def _digest_holds(declared: str | None, data: bytes) -> bool | None:
+    """Whether a digest in base 32 or 16 is that of ``data``; None without a known algorithm."""
     algorithm, _, value = (declared or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return False
-    digest, value = hashlib.new(algorithm, data).digest(), value.rstrip("=")
-    return value != digest.hex() and value != base64.b32encode(digest).decode().lower().rstrip("=")
+        return None
+    digest = hashlib.new(algorithm, data).digest()
+    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
 
 
 def parse(stream: BinaryIO, offset: int, size: int) -> tuple[Record, int]:
@@ -90,18 +119,18 @@ def parse(stream: BinaryIO, offset: int, size: int) -> tuple[Record, int]:
     fields, start = _header(stream, offset)
     if not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise Damage("malformed length")
-    length = int(fields["content-length"])
-    end = start + length + len(BLANK_LINE)
-    if end > size:
-        raise Damage("record cut short")
+    block_end = start + int(fields["content-length"])
+    if block_end + len(BLANK_LINE) > size:
+        raise Damage("record cut short", claimed_end=block_end)
     # The end is checked first, so that a garbled length does not load a great block for nothing.
-    if read_at(stream, start + length, len(BLANK_LINE)) != BLANK_LINE:
-        raise Damage("wrong length")
-    record = Record(fields, read_at(stream, start, length))
-    if _contradicts(fields.get("warc-block-digest"), record.block):
-        raise Damage("wrong block digest")
+    if read_at(stream, block_end, len(BLANK_LINE)) != BLANK_LINE:
+        raise Damage("wrong length", claimed_end=block_end)
+    record = Record(fields, read_at(stream, start, block_end - start))
+    checked, holds = "block", _digest_holds(fields.get("warc-block-digest"), record.block)
     is_partial = "warc-truncated" in fields or "warc-segment-number" in fields
-    if "warc-block-digest" not in fields and fields["warc-type"] != "revisit" and not is_partial:
-        if _contradicts(fields.get("warc-payload-digest"), record.http_parts()[1]):
-            raise Damage("wrong payload digest")
-    return record, end
+    if holds is None and fields["warc-type"] != "revisit" and not is_partial:
+        declared = fields.get("warc-payload-digest")
+        checked, holds = "payload", _digest_holds(declared, record.http_parts()[1])
+    if holds is False:
+        raise Damage(f"wrong {checked} digest", claimed_end=block_end)
+    return record._replace(is_verified=bool(holds)), block_end + len(BLANK_LINE)

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import gzip
-import io
 import re
-import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
+from markledger.llm.warc.members import MEMBER_MARK, Member
 from markledger.llm.warc.records import VERSION_MARK, Damage, Record, parse, read_at
 
-_MEMBER_MARK = b"\x1f\x8b\x08"
-_EITHER_MARK = re.compile(b"|".join(map(re.escape, (_MEMBER_MARK, VERSION_MARK))))
+MAY_BE_QUOTED = "within the declared length of a damaged record"
+
+_EITHER_MARK = re.compile(b"|".join(map(re.escape, (MEMBER_MARK, VERSION_MARK))))
 _STEP = 1 << 13
-# A member that inflates to more, such as a file compressed as a whole, is inflated a second time
-# for its records instead of being held in memory.
-HELD_MEMBER_BYTES = 16 << 20
 
 
 class Entry(NamedTuple):
@@ -28,21 +24,12 @@ class Entry(NamedTuple):
     problem: str | None
 
 
-class _Section(io.RawIOBase):
-    """A stretch of a stream as a stream of its own."""
-
-    def __init__(self, stream: BinaryIO, start: int, end: int) -> None:
-        self._stream, self._start, self._end, self._at = stream, start, end, start
+class _Stretch(NamedTuple):
+    """The entries from some place up to ``end``, and the problem that follows them, if known."""
 
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        self._at = (self._start, self._at, self._end)[whence] + offset
-        return self._at - self._start
-
-    def read(self, size: int = -1) -> bytes:
-        left = self._end - self._at
-        data = read_at(self._stream, self._at, left if size < 0 else min(size, left))
-        self._at += len(data)
-        return data
+    entries: Iterator[Entry]
+    end: int
+    problem: str | None = None
 
 
 def _next_mark(stream: BinaryIO, offset: int, size: int) -> int:
@@ -54,74 +41,53 @@ def _next_mark(stream: BinaryIO, offset: int, size: int) -> int:
     return size
 
 
-def _open_member(stream: BinaryIO, offset: int) -> tuple[BinaryIO, int, int]:
-    """The content of a gzip member whose checksum holds, its size, and the member's end."""
-    inflater, held, size, end = zlib.decompressobj(wbits=31), [], 0, offset
-    while not inflater.eof:
-        compressed = read_at(stream, end, _STEP)
-        if not compressed:
-            raise Damage("gzip member cut short")
-        try:
-            inflated = inflater.decompress(compressed)
-        except zlib.error:
-            raise Damage("corrupt gzip member") from None
-        size, end = size + len(inflated), end + len(compressed) - len(inflater.unused_data)
-        if size <= HELD_MEMBER_BYTES:
-            held.append(inflated)
-    if size <= HELD_MEMBER_BYTES:
-        return io.BytesIO(b"".join(held)), size, end
-    return _Lookback(gzip.GzipFile(fileobj=_Section(stream, offset, end))), size, end
-
-
-class _Lookback(io.RawIOBase):
-    """A gzip stream that remembers its latest bytes, since going back would inflate it anew."""
-
-    def __init__(self, stream: BinaryIO) -> None:
-        self._stream, self._held, self._first, self._at = stream, bytearray(), 0, 0
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        if not self._first <= offset <= self._first + len(self._held) + HELD_MEMBER_BYTES:
-            self._held, self._first = bytearray(), self._stream.seek(offset)
-        self._at = offset
-        return offset
-
-    def read(self, size: int = -1) -> bytes:
-        start = self._at - self._first
-        self._held += self._stream.read(max(start + size - len(self._held), 0))
-        data = bytes(self._held[start : start + size])
-        forgotten = max(start - HELD_MEMBER_BYTES, 0)
-        del self._held[:forgotten]
-        self._first, self._at = self._first + forgotten, self._at + len(data)
-        return data
-
-
-def _entries_at(stream: BinaryIO, at: int, size: int, nested: bool) -> tuple[Iterator[Entry], int]:
-    if nested or read_at(stream, at, len(_MEMBER_MARK)) != _MEMBER_MARK:
+def _before_the_damage(member: Member) -> _Stretch:
+    """The records that a damaged member still inflates to."""
+    sound_bytes = max((found.end for found in salvage(member, member.size) if found.record), default=0)
+    if not sound_bytes:
+        raise Damage(member.problem)
+    return _Stretch(salvage(member, sound_bytes), member.offset_of(sound_bytes), member.problem)
+
+
+def _stretch_at(stream: BinaryIO, at: int, size: int) -> _Stretch:
+    in_member = isinstance(stream, Member)
+    if in_member or read_at(stream, at, len(MEMBER_MARK)) != MEMBER_MARK:
         record, end = parse(stream, at, size)
-        return iter([Entry(at, end, record, None)]), end
-    content, content_size, end = _open_member(stream, at)
-    inner = salvage(content, content_size, nested=True)
-    return (entry._replace(start=at, end=end) for entry in inner), end
+        # Where the member's checksum fails, only a record's own digest can vouch for it.
+        if in_member and stream.problem and not record.is_verified:
+            raise Damage(stream.problem, claimed_end=end)
+        return _Stretch(iter([Entry(at, end, record, None)]), end)
+    member = Member(stream, at)
+    if member.problem:
+        return _before_the_damage(member)
+    return _Stretch(salvage(member, member.size), member.end)
 
 
-def salvage(stream: BinaryIO, size: int, nested: bool = False) -> Iterator[Entry]:
+def salvage(stream: BinaryIO, size: int) -> Iterator[Entry]:
     """The records and gaps of an archive in order, whether it is compressed, plain or both.
 
-    After a failed check, the search goes on from the next byte for a gzip member or version line
-    at which all checks pass. Everything up to there is one gap, under the first problem seen.
-    What lies within a member is given the member's byte range.
+    After a failed check, the search goes on for a gzip member or version line at which all checks
+    pass. Everything up to there is one gap, under the first problem seen. What lies within a member
+    is given the member's byte range; of a damaged member, the range up to its last sound record.
+
+    A record that starts where a damaged one claims to have its block is kept, but with a ``doubt``:
+    either that one was cut short, or its payload quotes an archive.
     """
-    at, gap = 0, None
+    at, gap, claimed = 0, None, 0
     while at < size:
         try:
-            entries, end = _entries_at(stream, at, size, nested)
+            entries, end, problem = _stretch_at(stream, at, size)
         except Damage as damage:
             gap = gap or Entry(at, size, None, str(damage))
-            at = _next_mark(stream, at + 1, size)
+            claimed = max(claimed, damage.claimed_end)
+            at = _next_mark(stream, max(at + 1, damage.resume_at), size)
             continue
-        if gap:
+        if gap and gap.start < at:
             yield gap._replace(end=at)
-        yield from entries
-        at, gap = end, None
+        for entry in entries:
+            if entry.record and at < claimed:
+                entry = entry._replace(record=entry.record._replace(doubt=MAY_BE_QUOTED))
+            yield entry._replace(start=at, end=end)
+        at, gap = end, Entry(end, size, None, problem) if problem else None
     if gap:
         yield gap

@@ -11,13 +11,15 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from markledger.llm.addresses import ADDRESS, Addressed, Verdicts
+from markledger.llm.files import locate
 from markledger.llm.staging import stage
-from markledger.llm.warc.files import locate
 from markledger.llm.warc.records import PAGE_ID, REFERS_TO_PAGE_ID, serialize, sha1_base32
 from markledger.llm.workers import prepare_workers, slabs
+from markledger.relational import lookup
 from markledger.storage import qualified_uri
 
 INDEX = "index"
@@ -51,7 +53,7 @@ def _record(
         PAGE_ID: page_id,
     }
     http_header = _HTTP_HEADER % len(payload)
-    if holder in (None, page_id):
+    if holder is None:
         return serialize(fields, http_header + payload)
     revisit = {
         "WARC-Type": "revisit",
@@ -88,23 +90,23 @@ def _write_files(records: Iterator[bytes], folder: str, suffix: str, limit: int)
         yield {"path": f"{folder}/{name}", **contents}
 
 
-def _with_holders(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Each page with the id of the page that holds its payload, where several have that one."""
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(
-        F.col("page_id").cast("long"),
-        "url",
-        payload.alias("payload"),
-        # SHA-1, which the format records, can be made to collide and so does not decide this.
-        F.unhex(F.sha2(payload, 256)).alias("content"),
-    )
+def _payload() -> Column:
+    return F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
+
+
+def _holders(pages: Addressed, min_bytes: int) -> Verdicts:
+    """For each page that revisits another, the id of that one. Only digests are shuffled."""
+    # SHA-1, which the format records, can be made to collide and so does not decide this.
+    content = F.when(F.octet_length(_payload()) >= min_bytes, F.unhex(F.sha2(_payload(), 256)))
+    digests = stage(pages.select(F.col("page_id").cast("long"), content.alias("content")), "pages")
+    compared = digests.dropna(subset="content")
     repeated = (
-        rows.filter(F.octet_length("payload") >= min_bytes)
-        .groupBy("content")
+        compared.groupBy("content")
         .agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))
         .filter("copies > 1")
     )
-    return rows.join(stage(repeated.drop("copies"), "holders"), "content", "left").drop("content")
+    held = lookup(compared, repeated, ["content"], "inner")
+    return Verdicts.post(held.filter("page_id IS DISTINCT FROM holder"), F.col("holder"))
 
 
 def write_archives(
@@ -121,6 +123,7 @@ def write_archives(
     a response and the others revisit it. Rows that repeat that id are responses too. A null html
     is an empty payload, a null id is left out of the record, and a missing URL is ``about:blank``.
     Long pages are stored whole, further columns are ignored, and an empty table gives no files.
+    Every page is written by the task that reads it, so no payload is ever shuffled.
 
     The index, a Parquet table in ``folder`` which must not exist yet, lists each file's ``path``,
     ``records`` and ``bytes``. Spark commits it, so it names the files of exactly one attempt of
@@ -132,15 +135,22 @@ def write_archives(
     prepare_workers(spark)
     uri = qualified_uri(spark, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    addressed = Addressed.of(pages.select("page_id", "url", "html"))
+    holders = _holders(addressed, revisit_min_bytes)
+
+    def with_holders(rows: pa.RecordBatch) -> list[dict]:
+        holder = holders.fetch(rows["block"], rows["place"])
+        return rows.drop_columns(list(ADDRESS)).append_column("holder", holder).to_pylist()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portions = (batch[slab] for batch in batches for slab in slabs(batch["payload"]))
-        records = (_record(**page, date=date) for rows in portions for page in rows.to_pylist())
+        records = (_record(**page, date=date) for rows in portions for page in with_holders(rows))
         if compress:
             records = (gzip.compress(record, _COMPRESSION_LEVEL, mtime=0) for record in records)
         for file in _write_files(records, uri, ".warc.gz" if compress else ".warc", file_bytes):
             yield pa.RecordBatch.from_pylist([file])
 
     index = f"{folder}/{INDEX}"
-    _with_holders(pages, revisit_min_bytes).mapInArrow(write, _INDEX_SCHEMA).write.parquet(index)
+    rows = addressed.select(F.col("page_id").cast("long"), "url", _payload())
+    rows.mapInArrow(write, _INDEX_SCHEMA).write.parquet(index)
     return spark.read.schema(_INDEX_SCHEMA).parquet(index)

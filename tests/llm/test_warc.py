@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -17,19 +18,18 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from markledger.llm.queries import archive_round_trip
-from markledger.llm.warc import salvage as salvage_module
+from markledger.llm.warc import members
 from markledger.llm.warc.reader import list_archives, quarantine_log, read_archives, restore_pages
 from markledger.llm.warc.records import serialize
-from markledger.llm.warc.salvage import salvage
+from markledger.llm.warc.salvage import MAY_BE_QUOTED, salvage
 from markledger.llm.warc.writer import write_archives
+from markledger.storage import land
 from tests.llm.support import bag, prose
 
 SUMMARY = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 BLOCKS = [prose(n, 30 + 200 * (n % 3)).encode() for n in range(12)]
-RECORDS = [
-    serialize({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:{n}>", "WARC-Date": "2024"}, block)
-    for n, block in enumerate(BLOCKS)
-]
+FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:0>", "WARC-Date": "2024"}
+RECORDS = [serialize(FIELDS | {"WARC-Record-ID": f"<urn:{n}>"}, b) for n, b in enumerate(BLOCKS)]
 MEMBERS = [gzip.compress(record, mtime=0) for record in RECORDS]
 
 
@@ -74,7 +74,7 @@ def test_odd_pages_survive_and_equal_payloads_revisit_the_largest_id(spark, tmp_
     rows = [
         (1, "http://a.example/", "same"), (9, "http://b.example/é x", "same"), (None, None, "same"),
         (2, "http://c.example/\r\nWARC-Type: revisit", nested), (3, None, None), (4, "", ""),
-        (5, "u", long), (5, "u", long),
+        (5, "u", long), (5, "u", long), (6, "u" * 2_000_000, "long address"),
     ]
     pages = pages_of(spark, rows)
     index = write_archives(pages, str(tmp_path / "a b"), compress=compress, file_bytes=1)
@@ -84,6 +84,7 @@ def test_odd_pages_survive_and_equal_payloads_revisit_the_largest_id(spark, tmp_
         [
             summary(1, "same", 9), summary(9, "same"), summary(None, "same", 9), summary(2, nested),
             summary(3, None, 4), summary(4, ""), summary(5, long), summary(5, long),
+            summary(6, "long address"),
         ]
     )
     by_id = {entry.page_id: entry for entry in entries}
@@ -107,7 +108,7 @@ def test_a_retried_task_doubles_no_record(spark, tmp_path, set_conf):
 
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     pages = spark.range(500, numPartitions=1).selectExpr("id AS page_id", "string(id) AS html")
-    pages = pages.withColumn("url", failing_once("page_id"))
+    pages = land(pages, "pages").withColumn("url", failing_once("page_id"))
     index = write_archives(pages, str(tmp_path), file_bytes=9000)
     assert bag(read_archives(index), "page_id") == bag([n] for n in range(500))
 
@@ -157,14 +158,14 @@ def test_any_damage_costs_only_the_records_that_it_touches(parts):
     "middle, problem",
     [
         (b"junk", "no version line"),
-        (RECORDS[1][:40], "header without end"),
+        (RECORDS[1][:40], "malformed header"),
         (RECORDS[1].replace(b"Date:", b"Date;"), "malformed header"),
         (RECORDS[1].replace(b"WARC-Date", b"WARC-Data"), "required field missing or repeated"),
         (RECORDS[1].replace(b"Length: ", b"Length: -"), "malformed length"),
         (RECORDS[1].replace(b"Length: ", b"Length: 99999"), "record cut short"),
         (RECORDS[1][:-9], "wrong length"),
         (RECORDS[1].replace(BLOCKS[1], BLOCKS[1][::-1]), "wrong block digest"),
-        (MEMBERS[1][:-8] + bytes(8), "corrupt gzip member"),
+        (MEMBERS[1][:-99] + bytes(99), "corrupt gzip member"),
         (gzip.compress(RECORDS[1][:-9]), "record cut short"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -177,7 +178,55 @@ def test_each_failed_check_names_its_gap(middle, problem):
 
 @pytest.mark.parametrize("held_bytes", [100, 3000, 1 << 20])
 def test_a_file_compressed_as_a_whole_reads_alike_at_any_size(monkeypatch, held_bytes):
-    monkeypatch.setattr(salvage_module, "HELD_MEMBER_BYTES", held_bytes)
+    monkeypatch.setattr(members, "HELD_MEMBER_BYTES", held_bytes)
     whole = gzip.compress(b"".join([*RECORDS[:5], b"junk", *RECORDS[5:]]))
     entries = entries_of(whole + MEMBERS[0])
     assert blocks_of(entries) == [*BLOCKS, BLOCKS[0]] and len(entries) == len(BLOCKS) + 2
+
+
+def test_headers_of_any_size_and_folding_read_back():
+    for size in [*range(1950, 2060), 3_000_000]:
+        fields = FIELDS | {"Long": "a" * size + "\r\n\t b", **{f"F{n}": n for n in range(size // 100)}}
+        (entry,) = entries_of(serialize(fields, b"block"))
+        assert (entry.record.fields["long"], entry.record.block) == ("a" * size + " b", b"block")
+    assert entries_of(RECORDS[1][:40]) == [(0, 40, None, "header without end")]
+    assert len(entries_of(b"WARC/1.1\r\n" + b"Name: WARC/1.1\r\n" * 50_000)) == 1
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("held_bytes", [5000, 1 << 20])
+def test_a_damaged_member_keeps_the_records_before_its_damage(monkeypatch, level, held_bytes):
+    monkeypatch.setattr(members, "HELD_MEMBER_BYTES", held_bytes)
+    blocks = [prose(n, 20).encode() for n in range(1000)]
+    records = [serialize(FIELDS, block) for block in blocks]
+    whole = gzip.compress(b"".join(records), level)
+    for cut in (len(whole) - 4, len(whole) - 10, len(whole) // 2):
+        inflated = len(zlib.decompressobj(31).decompress(whole[:cut]))
+        sound = blocks[: sum(end <= inflated for end in accumulate(map(len, records)))]
+        *kept, gap = entries_of(whole[:cut])
+        assert blocks_of(kept) == sound and len(sound) >= 1000 * cut // len(whole) - 5
+        assert (gap.start, gap.end, gap.problem) == (kept[-1].end, cut, "gzip member cut short")
+        followed = entries_of(whole[:cut] + b"\xff" * 64 + MEMBERS[0])
+        assert blocks_of(followed) == [*sound, BLOCKS[0]]
+        assert not any(entry.record.doubt for entry in followed[: len(sound)])
+
+
+def test_a_record_without_digest_in_a_damaged_member_is_part_of_the_gap():
+    member = gzip.compress(RECORDS[0] + RECORDS[1].replace(b"WARC-Block-Digest", b"Remark"))
+    assert blocks_of(entries_of(member)) == BLOCKS[:2]
+    first, gap = entries_of(member[:-8] + bytes(8))
+    assert (first.record.block, gap.problem) == (BLOCKS[0], "corrupt gzip member")
+
+
+def test_a_record_quoted_in_a_damaged_payload_does_not_pass_for_a_page(spark, tmp_path):
+    quoted = serialize(FIELDS | {"WARC-Type": "response", "Page-ID": 99}, b"invented").decode()
+    pages = pages_of(spark, [(1, "u", f"before {quoted} after"), (2, "u", "sound")]).coalesce(1)
+    index = write_archives(pages, str(tmp_path), compress=False)
+    (file,) = tmp_path.glob("*.warc")
+    file.write_bytes(file.read_bytes().replace(b"before", b"BEFORE"))
+    entries = read_archives(index)
+    assert bag(entries.filter("problem IS NULL"), "page_id", "doubt") == bag(
+        [(99, MAY_BE_QUOTED), (2, None)]
+    )
+    assert bag(quarantine_log(entries), "problem") == bag([["wrong block digest"], ["no version line"]])
+    assert bag(restore_pages(entries), "page_id") == {(2,): 1}
