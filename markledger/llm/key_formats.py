@@ -6,25 +6,23 @@ Public keys and certificates are well-formed as well, but are not secrets and ar
 from __future__ import annotations
 
 import json
+import math
 import re
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 # DER tags.
 _INTEGER, _OCTET_STRING, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _CONSTRUCTED = 0x20
-_DEEPEST_NESTING = 12
+# No sequence in any key format has more fields than an RSA key with further primes.
+_MOST_FIELDS = 10
 # The arcs of password-based encryption schemes: 1.2.840.113549.1.5 and 1.2.840.113549.1.12.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
 # A key in DER is a sequence that opens with version 0 or 1, or with the scheme that encrypts it.
-_LENGTH = rb"[\x00-\x7f]|\x81.|\x82.."
-_DER_KEY_START = re.compile(
-    rb"\x30(%b)(?:\x02\x01[\x00\x01]|\x30(?:%b)\x06)" % (_LENGTH, _LENGTH), re.DOTALL
-)
+_LENGTH = rb"(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)"
+_DER_KEY_START = re.compile(rb"\x30%b(?:\x02\x01[\x00\x01]|\x30%b\x06)" % (_LENGTH, _LENGTH), re.S)
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
-# This format states no total length. Its largest key, RSA with 16,384 bits, takes 9,300 bytes.
-_LONGEST_OPENSSH_KEY = 24_576
 
 # The possible sizes in bytes of a signature under each algorithm of RFC 7518 and RFC 8037.
 _RSA_SIZES = range(128, 1025, 64)
@@ -44,101 +42,146 @@ class Key(NamedTuple):
     size: int
 
 
-class _Element(NamedTuple):
-    tag: int
-    content: bytes
-    children: list[_Element]
+class Data(Protocol):
+    """Bytes of unknown length. A slice comes back short where they end."""
 
+    def __getitem__(self, span: slice, /) -> bytes: ...
 
-def _take(data: bytes, at: int, size: int) -> tuple[bytes, int]:
-    if at + size > len(data):
-        raise ValueError("a length reaches beyond what encloses it")
-    return data[at : at + size], at + size
+
+class _Part(NamedTuple):
+    """Where the content of a DER element or an OpenSSH string lies. It is read only when needed."""
+
+    start: int
+    end: int
+    tag: int = 0
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
+def _take(data: Data, start: int, size: int) -> bytes:
+    taken = data[start : start + size]
+    if len(taken) < size:
+        raise ValueError("a length reaches beyond the data")
+    return taken
+
+
+def _number(data: Data, start: int, size: int) -> int:
+    return int.from_bytes(_take(data, start, size), "big")
+
+
+def _der_element(data: Data, at: int, limit: float = math.inf) -> _Part:
+    tag, size = _take(data, at, 2)
+    start = at + 2
+    if size >= 0x80:
+        start, size = start + size - 0x80, _number(data, start, size - 0x80) or math.inf
+    if size == math.inf or start + size > limit:
+        raise ValueError("a length is missing, or reaches beyond what encloses it")
+    return _Part(start, start + size, tag)
 
 
-def _der_element(data: bytes, at: int = 0, depth: int = 0) -> tuple[_Element, int]:
-    """The element at ``at`` and its end. Its children, and theirs, must fill it exactly."""
-    (tag, size), at = _take(data, at, 2)
-    if size == 0x80 or depth > _DEEPEST_NESTING:
-        raise ValueError("not DER")
-    if size > 0x80:
-        long_size, at = _take(data, at, size - 0x80)
-        size = int.from_bytes(long_size, "big")
-    content, end = _take(data, at, size)
-    children, inner = [], 0
-    while tag & _CONSTRUCTED and inner < size:
-        child, inner = _der_element(content, inner, depth + 1)
-        children.append(child)
-    return _Element(tag, content, children), end
+def _der_fields(data: Data, outer: _Part) -> list[_Part]:
+    """The elements within ``outer``, which must fill it exactly."""
+    fields, at = [], outer.start
+    while at < outer.end and len(fields) < _MOST_FIELDS:
+        fields.append(_der_element(data, at, outer.end))
+        at = fields[-1].end
+    if at < outer.end:
+        raise ValueError("more fields than any key has")
+    return fields
 
 
-def _algorithm(element: _Element) -> bytes:
-    """The object id that an algorithm identifier starts with, or nothing."""
-    parts = element.children
-    return parts[0].content if parts and parts[0].tag == _OBJECT_ID else b""
+def _algorithm(data: Data, identifier: _Part) -> bytes:
+    """The first arcs of the object id that an algorithm identifier starts with, or nothing."""
+    for first in _der_fields(data, identifier)[:1]:
+        if first.tag == _OBJECT_ID:
+            return _take(data, first.start, min(first.size, len(_PASSWORD_SCHEMES[0])))
+    return b""
 
 
-def _der_kind(fields: list[_Element]) -> str | None:
+def _wraps_one_element(data: Data, wrapper: _Part) -> bool:
+    inner = _der_element(data, wrapper.start, wrapper.end)
+    is_whole = not inner.tag & _CONSTRUCTED or _der_fields(data, inner)
+    return inner.end == wrapper.end and bool(is_whole)
+
+
+def _der_kind(data: Data, fields: list[_Part]) -> str | None:
+    def numbers(*places: int) -> list[int]:
+        return [_number(data, fields[place].start, fields[place].size) for place in places]
+
     tags = [field.tag for field in fields]
-    numbers = [int.from_bytes(field.content, "big") for field in fields]
-    if tags == [_INTEGER] * 9:
-        version, modulus, _, _, p, q, *_ = numbers
-        if version == 0 and 1 < p < modulus == p * q:
+    if tags in ([_INTEGER] * 9, [_INTEGER] * 9 + [_SEQUENCE]):
+        has_more_primes, modulus, p, q = numbers(0, 1, 4, 5)
+        if min(p, q) > 1 and (modulus == p * q or has_more_primes and modulus % (p * q) == 0):
             return "rsa_private_key"
     elif tags == [_INTEGER] * 6:
-        version, p, q, _, _, secret = numbers
+        version, p, q, secret = numbers(0, 1, 2, 5)
         if version == 0 and 0 < secret < q and p % q == 1:
             return "dsa_private_key"
     elif tags[:2] == [_INTEGER, _OCTET_STRING]:
-        if numbers[0] == 1 and 20 <= len(fields[1].content) <= 72:
+        is_whole = all(_wraps_one_element(data, field) for field in fields[2:])
+        if numbers(0) == [1] and 20 <= fields[1].size <= 72 and is_whole:
             return "ec_private_key"
     elif tags[:3] == [_INTEGER, _SEQUENCE, _OCTET_STRING]:
-        wrapped = fields[2].content
-        if numbers[0] <= 1 and _algorithm(fields[1]) and _der_element(wrapped)[1] == len(wrapped):
+        if _algorithm(data, fields[1]) and _wraps_one_element(data, fields[2]):
             return "pkcs8_private_key"
-    elif tags == [_SEQUENCE, _OCTET_STRING] and _algorithm(fields[0]).startswith(_PASSWORD_SCHEMES):
+    elif tags == [_SEQUENCE, _OCTET_STRING] and _algorithm(data, fields[0]) in _PASSWORD_SCHEMES:
         return "encrypted_private_key"
     return None
 
 
-def _ssh_string(data: bytes, at: int) -> tuple[bytes, int]:
-    size, at = _take(data, at, 4)
-    return _take(data, at, int.from_bytes(size, "big"))
+def _der_key(data: Data) -> Key | None:
+    outer = _der_element(data, 0)
+    kind = _der_kind(data, _der_fields(data, outer))
+    return Key(kind, outer.end) if kind else None
+
+
+def _ssh_string(data: Data, at: int, limit: float = math.inf) -> _Part:
+    end = at + 4 + _number(data, at, 4)
+    if end > limit:
+        raise ValueError("a length reaches beyond what encloses it")
+    return _Part(at + 4, end)
 
 
-def _openssh_key(data: bytes) -> Key | None:
-    cipher, at = _ssh_string(data, len(OPENSSH_MAGIC))
-    _derivation, at = _ssh_string(data, at)
-    _options, at = _ssh_string(data, at)
-    n_keys, at = _take(data, at, 4)
-    public, at = _ssh_string(data, at)
-    private, end = _ssh_string(data, at)
-    key_type, _ = _ssh_string(public, 0)
-    if int.from_bytes(n_keys, "big") != 1 or not private or len(private) % 8:
+def _openssh_key(data: Data) -> Key | None:
+    if data[0 : len(OPENSSH_MAGIC)] != OPENSSH_MAGIC:
         return None
-    # Unless it is encrypted, the private part opens with one number twice and then the key's type.
-    if cipher == b"none" and (private[:4], key_type) != (private[4:8], _ssh_string(private, 8)[0]):
+    cipher = _ssh_string(data, len(OPENSSH_MAGIC))
+    derivation = _ssh_string(data, cipher.end)
+    options = _ssh_string(data, derivation.end)
+    public = _ssh_string(data, options.end + 4)
+    private = _ssh_string(data, public.end)
+    key_type = _ssh_string(data, public.start, public.end)
+    if _number(data, options.end, 4) != 1 or not private.size or private.size % 8:
         return None
-    return Key("openssh_private_key", end)
+    # Unless it is encrypted, the private part opens with one number twice and then the key's type.
+    if cipher.size == 4 and _take(data, cipher.start, 4) == b"none":
+        check, named = _take(data, private.start, 4), key_type.end - public.start
+        if _take(data, private.start + 4, 4) != check:
+            return None
+        if _take(data, private.start + 8, named) != _take(data, public.start, named):
+            return None
+    return Key("openssh_private_key", private.end)
 
 
-def announced_size(head: bytes) -> int:
-    """The most bytes that a private key which opens with ``head`` can fill; 0 if none opens so."""
-    if head.startswith(OPENSSH_MAGIC):
-        return _LONGEST_OPENSSH_KEY
-    if found := _DER_KEY_START.match(head):
-        return found.end(1) + int.from_bytes(found[1][1:] or found[1], "big")
-    return 0
+def opens_like_key(data: Data) -> bool:
+    """Whether the first few bytes are those of a private key."""
+    head = data[0 : len(OPENSSH_MAGIC)]
+    return head.startswith(b"openssh") or bool(_DER_KEY_START.match(head))
 
 
-def private_key_at_start(data: bytes) -> Key | None:
-    """The PKCS #1, PKCS #8, SEC 1, DSA or OpenSSH private key that ``data`` begins with."""
+def private_key_at_start(data: Data) -> Key | None:
+    """The PKCS #1, PKCS #8, SEC 1, DSA or OpenSSH private key that ``data`` begins with.
+
+    The parser follows the nested lengths from header to header, so a key may have any size, and
+    a look-alike costs a few small reads whatever size it announces.
+    """
+    if not opens_like_key(data):
+        return None
     try:
-        if data.startswith(OPENSSH_MAGIC):
-            return _openssh_key(data)
-        outer, end = _der_element(data)
-        kind = outer.tag == _SEQUENCE and _der_kind(outer.children)
-        return Key(kind, end) if kind else None
+        key = _der_key(data) if data[0:1][0] == _SEQUENCE else _openssh_key(data)
+        return key if key and _take(data, key.size - 1, 1) else None
     except ValueError:
         return None
 

@@ -2,26 +2,27 @@
 
 Three patterns report what merely looks like a secret. Beyond those, stretches of base64 and hex
 are decoded and parsed, and are reported as confirmed only if they hold a private key, a signed
-token or a login.
+token or a login. A key may have any size, and its lines may be indented, commented, quoted, escaped
+or set in HTML.
 """
 
 from __future__ import annotations
 
 import base64
-import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markledger.llm.decoding import BASE64, HEX, Decoded, Encoding, Reader, from_base64, margin_of
 from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.key_formats import (
     OPENSSH_MAGIC,
-    announced_size,
     is_signed_token,
+    opens_like_key,
     private_key_at_start,
 )
 from markledger.llm.workers import Columns, map_slabs, prepare_workers
@@ -41,14 +42,27 @@ _SHORTEST_VALUE = 6
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 
-# "eyJ" is the start of a JSON object in base64, and "LS0tLS1CRUdJTi" that of "-----BEGIN ".
+# "eyJ" is the start of a JSON object in base64.
 _TOKEN = re.compile(r"(eyJ(?<![\w-]eyJ)[\w-]+)\.[\w-]*\.([\w-]+)", re.ASCII)
-_ENCODED_KEY_FILE = re.compile(r"LS0tLS1CRUdJTi[A-Za-z0-9+/]+={0,2}")
 _BASIC_LOGIN = re.compile(r"Basic ((?:[A-Za-z0-9+/]{4})+[A-Za-z0-9+/]{2}[A-Za-z0-9+/=]{2})")
 _LOGIN = re.compile(rb"[\w.@+-]{2,}:[\x20-\x7E]{4,}")
 
-# A key may be broken over lines, and in JSON those breaks are escaped.
-_BREAK = re.compile(r"(?:[ \t\r\n]|\\[rn]){0,40}")
+
+def _at_word_start(first: str, rest: str) -> str:
+    """A pattern that does not match in the middle of other data, but does after an escaped break."""
+    return rf"{first}(?:(?<![A-Za-z0-9]{first})|(?<=\\[rnt]{first})|(?<=%[02][0aAdD]{first})){rest}"
+
+
+# DER opens with the byte 0x30, a length and a tag. OpenSSH keys open with a fixed name.
+_KEY_ENCODINGS = (
+    Encoding(BASE64, _at_word_start("M", "(?:[B-H][AEIMQUYcgkosw048][Cw]|I[E-T])")),
+    Encoding(BASE64, base64.b64encode(OPENSSH_MAGIC[:6]).decode()),
+    Encoding(HEX, _at_word_start("30", "(?:[0-7][0-9A-Fa-f](?:02|30)|8[1-4][0-9A-Fa-f]{2})")),
+    Encoding(HEX, f"6(?i:{OPENSSH_MAGIC[:6].hex()[1:]})"),
+)
+_KEY_FILE_ENCODING = Encoding(BASE64, base64.b64encode(b"-----BEGI").decode())
+_PRINTABLE = re.compile(rb"[\t\r\n -~]*")
+_END_LINE = re.compile(r"\s*-----END [^-]*-----(?:\r?\n)*")
 
 
 class Finding(NamedTuple):
@@ -61,66 +75,6 @@ class Finding(NamedTuple):
     confirmed: bool
 
 
-def _from_base64(digits: str) -> bytes:
-    """Decode either alphabet, with or without padding, as far as there are whole bytes."""
-    digits = digits.rstrip("=")
-    return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-
-
-def _from_hex(digits: str) -> bytes:
-    return bytes.fromhex(digits[: len(digits) // 2 * 2])
-
-
-class _Encoding:
-    """A way of writing keys as text. ``opening`` matches how a key could begin in it."""
-
-    def __init__(self, opening: str, digit: str, bits: int, decode: Callable[[str], bytes]) -> None:
-        self._opening = re.compile(opening)
-        self._line = re.compile(f"({digit}+)(=?=?)")
-        self._bits, self._decode = bits, decode
-
-    def _digits_for(self, size: int) -> int:
-        return math.ceil(size * 8 / self._bits)
-
-    def _lines(self, text: str, at: int, digits: int) -> Iterator[re.Match]:
-        """The lines from ``at`` on, as far as they hold so many digits and their padding."""
-        while digits > 0 and (line := self._line.match(text, at, at + digits + len("=="))):
-            yield line
-            at, digits = _BREAK.match(text, line.end()).end(), digits - len(line[1])
-
-    def keys(self, text: str) -> Iterator[Finding]:
-        """Each key ends where its own lengths say, and no more text than that is decoded."""
-        at = 0
-        while opening := self._opening.search(text, at):
-            start, at = opening.start(), opening.start() + 1
-            if size := announced_size(self._decode(opening[0])):
-                lines = list(self._lines(text, start, self._digits_for(size)))
-                if key := private_key_at_start(self._decode("".join(line[1] for line in lines))):
-                    at = _end_of_digits(lines, self._digits_for(key.size))
-                    yield Finding(key.kind, start, at, start, True)
-
-
-def _end_of_digits(lines: list[re.Match], digits: int) -> int:
-    """The place after so many digits, and after their padding if that follows."""
-    for line in lines:
-        digits -= len(line[1])
-        if digits <= 0:
-            break
-    return line.end(1) + digits if digits else line.end()
-
-
-# DER begins with the byte 0x30, and OpenSSH keys with a fixed name. The look-behinds keep the
-# search out of the middle of other data.
-_BASE64 = ("[A-Za-z0-9+/]", 6, _from_base64)
-_HEX = ("[0-9A-Fa-f]", 4, _from_hex)
-_ENCODINGS = (
-    _Encoding(r"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\nM))[C-I][A-Za-z0-9+/]{38}", *_BASE64),
-    _Encoding(base64.b64encode(OPENSSH_MAGIC).decode(), *_BASE64),
-    _Encoding(r"30(?<![0-9A-Fa-f]30)[0-9A-Fa-f]{30}", *_HEX),
-    _Encoding(f"(?i){OPENSSH_MAGIC.hex()}", *_HEX),
-)
-
-
 def _pattern_findings(text: str) -> Iterator[Finding]:
     for found in _ASSIGNMENT.finditer(text):
         if len(found[2]) >= _SHORTEST_VALUE:
@@ -130,20 +84,61 @@ def _pattern_findings(text: str) -> Iterator[Finding]:
             yield Finding(kind, *found.span(), found.start(), False)
 
 
+def _keys_in(text: str, encoding: Encoding) -> Iterator[Finding]:
+    """Each key ends where its own lengths say.
+
+    What precedes a key on its line may be a margin that every line repeats. The key is read with
+    and without that assumption, and if both readings hold, the one that reaches further counts.
+    """
+    reader, at, searched = Reader(text, encoding), 0, 0
+    while opening := encoding.opening.search(text, at):
+        start, at = opening.start(), opening.start() + 1
+        readings = [reader.decoded_from(start)]
+        if not opens_like_key(readings[0]):
+            continue
+        line = text.rfind("\n", searched, start) + 1
+        is_first_on_line, searched = line or not searched, at
+        if is_first_on_line and line < start:
+            readings.append(reader.decoded_from(start, margin_of(text[line:start])))
+        keys = ((data, private_key_at_start(data)) for data in readings)
+        if ends := [(data.place_after(key.size), key.kind) for data, key in keys if key]:
+            at, kind = max(ends)
+            yield Finding(kind, start, at, start, True)
+
+
 def _private_keys(text: str) -> list[Finding]:
-    return [key for encoding in _ENCODINGS for key in encoding.keys(text)]
+    return [key for encoding in _KEY_ENCODINGS for key in _keys_in(text, encoding)]
+
+
+def _leading_text(data: Decoded) -> str:
+    size = 1 << 12
+    while len(text := _PRINTABLE.match(data[0:size])[0]) == size:
+        size *= 4
+    return text.decode()
+
+
+def _encoded_key_files(text: str) -> Iterator[Finding]:
+    """Whole key files, armour and all, that were encoded once more."""
+    reader, at = Reader(text, _KEY_FILE_ENCODING), 0
+    while opening := _KEY_FILE_ENCODING.opening.search(text, at):
+        data = reader.decoded_from(opening.start())
+        file = _leading_text(data)
+        size = max((key.end for key in _private_keys(file)), default=0)
+        if size and (end_line := _END_LINE.match(file, size)):
+            size = end_line.end()
+        at = data.place_after(size or len(file))
+        if size:
+            yield Finding("encoded_key_file", opening.start(), at, opening.start(), True)
 
 
 def _confirmed_findings(text: str) -> Iterator[Finding]:
     yield from _private_keys(text)
-    for found in _ENCODED_KEY_FILE.finditer(text):
-        if _private_keys(_from_base64(found[0]).decode("latin-1")):
-            yield Finding("encoded_key_file", *found.span(), found.start(), True)
+    yield from _encoded_key_files(text)
     for found in _TOKEN.finditer(text):
-        if is_signed_token(_from_base64(found[1]), _from_base64(found[2])):
+        if is_signed_token(from_base64(found[1]), from_base64(found[2])):
             yield Finding("signed_token", *found.span(), found.start(), True)
     for found in _BASIC_LOGIN.finditer(text):
-        if _LOGIN.fullmatch(_from_base64(found[1])):
+        if _LOGIN.fullmatch(from_base64(found[1])):
             yield Finding("basic_login", *found.span(), found.start(1), True)
 
 
