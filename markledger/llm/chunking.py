@@ -15,13 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from markledger.llm.arrays import Ragged, follows, is_space
+from markledger.llm.arrays import Ragged, differs_from_last, follows, is_space, offsets_of
 
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 _SHIFT = 2
 _CONTEXT = 32 // _SHIFT
 # From U+3000 on, scripts are mostly written without spaces, and each character counts as a word.
 _FIRST_UNSPACED_BYTE = 0xE3
+# Two odd multipliers, which give a chain of digests two independent values.
+_CHAIN_MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 
 
 class Chunks(NamedTuple):
@@ -34,6 +36,16 @@ class Chunks(NamedTuple):
     digest: np.ndarray
 
 
+class Passages(NamedTuple):
+    """For each run of chunks: the number of its text, its bytes there, and 96 bits of digest."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    digest: np.ndarray
+    check: np.ndarray
+
+
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The rolling hash after each byte. Every step doubles the bytes that it has taken in."""
     hashes, taken = _GEAR[data], 1
@@ -73,3 +85,28 @@ def chunk_texts(texts: pa.Array, max_words: int) -> Chunks:
     digest = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
     origin = offsets[text] + _CONTEXT
     return Chunks(text, start - origin, end - origin, np.diff(cuts), digest)
+
+
+def chain_chunks(chunks: Chunks, min_words: int) -> Passages:
+    """The shortest runs of ``min_words`` words that start at a chunk, or end with their text."""
+    words_before = offsets_of(chunks.words)
+    closing = np.flatnonzero(np.roll(differs_from_last(chunks.text), -1))
+    back = np.searchsorted(words_before, words_before[closing + 1] - min_words, side="right") - 1
+    ahead = np.searchsorted(words_before, words_before[:-1] + min_words) - 1
+    is_new = ahead[back] != closing
+    first = np.concatenate([np.arange(len(ahead)), back[is_new]])
+    last = np.concatenate([ahead, closing[is_new]])
+    # A run that leaves the slab at either end finds the number of no text there.
+    text = np.append(chunks.text, -1)
+    within = text[first] == text[last]
+    first, last = first[within], last[within]
+
+    chained = np.zeros((2, len(first)), np.uint64)
+    growing, step = np.arange(len(first)), 0
+    while len(growing):
+        link = chunks.digest[first[growing] + step].view(np.uint64)
+        mixed = (chained[:, growing] + link) * _CHAIN_MULTIPLIERS
+        chained[:, growing] = mixed ^ mixed >> np.uint64(32)
+        growing, step = growing[first[growing] + step < last[growing]], step + 1
+    digest, check = chained[0].view(np.int64), chained[1].astype(np.int32)
+    return Passages(chunks.text[first], chunks.start[first], chunks.end[last], digest, check)

@@ -1,68 +1,81 @@
 """Removing passages that an earlier document already has, wherever in a text they stand.
 
-Texts are cut into content-defined chunks, and each chunk belongs to the document with the
-smallest id that has it. A long enough run of chunks that belong to others is removed. Only
-digests and places are shuffled to find these runs.
+Texts are cut into content-defined chunks. A chunk is too short to prove anything alone, so its
+digest is chained with those of the chunks after it, until they make a *passage* of enough words.
+Each passage belongs to the document with the smallest id that has the same chunks side by side,
+and is cut out of all others. Texts are chunked once, and only digests and places are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markledger.llm.arrays import Ragged
-from markledger.llm.chunking import chunk_texts
+from markledger.llm.addresses import ADDRESS, Addressed, Verdicts
+from markledger.llm.arrays import Ragged, differs_from_last
+from markledger.llm.chunking import chain_chunks, chunk_texts
 from markledger.llm.documents import doc_id, whole_text
-from markledger.llm.staging import stage
 from markledger.llm.workers import Columns, map_slabs
-from markledger.relational import lookup
 
 RESULT_SCHEMA = """
     doc_id long, text string, spans array<struct<start long, end long>>, removed_chars long"""
 
-_ROW = ("rank", "text_hash")
-_LAST_RANK = 2**63 - 1
+_CLAIM_SCHEMA = """
+    block long, place int, doc_id long, start int, end int, digest long, check int,
+    slab long, leads boolean"""
+_PASSAGE = ("digest", "check")
 
 
-def _borrowed_chunks(rows: DataFrame, chunk_words: int, min_words: int) -> DataFrame:
-    """The sorted chunks of each row that a document of lower rank has too, if they can matter."""
+def _claims(slab: pa.RecordBatch, chunk_words: int, min_words: int) -> Columns:
+    """A claim for every passage. Of equal ones the earliest ``leads``, and all name their ``slab``."""
+    found = chain_chunks(chunk_texts(slab["text"], chunk_words), min_words)
+    claims = {name: slab[name].take(found.text) for name in (*ADDRESS, "doc_id")}
+    ids = claims["doc_id"]
+    unnamed = ids.is_null().to_numpy(zero_copy_only=False)
+    order = np.lexsort((ids.fill_null(0).to_numpy(), unnamed, found.check, found.digest))
+    is_first = differs_from_last(found.digest[order]) | differs_from_last(found.check[order])
+    leads, alone = np.empty((2, len(order)), bool)
+    leads[order], alone[order] = is_first, is_first & np.roll(is_first, -1)
+    name = np.full(len(order), slab["block"][0].as_py() ^ slab["place"][0].as_py())
+    return claims | found._asdict() | {"slab": pa.array(name, mask=alone), "leads": leads}
 
-    def chunk(slab: pa.RecordBatch) -> Columns:
-        found = chunk_texts(slab["text"], chunk_words)
-        return {name: slab[name].take(found.text) for name in _ROW} | found._asdict()
 
-    schema = "rank long, text_hash long, start int, end int, words int, digest long"
-    chunks = map_slabs(rows.select(*_ROW, "text"), chunk, schema)
-    owners = (
-        chunks.groupBy("digest")
-        .agg(F.min("rank").alias("owner"), F.max("rank").alias("last"))
-        .filter("owner < last")
-        .drop("last")
-    )
-    places = F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("chunks")
+def _borrowed_passages(docs: Addressed, chunk_words: int, min_words: int) -> DataFrame:
+    """For each row that has any, the sorted byte ``ranges`` of the passages that are not its own.
+
+    The owner of a passage is settled between the leading claims, one from each slab that has it.
+    Their result is then passed on within the slab, so no task sees all copies of a common passage.
+    """
+    rows = docs.select(doc_id(), whole_text())
+    claims = map_slabs(rows, lambda slab: _claims(slab, chunk_words, min_words), _CLAIM_SCHEMA)
+    among_slabs = Window.partitionBy(*_PASSAGE, F.when(~F.col("leads"), F.col("slab")))
+    in_slab = Window.partitionBy(*_PASSAGE, "slab")
+    borrowed = F.coalesce(F.col("owner") < F.col("doc_id"), F.col("owner").isNotNull())
     return (
-        lookup(chunks, owners, ["digest"], "inner")
-        .filter("owner < rank")
-        .groupBy(*_ROW)
-        .agg(places, F.sum("words").alias("total"))
-        .filter(F.col("total") >= min_words)
-        .select(*_ROW, "chunks.start", "chunks.end", "chunks.words")
+        claims.withColumn("owner", F.min("doc_id").over(among_slabs))
+        .filter(borrowed | F.col("slab").isNotNull())
+        .withColumn("owner", F.min("owner").over(in_slab))
+        .filter(borrowed)
+        .groupBy(*ADDRESS)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     )
 
 
-def _long_runs(chunks: Iterable[Sequence[int]], min_words: int) -> Iterator[tuple[int, int]]:
-    run_start = run_end = run_words = 0
-    for start, end, words in chunks:
-        if start != run_end:
-            if run_words >= min_words:
-                yield run_start, run_end
-            run_start, run_words = start, 0
-        run_end, run_words = end, run_words + words
-    if run_words >= min_words:
-        yield run_start, run_end
+def _fused(ranges: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Sorted ranges, with those that touch or overlap made one."""
+    first = last = -1
+    for start, end in ranges:
+        if start > last:
+            if last > first:
+                yield first, last
+            first = start
+        last = max(last, end)
+    if last > first:
+        yield first, last
 
 
 def _without(text: bytes, runs: Iterable[tuple[int, int]]) -> tuple[str, list[tuple], int]:
@@ -81,33 +94,33 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Each row's ``doc_id``, remaining ``text``, removed ``spans`` and ``removed_chars``.
 
-    Chunks have up to ``chunk_words`` words, and runs of at least ``min_words`` are removed. The
-    chunks at the two ends of a passage are not wholly inside it and stay. With the defaults, a
-    passage of 50 ordinary words is always found and one of fewer than 25 is never touched.
+    Every removed word lies in a passage of at least ``min_words`` that one earlier document has in
+    one piece. Chunks have up to ``chunk_words`` words, and those at the two ends of a repeat are
+    not wholly inside it and stay. With the defaults, a passage of 50 ordinary words is always found
+    and one of fewer than 25 is never touched.
 
-    The comparison is by exact bytes, through 64-bit digests of which several in a row must agree.
-    The first copy of a passage stays, and so do repeats within one document. Spans are in code
-    points of the original text. Rows with equal ids count as one document, null ids come after
-    all others, and a null text is returned as an empty one. Long texts are chunked whole, further
-    columns are ignored, and an empty table gives no rows.
+    The comparison is by exact bytes, through 96-bit digests. The first copy of a passage stays, and
+    so do repeats within one document. Spans are in code points of the original text. Rows with
+    equal ids count as one document, null ids come after all others, and a null text is returned as
+    an empty one. Long texts are chunked whole, further columns are ignored, and an empty table
+    gives no rows.
     """
     if not 0 < chunk_words < min_words:
         raise ValueError("chunk_words must be at least 1 and less than min_words")
-    rows = docs.select(
-        doc_id(),
-        F.coalesce(doc_id(), F.lit(_LAST_RANK)).alias("rank"),
-        F.xxhash64("text").alias("text_hash"),
-        whole_text(),
+    addressed = Addressed.of(docs)
+    cuts = Verdicts.post(
+        _borrowed_passages(addressed, chunk_words, min_words),
+        F.struct(*(F.col("ranges")[edge].alias(edge) for edge in ("start", "end"))),
     )
-    borrowed = stage(_borrowed_chunks(rows, chunk_words, min_words), "borrowed-chunks")
 
     def cut(slab: pa.RecordBatch) -> Columns:
-        places = (Ragged.of_lists(slab[name]).sequences() for name in ("start", "end", "words"))
+        edges = cuts.fetch(slab["block"], slab["place"]).flatten()
+        columns = (Ragged.of_bytes(slab["text"]), *map(Ragged.of_lists, edges))
         results = [
-            _without(text.tobytes(), _long_runs(zip(*(row.tolist() for row in chunks)), min_words))
-            for text, *chunks in zip(Ragged.of_bytes(slab["text"]).sequences(), *places)
+            _without(text.tobytes(), _fused(zip(starts.tolist(), ends.tolist(), strict=True)))
+            for text, starts, ends in zip(*map(Ragged.sequences, columns), strict=True)
         ]
         text, spans, removed = zip(*results, strict=True)
         return {"doc_id": slab["doc_id"], "text": text, "spans": spans, "removed_chars": removed}
 
-    return map_slabs(rows.join(borrowed, list(_ROW), "left").drop(*_ROW), cut, RESULT_SCHEMA)
+    return map_slabs(addressed.select(doc_id(), whole_text()), cut, RESULT_SCHEMA)

@@ -10,7 +10,7 @@ import xxhash
 from markledger.llm.chunking import chunk_texts, gear_hashes
 from markledger.llm.queries import repeated_passages
 from markledger.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import ODD_ROWS, bag, corpus, prose
+from tests.llm.support import ODD_ROWS, bag, corpus, prose, words_of
 
 
 def chunks_of(texts, max_words=11):
@@ -29,8 +29,25 @@ def without(text, spans):
 
 
 def passages(text, words):
+    """Each run of so many words, with the numbers of its words."""
     spans = [match.span() for match in re.finditer(r"[^\x20\x09-\x0D]+", text)]
-    return {text[first[0] : last[1]] for first, last in zip(spans, spans[words - 1 :])}
+    runs = enumerate(zip(spans, spans[words - 1 :]))
+    return [(hash(text[first[0] : last[1]]), range(n, n + words)) for n, (first, last) in runs]
+
+
+def assert_only_repeats_are_removed(rows, texts):
+    assert [row.doc_id for row in rows] == sorted(texts)
+    seen = set()
+    for row in rows:
+        text = texts[row.doc_id]
+        assert row.text == without(text, row.spans)
+        assert row.removed_chars == len(text) - len(row.text)
+        short, long = passages(text, 25), passages(text, 50)
+        assert row.spans or seen.isdisjoint(dict(long))
+        repeated = {word for passage, words in short if passage in seen for word in words}
+        for start, end in row.spans:
+            assert repeated.issuperset(range(len(words_of(text[:start])), len(words_of(text[:end]))))
+        seen.update(dict(short + long))
 
 
 def test_the_hash_equals_the_rolling_definition():
@@ -55,19 +72,34 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
 
 def test_the_query_removes_what_repeats_and_nothing_else(spark, sample_dir, sample_texts):
     rows = repeated_passages(spark, sample_dir).orderBy("doc_id").collect()
-    assert [row.doc_id for row in rows] == sorted(sample_texts)
-    earlier, seen = [], set()
-    for row in rows:
-        text = sample_texts[row.doc_id]
-        assert row.text == without(text, row.spans)
-        assert row.removed_chars == len(text) - len(row.text)
-        own = set(map(hash, passages(text, 50)))
-        assert row.has_repeats or own.isdisjoint(seen)
-        if row.spans:
-            known = {word for other in earlier for word in other.split()}
-            assert all(set(text[start:end].split()) <= known for start, end in row.spans)
-        earlier.append(text)
-        seen |= own
+    assert_only_repeats_are_removed(rows, sample_texts)
+
+
+def test_a_text_pieced_together_from_short_repeats_stays_whole(spark):
+    words = prose("patchwork", 300).split()
+    texts = {n: " ".join(words[n : n + 24]) for n in range(290)} | {300: " ".join(words)}
+    texts |= {400: "la " * 20, 401: "la " * 600}
+    result = remove_repeated_passages(corpus(spark, texts.items()))
+    assert bag(result, "doc_id", "text") == bag(texts.items())
+
+
+def test_texts_spliced_from_one_another_against_all_their_passages(spark):
+    draw, texts = random.Random(10), [prose(n, 90) for n in range(4)]
+    while len(texts) < 300:
+        sources = (draw.choice(texts).split() for _ in range(3))
+        parts = (words[draw.randrange(len(words)) :][: draw.randint(5, 70)] for words in sources)
+        texts.append(" ".join(map(" ".join, parts)))
+    by_id = dict(zip(draw.sample(range(1000), 300), texts))
+    rows = remove_repeated_passages(corpus(spark, by_id.items(), 7)).orderBy("doc_id").collect()
+    assert sum(bool(row.spans) for row in rows) > 100
+    assert_only_repeats_are_removed(rows, by_id)
+
+
+def test_a_null_id_comes_after_the_largest_and_equal_ids_fare_alike(spark):
+    a, b = prose("a", 40), prose("b", 40)
+    rows = [(2**63 - 1, a), (None, a), (1, b), *[(2, b)] * 5]
+    result = remove_repeated_passages(corpus(spark, rows))
+    assert bag(result, "doc_id", "text") == bag([(2**63 - 1, a), (None, ""), (1, b), *[(2, "")] * 5])
 
 
 def test_planted_passages_go_from_all_but_their_first_document(spark):
