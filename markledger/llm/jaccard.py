@@ -1,66 +1,58 @@
 """An exact Jaccard self-join on word n-grams, by vertical partitioning.
 
-All n-grams are put in one global order, rare ones first, and the order is cut into fragments.
-A set falls into one segment per fragment. The overlap of two sets is counted in each fragment on
-its own and summed per pair, so no step needs two whole sets in one place. As in FS-Join (Rong et
-al., ICDE 2017), prefix, length and position filters decide which pairs are worth counting. Each
-of them only discards pairs that provably miss the threshold.
+All n-grams are put in one global order, which is cut into fragments, and the overlap of two sets
+is counted in each fragment on its own and summed per pair, as in FS-Join (Rong et al., ICDE 2017).
+``fragments`` does that counting, and ``signatures`` chooses the pairs.
 
 Two things keep the work small. Texts with equal sets are joined as one *class*, and classes with
-too many n-grams of their own to resemble anything are set aside first.
+too many n-grams of their own to resemble anything are set aside first. The corpus is shingled
+once for both, and no text is ever shuffled.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markledger.graphs import connected_components
-from markledger.llm.documents import keep_rows, pick_rows
-from markledger.llm.shingles import private_counts, set_summaries, with_shingles
+from markledger.llm.addresses import ADDRESS, Addressed, Verdicts
+from markledger.llm.fragments import Fragments, Threshold, side
+from markledger.llm.shingles import chosen_sets, measure_sets
+from markledger.llm.signatures import PairSearch
 from markledger.llm.staging import stage
 from markledger.relational import lookup
 
-# N-grams are ordered by the binary order of magnitude of their frequency and then by hash. Each
-# magnitude is cut into fragments by this many leading bits of the hash.
-_FRAGMENT_BITS = 2
 # A set is ruled out once its private n-grams exceed what the threshold allows to differ. This
 # many times that allowance is examined, which rules out all but largely shared sets.
 _EXAMINED_ALLOWANCES = 2.5
 
 
-def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
-    """``rows`` with ``node`` named ``side``, and that added to the other names but ``shared``."""
-    names = {name: f"{name}_{side}" for name in rows.columns if name not in shared}
-    return rows.withColumnsRenamed(names | {"node": side})
-
-
 class JaccardJoin:
     """Links the documents whose n-gram sets have a Jaccard similarity of at least ``percent``.
 
     Words are separated by ASCII white space, and A to Z are read in lower case. A text of fewer
     than ``width`` words is a single n-gram. A text without words, or a null one, has an empty set
-    and is linked with nothing, not even its like. Rows are told apart by id and text, so ids may
-    repeat or be null; a null id names a group only if no member has another. Repeated rows are
-    linked with each other, and a pair exactly at the threshold is linked. Long texts count whole,
-    further columns play no part, and an empty table gives empty results.
+    and is linked with nothing, not even its like. Rows are told apart by their place in the input,
+    so ids may repeat or be null; a null id names a group only if no member has another. Repeated
+    rows are linked with each other, and a pair exactly at the threshold is linked. Long texts count
+    whole, further columns play no part, and an empty table gives empty results.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 80) -> None:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be at least 1, and percent from 1 to 100")
-        self._docs, self._width, self._percent = docs, width, percent
+        self._docs, self._width, self._threshold = Addressed.of(docs), width, Threshold(percent)
 
     def groups(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
         The component's id is the smallest that links lead to. Pairs that are already known to be
-        connected are not compared, so a great many near copies of one text take linear time.
+        connected are not compared, so near copies of one text, or forms filled in from one
+        template, take about linear time however many they are.
         """
         return self._grouped_rows().select(
-            "row_key.doc_id",
+            "row.doc_id",
             F.col("size").alias("n_shingles"),
             F.col("leader.doc_id").alias("component_id"),
             "component_size",
@@ -68,8 +60,8 @@ class JaccardJoin:
 
     def survivors(self) -> DataFrame:
         """The row with the smallest id of each component, with all its columns."""
-        verdicts = self._grouped_rows().selectExpr("row_key", "row_key = leader AS kept")
-        return keep_rows(self._docs, verdicts)
+        followers = self._grouped_rows().filter("row != leader")
+        return self._docs.without(followers.select("row.*"))
 
     def links(self) -> DataFrame:
         """Every link between two classes: ``class_a``, ``class_b``, ``overlap`` and ``jaccard``.
@@ -77,7 +69,7 @@ class JaccardJoin:
         Unlike ``groups``, this grows with the square of the number of near copies of a text.
         """
         names = self._classes.select("node", F.col("first_row.doc_id").alias("class"))
-        named = lookup(lookup(self._all_links, _side(names, "a"), ["a"]), _side(names, "b"), ["b"])
+        named = lookup(lookup(self._all_links, side(names, "a"), ["a"]), side(names, "b"), ["b"])
         union = F.col("size_a") + F.col("size_b") - F.col("overlap")
         jaccard = (F.col("overlap") / union).alias("jaccard")
         return named.select("class_a", "class_b", "overlap", jaccard)
@@ -86,19 +78,24 @@ class JaccardJoin:
         """Each row's ``doc_id``, its ``class_id`` in ``links``, and ``n_links`` to other rows."""
         ends = self._all_links.select("a", "b")
         partners = ends.union(ends.select("b", "a")).toDF("node", "b")
-        sized = lookup(partners, _side(self._classes.select("node", "rows"), "b"), ["b"])
+        sized = lookup(partners, side(self._classes.select("node", "rows"), "b"), ["b"])
         linked = sized.groupBy("node").agg(F.sum("rows_b").alias("linked"))
         classes = lookup(self._classes.drop("size", "owner"), linked, ["node"])
         return lookup(self._rows, classes, ["digest"]).select(
-            "row_key.doc_id",
-            F.coalesce("first_row", "row_key")["doc_id"].alias("class_id"),
+            "row.doc_id",
+            F.coalesce("first_row", "row")["doc_id"].alias("class_id"),
             F.zeroifnull(F.col("rows") - 1 + F.zeroifnull("linked")).alias("n_links"),
         )
 
     @cached_property
+    def _measures(self) -> DataFrame:
+        share = min(1.0, _EXAMINED_ALLOWANCES * max(100 - self._threshold.percent, 1) / 100)
+        found = measure_sets(self._docs, self._width, share)
+        return stage(found.withColumn("serial", F.monotonically_increasing_id()), "sets")
+
+    @property
     def _rows(self) -> DataFrame:
-        summaries = set_summaries(self._docs, self._width)
-        return stage(summaries.withColumn("serial", F.monotonically_increasing_id()), "sets")
+        return self._measures.filter("summary IS NOT NULL").select("summary.*", "owner", "serial")
 
     @cached_property
     def _classes(self) -> DataFrame:
@@ -106,138 +103,34 @@ class JaccardJoin:
         equal_sets = self._rows.filter("size > 0").groupBy("digest", "owner", "size")
         classes = equal_sets.agg(
             F.min("serial").alias("node"),
-            F.min("row_key").alias("first_row"),
+            F.min("row").alias("first_row"),
             F.count("*").alias("rows"),
         )
         return stage(classes, "classes")
 
-    def _contenders(self) -> DataFrame:
-        """The sets of the classes that may share enough n-grams with others to have a link."""
-        share = min(1.0, _EXAMINED_ALLOWANCES * max(100 - self._percent, 1) / 100)
-        total_size = self._rows.agg(F.sum("size")).first()[0] or 0
-        private = private_counts(self._docs, self._width, share, total_size)
-        contenders = (
-            self._classes.join(private, "owner", "left")
-            .filter(self._covers(F.col("size") - F.zeroifnull("private")))
-            .select("node", F.col("first_row").alias("row_key"))
-        )
-        texts = pick_rows(self._docs, stage(contenders, "contenders"))
-        return stage(with_shingles(texts, self._width), "shingles")
-
     @cached_property
-    def _segments(self) -> DataFrame:
-        """Each set's sorted n-grams in each ``fragment``, and the ``rest`` from there to its end.
-
-        N-grams of a single set come first in the order. They overlap with nothing and are left out.
-        """
-        postings = self._contenders().select(
-            "node",
-            F.size("shingles").cast("long").alias("size"),
-            F.explode("shingles").alias("shingle"),
-        )
-        frequencies = postings.groupBy("shingle").count().filter("count > 1")
-        magnitude = F.shiftleft(F.length(F.bin("count")), _FRAGMENT_BITS)
-        fragment = magnitude + F.shiftright("shingle", 64 - _FRAGMENT_BITS)
-        fragments = frequencies.select("shingle", fragment.cast("int").alias("fragment"))
-        own = Window.partitionBy("node")
-        segments = (
-            lookup(postings, fragments, ["shingle"], "inner")
-            .groupBy("node", "size", "fragment")
-            .agg(F.sort_array(F.collect_list("shingle")).alias("segment"))
-            .withColumn("rest", F.sum(F.size("segment")).over(own.orderBy(F.desc("fragment"))))
-            .withColumn("shared", F.max("rest").over(own))
-        )
-        return stage(segments.filter(self._covers(F.col("shared"))).drop("shared"), "segments")
-
-    def _covers(self, overlap: Column) -> Column:
-        """Whether a set of ``size`` can be linked with any other by that much overlap."""
-        return 100 * overlap >= self._percent * F.col("size")
-
-    def _suffices(self, overlap: Column, size_a: str = "size_a", size_b: str = "size_b") -> Column:
-        """Whether that much overlap links two sets of the given sizes."""
-        return 100 * overlap >= self._percent * (F.col(size_a) + F.col(size_b) - overlap)
-
-    def _prefixes(self, segments: DataFrame) -> DataFrame:
-        """The n-grams that can be the first that a set has in common with a linked one.
-
-        ``rest`` counts the set's n-grams from that one on, which bounds the overlap.
-        """
-        spare = F.col("rest") - F.expr(f"(size * {self._percent} + 99) div 100")
-        prefix = F.slice("segment", 1, (spare + 1).cast("int"))
-        return (
-            segments.filter(spare >= 0)
-            .select("*", F.posexplode(prefix).alias("place", "shingle"))
-            .withColumn("rest", F.col("rest") - F.col("place"))
-            .drop("fragment", "segment", "place")
-        )
-
-    def _as_smaller(self, prefixes: DataFrame) -> DataFrame:
-        """The shorter prefixes that are enough for the smaller set of a pair."""
-        return prefixes.filter(self._suffices(F.col("rest"), "size", "size"))
-
-    def _reachable(self) -> Column:
-        return self._suffices(F.least("rest_a", "rest_b"))
-
-    def _counted(self, meetings: DataFrame) -> DataFrame:
-        """The links among sets that met at an n-gram: partial overlaps by fragment, then summed."""
-        pairs = meetings.filter(self._reachable()).select("a", "b").distinct()
-        segments = self._segments.drop("rest")
-        with_a = pairs.join(_side(segments, "a", "fragment"), "a")
-        both = lookup(with_a, _side(segments, "b", "fragment"), ["b", "fragment"], "inner")
-        partial = F.size(F.array_intersect("segment_a", "segment_b"))
-        totals = both.groupBy("a", "b", "size_a", "size_b").agg(F.sum(partial).alias("overlap"))
-        return stage(totals.filter(self._suffices(F.col("overlap"))), "links")
+    def _fragments(self) -> Fragments:
+        """The sets of the classes that may share enough n-grams with others to have a link."""
+        private = self._measures.filter("summary IS NULL").select("owner", "private")
+        may_link = self._threshold.covers(F.col("size") - F.zeroifnull("private"))
+        contenders = self._classes.join(private, "owner", "left").filter(may_link)
+        addresses = (f"first_row.{name}" for name in ADDRESS)
+        nodes = Verdicts.post(contenders.select(*addresses, "node"), F.col("node"))
+        sets = stage(chosen_sets(self._docs, nodes, self._width), "shingles")
+        return Fragments.of(sets, self._threshold)
 
     @cached_property
     def _all_links(self) -> DataFrame:
-        prefixes = self._prefixes(self._segments)
-        smaller = _side(self._as_smaller(prefixes), "a", "shingle")
-        meetings = smaller.join(_side(prefixes, "b", "shingle"), "shingle")
-        return self._counted(meetings.filter(_a_is_smaller()))
-
-    def _links_to_centres(self) -> DataFrame:
-        """The links of each set with the most central set at each n-gram of its prefix.
-
-        The set in which an n-gram comes earliest has the fewest rare n-grams. Among near copies
-        that is the original, which most of the others are linked with.
-        """
-        prefixes = self._prefixes(self._segments)
-        candidate = F.struct((F.col("rest") / F.col("size")).alias("early"), "node", "size", "rest")
-        centres = prefixes.groupBy("shingle").agg(F.max(candidate).alias("centre"))
-        centres = centres.select("shingle", "centre.*").drop("early")
-        meetings = lookup(
-            _side(prefixes, "a", "shingle"), _side(centres, "b", "shingle"), ["shingle"], "inner"
-        )
-        return self._counted(meetings.filter("a != b"))
-
-    def _links_between_stars(self, known: DataFrame) -> DataFrame:
-        """All links but those within a *star*: the sets ``known`` to be linked with one set."""
-        spokes = known.select(F.explode(F.array("a", "b")).alias("node"), "b")
-        spokes = lookup(spokes, known.groupBy("b").count(), ["b"], "inner")
-        stars = spokes.groupBy("node").agg(F.max(F.struct("count", "b"))["b"].alias("star"))
-        in_prefix = self._segments.filter(self._covers(F.col("rest")))
-        starred = lookup(in_prefix, stars, ["node"]).withColumn("star", F.coalesce("star", "node"))
-        prefixes = self._prefixes(starred)
-
-        smaller = _side(self._as_smaller(prefixes), "a", "shingle")
-        best_cases = smaller.groupBy("shingle", "star_a").agg(
-            F.min("size_a").alias("size_a"), F.max("rest_a").alias("rest_a")
-        )
-        # A set first meets other stars as wholes, so it never goes through its own star's members.
-        visits = _side(prefixes, "b", "shingle").join(best_cases, "shingle")
-        visits = visits.filter((F.col("star_a") != F.col("star_b")) & self._reachable())
-        meetings = visits.drop("size_a", "rest_a").join(smaller, ["shingle", "star_a"])
-        return self._counted(meetings.filter(_a_is_smaller()))
+        return PairSearch(self._fragments).all_links()
 
     @cached_property
     def _components(self) -> DataFrame:
-        """The classes that have a link, each with its ``component``."""
-        known = self._links_to_centres()
-        components = connected_components(known.union(self._links_between_stars(known)), stage)
+        """The classes that may have a link, each with its ``component``."""
+        components = PairSearch(self._fragments).components()
         return stage(self._classes.join(components, "node"), "components")
 
     def _grouped_rows(self) -> DataFrame:
-        """Every row with the key of its component's first row, its ``leader``."""
+        """Every ``row`` with its component's first row, its ``leader``."""
         totals = self._components.groupBy("component").agg(
             F.min("first_row").alias("leader"), F.sum("rows").alias("component_size")
         )
@@ -245,13 +138,8 @@ class JaccardJoin:
         copies = self._classes.filter("rows > 1").select("digest", "first_row", "rows")
         grouped = lookup(self._rows, linked.join(copies, "digest", "full"), ["digest"])
         return grouped.select(
-            "row_key",
+            "row",
             "size",
-            F.coalesce("leader", "first_row", "row_key").alias("leader"),
+            F.coalesce("leader", "first_row", "row").alias("leader"),
             F.coalesce("component_size", "rows", F.lit(1)).alias("component_size"),
         )
-
-
-def _a_is_smaller() -> Column:
-    same_size = F.col("size_a") == F.col("size_b")
-    return F.when(same_size, F.col("a") < F.col("b")).otherwise(F.col("size_a") < F.col("size_b"))

@@ -13,24 +13,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from markledger.llm.arrays import Ragged, Words, offsets_of
+from markledger.llm.addresses import ADDRESS, Addressed, Verdicts
+from markledger.llm.arrays import Ragged, Words, differs_from_last, offsets_of
 from markledger.llm.documents import row_key, whole_text
 from markledger.llm.workers import Columns, map_slabs
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The owner of an n-gram that is already known to be in more than one set.
 _SEVERAL = 0
-_NGRAMS_PER_RANGE = 1_000_000
+# Stored text takes at least some three bytes for each distinct n-gram.
+_FILE_BYTES_PER_RANGE = 3_000_000
 _FEWEST_RANGES = 512
 
 
-def _differs_from_last(values: np.ndarray) -> np.ndarray:
-    differs = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=differs[1:])
-    return differs
-
-
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """Each text's distinct n-grams of ``width`` words as sorted hashes.
 
@@ -58,7 +55,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     bags = Ragged(hashes[starts].view(np.int64), offsets)
     for bag in bags.sequences():
         bag.sort()
-    is_new = _differs_from_last(bags.values)
+    is_new = differs_from_last(bags.values)
     is_new[offsets[:-1][counts > 0]] = True
     return bags.where(is_new)
 
@@ -69,71 +66,93 @@ def _digests(sets: Ragged) -> tuple[list[bytes], np.ndarray]:
     return digests, np.frombuffer(b"".join(digests), "<i8")[::2].copy()
 
 
-def set_summaries(docs: DataFrame, width: int) -> DataFrame:
-    """For each row its ``row_key``, and its set's ``digest``, short ``owner`` name and ``size``."""
-
-    def summarize(slab: pa.RecordBatch) -> Columns:
-        sets = shingle_sets(slab["text"], width)
-        digest, owner = _digests(sets)
-        return {"row_key": slab["row_key"], "digest": digest, "owner": owner, "size": sets.lengths}
-
-    rows = docs.select(row_key(), whole_text())
-    key_type = rows.schema["row_key"].dataType.simpleString()
-    return map_slabs(rows, summarize, f"row_key {key_type}, digest binary, owner long, size long")
-
-
-def with_shingles(texts: DataFrame, width: int) -> DataFrame:
-    """``node`` and its set as ``shingles``, for rows of ``node`` and ``text``."""
+def chosen_sets(docs: Addressed, nodes: Verdicts, width: int) -> DataFrame:
+    """``node`` and its set as ``shingles``, for the rows to which ``nodes`` gives a number."""
 
     def shingle(slab: pa.RecordBatch) -> Columns:
-        return {"node": slab["node"], "shingles": shingle_sets(slab["text"], width).to_lists()}
+        node = nodes.fetch(slab["block"], slab["place"])
+        sets = shingle_sets(slab["text"].filter(node.is_valid()), width)
+        return {"node": node.drop_null(), "shingles": sets.to_lists()}
 
-    return map_slabs(texts.select("node", "text"), shingle, "node long, shingles array<long>")
+    return map_slabs(docs.select(whole_text()), shingle, "node long, shingles array<long>")
 
 
 def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, each with its only owner or else ``_SEVERAL``."""
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
-    first = np.flatnonzero(_differs_from_last(keys))
+    first = np.flatnonzero(differs_from_last(keys))
     alone = np.minimum.reduceat(owners, first) == np.maximum.reduceat(owners, first)
     return keys[first], np.where(alone, owners[first], _SEVERAL)
 
 
-def private_counts(docs: DataFrame, width: int, share: float, total_size: int) -> DataFrame:
-    """For each ``owner``, a number of n-grams that are proven to be in no other set: ``private``.
+def _parcels(sets: Ragged, owners: np.ndarray, ranges: int, share: float) -> pa.Table:
+    """What a slab has in each ``range``: every n-gram once, however many of its texts have it.
 
-    The lowest ``share`` of the hash space is cut into ranges of about a million n-grams, and
-    every text sends each range its part, packed. A slab sends an n-gram once however many of its
-    texts have it. Within a range 32 bits stand for an n-gram; a clash only makes a count smaller.
+    Within a range 32 bits stand for an n-gram. A clash only makes a count of private ones smaller.
     """
-    ranges = max(_FEWEST_RANGES, math.ceil(total_size * share / _NGRAMS_PER_RANGE))
+    hashes, half = sets.values.view(np.uint64), np.uint64(32)
     step = np.uint64(math.ceil(2**32 * share / ranges))
-    half = np.uint64(32)
-
-    def pack(slab: pa.RecordBatch) -> Columns:
-        sets = shingle_sets(slab["text"], width)
-        hashes = sets.values.view(np.uint64)
-        keys = ((hashes >> half) // step) << half | hashes.astype(np.uint32)
-        examined = keys >> half < ranges
-        keys, owners = _sole_owners(keys[examined], _digests(sets)[1][sets.owners()[examined]])
-        first = np.flatnonzero(_differs_from_last(keys >> half))
-        offsets = np.append(first, len(keys))
-        return {
+    keys = ((hashes >> half) // step) << half | hashes.astype(np.uint32)
+    examined = keys >> half < ranges
+    keys, owners = _sole_owners(keys[examined], owners[sets.owners()[examined]])
+    first = np.flatnonzero(differs_from_last(keys >> half))
+    offsets = np.append(first, len(keys))
+    return pa.table(
+        {
             "range": (keys[first] >> half).astype(np.int64),
             "tails": Ragged(keys.astype(np.uint32), offsets).to_binary(),
             "owners": Ragged(owners, offsets).to_binary(),
         }
+    )
+
+
+def _count_private(arrivals: pa.Table) -> pa.Table:
+    """Count each owner's private n-grams in the parcels of one range, and pass summaries on."""
+    parcels = arrivals.filter(arrivals["summary"].is_null())
+    tails, owners = (
+        Ragged.of_bytes(parcels[name].combine_chunks()).values.view(kind)
+        for name, kind in (("tails", np.uint32), ("owners", np.int64))
+    )
+    owners = _sole_owners(tails, owners)[1]
+    owner, private = np.unique(owners[owners != _SEVERAL], return_counts=True)
+    summaries = arrivals.select(["owner", "summary"]).drop_null()
+    counts = pa.table({"owner": owner, "private": private})
+    return pa.concat_tables([counts, summaries], promote_options="default").combine_chunks()
+
+
+def measure_sets(docs: Addressed, width: int, share: float) -> DataFrame:
+    """Two kinds of rows from one pass over the texts, each with a set's short name, its ``owner``.
+
+    Every input row has a ``summary``: the set's ``digest`` and ``size``, and as ``row`` a key that
+    sorts by id and ends in the address. Rows without a summary say how many n-grams of a set are
+    proven to be in no other: ``private``. For that, the lowest ``share`` of the hash space is cut
+    into ranges of under a million n-grams, and every slab sends each range its part, packed.
+    """
+    ranges = max(_FEWEST_RANGES, math.ceil(docs.file_bytes() * share / _FILE_BYTES_PER_RANGE))
 
-    def count(parcels: pa.Table) -> pa.Table:
-        tails, owners = (
-            Ragged.of_bytes(parcels[name].combine_chunks()).values.view(kind)
-            for name, kind in (("tails", np.uint32), ("owners", np.int64))
-        )
-        owners = _sole_owners(tails, owners)[1]
-        owner, private = np.unique(owners[owners != _SEVERAL], return_counts=True)
-        return pa.table({"owner": owner, "private": private})
-
-    parcels = map_slabs(docs.select(whole_text()), pack, "range long, tails binary, owners binary")
-    counts = parcels.groupBy("range").applyInArrow(count, "owner long, private long")
-    return counts.groupBy("owner").sum("private").toDF("owner", "private")
+    def measure(slab: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(slab["text"], width)
+        digests, owners = _digests(sets)
+        facts = {"row": slab["row"], "digest": pa.array(digests), "size": pa.array(sets.lengths)}
+        block, place = (slab["row"].field(name).to_numpy() for name in ADDRESS)
+        summaries = {
+            "range": (block ^ place) % ranges,
+            "owner": owners,
+            "summary": pa.StructArray.from_arrays(list(facts.values()), list(facts)),
+        }
+        parts = [_parcels(sets, owners, ranges, share), pa.table(summaries)]
+        sent = pa.concat_tables(parts, promote_options="default")
+        return {name: sent[name].combine_chunks() for name in sent.column_names}
+
+    keyed = docs.select(row_key(), whole_text())
+    rows = keyed.select(F.struct("row_key.*", *ADDRESS).alias("row"), "text")
+    summary = f"struct<row {rows.schema['row'].dataType.simpleString()}, digest binary, size long>"
+    sent = f"range long, tails binary, owners binary, owner long, summary {summary}"
+    return (
+        map_slabs(rows, measure, sent)
+        .groupBy("range")
+        .applyInArrow(_count_private, f"owner long, private long, summary {summary}")
+        .groupBy("owner", "summary")
+        .agg(F.sum("private").alias("private"))
+    )

@@ -3,8 +3,11 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from markledger.llm import signatures
+from markledger.llm.fragments import Fragments
 from markledger.llm.jaccard import JaccardJoin
 from markledger.llm.queries import near_duplicate_groups
 from tests.llm.support import bag, corpus, edited, fold, prose, words_of
@@ -94,24 +97,46 @@ def test_many_near_copies_and_a_common_template_are_not_compared_pairwise(spark,
     original, template = prose("original", 200), prose("template", 85)
     near_copies = [(n, edited(original, [n % 200], n)) for n in range(1500)]
     filled_in = [(n, f"{template} {prose(n, 15)}") for n in range(1500, 3000)]
-    meetings, count_overlaps = [], JaccardJoin._counted
+    meetings, to_pairs = [], signatures._distinct_pairs
 
-    def spy(join, met):
-        meetings.append(met.count())
-        return count_overlaps(join, met)
+    def spy(met):
+        meetings.append(met.dropna().count())
+        return to_pairs(met)
 
-    monkeypatch.setattr(JaccardJoin, "_counted", spy)
+    monkeypatch.setattr(signatures, "_distinct_pairs", spy)
     groups = JaccardJoin(corpus(spark, near_copies + filled_in)).groups()
     assert bag(groups, "component_size") == {(1500,): 1500, (1,): 1500}
     assert sum(meetings) < 50 * 3000
 
 
+def test_forms_filled_in_from_one_template_take_nearly_linear_work(spark, monkeypatch):
+    counted, count_overlaps = [], Fragments.links
+
+    def spy(fragments, pairs):
+        counted[-1] += pairs.count()
+        return count_overlaps(fragments, pairs)
+
+    monkeypatch.setattr(Fragments, "links", spy)
+    words = prose("form", 200).split(" ")
+    words[10:200:24] = [f"slot{slot}={{}}" for slot in range(8)]
+    for n_forms in (700, 1400):
+        values = np.random.default_rng(7).integers(10, size=(n_forms, 8))
+        counted.append(0)
+        forms = corpus(spark, enumerate(" ".join(words).format(*own) for own in values))
+        # Each slot is in 5 of 196 n-grams, so two forms are linked if at most four slots differ.
+        linked = np.argwhere((values[:, None] != values).sum(axis=2) <= 4).tolist()
+        members = components_of(range(n_forms), linked)
+        expected = ((n, 196, min(members[n]), len(members[n])) for n in range(n_forms))
+        assert bag(JaccardJoin(forms).groups()) == bag(expected)
+    assert counted[1] <= 2.5 * counted[0] and counted[1] < 30 * 1400
+
+
 def test_repeated_rows_and_null_ids_among_near_copies(spark):
     text = prose("text", 104)
     join = JaccardJoin(corpus(spark, [(7, text)] * 3 + [(None, edited(text, [50]))] * 2))
     assert bag(join.groups()) == {(7, 100, 7, 5): 3, (None, 100, 7, 5): 2}
     assert bag(join.links(), "overlap", "jaccard") == bag([(95, 95 / 105)])
-    assert join._segments.selectExpr("sum(size(segment))").first()[0] == 2 * 95
+    assert bag(join._fragments.ordered_atoms(), "weight") == {(95,): 2}
 
 
 def test_odd_rows(odd_docs):
