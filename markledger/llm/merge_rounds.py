@@ -1,17 +1,22 @@
-"""Byte-pair merges for many words at once, as rounds of array operations."""
+"""Byte-pair merges for many words at once, as rounds of array operations.
+
+A word takes about as many rounds as it has symbols, so long words are cut into blocks, which are
+merged like words. Such a cut is then proven or mended. The proof rests on this: a row of symbols
+is a word's true result exactly if each two neighbours, merged anew from their parts, come out
+unchanged. For the first merge to cross any boundary would also happen between those two alone.
+"""
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
 
-from markledger.llm.arrays import Ragged, offsets_of
+from markledger.llm.arrays import Ragged, differs_from_last, every_other, offsets_of, spanned
 
-# A word of n symbols takes up to n rounds of n steps each. Longer ones are merged from a queue.
-LONGEST_IN_ROUNDS = 256
+# The length of the longest piece in the usual models, which lets runs of one symbol line up.
+BLOCK_SYMBOLS = 16
 
 _NONE = -1
 
@@ -20,9 +25,8 @@ class MergeTable:
     """Which symbol each pair of symbols becomes. Products of lower rank are formed first."""
 
     def __init__(self, products: Mapping[tuple[int, int], int], ranks: np.ndarray) -> None:
-        self.by_pair = products
         # Both arrays end in an entry for "no merge", which the index -1 finds.
-        self.ranks = np.append(ranks, len(ranks)).astype(np.int64)
+        self.ranks = np.append(ranks, np.iinfo(np.int32).max).astype(np.int32)
         self._products = np.array([*products.values(), _NONE], np.int32)
         self._pairs = pd.Index([left << 32 | right for left, right in products], dtype=np.int64)
 
@@ -30,70 +34,112 @@ class MergeTable:
         return self._products[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
 
+def _due_together(
+    at: np.ndarray, symbols: np.ndarray, product: np.ndarray, words: np.ndarray, table: MergeTable
+) -> np.ndarray:
+    """Of all places ``at`` which a word has its best pair, those that merge one after the other.
+
+    Leftmost first, that is every one which does not overlap the last, up to the first merge that
+    makes an equally good pair with a neighbour. ``words`` are the offsets of the words.
+    """
+    at = at[every_other(np.diff(at, prepend=-2) == 1)]
+    word = np.searchsorted(words, at, side="right") - 1
+    merged, rank = product[at], table.ranks[product[at]]
+    left = np.where(np.diff(at, prepend=-3) == 2, np.roll(merged, 1), symbols[at - 1])
+    right = symbols.take(at + 2, mode="clip")
+    interrupts = (at > words[word]) & (table.ranks[table.products(left, merged)] <= rank)
+    interrupts |= (at + 2 < words[word + 1]) & (table.ranks[table.products(merged, right)] <= rank)
+    earlier = np.cumsum(interrupts) - interrupts
+    return at[earlier == np.maximum.accumulate(np.where(differs_from_last(word), earlier, 0))]
+
+
 def _merge_in_rounds(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> np.ndarray:
     """Each final symbol at the place of its first part, and ``_NONE`` at all other places.
 
-    A round finds every word's best pair, the leftmost among equals, and merges all of those
-    together. Merged-away symbols and finished words then leave the arrays.
+    A round finds the lowest rank in every word, and does the leftmost merges of that rank in all
+    words together. Merged-away symbols and finished words then leave the arrays.
     """
     final = np.full(len(symbols), _NONE, np.int32)
-    origin = np.arange(len(symbols), dtype=np.int32)
+    symbols, origin = symbols.copy(), np.arange(len(symbols), dtype=np.int32)
     product = table.products(symbols, np.roll(symbols, -1))
     product[np.cumsum(lengths) - 1] = _NONE
-    priority = table.ranks << 32
     while len(lengths):
-        first = offsets_of(lengths)[:-1]
-        best = np.minimum.reduceat(priority[product] | np.arange(len(symbols)), first) & 0xFFFFFFFF
-        merging = product[best] != _NONE
-        stays = np.repeat(merging, lengths)
+        words, rank = offsets_of(lengths), table.ranks[product]
+        best = np.minimum.reduceat(rank, words[:-1])
+        merging = best != table.ranks[_NONE]
+        word_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        at = np.flatnonzero(rank == np.where(merging, best, _NONE)[word_of])
+        stays = merging[word_of]
         finished = np.flatnonzero(~stays)
         final[origin[finished]] = symbols[finished]
 
-        at, first, lengths = best[merging], first[merging], lengths[merging]
+        tied = np.bincount(word_of[at])[word_of[at]] > 1
+        at = np.concatenate([at[~tied], _due_together(at[tied], symbols, product, words, table)])
+        word = word_of[at]
         symbols[at], product[at], stays[at + 1] = product[at], _NONE, False
-        before, inner = at[at > first] - 1, at[at + 2 < first + lengths]
+        before, inner = at[at > words[word]] - 1, at[at + 2 < words[word + 1]]
         product[before] = table.products(symbols[before], symbols[before + 1])
         product[inner] = table.products(symbols[inner], symbols[inner + 2])
 
         left = np.flatnonzero(stays)
-        symbols, product, origin, lengths = symbols[left], product[left], origin[left], lengths - 1
+        symbols, product, origin = symbols[left], product[left], origin[left]
+        lengths = (lengths - np.bincount(word, minlength=len(lengths)))[merging]
     return final
 
 
-def _merge_from_queue(word: list[int], table: MergeTable) -> list[int]:
-    """The same merges in the same order for one long word, in n log n steps."""
-    end = len(word)
-    word = [*word, _NONE]
-    after, before = list(range(1, end + 2)), [end, *range(end)]
-    queue: list[tuple[int, int, int]] = []
-
-    def product_at(at: int) -> int | None:
-        return table.by_pair.get((word[at], word[after[at]])) if at < end else None
-
-    def offer(at: int) -> None:
-        if (product := product_at(at)) is not None:
-            heapq.heappush(queue, (table.ranks.item(product), at, product))
-
-    for at in range(end):
-        offer(at)
-    while queue:
-        _, at, product = heapq.heappop(queue)
-        if product_at(at) == product:
-            word[at], word[after[at]] = product, _NONE
-            after[at] = after[after[at]]
-            before[after[at]] = at
-            offer(before[at])
-            offer(at)
-    return word[:end]
+def _merge_distinct(parts: Ragged, table: MergeTable) -> np.ndarray:
+    """As ``_merge_in_rounds``, but parts that are equal are merged once."""
+    numbered = parts.to_binary().dictionary_encode()
+    distinct = Ragged.of_bytes(numbered.dictionary)
+    offsets = distinct.offsets // parts.values.itemsize
+    final = _merge_in_rounds(distinct.values.view(parts.values.dtype), np.diff(offsets), table)
+    in_turn = Ragged(numbered.indices.to_numpy(), np.array([0, len(numbered)]))
+    return in_turn.spell(Ragged(final, offsets)).values.copy()
+
+
+class _Draft:
+    """The result for some words, which is right except perhaps at some cuts within them."""
+
+    def __init__(self, words: Ragged, cuts: np.ndarray, table: MergeTable) -> None:
+        self._words, self._table = words, table
+        blocks = np.sort(np.concatenate([words.offsets, cuts]), kind="stable")
+        self.final = _merge_distinct(Ragged(words.values, blocks), table)
+
+    def wrong(self, cuts: np.ndarray) -> np.ndarray:
+        """The cuts whose two neighbours do not come out unchanged when merged anew."""
+        starts, ends = self._around(cuts, 1)
+        merged = self._merge_anew(starts, ends)
+        return cuts[merged[offsets_of(ends - starts)[:-1] + cuts - starts] == _NONE]
+
+    def mend(self, cuts: np.ndarray, reach: int) -> np.ndarray:
+        """Merge ``reach`` symbols on both sides of each cut anew, and return the cuts that leaves."""
+        starts, ends = self._around(cuts, reach)
+        apart = np.append(True, starts[1:] >= ends[:-1])
+        starts, ends = starts[apart], ends[np.roll(apart, -1)]
+        edges = np.union1d(starts, ends)
+        edges = edges[self._words.offsets[np.searchsorted(self._words.offsets, edges)] != edges]
+        earlier = self._around(edges, 1)
+        self.final[spanned(starts, ends - starts)] = self._merge_anew(starts, ends)
+        return edges[np.any(np.not_equal(earlier, self._around(edges, 1)), axis=0)]
+
+    def _around(self, cuts: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """The spans of ``reach`` final symbols before and after each cut, within its word."""
+        places = np.flatnonzero(np.append(self.final != _NONE, True))
+        at, word = np.searchsorted(places, cuts), np.searchsorted(self._words.offsets, cuts)
+        starts, ends = (places.take(at + step, mode="clip") for step in (-reach, reach))
+        offsets = self._words.offsets
+        return np.maximum(starts, offsets[word - 1]), np.minimum(ends, offsets[word])
+
+    def _merge_anew(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        symbols = self._words.values[spanned(starts, ends - starts)]
+        return _merge_distinct(Ragged(symbols, offsets_of(ends - starts)), self._table)
 
 
 def merge_words(words: Ragged, table: MergeTable) -> Ragged:
     """Merge within each word, none of which may be empty, until no pair of ``table`` is left."""
-    short = words.lengths <= LONGEST_IN_ROUNDS
-    in_short = np.repeat(short, words.lengths)
-    final = np.empty(len(words.values), np.int32)
-    final[in_short] = _merge_in_rounds(words.values[in_short], words.lengths[short], table)
-    for word in np.flatnonzero(~short):
-        span = slice(*words.offsets[word : word + 2])
-        final[span] = _merge_from_queue(words.values[span].tolist(), table)
-    return Ragged(final, words.offsets).where(final != _NONE)
+    inner = (words.lengths - 1) // BLOCK_SYMBOLS
+    cuts = np.repeat(words.offsets[:-1], inner) + spanned(np.ones_like(inner), inner) * BLOCK_SYMBOLS
+    draft, reach = _Draft(words, cuts, table), 1
+    while len(cuts) and len(cuts := draft.wrong(cuts)):
+        cuts, reach = draft.mend(cuts, reach), 2 * reach
+    return Ragged(draft.final, words.offsets).where(draft.final != _NONE)

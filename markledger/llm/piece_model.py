@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from markledger.llm.arrays import Ragged
+from markledger.llm.arrays import Ragged, differs_from_last, starts_character
 from markledger.llm.merge_rounds import MergeTable
 
 # What pieces have in place of a space.
@@ -91,6 +91,13 @@ class PieceModel:
         for text in filter(lambda text: len(text) == 1, ids):
             self.character_ids[ord(text)] = ids[text]
 
+        # Whether any piece has these two bytes side by side. Within a character they always belong so.
+        self.joins = np.zeros((256, 256), bool)
+        self.joins[:, ~starts_character(np.arange(256))] = True
+        spelled = Ragged.of_bytes(pa.array(list(ids)))
+        inner = np.flatnonzero(~differs_from_last(spelled.owners()))
+        self.joins[spelled.values[inner - 1], spelled.values[inner]] = True
+
         scores = np.array([struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces])
         self.merges = MergeTable(_products(ids), ranks=np.unique(-scores, return_inverse=True)[1])
 

@@ -1,7 +1,7 @@
 """SentencePiece BPE encoding and decoding of a corpus, with the library's results but without it.
 
-No piece reaches across the start of a word, so a task merges only the distinct words of a slab
-and spells the texts out from those.
+Texts are cut into words wherever no piece could span the two bytes, as before a space or a digit.
+A task merges only the distinct words of a slab, and spells the texts out from those.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markledger.llm.arrays import Ragged, Words, follows, starts_character
+from markledger.llm.arrays import Ragged, Words, starts_character
 from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.merge_rounds import merge_words
 from markledger.llm.piece_model import SPACE_MARK, PieceModel
@@ -41,8 +41,8 @@ def encode_texts(texts: pa.Array, model: PieceModel) -> Ragged:
     if model.dummy_prefix:
         texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
     raw = Ragged.of_bytes(texts)
-    spaces = raw.values == ord(" ")
-    words = Words.cut_at(raw, follows(spaces, ~spaces))
+    neighbours = np.roll(raw.values, 1).astype(np.uint16) << 8 | raw.values
+    words = Words.cut_at(raw, ~model.joins.take(neighbours))
     symbols = _first_symbols(Ragged.of_bytes(words.vocabulary), model)
     return words.texts.spell(merge_words(symbols, model.merges))
 

@@ -2,15 +2,18 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from markledger.llm import merge_rounds
 from markledger.llm.arrays import Ragged
-from markledger.llm.merge_rounds import LONGEST_IN_ROUNDS
+from markledger.llm.merge_rounds import MergeTable, merge_words
 from markledger.llm.piece_model import PieceModel
 from markledger.llm.queries import PIECE_MODEL, piece_round_trip
 from markledger.llm.sentence_pieces import (
@@ -62,15 +65,45 @@ def test_any_texts_encode_as_in_the_library(model, library, texts):
     assert encoded(texts, model) == [library.encode(text) for text in texts]
 
 
-def test_runs_and_long_words_encode_alike_on_both_sides_of_the_queue_limit(model, library):
+def test_runs_and_long_words_encode_as_in_the_library(model, library):
     draw = random.Random(5)
-    sizes = [*range(40), *range(LONGEST_IN_ROUNDS - 3, LONGEST_IN_ROUNDS + 3), 30_001]
+    sizes = [*range(40), *range(253, 259), 30_001]
     alphabets = (" ", "a", "=", "ACGT", "etaoinsh", "-=*語😀")
     texts = ["".join(draw.choices(letters, k=size)) for letters in alphabets for size in sizes]
     texts += [" " * size + "the" for size in sizes]
     assert encoded(texts, model) == [library.encode(text) for text in texts]
 
 
+def test_texts_without_spaces_take_few_rounds_however_long(model, library, sample_texts, monkeypatch):
+    rounds, choose = [], merge_rounds._due_together
+    monkeypatch.setattr(merge_rounds, "_due_together", lambda *args: rounds.append(1) or choose(*args))
+    letters = "".join(filter(str.isalpha, "".join(sample_texts.values())))[:200_000]
+    texts = [letters, *(f"x{part * 20_000}y" for part in ("a", "he", "abc", "=-", "-", " ", "thing"))]
+    assert encoded(texts, model) == [library.encode(text) for text in texts]
+    assert len(rounds) < 1000
+
+
+def test_any_table_merges_as_one_pair_at_a_time_does(monkeypatch):
+    monkeypatch.setattr(merge_rounds, "BLOCK_SYMBOLS", 3)
+    draw = random.Random(7)
+    for _ in range(150):
+        longer = ["".join(letters) for n in (2, 3, 4) for letters in product("ab", repeat=n)]
+        pieces = ["a", "b", *draw.sample(longer, draw.randint(4, 24))]
+        ranks = [draw.randrange(draw.choice([2, 30])) for _ in pieces]
+        products = {
+            (a, b): pieces.index(pieces[a] + pieces[b])
+            for a, b in product(range(len(pieces)), repeat=2)
+            if pieces[a] + pieces[b] in pieces
+        }
+        words = [draw.choices([0, 1], k=draw.randint(1, 9)) * draw.randint(1, 6) for _ in range(8)]
+        merged = merge_words(Ragged.of_lists(pa.array(words)), MergeTable(products, np.array(ranks)))
+        for word in words:
+            while due := [(ranks[products[p]], n, p) for n, p in enumerate(pairwise(word)) if p in products]:
+                _, at, pair = min(due)
+                word[at : at + 2] = [products[pair]]
+        assert merged.to_lists().to_pylist() == words
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(IDS), min_size=1))
 def test_any_ids_decode_as_in_the_library(model, library, sequences):
