@@ -24,6 +24,8 @@ TextFunction = Callable[[Column], Column]
 _ENTRY = ("digest", "witness")
 _FIRST_LANE_BITS = 8
 _LEADING_BITS = 56
+# Copies are compared in lots of about 2 ** 5.
+_LOT_BITS = 5
 
 
 class DigestMismatch(RuntimeError):
@@ -81,12 +83,27 @@ def merge_runs(entries: DataFrame, levels_per_round: int) -> DataFrame:
 
 
 def confirm_groups(docs: DataFrame, report: DataFrame, normalize: TextFunction) -> None:
-    """Compare the texts of every group of copies byte for byte, and raise if any two differ."""
-    members = report.filter("group_size > 1").select("row_key", "group_id").distinct()
-    texts = pick_rows(docs, members).select("group_id", normalize(F.col("text")).alias("text"))
-    groups = texts.groupBy("group_id").agg((F.min("text") != F.max("text")).alias("mixed"))
-    if mixed := groups.filter("mixed").count():
-        raise DigestMismatch(f"{mixed} groups hold different texts; did the input change?")
+    """Compare the texts of every group of copies byte for byte, and raise if any two differ.
+
+    A group is dealt into lots of a few dozen texts. Each lot is compared within itself and sends
+    one text on to the next level, so no task meets more of a large group than of a small one.
+    """
+    members = report.filter("group_size > 1").select("row_key", "group_id", "group_size").distinct()
+    largest = members.agg(F.max("group_size")).first()[0] or 1
+    texts = pick_rows(docs, members).select(
+        "group_id",
+        F.pmod(F.xxhash64("row_key"), "group_size").alias("lot"),
+        (F.col("group_size") - 1).alias("last_lot"),
+        normalize(F.col("text")).alias("text"),
+        F.lit(False).alias("mixed"),
+    )
+    fused = [F.shiftright(name, _LOT_BITS).alias(name) for name in ("lot", "last_lot")]
+    mixed = (F.bool_or("mixed") | (F.min("text") != F.max("text"))).alias("mixed")
+    for _ in range(0, (largest - 1).bit_length(), _LOT_BITS):
+        lots = texts.groupBy("group_id", *fused).agg(F.min("text").alias("text"), mixed)
+        texts = lots.filter("mixed OR last_lot > 0")
+    if groups := texts.filter("mixed").count():
+        raise DigestMismatch(f"{groups} groups hold different texts; did the input change?")
 
 
 def exact_duplicates(

@@ -57,6 +57,14 @@ def test_a_group_of_different_texts_is_refused(spark):
         confirm_groups(docs, forged, ascii_lower)
 
 
+def test_copies_in_different_lots_are_compared_too(spark):
+    docs = corpus(spark, [(1, "one"), (2, "two")])
+    forged = docs.select(row_key(), F.lit(20_000).alias("group_size"), F.lit(0).alias("group_id"))
+    with pytest.raises(DigestMismatch):
+        confirm_groups(docs, forged, ascii_lower)
+    confirm_groups(docs, forged, F.length)
+
+
 def test_odd_rows(odd_docs):
     report = exact_duplicates(odd_docs, keep_largest=True)
     assert bag(report.filter("group_size > 1"), *REPORT) == bag(
