@@ -45,6 +45,9 @@ LICENSE_NAMES = (
 
 # Standard wording of common licences, each with fewer edits than would turn it into another.
 SHORT_NOTICES = (
+    Notice("gpl", "gnu general public licence", 2),
+    Notice("apache", "apache licence", 2),
+    Notice("mit", "mit licence"),
     Notice("gpl", "the gnu general public license", 3),
     Notice("lgpl", "gnu lesser general public license", 3),
     Notice("agpl", "gnu affero general public license", 3),
@@ -61,7 +64,7 @@ SHORT_NOTICES = (
     Notice("cc-by-sa", "cc by sa"),
     Notice("cc-by-sa", "attribution sharealike", 2),
     Notice("public-domain", "released into the public domain", 3),
-    Notice("all-rights-reserved", "all rights reserved", 2),
+    Notice("all-rights-reserved", "all rights reserved", 1),
 )
 
 SCAN_SCHEMA = """

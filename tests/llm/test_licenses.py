@@ -74,7 +74,8 @@ def test_names_count_only_as_whole_consecutive_words(text):
 
 def test_a_misspelt_notice_is_found_with_its_span_and_edits():
     text = "Voilà: see THE GNU Genral  Public Licence, v3."
-    ((label, _, edits, word, start, end),) = FINDER.scan(text)[1]
+    (label, _, edits, word, start, end), name_alone = FINDER.scan(text)[1]
+    assert name_alone[:4] == ("gpl", "gnu general public licence", 1, 3)
     assert (label, edits, word, text[start:end]) == ("gpl", 2, 2, "THE GNU Genral  Public Licence")
 
 
@@ -83,6 +84,10 @@ def test_a_misspelt_notice_is_found_with_its_span_and_edits():
     [
         ("Released under the ISC License.", set()),
         ("the GNU Lesser General Public License", {"lgpl"}),
+        ("Apache Licence 2.0", {"apache"}),
+        ("MIT Licence", {"mit"}),
+        ("GNU General Public Licence v3", {"gpl"}),
+        ("All flights reserved, my licence lost", set()),
         ("Licensed under CC BY-NC 4.0.", {"cc-by", "cc-by-nc"}),
     ],
 )

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import math
+import struct
 import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from markledger.llm.queries import shard_manifest
 from markledger.llm.sharding import assign_shards, rendezvous_shard, write_shards
-from tests.llm.support import ODD_ROWS, bag, physical_plan
+from tests.llm.support import ODD_ROWS, bag, corpus, physical_plan
 
 
 def sizes_and_checksums(rows):
@@ -22,6 +25,23 @@ def assert_gapless(manifest):
     assert sorted((row.shard, row.slot) for row in manifest) == sorted(expected)
 
 
+def winning_shard(key, weights):
+    def score(shard):
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", key), seed=42)
+        drawn = xxhash.xxh64_intdigest(struct.pack("<i", shard), seed=seed)
+        return -weights[shard] / math.log(((drawn >> 12) + 0.5) / 2**52)
+
+    return max(weights, key=score)
+
+
+def test_every_key_goes_to_the_shard_that_scores_it_highest(spark):
+    keys, weights = [*range(-200, 200), 2**63 - 1], {3: 0.5, 7: 1, 8: 4, 20: 2.5}
+    manifest = assign_shards(corpus(spark, [(key, "") for key in keys]), 40, weights)
+    equal = dict.fromkeys(range(40), 1)
+    expected = ((key, winning_shard(key, equal), winning_shard(key, weights)) for key in keys)
+    assert bag(manifest, "doc_id", "shard", "next_shard") == bag(expected)
+
+
 def test_the_manifest_of_the_sample(spark, sample_dir, sample_texts, set_conf):
     query = shard_manifest(spark, sample_dir)
     assert "Python" not in physical_plan(query)
