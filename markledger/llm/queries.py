@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markledger.llm import byte_pairs
 from markledger.llm.exact_dedup import exact_duplicates
 from markledger.llm.jaccard import JaccardJoin
+from markledger.llm.lexical_search import search
 from markledger.llm.licenses import LICENSE_NAMES, scan_licenses
 from markledger.llm.packing import place_pieces, token_pieces
 from markledger.llm.quality import assess_quality
@@ -28,6 +30,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+MATCHES_PER_ITEM = 50
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,3 +183,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "spans",
         "text",
     )
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
+    docs, tokenizer = read_documents(spark, data_dir), _tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    return byte_pairs.encode_documents(docs, tokenizer, packed=True, with_decoded=True).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by BM25, where contamination would show."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return search(read_documents(spark, data_dir), items, MATCHES_PER_ITEM)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from markledger.llm import queries
+from markledger.llm.conversations import ConversationRepair
 from tests.llm.support import bag, corpus, edited, prose
 
 
@@ -48,9 +49,16 @@ def data_dir(spark, tmp_path_factory):
     docs.write.parquet(f"{folder}/documents.parquet")
     pages = docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html")
     pages.write.parquet(f"{folder}/pages.parquet")
+    items = docs.filter("doc_id < 9").selectExpr("doc_id AS item_id", "text")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
+def repaired_conversations(spark, data_dir):
+    columns = ("doc_id % 7 % 5 AS conv_id", "doc_id AS turn", "'user' AS role", "text || '.' AS text")
+    return ConversationRepair(queries.read_documents(spark, data_dir).selectExpr(*columns)).report()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -61,6 +69,8 @@ def data_dir(spark, tmp_path_factory):
         queries.archive_round_trip,
         queries.packed_pieces,
         queries.repeated_passages,
+        queries.benchmark_matches,
+        repaired_conversations,
     ],
 )
 def test_operators_that_shuffle_give_the_same_rows_after_losses(spark, data_dir, query):
