@@ -39,9 +39,12 @@ def jaccard_join(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep every document, blot out its secrets, and recount ``n_chars`` where that shows."""
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
+    """Keep every document, blot out its secrets, and recount ``n_chars`` where that shows.
+
+    A column of that name which does not hold whole numbers is someone else's, and is left alone.
+    """
+    redacted, kind = redact_secrets(docs), dict(docs.dtypes).get("n_chars")
+    if kind not in ("int", "bigint"):
         return redacted
     recounted = F.when(F.col("text").contains(REDACTION), F.length("text"))
     return redacted.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
