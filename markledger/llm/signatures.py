@@ -6,7 +6,7 @@ has in common with a linked one. A set is entered under each of its signatures,
 is still possible. The smaller set of a pair must be a *host*, whose reach would suffice for a
 partner of its own size. So every link is between a host and another entry of some signature.
 
-Signatures start with one atom, which is the usual prefix filter. Then, round by round:
+Signatures start with one atom, which is the usual prefix filter. Then, pass by pass:
 
 1. Every entry is tried against one or two hosts of its signature. That takes linear time, and
    connects most near copies.
@@ -14,11 +14,13 @@ Signatures start with one atom, which is the usual prefix filter. Then, round by
 3. A signature with few pairs left has them all counted. A crowded one is lengthened by an atom,
    which splits its entries, unless its parts would have more pairs between them than it has.
 
-Nothing is capped. Where neither contraction nor longer signatures help, all pairs are counted.
+Once no more pairs are left than there were first entries, they are all counted. Nothing is capped:
+where neither contraction nor longer signatures help, the work is quadratic and the result exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +43,11 @@ def _distinct_pairs(meetings: DataFrame) -> DataFrame:
     return apart.select(a[0], b[0], a[1], b[1]).toDF(*_PAIR).distinct()
 
 
+def _total_meetings() -> Column:
+    """Aggregate the ``meetings`` of signatures from their entries, which all repeat that number."""
+    return F.sum(F.col("meetings") / F.col("members"))
+
+
 class PairSearch:
     """The links among the sets of ``fragments``: all of them, or enough to connect as they do."""
 
@@ -54,25 +61,34 @@ class PairSearch:
 
     def components(self) -> DataFrame:
         """``node`` and ``component`` of the sets."""
-        entries, crowded, due, fusions = self._first_entries(), None, [], []
-        while not entries.isEmpty():
-            entries = self._with_hosts(entries)
-            if fused := self._fuse(self._probes(entries), *due):
-                fusions.append(fused)
-                entries = renamed(entries, "component", fused)
-            closing, crowded = self._divide(self._unsettled(entries), crowded)
-            due, entries = [self._meetings(closing)], stage(self._lengthened(crowded), "entries")
-        if due and (fused := self._fuse(*due)):
-            fusions.append(fused)
-        nodes = self._fragments.segments.select("node", F.col("node").alias("component")).distinct()
-        return reduce(lambda rows, fused: renamed(rows, "component", fused), fusions, nodes)
-
-    def _fuse(self, *meetings: DataFrame) -> DataFrame | None:
-        """The new names of the components that these meetings connect, if there are any."""
+        named = self._fragments.segments.select("node", F.col("node").alias("component")).distinct()
+        for fusion in self._fusions():
+            named = renamed(named, "component", fusion)
+        return named
+
+    def _fusions(self) -> Iterator[DataFrame]:
+        """For each pass that finds links, the new names of the components that it connects."""
+        entries, crowded, due = self._with_hosts(self._first_entries()), None, []
+        affordable = entries.count()
+        while True:
+            for fusion in self._fuse(self._probes(entries), *due):
+                yield fusion
+                entries = renamed(entries, "component", fusion)
+            unsettled = self._unsettled(entries)
+            (meetings,) = unsettled.agg(_total_meetings()).first()
+            if not meetings:
+                return
+            if meetings <= affordable:
+                yield from self._fuse(self._meetings(unsettled))
+                return
+            closing, crowded = self._divide(unsettled, crowded)
+            due, entries = [self._meetings(closing)], self._with_hosts(self._lengthened(crowded))
+
+    def _fuse(self, *meetings: DataFrame) -> Iterator[DataFrame]:
         links = self._fragments.links(_distinct_pairs(reduce(DataFrame.union, meetings)))
-        if links.isEmpty():
-            return None
-        return connected_components(links.select("component_a", "component_b").toDF("a", "b"), stage)
+        if not links.isEmpty():
+            edges = links.select("component_a", "component_b").toDF("a", "b")
+            yield stage(connected_components(edges, stage), "fusion")
 
     def _entries(self, atoms: DataFrame) -> DataFrame:
         """The entries that result if each ``atom`` is appended to a ``parent`` signature."""
@@ -97,7 +113,8 @@ class PairSearch:
         )
         reach = F.col("matched") + F.col("weight") + F.col("ngrams_left")
         later = stems.join(self._fragments.ordered_atoms(), "node").filter("atoms_left < after")
-        return self._entries(later.filter(self._threshold.suffices(reach, "size", "smallest.size")))
+        in_reach = later.filter(self._threshold.suffices(reach, "size", "smallest.size"))
+        return stage(self._entries(in_reach), "entries")
 
     def _with_hosts(self, entries: DataFrame) -> DataFrame:
         """The entries that can reach some host, with their ``smallest`` and their ``central`` one.
@@ -166,7 +183,7 @@ class PairSearch:
         """
         if parents is None:
             return entries.filter("NOT is_crowded"), entries.filter("is_crowded")
-        in_parts = F.sum(F.col("meetings") / F.col("members")).alias("in_parts")
+        in_parts = _total_meetings().alias("in_parts")
         parts = entries.groupBy(F.col("parent").alias("signature")).agg(in_parts)
         wholes = parents.select("signature", "meetings").distinct()
         in_vain = wholes.join(parts, "signature").filter("in_parts >= meetings").select("signature")
@@ -182,7 +199,4 @@ class PairSearch:
         guests = entries.select("signature", sought.alias("in_main"), *_PARTNER)
         place = ["signature", "in_main"]
         met = side(hosts, "a", *place).join(side(guests, "b", *place), place)
-        return met.filter(self._in_reach()).select(*_PAIR)
-
-    def _in_reach(self) -> Column:
-        return self._threshold.suffices(F.least("reach_a", "reach_b"))
+        return met.filter(self._threshold.suffices(F.least("reach_a", "reach_b"))).select(*_PAIR)
