@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markledger.llm.staging import stage
+from markledger.pruning import sift
 from markledger.relational import lookup
 
 
@@ -69,10 +70,13 @@ class Fragments:
         """From a stored table with a ``node`` and its distinct ``shingles`` for each set."""
         size = F.size("shingles").cast("long").alias("size")
         postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
+        atoms = stage(_atoms(postings), "atoms")
+        # Only the n-gram that names an atom goes on, so most need not be shuffled again.
+        named, _ = sift(postings, atoms, ["shingle"])
         own = Window.partitionBy("node")
         from_here_on = own.orderBy(F.desc("fragment"))
         segments = (
-            lookup(postings, stage(_atoms(postings), "atoms"), ["shingle"], "inner")
+            lookup(named, atoms, ["shingle"], "inner")
             .groupBy("node", "size", "fragment", "weight")
             .agg(F.sort_array(F.collect_list("shingle")).alias("segment"))
             .withColumn("atoms", F.sum(F.size("segment")).over(from_here_on))

@@ -105,15 +105,16 @@ class JaccardJoin:
             F.min("serial").alias("node"),
             F.min("row").alias("first_row"),
             F.count("*").alias("rows"),
+            F.max("claimed").alias("claimed"),
         )
         return stage(classes, "classes")
 
     @cached_property
     def _fragments(self) -> Fragments:
         """The sets of the classes that may share enough n-grams with others to have a link."""
-        private = self._measures.filter("summary IS NULL").select("owner", "private")
-        may_link = self._threshold.covers(F.col("size") - F.zeroifnull("private"))
-        contenders = self._classes.join(private, "owner", "left").filter(may_link)
+        losses = self._measures.filter("summary IS NULL").select("owner", "lost")
+        may_link = self._threshold.covers(F.col("size") - F.col("claimed") + F.zeroifnull("lost"))
+        contenders = self._classes.join(losses, "owner", "left").filter(may_link)
         addresses = (f"first_row.{name}" for name in ADDRESS)
         nodes = Verdicts.post(contenders.select(*addresses, "node"), F.col("node"))
         sets = stage(chosen_sets(self._docs, nodes, self._width), "shingles")

@@ -77,82 +77,89 @@ def chosen_sets(docs: Addressed, nodes: Verdicts, width: int) -> DataFrame:
     return map_slabs(docs.select(whole_text()), shingle, "node long, shingles array<long>")
 
 
-def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, each with its only owner or else ``_SEVERAL``."""
+def _claims(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and owners in the order of the keys, and whether each key has more than one owner."""
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     first = np.flatnonzero(differs_from_last(keys))
-    alone = np.minimum.reduceat(owners, first) == np.maximum.reduceat(owners, first)
-    return keys[first], np.where(alone, owners[first], _SEVERAL)
+    contested = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first)
+    return keys, owners, np.repeat(contested, np.diff(first, append=len(keys)))
 
 
-def _parcels(sets: Ragged, owners: np.ndarray, ranges: int, share: float) -> pa.Table:
-    """What a slab has in each ``range``: every n-gram once, however many of its texts have it.
+def _parcels(
+    sets: Ragged, owners: np.ndarray, ranges: int, share: float
+) -> tuple[pa.Table, np.ndarray]:
+    """What a slab has in each ``range``, and how many of those n-grams each set has to itself.
 
-    Within a range 32 bits stand for an n-gram. A clash only makes a count of private ones smaller.
+    An n-gram is sent once, however many of the slab's texts have it. Within a range 32 bits stand
+    for it, and a clash only makes a count of private ones smaller.
     """
     hashes, half = sets.values.view(np.uint64), np.uint64(32)
     step = np.uint64(math.ceil(2**32 * share / ranges))
     keys = ((hashes >> half) // step) << half | hashes.astype(np.uint32)
     examined = keys >> half < ranges
-    keys, owners = _sole_owners(keys[examined], owners[sets.owners()[examined]])
+    keys, holders, contested = _claims(keys[examined], owners[sets.owners()[examined]])
+    once = differs_from_last(keys)
+    keys, holders = keys[once], np.where(contested, _SEVERAL, holders)[once]
     first = np.flatnonzero(differs_from_last(keys >> half))
     offsets = np.append(first, len(keys))
-    return pa.table(
-        {
-            "range": (keys[first] >> half).astype(np.int64),
-            "tails": Ragged(keys.astype(np.uint32), offsets).to_binary(),
-            "owners": Ragged(owners, offsets).to_binary(),
-        }
-    )
+    packed = {
+        "range": (keys[first] >> half).astype(np.int64),
+        "tails": Ragged(keys.astype(np.uint32), offsets).to_binary(),
+        "owners": Ragged(holders, offsets).to_binary(),
+    }
+    sole = np.sort(holders[holders != _SEVERAL])
+    return pa.table(packed), sole.searchsorted(owners, "right") - sole.searchsorted(owners)
 
 
-def _count_private(arrivals: pa.Table) -> pa.Table:
-    """Count each owner's private n-grams in the parcels of one range, and pass summaries on."""
+def _count_losses(arrivals: pa.Table) -> pa.Table:
+    """Count the n-grams of one range that each owner turns out to share, and pass summaries on."""
     parcels = arrivals.filter(arrivals["summary"].is_null())
     tails, owners = (
         Ragged.of_bytes(parcels[name].combine_chunks()).values.view(kind)
         for name, kind in (("tails", np.uint32), ("owners", np.int64))
     )
-    owners = _sole_owners(tails, owners)[1]
-    owner, private = np.unique(owners[owners != _SEVERAL], return_counts=True)
+    tails, owners, contested = _claims(tails, owners)
+    lost = contested & (owners != _SEVERAL)
+    order = np.lexsort((tails[lost], owners[lost]))
+    tails, owners = tails[lost][order], owners[lost][order]
+    # Copies of a set may have claimed an n-gram in several slabs, but lose it only once.
+    once = differs_from_last(tails) | differs_from_last(owners)
+    losses = pa.table(list(np.unique(owners[once], return_counts=True)), ["owner", "lost"])
     summaries = arrivals.select(["owner", "summary"]).drop_null()
-    counts = pa.table({"owner": owner, "private": private})
-    return pa.concat_tables([counts, summaries], promote_options="default").combine_chunks()
+    return pa.concat_tables([losses, summaries], promote_options="default").combine_chunks()
 
 
 def measure_sets(docs: Addressed, width: int, share: float) -> DataFrame:
     """Two kinds of rows from one pass over the texts, each with a set's short name, its ``owner``.
 
-    Every input row has a ``summary``: the set's ``digest`` and ``size``, and as ``row`` a key that
-    sorts by id and ends in the address. Rows without a summary say how many n-grams of a set are
-    proven to be in no other: ``private``. For that, the lowest ``share`` of the hash space is cut
-    into ranges of under a million n-grams, and every slab sends each range its part, packed.
+    Every input row has a ``summary``: a ``row`` key that sorts by id and ends in the address, its
+    set's ``digest`` and ``size``, and how many n-grams it has ``claimed`` as its own in its slab.
+    Rows without a summary say how many claims a set has ``lost`` to other slabs. The difference is
+    proven to be in no other set. Claims are made in the lowest ``share`` of the hash space, which
+    is cut into ranges of under a million n-grams, and every slab sends each range its part, packed.
     """
     ranges = max(_FEWEST_RANGES, math.ceil(docs.file_bytes() * share / _FILE_BYTES_PER_RANGE))
 
     def measure(slab: pa.RecordBatch) -> Columns:
         sets = shingle_sets(slab["text"], width)
         digests, owners = _digests(sets)
-        facts = {"row": slab["row"], "digest": pa.array(digests), "size": pa.array(sets.lengths)}
+        parcels, claimed = _parcels(sets, owners, ranges, share)
+        facts = {"row": slab["row"], "digest": digests, "size": sets.lengths, "claimed": claimed}
         block, place = (slab["row"].field(name).to_numpy() for name in ADDRESS)
-        summaries = {
-            "range": (block ^ place) % ranges,
-            "owner": owners,
-            "summary": pa.StructArray.from_arrays(list(facts.values()), list(facts)),
-        }
-        parts = [_parcels(sets, owners, ranges, share), pa.table(summaries)]
-        sent = pa.concat_tables(parts, promote_options="default")
+        summary = pa.record_batch(facts).to_struct_array()
+        summaries = pa.table({"range": (block ^ place) % ranges, "owner": owners, "summary": summary})
+        sent = pa.concat_tables([parcels, summaries], promote_options="default")
         return {name: sent[name].combine_chunks() for name in sent.column_names}
 
     keyed = docs.select(row_key(), whole_text())
     rows = keyed.select(F.struct("row_key.*", *ADDRESS).alias("row"), "text")
-    summary = f"struct<row {rows.schema['row'].dataType.simpleString()}, digest binary, size long>"
-    sent = f"range long, tails binary, owners binary, owner long, summary {summary}"
+    key = rows.schema["row"].dataType.simpleString()
+    summary = f"summary struct<row {key}, digest binary, size long, claimed long>"
     return (
-        map_slabs(rows, measure, sent)
+        map_slabs(rows, measure, f"range long, tails binary, owners binary, owner long, {summary}")
         .groupBy("range")
-        .applyInArrow(_count_private, f"owner long, private long, summary {summary}")
+        .applyInArrow(_count_losses, f"owner long, lost long, {summary}")
         .groupBy("owner", "summary")
-        .agg(F.sum("private").alias("private"))
+        .agg(F.sum("lost").alias("lost"))
     )
