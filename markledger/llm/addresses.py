@@ -130,7 +130,8 @@ class Verdicts:
 
 def _read_block(file: pa.NativeFile, block: int) -> pa.Table:
     stored = pq.ParquetFile(file)
-    extents = (stored.metadata.row_group(n).column(0).statistics for n in range(stored.num_row_groups))
+    layout = map(stored.metadata.row_group, range(stored.num_row_groups))
+    extents = (group.column(0).statistics for group in layout)
     groups = [n for n, blocks in enumerate(extents) if blocks.min <= block <= blocks.max]
     rows = stored.read_row_groups(groups, use_threads=False)
     return rows.filter(pc.equal(rows["block"], block))
@@ -140,7 +141,7 @@ def _read_block(file: pa.NativeFile, block: int) -> pa.Table:
 def _block_verdicts(verdicts: Verdicts, block: int) -> tuple[pa.Array, pa.Array]:
     """The places of one block that have a verdict, and those verdicts."""
     storage, folder = locate(verdicts.uri)
-    # A bucket without verdicts has no folder, but a store that is out of reach must not pass for one.
+    # An empty bucket has no folder, but a store that is out of reach must not pass for empty.
     if storage.get_file_info(folder).type == fs.FileType.NotFound:
         raise FileNotFoundError(verdicts.uri)
     bucket = fs.FileSelector(f"{folder}/bucket={block % verdicts.buckets}", allow_not_found=True)

@@ -34,7 +34,8 @@ class Auction:
         # Prices open at the sum of the cheapest arcs of the layers ahead. Dead ends are priced out.
         floor, prices = 0, [[0 if state == goal else math.inf for state in range(len(layers[0]))]]
         for layer in reversed(layers):
-            costs = [[arc.cost for arc in arcs if prices[-1][arc.target] < math.inf] for arcs in layer]
+            leads_on = [price < math.inf for price in prices[-1]]
+            costs = [[arc.cost for arc in arcs if leads_on[arc.target]] for arcs in layer]
             floor += min((cost for own in costs for cost in own), default=0)
             prices.append([floor if own else math.inf for own in costs])
         self._prices = prices[::-1]

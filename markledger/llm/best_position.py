@@ -36,7 +36,8 @@ class Leaders:
         entering = hits[hits["score"] >= self.least_score]
         if len(entering):
             pool = np.concatenate([self.hits, entering])
-            self.hits = pool[np.lexsort((pool["doc_id"], pool["unnamed"], -pool["score"]))[: self._k]]
+            order = np.lexsort((pool["doc_id"], pool["unnamed"], -pool["score"]))
+            self.hits = pool[order[: self._k]]
 
 
 class ImpactLists:

@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer, read from its ``tokenizers`` file: its tables and how it splits text."""
+"""A byte-level BPE tokenizer from a ``tokenizers`` file: its tables, and how it splits text."""
 
 from __future__ import annotations
 
@@ -100,7 +100,8 @@ class ByteModel:
         ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         self._merges = RankedMerges([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
-        self._byte_ids = np.array([ids[name] for name in sorted(_BYTE_OF, key=_BYTE_OF.get)], np.int32)
+        single_bytes = sorted(_BYTE_OF, key=_BYTE_OF.get)
+        self._byte_ids = np.array([ids[token] for token in single_bytes], np.int32)
 
         added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         spellings = sorted((token.encode() for token in added), key=len, reverse=True)

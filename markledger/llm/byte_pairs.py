@@ -87,7 +87,8 @@ def encode_documents(
         model = _parsed(shared.value)
         for doc_ids, ids in encode_slabs(slabs, model):
             decoded = {"decoded": model.decode(ids)} if with_decoded else {}
-            yield {"doc_id": doc_ids, "ids": ids.to_binary() if packed else ids.to_lists(), **decoded}
+            stored = ids.to_binary() if packed else ids.to_lists()
+            yield {"doc_id": doc_ids, "ids": stored, **decoded}
 
     schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
     rows = docs.select(doc_id(), whole_text())

@@ -81,7 +81,7 @@ def _outermost(blocks: DataFrame) -> DataFrame:
 
 
 def _block_ends(layers: DataFrame, size: int) -> DataFrame:
-    """``start`` and ``goal`` of each block, from its ``layer`` and its conversation's ``last`` block."""
+    """``start`` and ``goal`` of each block, from its ``layer`` and the number of the ``last``."""
     coarser = [F.expr(f"{name} div {size}").alias(name) for name in ("block", "last")]
     in_order = F.sort_array(F.collect_list(F.struct("block", "layer")))["layer"].alias("layers")
     groups = stage(layers.groupBy("conversation", *coarser).agg(in_order), "layers")
@@ -112,10 +112,11 @@ def _with_pattern(blocks: DataFrame) -> DataFrame:
         def says_the_same(other: Column) -> Column:
             return (other["text"] == row["text"]) & (other["role"] == row["role"])
 
+        earlier = F.slice("rows", 1, place)
         last = F.right(F.rtrim(row["text"], F.lit(_WHITE_SPACE)), F.lit(1))
         return (
             F.when(last == "", "blank")
-            .when(row["is_repeat"] | F.exists(F.slice("rows", 1, place), says_the_same), "duplicate")
+            .when(row["is_repeat"] | F.exists(earlier, says_the_same), "duplicate")
             .when(~last.isin(*_SENTENCE_ENDS), "truncated")
         )
 
@@ -204,11 +205,11 @@ class ConversationRepair:
     """Gives rows of ``conv_id``, ``turn``, ``role`` and ``text`` the structure of a dialogue.
 
     That is nothing at all, or perhaps a system turn and then pairs of user and assistant. Roles
-    count by their initial. A row's fault is the first of: *blank*, if it has only ASCII white space;
-    *duplicate*, if an earlier row has its role and text; *truncated*, if it does not end in ".", "!"
-    or "?". Blank and duplicate rows are deleted. Others are kept, deleted or given the role that is
-    due, and empty turns are inserted, at the least cost. Of equally cheap repairs the one counts
-    whose edits, as initials, are least in ASCII order.
+    count by their initial. A row's fault is the first of: *blank*, if it has only ASCII white
+    space; *duplicate*, if an earlier row has its role and text; *truncated*, if it does not end in
+    ".", "!" or "?". Blank and duplicate rows are deleted. Others are kept, deleted or given the
+    role that is due, and empty turns are inserted, at the least cost. Of equally cheap repairs the
+    one counts whose edits, as initials, are least in ASCII order.
 
     Rows go by turn, null turns first, and those of one turn by role and then text. A null role or
     text is an empty one, and rows with a null ``conv_id`` are one conversation. A repeated row is a
@@ -238,7 +239,7 @@ class ConversationRepair:
         ``text`` are as they result, or as they were if the row is deleted.
         """
         blocks = self._short_blocks.unionByName(self._long_blocks)
-        # Every block has an edit. A plain explode would work all of them out once more to test that.
+        # Every block has an edit. A plain explode would work them out once more to test that.
         steps = blocks.select(*_BLOCK, F.posexplode_outer("edits").alias("step", "applied"))
         order = F.struct("block", "step").alias("order")
         return steps.select("conversation.conv_id", order, "applied.*")
@@ -250,7 +251,7 @@ class ConversationRepair:
         return numbered.select("conv_id", (F.col("position") - 1).alias("turn"), "role", "text")
 
     def report(self) -> DataFrame:
-        """A row for each conversation: ``conv_id``, the ``COUNTS``, ``audit`` and ``repaired_sha256``.
+        """For each conversation: ``conv_id``, the ``COUNTS``, ``audit`` and ``repaired_sha256``.
 
         ``gaps`` counts the turn numbers that are skipped, as far as a long can, and ``illegal`` the
         neighbours whose roles may not follow each other. ``audit`` has the initials of the edits.
@@ -293,7 +294,7 @@ class ConversationRepair:
         return self._edited(blocks.join(ends, _BLOCK))
 
     def _cut_into_blocks(self) -> DataFrame:
-        """The blocks of the long conversations, each with the turn and role of the ``previous`` row."""
+        """The blocks of long conversations, each with the turn and role of the ``previous`` row."""
         rows = lookup(self._rows, self._long_conversations, ["conversation"], "inner")
         # Equal rows may come in any order, and this spreads a great many of them over tasks.
         rows = rows.withColumn("origin", F.spark_partition_id())
@@ -303,7 +304,8 @@ class ConversationRepair:
         placed = stage(placed, "placed")
 
         content = ["conversation", "role", "digest"]
-        firsts = placed.groupBy(content).agg(F.min("position").alias("first"), F.count("*").alias("n"))
+        first = F.min("position").alias("first")
+        firsts = placed.groupBy(content).agg(first, F.count("*").alias("n"))
         marked = lookup(placed, firsts.filter("n > 1"), content)
         is_repeat = F.col("position") > F.coalesce("first", "position")
         blocks = marked.withColumn("is_repeat", is_repeat).groupBy(*_BLOCK, "last").agg(_in_order())

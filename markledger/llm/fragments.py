@@ -87,7 +87,7 @@ class Fragments:
         return cls(stage(linkable, "segments"), threshold)
 
     def ordered_atoms(self) -> DataFrame:
-        """Each set's atoms, with the numbers of its ``atoms_left`` and ``ngrams_left`` after one."""
+        """Each set's atoms, with the numbers of ``atoms_left`` and ``ngrams_left`` after each."""
         passed = F.col("offset") + 1
         return self.segments.select("*", F.posexplode("segment").alias("offset", "atom")).select(
             "node",
@@ -99,10 +99,11 @@ class Fragments:
         )
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """Those distinct ``pairs`` of nodes ``a`` and ``b`` that are linked, with their ``overlap``."""
+        """The linked ones of distinct ``pairs`` of nodes ``a`` and ``b``, with ``overlap``."""
         segments = self.segments.select("node", "size", "fragment", "weight", "segment")
         with_a = pairs.join(side(segments, "a", "fragment"), "a")
         both = lookup(with_a, side(segments, "b", "fragment"), ["b", "fragment"], "inner")
         partial = F.size(F.array_intersect("segment_a", "segment_b")) * F.col("weight_a")
-        totals = both.groupBy(*pairs.columns, "size_a", "size_b").agg(F.sum(partial).alias("overlap"))
+        overlap = F.sum(partial).alias("overlap")
+        totals = both.groupBy(*pairs.columns, "size_a", "size_b").agg(overlap)
         return stage(totals.filter(self.threshold.suffices(F.col("overlap"))), "links")

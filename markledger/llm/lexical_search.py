@@ -96,7 +96,7 @@ def _blocks(items: DataFrame, k: int, depth: int = 0) -> Iterator[pa.Table]:
 
 
 def _term_counts(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """For each document with any term: its ``length``, and its ``terms`` of these with ``counts``."""
+    """Each document that has any term: its ``length``, and these ``terms`` with ``counts``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(slab: pa.RecordBatch) -> Columns:
@@ -164,15 +164,16 @@ def _search_block(docs: DataFrame, items: pa.Table, k: int, scoring: Bm25) -> Da
 
     norm = scoring.norm(F.col("length"), n_docs, total_length or 1).alias("norm")
     postings = counted.filter(F.size("terms") > 0).select("doc_id", norm, "terms", "counts")
-    hits = map_partition(postings, search, "item_id long, doc_id long, score long", sized_by="terms")
+    hits = map_partition(postings, search, "item_id long, doc_id long, score long", "terms")
     in_lanes = _best(hits.withColumn("lane", F.spark_partition_id() % _LANES), k, "item_id", "lane")
-    ranked = stage(_best(in_lanes, k, "item_id").select("item_id", "rank", "doc_id", "score"), "hits")
+    best = _best(in_lanes, k, "item_id")
+    ranked = stage(best.select("item_id", "rank", "doc_id", "score"), "hits")
     shared.unpersist()
     return ranked
 
 
 def search(docs: DataFrame, items: DataFrame, k: int = 50, scoring: Bm25 = Bm25()) -> DataFrame:
-    """The ``k`` best documents for each ``item_id`` and ``text``: ``rank``, ``doc_id`` and ``score``.
+    """The ``k`` best documents for each ``item_id`` and ``text``, as rows of ``RESULT_SCHEMA``.
 
     Terms are runs of ASCII letters, digits and any other than ASCII characters, with A to Z read in
     lower case. Each term of an item counts once. Only scores above 0 are ranked, and equal ones go
@@ -186,4 +187,6 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50, scoring: Bm25 = Bm25(
         raise ValueError("k must be at least 1")
     asked = items.select(F.col("item_id").cast("long"), whole_text())
     results = [_search_block(docs, block, k, scoring) for block in _blocks(asked, k)]
-    return reduce(DataFrame.union, results or [docs.sparkSession.createDataFrame([], RESULT_SCHEMA)])
+    if not results:
+        return docs.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    return reduce(DataFrame.union, results)

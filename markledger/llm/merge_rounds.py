@@ -112,7 +112,7 @@ class _Draft:
         return cuts[merged[offsets_of(ends - starts)[:-1] + cuts - starts] == _NONE]
 
     def mend(self, cuts: np.ndarray, reach: int) -> np.ndarray:
-        """Merge ``reach`` symbols on both sides of each cut anew, and return the cuts that leaves."""
+        """Merge ``reach`` symbols on both sides of each cut anew, and return the new cuts."""
         starts, ends = self._around(cuts, reach)
         apart = np.append(True, starts[1:] >= ends[:-1])
         starts, ends = starts[apart], ends[np.roll(apart, -1)]
@@ -138,7 +138,8 @@ class _Draft:
 def merge_words(words: Ragged, table: MergeTable) -> Ragged:
     """Merge within each word, none of which may be empty, until no pair of ``table`` is left."""
     inner = (words.lengths - 1) // BLOCK_SYMBOLS
-    cuts = np.repeat(words.offsets[:-1], inner) + spanned(np.ones_like(inner), inner) * BLOCK_SYMBOLS
+    blocks_before = spanned(np.ones_like(inner), inner)
+    cuts = np.repeat(words.offsets[:-1], inner) + blocks_before * BLOCK_SYMBOLS
     draft, reach = _Draft(words, cuts, table), 1
     while len(cuts) and len(cuts := draft.wrong(cuts)):
         cuts, reach = draft.mend(cuts, reach), 2 * reach

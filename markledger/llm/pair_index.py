@@ -80,7 +80,7 @@ class _Occurrences:
 
 
 def merge_by_index(words: Ragged, merges: RankedMerges) -> Ragged:
-    """Merge within each word, none of which may be empty. Of overlapping pairs the left one wins."""
+    """Merge within each word, none of which may be empty. Of overlapping pairs the left wins."""
     outside = len(words.values)
     symbols = np.append(words.values, _GONE).astype(np.int32)
     places = np.arange(outside + 1, dtype=np.int32)

@@ -91,7 +91,7 @@ class PieceModel:
         for text in filter(lambda text: len(text) == 1, ids):
             self.character_ids[ord(text)] = ids[text]
 
-        # Whether any piece has these two bytes side by side. Within a character they always belong so.
+        # Whether two bytes stand side by side in any piece, or within one character.
         self.joins = np.zeros((256, 256), bool)
         self.joins[:, ~starts_character(np.arange(256))] = True
         spelled = Ragged.of_bytes(pa.array(list(ids)))

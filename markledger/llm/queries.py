@@ -189,7 +189,8 @@ def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
-    docs, tokenizer = read_documents(spark, data_dir), _tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    docs = read_documents(spark, data_dir)
+    tokenizer = _tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     return byte_pairs.encode_documents(docs, tokenizer, packed=True, with_decoded=True).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),

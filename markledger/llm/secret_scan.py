@@ -49,7 +49,7 @@ _LOGIN = re.compile(rb"[\w.@+-]{2,}:[\x20-\x7E]{4,}")
 
 
 def _at_word_start(first: str, rest: str) -> str:
-    """A pattern that does not match in the middle of other data, but does after an escaped break."""
+    """A pattern that does not match within other data, but does after an escaped line break."""
     return rf"{first}(?:(?<![A-Za-z0-9]{first})|(?<=\\[rnt]{first})|(?<=%[02][0aAdD]{first})){rest}"
 
 

@@ -148,7 +148,8 @@ def measure_sets(docs: Addressed, width: int, share: float) -> DataFrame:
         facts = {"row": slab["row"], "digest": digests, "size": sets.lengths, "claimed": claimed}
         block, place = (slab["row"].field(name).to_numpy() for name in ADDRESS)
         summary = pa.record_batch(facts).to_struct_array()
-        summaries = pa.table({"range": (block ^ place) % ranges, "owner": owners, "summary": summary})
+        spread = (block ^ place) % ranges
+        summaries = pa.table({"range": spread, "owner": owners, "summary": summary})
         sent = pa.concat_tables([parcels, summaries], promote_options="default")
         return {name: sent[name].combine_chunks() for name in sent.column_names}
 

@@ -179,7 +179,7 @@ class PairSearch:
     def _divide(self, entries: DataFrame, parents: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The entries whose pairs are all counted now, and those whose signature is lengthened.
 
-        Where lengthening ``parents`` has brought no relief, they are counted in place of their parts.
+        Where lengthening ``parents`` has brought no relief, they are counted instead of the parts.
         """
         if parents is None:
             return entries.filter("NOT is_crowded"), entries.filter("is_crowded")

@@ -31,7 +31,7 @@ _PASSAGE = ("digest", "check")
 
 
 def _claims(slab: pa.RecordBatch, chunk_words: int, min_words: int) -> Columns:
-    """A claim for every passage. Of equal ones the earliest ``leads``, and all name their ``slab``."""
+    """A claim for every passage. Equal ones name their ``slab``, and the earliest ``leads``."""
     found = chain_chunks(chunk_texts(slab["text"], chunk_words), min_words)
     claims = {name: slab[name].take(found.text) for name in (*ADDRESS, "doc_id")}
     ids = claims["doc_id"]

@@ -31,7 +31,8 @@ class EditCosts:
     truncated: int = 5
 
     def __post_init__(self) -> None:
-        if self.insert < 1 or not all(isinstance(cost, int) and cost >= 0 for cost in astuple(self)):
+        are_whole = all(isinstance(cost, int) and cost >= 0 for cost in astuple(self))
+        if not are_whole or self.insert < 1:
             raise ValueError("costs must be whole numbers from 0, and that of an insertion from 1")
 
 

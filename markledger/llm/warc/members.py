@@ -39,7 +39,7 @@ class Member(io.RawIOBase):
     def offset_of(self, size: int) -> int:
         """A place in the archive just before the one at which ``size`` bytes have been inflated.
 
-        The last few bits of those could, by chance, have come from a member that follows the damage.
+        Their last few bits could, by chance, have come from a member that follows the damage.
         """
         inflater, offset, missing = zlib.decompressobj(_GZIP), self._start, size - 1
         while missing > 0:
@@ -83,7 +83,8 @@ class Member(io.RawIOBase):
         """Each inflated part, the offset that it has led to, and in the last one any problem."""
         inflater, offset = zlib.decompressobj(_GZIP), self._start
         while not inflater.eof:
-            compressed = read_at(self._archive, offset, _STEP if offset < self._bytewise_from else 1)
+            step = _STEP if offset < self._bytewise_from else 1
+            compressed = read_at(self._archive, offset, step)
             try:
                 part = inflater.decompress(compressed)
             except zlib.error:

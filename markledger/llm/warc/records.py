@@ -27,7 +27,7 @@ _FIRST_READ = 1 << 11
 class Damage(Exception):
     """Bytes that should have been a record, or a gzip member, failed the check that this names.
 
-    No record starts before ``resume_at``. If the header was sound, its block ends at ``claimed_end``.
+    No record starts before ``resume_at``. A sound header says its block ends at ``claimed_end``.
     """
 
     def __init__(self, problem: str, resume_at: int = 0, claimed_end: int = 0) -> None:
@@ -72,7 +72,7 @@ def read_at(stream: BinaryIO, offset: int, size: int) -> bytes:
 
 
 def _header_fields(stream: BinaryIO, offset: int) -> Iterator[tuple[str, str, int]]:
-    """The name, value and end of each field from ``offset`` to the blank line, however far that is."""
+    """The name, value and end of each field from ``offset`` to the blank line, however far."""
     data, at = read_at(stream, offset, _FIRST_READ), 0
     while not data.startswith(b"\r\n", at):
         if field := _FIELD.match(data, at):
@@ -111,7 +111,8 @@ def _digest_holds(declared: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base32.rstrip("="))
 
 
 def parse(stream: BinaryIO, offset: int, size: int) -> tuple[Record, int]:

@@ -43,7 +43,8 @@ def _next_mark(stream: BinaryIO, offset: int, size: int) -> int:
 
 def _before_the_damage(member: Member) -> _Stretch:
     """The records that a damaged member still inflates to."""
-    sound_bytes = max((found.end for found in salvage(member, member.size) if found.record), default=0)
+    record_ends = (entry.end for entry in salvage(member, member.size) if entry.record)
+    sound_bytes = max(record_ends, default=0)
     if not sound_bytes:
         raise Damage(member.problem)
     return _Stretch(salvage(member, sound_bytes), member.offset_of(sound_bytes), member.problem)

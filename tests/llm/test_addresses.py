@@ -22,7 +22,8 @@ from tests.llm.support import bag, corpus, edited, physical_plan, prose
 
 @pytest.fixture(scope="module")
 def numbers(spark):
-    rows = spark.range(90_000, numPartitions=2).selectExpr("id", "'mine' AS _metadata", "0 AS block")
+    columns = ("id", "'mine' AS _metadata", "0 AS block")
+    rows = spark.range(90_000, numPartitions=2).selectExpr(*columns)
     return land(rows, "numbers")
 
 
@@ -55,14 +56,15 @@ def exchanged_schemas(plan):
         yield from exchanged_schemas(plan.children().apply(n))
 
 
-def test_verdicts_find_their_rows_across_files_blocks_and_row_groups(numbers, monkeypatch, set_conf):
+def test_verdicts_find_their_rows_across_files_and_row_groups(numbers, monkeypatch, set_conf):
     monkeypatch.setattr(addresses, "_ROW_GROUP_BYTES", 4096)
     set_conf({"spark.sql.shuffle.partitions": "2"})
     addressed = Addressed.of(numbers.filter("id % 7 > 0"))
     assert addressed.rows.inputFiles() == numbers.inputFiles()
     left = addressed.without(addressed.select("id").filter("id % 1000 > 0 AND id < 89990"))
     assert left.dtypes == numbers.dtypes and "Exchange" not in physical_plan(left)
-    assert bag(left, "id") == bag([n] for n in range(90_000) if n % 7 and (n % 1000 < 1 or n > 89989))
+    wanted = [*range(0, 90_000, 1000), *range(89_990, 90_000)]
+    assert bag(left, "id") == bag([n] for n in wanted if n % 7)
 
 
 @pytest.mark.parametrize(

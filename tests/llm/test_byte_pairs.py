@@ -24,6 +24,7 @@ PARTS = [
     "<|", "endoftext|>",
 ]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(PARTS)).map("".join))
+IDS = st.one_of(st.integers(0, 255), st.integers(0, 50_300), st.just(50_256))
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,7 @@ def test_runs_and_very_long_words(model, library):
 
 
 @pytest.mark.parametrize("indexed_bytes", [1, 20_000, 1 << 30])
-def test_the_size_of_a_portion_changes_no_ids(model, library, sample_texts, monkeypatch, indexed_bytes):
+def test_portions_change_no_ids(model, library, sample_texts, monkeypatch, indexed_bytes):
     monkeypatch.setattr(byte_pairs, "INDEXED_BYTES", indexed_bytes)
     texts = [""] * 5 + list(sample_texts.values())[:40]
     slabs = (texts[n : n + 5] for n in range(0, len(texts), 5))
@@ -94,10 +95,10 @@ def test_the_size_of_a_portion_changes_no_ids(model, library, sample_texts, monk
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 255) | st.integers(0, 50_300) | st.just(50_256)), min_size=1))
+@given(st.lists(st.lists(IDS), min_size=1))
 def test_any_ids_decode_as_in_the_library(model, library, sequences):
     ids = Ragged.of_lists(pa.array(sequences, pa.list_(pa.int32())))
-    assert model.decode(ids) == [library.decode(own, skip_special_tokens=False) for own in sequences]
+    assert model.decode(ids) == [library.decode(s, skip_special_tokens=False) for s in sequences]
 
 
 def test_unsupported_tokenizers_are_refused(tokenizer_dir):

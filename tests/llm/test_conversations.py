@@ -19,6 +19,8 @@ from markledger.storage import land
 from tests.llm.support import bag, prose
 
 CLASHING = ("conversation", "block", "last", "rows", "edits", "start", "position", "odd.name")
+SPEAKERS = ("user", "assistant")
+ODD_TEXTS = ["ok.\n ", " \t", None]
 
 
 def turns_of(spark, rows):
@@ -37,13 +39,13 @@ def cheapest_by_search(rows, costs=EditCosts()):
         if not re.fullmatch("s?(ua)*u?", initials) or (done, initials[-1:]) in tried:
             continue
         tried.add((done, initials[-1:]))
-        options = [(costs.insert, "I", 0, [(new, "")]) for new in ("user", "assistant")]
+        options = [(costs.insert, "I", 0, [(new, "")]) for new in SPEAKERS]
         for role, text, fault in rows[done : done + 1]:
             options.append((costs.delete, "D", 1, []))
             if fault in (None, "truncated"):
                 extra = costs.truncated * bool(fault)
                 options.append((extra, "K", 1, [(role, text)]))
-                options += [(costs.rerole + extra, "R", 1, [(new, text)]) for new in ("user", "assistant")]
+                options += [(costs.rerole + extra, "R", 1, [(new, text)]) for new in SPEAKERS]
         for price, edit, step, added in options:
             heapq.heappush(queue, (cost + price, audit + edit, done + step, (*turns, *added)))
 
@@ -57,7 +59,8 @@ def repaired(rows):
         said, faults = list(zip(roles, texts)), []
         for n, text in enumerate(texts):
             last = "".join(re.findall(r"[^\x20\x09-\x0D]", text)[-1:])
-            tests = {"blank": not last, "duplicate": said[n] in said[:n], "truncated": last not in ".!?"}
+            has = (not last, said[n] in said[:n], last not in ".!?")
+            tests = dict(zip(("blank", "duplicate", "truncated"), has))
             faults.append(next(filter(tests.get, tests), None))
         cost, audit, turns = cheapest_by_search(list(zip(roles, texts, faults)))
         known = set(numbers) - {None}
@@ -81,7 +84,7 @@ def unruly_rows(seed, lengths):
             conv_id,
             draw.choice([n, n, n, n, n + 1, 2 * n, None]),
             draw.choice(roles),
-            draw.choice([f"line {draw.randrange(3 * length)}{draw.choice('...!?,')}"] * 9 + ["ok.\n ", " \t", None]),
+            draw.choice([f"{draw.randrange(3 * length)}{draw.choice('...!?,')}"] * 9 + ODD_TEXTS),
         )
         for conv_id, length in enumerate(lengths)
         for n in range(length)
@@ -112,7 +115,7 @@ def test_the_auction_finds_the_first_of_all_cheapest_paths():
             assert coarse.choices_from(0)[1][0] == taken[half][0]
 
 
-@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(rerole=4, delete=9, insert=1, truncated=0)])
+@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(4, 9, insert=1, truncated=0)])
 def test_all_short_patterns_against_a_search_of_all_edits(costs):
     for letters in (letters for n in range(5) for letters in product("suaoUAx", repeat=n)):
         faults = ("blank" if c == "x" else "truncated" if c.isupper() else None for c in letters)

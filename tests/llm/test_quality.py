@@ -78,7 +78,8 @@ def test_host_rates_against_a_direct_computation(spark):
     draw = random.Random(2)
     hosts = {f"h{n}": (size, draw.randint(0, size)) for n in range(30) for size in [1 + n % 17]}
     pages = [(host, n < bad) for host, (size, bad) in hosts.items() for n in range(size)]
-    docs = corpus(spark, [(n, "" if bad else prose(n, 50), host) for n, (host, bad) in enumerate(pages)])
+    rows = [(n, "" if bad else prose(n, 50), host) for n, (host, bad) in enumerate(pages)]
+    docs = corpus(spark, rows)
     sizes, failed = np.array(list(hosts.values())).T
     mean = failed.sum() / sizes.sum()
     scatter = (sizes * (failed / sizes - mean) ** 2).sum() / (mean * (1 - mean))

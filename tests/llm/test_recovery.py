@@ -55,7 +55,7 @@ def data_dir(spark, tmp_path_factory):
 
 
 def repaired_conversations(spark, data_dir):
-    columns = ("doc_id % 7 % 5 AS conv_id", "doc_id AS turn", "'user' AS role", "text || '.' AS text")
+    columns = ("doc_id % 7 % 5 conv_id", "doc_id turn", "'user' role", "text || '.' text")
     return ConversationRepair(queries.read_documents(spark, data_dir).selectExpr(*columns)).report()
 
 

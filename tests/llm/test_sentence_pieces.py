@@ -74,11 +74,12 @@ def test_runs_and_long_words_encode_as_in_the_library(model, library):
     assert encoded(texts, model) == [library.encode(text) for text in texts]
 
 
-def test_texts_without_spaces_take_few_rounds_however_long(model, library, sample_texts, monkeypatch):
+def test_long_texts_without_spaces_take_few_rounds(model, library, sample_texts, monkeypatch):
     rounds, choose = [], merge_rounds._due_together
-    monkeypatch.setattr(merge_rounds, "_due_together", lambda *args: rounds.append(1) or choose(*args))
+    monkeypatch.setattr(merge_rounds, "_due_together", lambda *a: rounds.append(1) or choose(*a))
     letters = "".join(filter(str.isalpha, "".join(sample_texts.values())))[:200_000]
-    texts = [letters, *(f"x{part * 20_000}y" for part in ("a", "he", "abc", "=-", "-", " ", "thing"))]
+    periods = ("a", "he", "abc", "=-", "-", " ", "thing")
+    texts = [letters, *(f"x{part * 20_000}y" for part in periods)]
     assert encoded(texts, model) == [library.encode(text) for text in texts]
     assert len(rounds) < 1000
 
@@ -96,9 +97,11 @@ def test_any_table_merges_as_one_pair_at_a_time_does(monkeypatch):
             if pieces[a] + pieces[b] in pieces
         }
         words = [draw.choices([0, 1], k=draw.randint(1, 9)) * draw.randint(1, 6) for _ in range(8)]
-        merged = merge_words(Ragged.of_lists(pa.array(words)), MergeTable(products, np.array(ranks)))
+        table = MergeTable(products, np.array(ranks))
+        merged = merge_words(Ragged.of_lists(pa.array(words)), table)
+        rank = {pair: ranks[piece] for pair, piece in products.items()}
         for word in words:
-            while due := [(ranks[products[p]], n, p) for n, p in enumerate(pairwise(word)) if p in products]:
+            while due := [(rank[p], n, p) for n, p in enumerate(pairwise(word)) if p in rank]:
                 _, at, pair = min(due)
                 word[at : at + 2] = [products[pair]]
         assert merged.to_lists().to_pylist() == words

@@ -46,7 +46,8 @@ def assert_only_repeats_are_removed(rows, texts):
         assert row.spans or seen.isdisjoint(dict(long))
         repeated = {word for passage, words in short if passage in seen for word in words}
         for start, end in row.spans:
-            assert repeated.issuperset(range(len(words_of(text[:start])), len(words_of(text[:end]))))
+            first, beyond = (len(words_of(text[:place])) for place in (start, end))
+            assert repeated.issuperset(range(first, beyond))
         seen.update(dict(short + long))
 
 
@@ -99,7 +100,7 @@ def test_a_null_id_comes_after_the_largest_and_equal_ids_fare_alike(spark):
     a, b = prose("a", 40), prose("b", 40)
     rows = [(2**63 - 1, a), (None, a), (1, b), *[(2, b)] * 5]
     result = remove_repeated_passages(corpus(spark, rows))
-    assert bag(result, "doc_id", "text") == bag([(2**63 - 1, a), (None, ""), (1, b), *[(2, "")] * 5])
+    assert bag(result, "doc_id", "text") == bag([rows[0], (None, ""), (1, b), *[(2, "")] * 5])
 
 
 def test_planted_passages_go_from_all_but_their_first_document(spark):

@@ -186,7 +186,8 @@ def test_a_file_compressed_as_a_whole_reads_alike_at_any_size(monkeypatch, held_
 
 def test_headers_of_any_size_and_folding_read_back():
     for size in [*range(1950, 2060), 3_000_000]:
-        fields = FIELDS | {"Long": "a" * size + "\r\n\t b", **{f"F{n}": n for n in range(size // 100)}}
+        many = {f"F{n}": n for n in range(size // 100)}
+        fields = FIELDS | {"Long": "a" * size + "\r\n\t b"} | many
         (entry,) = entries_of(serialize(fields, b"block"))
         assert (entry.record.fields["long"], entry.record.block) == ("a" * size + " b", b"block")
     assert entries_of(RECORDS[1][:40]) == [(0, 40, None, "header without end")]
@@ -228,5 +229,6 @@ def test_a_record_quoted_in_a_damaged_payload_does_not_pass_for_a_page(spark, tm
     assert bag(entries.filter("problem IS NULL"), "page_id", "doubt") == bag(
         [(99, MAY_BE_QUOTED), (2, None)]
     )
-    assert bag(quarantine_log(entries), "problem") == bag([["wrong block digest"], ["no version line"]])
+    gaps = bag(quarantine_log(entries), "problem")
+    assert gaps == bag([["wrong block digest"], ["no version line"]])
     assert bag(restore_pages(entries), "page_id") == {(2,): 1}
