@@ -20,7 +20,7 @@ from markledger.concurrency import side_by_side
 SIEVE_WORDS = 1 << 20
 _BITS_PER_KEY = 4
 # A column with more distinct values than this is described by its range alone.
-LISTED_VALUES = 200
+LISTED_VALUES = 64
 
 
 def sift(rows: DataFrame, keys: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -48,11 +48,17 @@ def _in_ranges(keys: DataFrame, names: Sequence[str]) -> Column:
     return reduce(operator.and_, tests)
 
 
+def _one_of(name: str, values: Sequence) -> Column:
+    """Unlike a long IN list, a tree of equalities lets Parquet skip the pages between values."""
+    if len(values) == 1:
+        return F.col(name).eqNullSafe(values[0])
+    half = len(values) // 2
+    return _one_of(name, values[:half]) | _one_of(name, values[half:])
+
+
 def _in_list(keys: DataFrame, name: str) -> Column:
-    values = [row[0] for row in keys.select(name).dropna().distinct().take(LISTED_VALUES + 1)]
-    if len(values) > LISTED_VALUES:
-        return F.lit(True)
-    return F.col(name).isin(values) | F.isnull(name)
+    values = [row[0] for row in keys.select(name).distinct().take(LISTED_VALUES + 1)]
+    return _one_of(name, values) if 0 < len(values) <= LISTED_VALUES else F.lit(True)
 
 
 def key_bounds(keys: DataFrame, clustered: Sequence[str] = ()) -> Column:

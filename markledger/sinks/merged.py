@@ -222,9 +222,11 @@ class MergedTable:
     def _write(self, rows: DataFrame, state: _State) -> dict[int, _Layer]:
         """Write a new folder, and return the layer that it holds for each area."""
         folder = f"{state.version:010d}-{uuid.uuid4().hex}"
+        # If Spark could see that a folder column is constant, it would drop the sort by key.
+        subfolder = F.inline(F.array(F.struct(self._area(state).alias(_AREA), _PART)))
         (
             rows.to(self._stored_schema().add(_PART, "string"))
-            .withColumn(_AREA, self._area(state))
+            .select(*self._stored_schema().names, subfolder)
             .hint("rebalance", _AREA)
             .sortWithinPartitions(_AREA, _PART, *self.keys)
             .write.partitionBy(_AREA, _PART)

@@ -13,6 +13,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from markledger import pruning
 from markledger.sinks import xlsx
 from markledger.sinks.merged import MergedTable
 from markledger.sinks.reports import FILE_FORMATS, Report, ReportFolder
@@ -225,6 +226,34 @@ def test_small_deliveries_read_and_compact_only_their_own_area(spark, tmp_path):
     assert len(live_files - first_files) == 2 and len(areas(live_files - first_files)) == 1
 
 
+def test_a_delivery_decodes_few_pages_and_shuffles_only_its_own_keys(spark, tmp_path, set_conf):
+    schema = "cohort_id bigint, line int, note string"
+    table = MergedTable(spark, str(tmp_path), schema, ["cohort_id", "line", "note"], ["note"])
+    columns = ("id % 1000 AS cohort_id", "id AS line", "'' AS note")
+    table.upsert(spark.range(400_000).selectExpr(*columns))
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+    for keys in ([(7, 1007, "")], [(0, 0, ""), (999, 399_999, "")]):
+        rivals = table._rivals(notes(spark, keys)).drop("_version")
+        assert_rows(rivals, keys)
+        plan = rivals._jdf.queryExecution().executedPlan()
+        decoded = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+        assert decoded <= 20_000 * len(keys)
+        assert "Exchange" not in plan.toString().split("FileScan")[0]
+
+
+def test_the_rows_of_some_keys_are_found_however_coarse_the_filters(spark, tmp_path, monkeypatch):
+    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.upsert(spark.createDataFrame([(None, 0), *((str(n), n) for n in range(300))], PAIRS))
+    table.upsert(spark.createDataFrame([("7", -7), ("8", None)], PAIRS), F.col("value").isNull())
+    wanted = spark.createDataFrame([(key, 0) for key in (None, "7", "7", "8", "9", "x")], PAIRS)
+    assert_rows(table.matching(wanted), [(None, 0), ("7", -7), ("9", 9)])
+    monkeypatch.setattr(pruning, "SIEVE_WORDS", 1)
+    monkeypatch.setattr(pruning, "LISTED_VALUES", 1)
+    assert_rows(table.matching(wanted), [(None, 0), ("7", -7), ("9", 9)])
+    assert table.matching(wanted.limit(0)).collect() == []
+
+
 def test_a_stop_before_a_manifest_or_a_compaction_loses_nothing(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=1)
     table.upsert(spark.createDataFrame([("a", 1)], PAIRS))
