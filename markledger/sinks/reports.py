@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, MapType, StructField, StructType
 
 from markledger.concurrency import side_by_side
 from markledger.functions.text import ColumnOrName
@@ -53,13 +53,27 @@ class Spread(Enum):
 
 @dataclass(frozen=True)
 class Report:
-    """A table to publish. Its rows belong to an ``owner``, and ``order`` sorts those of one."""
+    """A table to publish. Its rows belong to an ``owner``, and ``order`` sorts those of one.
+
+    A file that is meant for one owner shows neither that column nor the ``hidden`` ones.
+    """
 
     name: str
     rows: DataFrame
     order: Sequence[ColumnOrName] = ()
     owner: str = "cohort_id"
     spread: Spread = Spread.BY_RANGE
+    hidden: Sequence[str] = ()
+
+    def shown_fields(self) -> tuple[list[StructField], str | None]:
+        """The columns of one owner's file, and the name of any map that follows them.
+
+        The keys of that map are further headings, which may differ from owner to owner.
+        """
+        *fields, last = self.rows.drop(self.owner, *self.hidden).schema
+        if isinstance(last.dataType, MapType):
+            return fields, last.name
+        return [*fields, last], None
 
     def sort_keys(self) -> list[Column]:
         """The order as ascending columns, with nulls after all values."""

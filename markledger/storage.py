@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import tempfile
 import uuid
 from bisect import bisect_left
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,24 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def relative_path(spark: SparkSession, path: str, folder: str) -> str:
+    """The way from ``folder`` to ``path``.
+
+    Raises:
+        ValueError: if they lie in different file systems.
+    """
+    target, start = (urlsplit(qualified_uri(spark, place)) for place in (path, folder))
+    if target[:2] != start[:2]:
+        raise ValueError(f"{path} is not in the same file system as {folder}")
+    return unquote(posixpath.relpath(target.path, start.path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at this path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at exactly this path."""
     file_system, location = _locate(spark, path)
