@@ -9,20 +9,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markledger.plans.class_report import snapshot_analysis, snapshot_exports
+from markledger.plans.analysis import STUDENT_OVERALL
+from markledger.plans.class_report import snapshot_analysis, snapshot_as_file, snapshot_exports
 from markledger.plans.consolidation import consolidate, publish_backlogs
 from markledger.plans.corrections import StoredResults
+from markledger.plans.handover import SNAPSHOT, deliver_folders
 from markledger.plans.landing import land_sheets
+from markledger.plans.recovery import recover_rows
 from markledger.plans.refiling import refile_sheets
 from markledger.plans.status_report import report_statuses
+from markledger.plans.university import consolidate_students
 from markledger.plans.workflow import run_workflow
 from markledger.queries import named_queries
-from markledger.queries.inputs import landed_analysis
+from markledger.queries.inputs import landed_analysis, student_sources
 from markledger.session import build_session, local_config
 from markledger.settings import DEFAULTS, Settings
 from markledger.sinks.reports import COHORTS_PER_FOLDER, FILE_FORMATS, ReportFolder
+from markledger.sources.exports import export_records
 from markledger.sources.files import exports_from_files, uploads_from_files
-from markledger.sources.tables import empty_table, read_parquet
+from markledger.sources.tables import empty_table, read_parquet, read_table
 from markledger.sources.workbooks import BIODATA, KINDS, RESULTS
 from markledger.storage import has_match, read_text
 
@@ -117,15 +122,38 @@ def _status_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _class_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count degree classes by gender; an output named *.xlsx gets workbooks instead of CSV."""
+    """Count degree classes by gender. One class goes into the *.xlsx or *.csv file named."""
     destination, settings = _folder(spark, args), _settings(spark, args)
     if args.analysis:
-        snapshot_analysis(ReportFolder(spark, args.analysis), destination, settings)
-    elif args.exports:
+        analysis = ReportFolder(spark, args.analysis)
+        if not snapshot_as_file(analysis.read(STUDENT_OVERALL), "cohort_id", args.output, settings):
+            snapshot_analysis(analysis, destination, settings)
+        return
+    if args.exports:
         exports = read_parquet(spark, args.exports, "overall_exports")
-        snapshot_exports(exports, destination, settings)
     else:
-        snapshot_exports(exports_from_files(spark, args.overall), destination, settings)
+        exports = exports_from_files(spark, args.overall)
+    if not snapshot_as_file(export_records(exports), "export_id", args.output, settings):
+        snapshot_exports(exports, destination, settings)
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give each cohort a folder of ten CSV files, a workbook and the class snapshot."""
+    uploads, cohorts = _uploads(spark, args, required=[RESULTS]), _cohorts(spark, args)
+    deliver_folders(uploads, cohorts, _folder(spark, args), args.snapshot, _settings(spark, args))
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the master table with the rows whose mistyped register number can be put right."""
+    analysis = landed_analysis(spark, args.data, _settings(spark, args))
+    rows = recover_rows(analysis, read_table(spark, args.data, "biodata"), _folder(spark, args))
+    rows.groupBy("matched_by", "false_clear").count().show()
+
+
+def _university(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one table of all students, from the feed, uploads, landed sheets and saved files."""
+    sources = student_sources(spark, args.data, _settings(spark, args))
+    consolidate_students(*sources, _folder(spark, args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -208,6 +236,15 @@ def build_parser() -> argparse.ArgumentParser:
     _add_analysis(command("consolidate", _consolidate))
     _add_cohort_inputs(command("backlog-sheets", _backlog_sheets))
     _add_landed(command("refile", _refile))
+    _add_landed(command("recover", _recover))
+    _add_landed(command("university", _university))
+
+    deliver = command("deliver", _deliver)
+    _add_cohort_inputs(deliver)
+    deliver.add_argument(
+        "--snapshot", default=SNAPSHOT, metavar="NAME",
+        help="*.xlsx or *.csv in each folder, or a path for a single cohort (default: %(default)s)",
+    )
 
     analyse = command("analyse", _analyse)
     _add_landed(analyse)

@@ -19,6 +19,9 @@ from markledger.ordering import number_rows
 from markledger.relational import lookup
 from markledger.settings import DEFAULT_SEMESTERS, DEFAULTS, Settings
 
+# The heading of a semester's column in a backlog sheet, before the semester's number.
+ARREAR_HEADING = "arrear_sem_"
+
 
 def placed_attempts(attempts: DataFrame) -> DataFrame:
     """The rows that can open or clear a backlog: those with a subject and a semester."""
@@ -100,17 +103,33 @@ def arrear_sheet(standings: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     them are found in ``backlog_sheet``.
     """
     semesters = sorted(set(settings.semester_numbers)) or range(1, DEFAULT_SEMESTERS + 1)
-    counts = (_owed_in(F.lit(n)).alias(f"arrear_sem_{n}") for n in semesters)
+    counts = (_owed_in(F.lit(n)).alias(f"{ARREAR_HEADING}{n}") for n in semesters)
     return standings.select(*STUDENT, *counts, "position")
 
 
+def _with_own_semesters(standings: DataFrame, cohorts: DataFrame, settings: Settings) -> DataFrame:
+    attended = standings.select(*COHORT, F.explode_outer(F.map_keys("owed")).alias("semester"))
+    return lookup(standings, semesters_shown(attended, cohorts, settings), COHORT)
+
+
+def own_arrear_sheets(
+    standings: DataFrame, cohorts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The backlogs in wide form on each cohort's own axis: ``counts`` maps headings to numbers."""
+
+    def column(semester: Column) -> Column:
+        return F.struct(F.concat(F.lit(ARREAR_HEADING), semester), _owed_in(semester))
+
+    counts = F.map_from_entries(F.transform("semesters", column)).alias("counts")
+    return _with_own_semesters(standings, cohorts, settings).select(*STUDENT, counts, "position")
+
+
 def backlog_sheet(
     standings: DataFrame, cohorts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The backlogs in long form: a row per student and semester of their cohort's own axis."""
-    attended = standings.select(*COHORT, F.explode_outer(F.map_keys("owed")).alias("semester"))
     return (
-        lookup(standings, semesters_shown(attended, cohorts, settings), COHORT)
+        _with_own_semesters(standings, cohorts, settings)
         .withColumn("semester", F.explode_outer("semesters"))
         .select(*STUDENT_SEMESTER, _owed_in(F.col("semester")).alias("arrear_count"), "position")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,14 @@ def student_rows(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
     return _body_rows(sheets, settings).where(is_valid_register(F.col("register_no"), settings))
 
 
-def rejected_rows(sheets: Sheets, settings: Settings = DEFAULTS) -> DataFrame:
+def rejected_rows(
+    sheets: Sheets, settings: Settings = DEFAULTS, from_head: Sequence[str] = ()
+) -> DataFrame:
     """The rows that :func:`student_rows` drops, with the reason and all their cells."""
     reason = rejection_reason(F.col("register_no"), settings).alias("reason")
     return (
         _body_rows(sheets, settings)
-        .select("sheet_id", "row_idx", *COHORT, "raw_id", reason, "cells")
+        .select("sheet_id", "row_idx", *COHORT, "raw_id", reason, "cells", *from_head)
         .where(F.col("reason").isNotNull())
     )
 

@@ -23,6 +23,8 @@ from markledger.storage import land, pin
 
 MASTER = "master_results"
 STUDENT_OVERALL = "analytics_student_overall"
+CLASS_SUMMARY = "class_performance_summary"
+ARREAR_COUNTS = "analytics_student_arrear_counts"
 ISSUE_LOG = "data_quality_report"
 BACKLOG_SHEETS = "backlog_sheets"
 CLASS_SNAPSHOT = "class_snapshot"
@@ -34,10 +36,10 @@ SHEET_NAMES = {
     "analytics_subject_outcomes": "subject_outcomes",
     "analytics_student_summary": "student_summary",
     STUDENT_OVERALL: "student_overall",
-    "class_performance_summary": "class_performance_summary",
+    CLASS_SUMMARY: "class_performance_summary",
     "analytics_gender_community": "gender_community",
     "analytics_semester_overview": "semester_overview",
-    "analytics_student_arrear_counts": "arrear_counts_by_semester",
+    ARREAR_COUNTS: "arrear_counts_by_semester",
     "all_clear_registers": "all_clear_registers",
 }
 PUBLISHED_TABLES = (*SHEET_NAMES, ISSUE_LOG)
@@ -84,6 +86,30 @@ class Analysis:
         log = issue_log(self.sheets, self.catalog, self.settings)
         return Report(ISSUE_LOG, log, log.drop(*COHORT, "sheet").columns)
 
+    def students(self) -> DataFrame:
+        """The per-student table alone, not yet computed."""
+        return self._students_of(self.master())
+
+    def _students_of(self, master: DataFrame) -> DataFrame:
+        attempts = master_attempts(master)
+        return students.student_overall(attempts, self.biodata, self.cohorts, self.settings)
+
+    @cached_property
+    def cohort_sizes(self) -> DataFrame:
+        """The cohorts that have master rows, with the ``count`` of those."""
+        return land(self._stored_master.groupBy(*COHORT).count(), "sizes")
+
+    def most_rows(self) -> int:
+        """The most rows that any cohort can have in one report."""
+        # Apart from the lines of the class report, every row of a report sums up master rows.
+        (largest,) = self.cohort_sizes.agg(F.max("count")).first()
+        return max(largest or 0, len(classes.CATEGORIES))
+
+    def own_arrear_counts(self) -> Report:
+        """The arrear table for files of one cohort, with a column for each of its semesters."""
+        rows = backlog.own_arrear_sheets(self._standings, self.cohorts, self.settings)
+        return Report(ARREAR_COUNTS, rows, ["position"], hidden=["position"])
+
     @cached_property
     def _stored_master(self) -> DataFrame:
         return land(self.master(), "master")
@@ -103,8 +129,7 @@ class Analysis:
         attempts = master_attempts(master)
 
         def per_student() -> tuple[DataFrame, DataFrame]:
-            rows = students.student_overall(attempts, self.biodata, self.cohorts, self.settings)
-            stored = pin(rows)
+            stored = pin(self._students_of(master))
             return stored, students.all_clear_registers(stored)
 
         jobs = [per_student, lambda: self._standings, lambda: outcomes.subject_outcomes(attempts)]
@@ -147,10 +172,7 @@ class Analysis:
     def export(self, folder: ReportFolder, rows_per_sheet: int = ROWS_PER_SHEET) -> None:
         """Write each cohort's nine-sheet workbook."""
         sheets = [replace(report, name=SHEET_NAMES[report.name]) for report in self.reports]
-        # Apart from the lines of the class report, every row of a report sums up master rows.
-        (largest,) = self._stored_master.groupBy(*COHORT).count().agg(F.max("count")).first()
-        most_rows = max(largest or 0, len(classes.CATEGORIES))
-        write_workbooks(folder, WORKBOOKS, sheets, rows_per_sheet, most_rows)
+        write_workbooks(folder, WORKBOOKS, sheets, rows_per_sheet, self.most_rows())
 
 
 def analyse_landed(

@@ -67,6 +67,11 @@ def analyse_blocks(
     return Analysis(sheets, catalog, biodata, cohorts, settings, failures)
 
 
+def problem_reports(blocks: DataFrame, analysis: Analysis) -> tuple[Report, Report]:
+    """The lists of the cohorts that failed and of the files and sheets that could not be read."""
+    return Report(FAILED_COHORTS, analysis.failures, ["file_id"]), unreadable_report(blocks)
+
+
 def consolidate(
     uploads: DataFrame,
     cohorts: DataFrame,
@@ -101,8 +106,7 @@ def consolidate(
             skipped = skipped.union(left_out.select("file_id"))
         blocks = decode_once(uploads, without=skipped)
         analysis = analyse_blocks(blocks, cohorts, settings)
-        failed = Report(FAILED_COHORTS, analysis.failures, ["file_id"])
-        analysis.publish(folder, failed, unreadable_report(blocks), workbooks=workbooks)
+        analysis.publish(folder, *problem_reports(blocks, analysis), workbooks=workbooks)
 
 
 def publish_backlogs(

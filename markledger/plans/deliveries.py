@@ -7,6 +7,7 @@ deliveries or in which order those arrive, and a delivery may be merged any numb
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from markledger.functions.dates import utc_date, utc_new_year
 from markledger.keys import COHORT, SITTING, STUDENT
 from markledger.operators.biodata import identified, normalized
 from markledger.operators.feed import PUBLICATION_ORDER, without_placeholders
+from markledger.operators.history import HISTORY_SCHEMA, milestones, revised_histories
 from markledger.sinks.merged import MergedTable
+from markledger.storage import land
 
 _STUDENTS = "cohort_id bigint, register_no string, bio_id bigint, gender string, community string"
 _GRADES = """
@@ -61,3 +64,28 @@ class StandingGrades:
     def read(self) -> DataFrame:
         """The stored sittings."""
         return self._table.read()
+
+
+class StandingHistory:
+    """Each student's all-clear flag and backlog on every day since their first published mark.
+
+    A student's runs are stored in one row with the milestones that they follow from, so a delivery
+    changes both or neither, and touches only the students that it has news of.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = MergedTable(spark, path, HISTORY_SCHEMA, STUDENT, locality=COHORT)
+
+    def merge(self, attempts: DataFrame) -> None:
+        """Open, close and correct runs. A late mark rewrites them from its day of publication."""
+        reported = land(milestones(attempts), "milestones")
+        self._table.upsert(revised_histories(self._table.matching(reported), reported))
+
+    def read(self) -> DataFrame:
+        """A row for each run of days with the same standing, which ends before ``valid_to``."""
+        return self._table.read().select(*STUDENT, F.inline("runs"))
+
+    def on(self, day: date) -> DataFrame:
+        """The standing at the end of a UTC day, of all students who had a mark by then."""
+        is_over = (F.col("valid_to") <= day).eqNullSafe(True)
+        return self.read().where((F.col("valid_from") <= day) & ~is_over)

@@ -61,6 +61,18 @@ def landed_analysis(spark: SparkSession, data_dir: str, settings: Settings) -> A
     return analyse_landed(*(read(spark, data_dir) for read in readers), settings)
 
 
+def student_sources(
+    spark: SparkSession, data_dir: str, settings: Settings
+) -> tuple[DataFrame, DataFrame, Analysis, DataFrame]:
+    """The four sources of students: the feed's attempts, uploads, landed sheets and saved files."""
+    return (
+        read_attempts(spark, data_dir, settings),
+        read_uploads(spark, data_dir),
+        landed_analysis(spark, data_dir, settings),
+        read_table(spark, data_dir, "overall_exports"),
+    )
+
+
 def example_settings(name: str) -> Settings:
     """One of the JSON configurations that come with the queries."""
     return Settings.from_json(resources.files(__package__).joinpath(name).read_text("utf-8"))

@@ -16,21 +16,32 @@ from markledger.plans.analysis import (
 from markledger.plans.class_report import snapshot_exports
 from markledger.plans.consolidation import consolidate, publish_backlogs
 from markledger.plans.corrections import StoredResults
-from markledger.plans.deliveries import StandingGrades, StoredBiodata, yearly_deliveries
+from markledger.plans.deliveries import (
+    StandingGrades,
+    StandingHistory,
+    StoredBiodata,
+    yearly_deliveries,
+)
+from markledger.plans.handover import account_for_files, deliver_folders
 from markledger.plans.landing import land_sheets
+from markledger.plans.recovery import recover_rows
 from markledger.plans.refiling import refile_sheets
 from markledger.plans.status_report import STATUS_SUMMARY, report_statuses
+from markledger.plans.university import UNIVERSITY_STUDENTS, consolidate_students
 from markledger.plans.workflow import run_workflow
 from markledger.queries.inputs import (
     example_settings,
     landed_analysis,
     output_folder,
     output_path,
+    read_attempts,
     read_cohorts,
     read_uploads,
+    student_sources,
 )
 from markledger.queries.sheets import classify_sheets
 from markledger.settings import DEFAULTS, Settings
+from markledger.sinks.reports import ReportFolder
 from markledger.sinks.workbooks import measure_workbooks
 from markledger.sources.tables import read_table
 
@@ -161,3 +172,41 @@ def merge_revised_grades(
     for delivery in yearly_deliveries(read_table(spark, data_dir, "mark_entries")):
         grades.merge(delivery)
     return grades.read().drop("published_at")
+
+
+def student_standing_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Apply each year's entries to a stored, dated history of standings, and return it."""
+    history = StandingHistory(spark, output_path(spark, output_dir))
+    for delivery in yearly_deliveries(read_attempts(spark, data_dir, settings)):
+        history.merge(delivery)
+    return history.read()
+
+
+def deliver_cohort_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each cohort a folder of named CSV files and workbooks, and say what each one holds."""
+    folder = output_folder(spark, output_dir)
+    uploads, cohorts = read_uploads(spark, data_dir), read_cohorts(spark, data_dir)
+    deliver_folders(uploads, cohorts, folder, settings=settings)
+    return account_for_files(folder)
+
+
+def recover_rejected_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Restore rows with a mistyped register number, and show who seemed all clear without them."""
+    analysis = landed_analysis(spark, data_dir, settings)
+    biodata = read_table(spark, data_dir, "biodata")
+    return recover_rows(analysis, biodata, output_folder(spark, output_dir))
+
+
+def consolidate_university_students(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store one record per student from the feed, uploads, landed sheets and saved files."""
+    folder = ReportFolder(spark, output_path(spark, output_dir), file_format="parquet")
+    consolidate_students(*student_sources(spark, data_dir, settings), folder)
+    return folder.read(UNIVERSITY_STUDENTS)

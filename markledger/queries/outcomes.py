@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markledger.operators import classes, outcomes
+from markledger.operators import classes, outcomes, retention
 from markledger.operators.biodata import with_demographics
 from markledger.operators.students import student_records, student_tallies
 from markledger.queries.inputs import read_attempts, read_biodata, read_cohorts
@@ -94,3 +94,10 @@ def approx_cgpa_percentiles(
     """Estimated CGPA cut-offs of each programme across all colleges."""
     students = student_records(read_attempts(spark, data_dir, settings))
     return classes.cgpa_cut_offs(students, read_cohorts(spark, data_dir))
+
+
+def cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each intake semester by semester: who joined and left, and how many owe nothing so far."""
+    return retention.cohort_retention(read_attempts(spark, data_dir, settings))

@@ -3,6 +3,7 @@
 Each ``<name>.sql`` here is one SELECT. It may read the stored tables, and the other files as if
 they were views. ``$name`` stands for one of the ``CONSTANTS``. A comment ``-- a := b`` makes the
 whole statement read ``b`` wherever it names ``a``, which applies the same rules to other input.
+``FROM <name>`` reads a file as a statement of its own, which such comments neither reach nor leave.
 
 SQL cannot open a workbook or a CSV text, so statements about those read ``DECODED_TABLES``, which
 the caller has to supply.
@@ -76,6 +77,7 @@ def statement(name: str, **stand_ins: str) -> str:
     declared = dict(re.findall(r"^-- (\w+) := (\w+)$", views, re.MULTILINE))
     if declared.keys() - stand_ins.keys():
         return statement(name, **(declared | stand_ins))
+    views = re.sub(r"FROM <(\w+)>", lambda nested: f"FROM ({statement(nested[1])})", views)
     return f"WITH {views}\nSELECT * FROM {name}"
 
 

@@ -15,6 +15,8 @@ SESSION_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job of ten reports generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # An executor and its Python worker each hold a few copies of a batch, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6000000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every student, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

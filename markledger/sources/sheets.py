@@ -8,7 +8,8 @@ Both forms offer the same three views, so the layout operators are written once:
 * ``rows()``: one row per sheet row after the first, with the map ``cells`` and its head's columns.
 
 ``transform`` adds columns to the heads or filters them. What is worked out there once per sheet
-then comes with each of the sheet's rows.
+then comes with each of the sheet's rows. The condition ``is_whole_file`` holds for a head that
+stands for a file which does not open.
 """
 
 from __future__ import annotations
@@ -71,6 +72,7 @@ class LandedSheets:
     cells: DataFrame
 
     key: ClassVar[tuple[str, ...]] = ("sheet_id",)
+    is_whole_file: ClassVar[str] = "false"
 
     @classmethod
     def from_tables(cls, result_sheets: DataFrame, sheet_cells: DataFrame) -> LandedSheets:
@@ -138,6 +140,7 @@ class DecodedSheets:
     blocks: DataFrame
 
     key: ClassVar[tuple[str, ...]] = ("sheet_id.file_id", "sheet_id.sheet_idx")
+    is_whole_file: ClassVar[str] = "sheet_id.sheet_idx = 0"
 
     @classmethod
     def from_blocks(cls, blocks: DataFrame) -> DecodedSheets:

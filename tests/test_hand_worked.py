@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from markledger.queries import audits, backlogs, lookups, outcomes, students
+from markledger.queries import audits, backlogs, jobs, lookups, outcomes, students
 from markledger.settings import Settings
 from tests.support.builders import grid, mark, sheet_tables, store, utc
 from tests.support.compare import assert_rows
@@ -388,3 +388,49 @@ def test_a_student_exactly_at_the_promotion_limits_is_eligible(run):
             ("no credits", 0.0, 0.0, 1, None, True, ""),
         ],
     )
+
+
+def test_the_ledger_goes_by_student_and_semester_with_resits_first(run):
+    entries = [
+        mark("9", 1, "A", "O"), mark("10", 2, "A", "O"), mark("10", 2, "B", "O", is_arrear="Y"),
+        mark("10", 10, "C", "O"), mark("10", -1, "D", "O"), mark("10", None, None, None),
+        mark("10", 2, "A", "O"), mark("9", 1, "A", "O", cohort_id=2),
+    ]
+    assert_rows(
+        run(students.order_student_history, mark_entries=entries).select("entry_id", "position"),
+        [(5, 1), (6, 2), (3, 3), (2, 4), (7, 5), (4, 6), (1, 7), (8, 1)],
+    )
+
+
+def test_each_student_carries_the_number_of_their_own_cohorts_issues(run):
+    sound = "Roll No,CS101 [4]\n21CS001,A"
+    tabs = sheets(sound, "Roll No,CS101 [4]\n-,A", "Roll No", sound, cohorts=(1, 1, 1, 2))
+    result = run(jobs.run_configured_analysis, **tabs)
+    assert_rows(
+        result.select("cohort_id", "register_no", "cohort_issues"),
+        [(1, "21CS001", 2), (2, "21CS001", 0)],
+    )
+
+
+def test_leavers_lower_the_success_rate_and_a_misfiled_pass_clears_nothing(run):
+    records = {
+        "steady": "1:A:O 2:B:O 4:C:O",
+        "recovers": "1:A:U 1:A:C 2:B:O 4:C:U",
+        "misfiled": "1:A:U -1:A:O 2:B:O",
+        "leaves": "1:A:O 1:A:O",
+        "joins": "2:B:O 4:C:O",
+    }
+    entries = [
+        mark(student, int(semester), code, grade)
+        for student, record in records.items()
+        for semester, code, grade in (graded.split(":") for graded in record.split())
+    ]
+    entries.append(mark("listed only", 5, None, None))
+    assert_rows(
+        run(outcomes.cohort_retention, mark_entries=entries).drop("cohort_id"),
+        [
+            (1, 4, 4, 1, 4, 2, 1, 1, 0.75),
+            (2, 4, 1, 1, 5, 2, 1, 1, 0.6),
+            (4, 3, 0, None, 5, 2, 0, 1, 0.4),
+        ],
+    )
