@@ -14,7 +14,7 @@ Signatures start with one atom, which is the usual prefix filter. Then, pass by
 3. A signature with few pairs left has them all counted. A crowded one is lengthened by an atom,
    which splits its entries, unless its parts would have more pairs between them than it has.
 
-Once no more pairs are left than there were first entries, they are all counted. Nothing is capped:
+Once the pairs that are left cost less than another pass, they are all counted. Nothing is capped:
 where neither contraction nor longer signatures help, the work is quadratic and the result exact.
 """
 
@@ -33,6 +33,8 @@ from markledger.relational import lookup
 
 _PAIR = ("a", "b", "component_a", "component_b")
 _PARTNER = ("node", "component", "size", "reach")
+# To start a task of another pass costs more than so many meetings do.
+_MEETINGS_PER_TASK = 500
 
 
 def _distinct_pairs(meetings: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ class PairSearch:
     def _fusions(self) -> Iterator[DataFrame]:
         """For each pass that finds links, the new names of the components that it connects."""
         entries, crowded, due = self._with_hosts(self._first_entries()), None, []
-        affordable = entries.count()
+        tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        affordable = max(entries.count(), tasks * _MEETINGS_PER_TASK)
         while True:
             for fusion in self._fuse(self._probes(entries), *due):
                 yield fusion
