@@ -56,26 +56,29 @@ def _due_together(
 def _merge_in_rounds(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> np.ndarray:
     """Each final symbol at the place of its first part, and ``_NONE`` at all other places.
 
-    A round finds the lowest rank in every word, and does the leftmost merges of that rank in all
-    words together. Merged-away symbols and finished words then leave the arrays.
+    A round finds every word's best pair, the leftmost among equals, and merges all of those
+    together. Where words are long, as many of the equals merge with it as can do so without
+    changing the result. Merged-away symbols and finished words then leave the arrays.
     """
     final = np.full(len(symbols), _NONE, np.int32)
     symbols, origin = symbols.copy(), np.arange(len(symbols), dtype=np.int32)
     product = table.products(symbols, np.roll(symbols, -1))
     product[np.cumsum(lengths) - 1] = _NONE
+    priority = table.ranks.astype(np.int64) << 32
     while len(lengths):
-        words, rank = offsets_of(lengths), table.ranks[product]
-        best = np.minimum.reduceat(rank, words[:-1])
-        merging = best != table.ranks[_NONE]
-        word_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        at = np.flatnonzero(rank == np.where(merging, best, _NONE)[word_of])
-        stays = merging[word_of]
+        words = offsets_of(lengths)
+        keys = priority[product] | np.arange(len(symbols))
+        best = np.minimum.reduceat(keys, words[:-1]) & 0xFFFFFFFF
+        merging = product[best] != _NONE
+        stays = np.repeat(merging, lengths)
         finished = np.flatnonzero(~stays)
         final[origin[finished]] = symbols[finished]
 
-        tied = np.bincount(word_of[at])[word_of[at]] > 1
-        at = np.concatenate([at[~tied], _due_together(at[tied], symbols, product, words, table)])
-        word = word_of[at]
+        at, word = best[merging], np.flatnonzero(merging)
+        if lengths.max() > 2 * BLOCK_SYMBOLS:
+            tied = np.flatnonzero(stays & (keys >> 32 == np.repeat(keys[best] >> 32, lengths)))
+            at = _due_together(tied, symbols, product, words, table)
+            word = np.searchsorted(words, at, side="right") - 1
         symbols[at], product[at], stays[at + 1] = product[at], _NONE, False
         before, inner = at[at > words[word]] - 1, at[at + 2 < words[word + 1]]
         product[before] = table.products(symbols[before], symbols[before + 1])
@@ -137,7 +140,7 @@ class _Draft:
 
 def merge_words(words: Ragged, table: MergeTable) -> Ragged:
     """Merge within each word, none of which may be empty, until no pair of ``table`` is left."""
-    inner = (words.lengths - 1) // BLOCK_SYMBOLS
+    inner = np.where(words.lengths > 2 * BLOCK_SYMBOLS, (words.lengths - 1) // BLOCK_SYMBOLS, 0)
     blocks_before = spanned(np.ones_like(inner), inner)
     cuts = np.repeat(words.offsets[:-1], inner) + blocks_before * BLOCK_SYMBOLS
     draft, reach = _Draft(words, cuts, table), 1

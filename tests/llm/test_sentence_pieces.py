@@ -75,8 +75,8 @@ def test_runs_and_long_words_encode_as_in_the_library(model, library):
 
 
 def test_long_texts_without_spaces_take_few_rounds(model, library, sample_texts, monkeypatch):
-    rounds, choose = [], merge_rounds._due_together
-    monkeypatch.setattr(merge_rounds, "_due_together", lambda *a: rounds.append(1) or choose(*a))
+    rounds, lay_out = [], merge_rounds.offsets_of
+    monkeypatch.setattr(merge_rounds, "offsets_of", lambda n: rounds.append(1) or lay_out(n))
     letters = "".join(filter(str.isalpha, "".join(sample_texts.values())))[:200_000]
     periods = ("a", "he", "abc", "=-", "-", " ", "thing")
     texts = [letters, *(f"x{part * 20_000}y" for part in periods)]
