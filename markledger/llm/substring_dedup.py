@@ -31,17 +31,27 @@ _PASSAGE = ("digest", "check")
 
 
 def _claims(slab: pa.RecordBatch, chunk_words: int, min_words: int) -> Columns:
-    """A claim for every passage. Equal ones name their ``slab``, and the earliest ``leads``."""
+    """A claim for every passage. Equal ones name their ``slab``, and the earliest ``leads``.
+
+    Equal passages that overlap, as in a text that keeps repeating a few words, make one claim.
+    """
     found = chain_chunks(chunk_texts(slab["text"], chunk_words), min_words)
-    claims = {name: slab[name].take(found.text) for name in (*ADDRESS, "doc_id")}
-    ids = claims["doc_id"]
+    ids = slab["doc_id"].take(found.text)
     unnamed = ids.is_null().to_numpy(zero_copy_only=False)
     order = np.lexsort((ids.fill_null(0).to_numpy(), unnamed, found.check, found.digest))
-    is_first = differs_from_last(found.digest[order]) | differs_from_last(found.check[order])
-    leads, alone = np.empty((2, len(order)), bool)
-    leads[order], alone[order] = is_first, is_first & np.roll(is_first, -1)
+    text, start, end, digest, check = (column[order] for column in found)
+    leads = differs_from_last(digest) | differs_from_last(check)
+    opens = leads | differs_from_last(text) | (start > np.roll(end, 1))
+    leads, end, order = leads[opens], end[np.roll(opens, -1)], order[opens]
+    alone = leads & np.roll(leads, -1)
+
+    # Claims go out in the order of the texts, in which they compress best.
+    back = np.argsort(order)
+    claims = {name: column[order[back]] for name, column in found._asdict().items()}
+    origins = {name: slab[name].take(claims["text"]) for name in (*ADDRESS, "doc_id")}
     name = np.full(len(order), slab["block"][0].as_py() ^ slab["place"][0].as_py())
-    return claims | found._asdict() | {"slab": pa.array(name, mask=alone), "leads": leads}
+    standing = {"end": end[back], "leads": leads[back], "slab": pa.array(name, mask=alone[back])}
+    return claims | origins | standing
 
 
 def _borrowed_passages(docs: Addressed, chunk_words: int, min_words: int) -> DataFrame:

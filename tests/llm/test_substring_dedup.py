@@ -9,7 +9,7 @@ import xxhash
 
 from markledger.llm.chunking import chunk_texts, gear_hashes
 from markledger.llm.queries import repeated_passages
-from markledger.llm.substring_dedup import remove_repeated_passages
+from markledger.llm.substring_dedup import _claims, remove_repeated_passages
 from tests.llm.support import ODD_ROWS, bag, corpus, prose, words_of
 
 
@@ -84,6 +84,14 @@ def test_a_text_pieced_together_from_short_repeats_stays_whole(spark):
     assert bag(result, "doc_id", "text") == bag(texts.items())
 
 
+def test_a_text_that_keeps_repeating_itself_makes_few_claims_and_goes_whole(spark):
+    texts = ["is it " * 40, "is it " * 5000]
+    slab = pa.record_batch({"block": [0, 0], "place": [0, 1], "doc_id": [0, 1], "text": texts})
+    assert len(_claims(slab, 11, 25)["digest"]) < 30
+    result = remove_repeated_passages(corpus(spark, enumerate(texts)))
+    assert bag(result, "doc_id", "text") == bag([(0, texts[0]), (1, "")])
+
+
 def test_texts_spliced_from_one_another_against_all_their_passages(spark):
     draw, texts = random.Random(10), [prose(n, 90) for n in range(4)]
     while len(texts) < 300:
