@@ -136,13 +136,14 @@ def test_a_conversation_worked_out_by_hand(spark):
         ("K", 0, None, 0, "system", "Be brief."),
         ("K", 0, None, 1, "user", "Hello?"),
         ("D", 4, "duplicate", 1, "user", "Hello?"),
-        ("R", 2, None, 2, "assistant", "Hi!\n"),
+        ("I", 3, None, None, "assistant", ""),
+        ("K", 0, None, 2, "user", "Hi!\n"),
         ("D", 4, "blank", 5, "user", " "),
         ("D", 4, "truncated", 6, "assistant", "And then"),
-        ("K", 0, None, 7, "user", "Bye."),
-        ("I", 3, None, None, "assistant", ""),
+        ("R", 2, None, 7, "assistant", "Bye."),
     ]
-    assert repair.report().first()[:-1] == (7, 2, 1, 1, 1, 3, 17, "KKDRDDKI")
+    # KKDRDDKI costs the same, but comes later in ASCII order.
+    assert repair.report().first()[:-1] == (7, 2, 1, 1, 1, 3, 17, "KKDIKDDR")
 
 
 def test_short_and_long_conversations_against_a_search_of_all_edits(spark):
