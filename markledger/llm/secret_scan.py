@@ -48,16 +48,18 @@ _BASIC_LOGIN = re.compile(r"Basic ((?:[A-Za-z0-9+/]{4})+[A-Za-z0-9+/]{2}[A-Za-z0
 _LOGIN = re.compile(rb"[\w.@+-]{2,}:[\x20-\x7E]{4,}")
 
 
-def _at_word_start(first: str, rest: str) -> str:
+def _at_word_start(first: str, rest: str, word: str = "[A-Za-z0-9]") -> str:
     """A pattern that does not match within other data, but does after an escaped line break."""
-    return rf"{first}(?:(?<![A-Za-z0-9]{first})|(?<=\\[rnt]{first})|(?<=%[02][0aAdD]{first})){rest}"
+    breaks = (r"\\[rnt]", r"\\u000[aAdD]", "%0[aAdD]", "%20")
+    allowed = "|".join(f"(?<={before}{first})" for before in breaks)
+    return f"{first}(?:(?<!{word}{first})|{allowed}){rest}"
 
 
 # DER opens with the byte 0x30, a length and a tag. OpenSSH keys open with a fixed name.
 _KEY_ENCODINGS = (
     Encoding(BASE64, _at_word_start("M", "(?:[B-H][AEIMQUYcgkosw048][Cw]|I[E-T])")),
     Encoding(BASE64, base64.b64encode(OPENSSH_MAGIC[:6]).decode()),
-    Encoding(HEX, _at_word_start("30", "(?:[0-7][0-9A-Fa-f](?:02|30)|8[1-4][0-9A-Fa-f]{2})")),
+    Encoding(HEX, _at_word_start("30", f"(?:[0-7]{HEX.digit}(?:02|30)|8[1-4])", HEX.digit)),
     Encoding(HEX, f"6(?i:{OPENSSH_MAGIC[:6].hex()[1:]})"),
 )
 _KEY_FILE_ENCODING = Encoding(BASE64, base64.b64encode(b"-----BEGI").decode())
