@@ -8,6 +8,8 @@ same rows. Reading is a join against the retired keys, which needs no shuffle wh
 A delivery finds the stored rows of its keys in three steps, none of which shuffles them. Only its
 own areas are listed. Files are sorted by key, so Parquet skips the pages outside the delivery's
 bounds. Of the rows that are still decoded, a Bloom filter on the whole key lets the right ones by.
+A delivery that is not much smaller than its areas takes only the first step: to regroup those areas
+costs it less than to build the filters.
 
 When an area has too many layers, its newer ones are merged. An older layer joins in only once
 those after it have half its size, so a row is rewritten a logarithmic number of times. Folders
@@ -26,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markledger.concurrency import side_by_side
 from markledger.pruning import key_bounds, sift
 from markledger.relational import keep_last, lookup
 from markledger.storage import Manifests, land, matching_sizes
@@ -39,6 +40,8 @@ _RETIRED = "retired"
 
 # A new table gets one area for so many shuffle partitions, and at least so many areas.
 _AREA_SCALE = 16
+# So many stored bytes for each delivered key, some ten narrow rows, are regrouped without sifting.
+_UNSIFTED_BYTES_PER_KEY = 128
 
 
 class _Layer(NamedTuple):
@@ -47,6 +50,10 @@ class _Layer(NamedTuple):
     folder: str
     sizes: dict[str, int]
 
+    @property
+    def size(self) -> int:
+        return sum(self.sizes.values())
+
 
 _Layers = dict[int, list[_Layer]]
 # Takes stored rows or retired keys, and drops some of those whose key is of no interest.
@@ -67,7 +74,7 @@ class _State(NamedTuple):
 
 def _worth_merging(layers: Sequence[_Layer]) -> int:
     """The place of the oldest layer that has at most twice the size of all that follow it."""
-    sizes = [sum(layer.sizes.values()) for layer in layers]
+    sizes = [layer.size for layer in layers]
     outgrown = (n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :]))
     return next(outgrown, len(sizes) - 2)
 
@@ -138,20 +145,20 @@ class MergedTable:
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         schema = self._stored_schema()
-        return land(rows.to(StructType([schema[name] for name in self.keys])), "keys")
+        return rows.to(StructType([schema[name] for name in self.keys]))
 
     def _reach(self, keys: DataFrame) -> tuple[_Layers, _Pruning]:
         """The layers that may hold these keys, and how to pass over their other rows."""
         state = self._state()
-        areas, bounds = side_by_side(
-            self.spark,
-            [
-                lambda: keys.agg(F.collect_set(self._area(state))).first()[0],
-                lambda: key_bounds(keys, clustered=[self.keys[0], *self.locality]),
-            ],
-        )
+        distinct = F.approx_count_distinct(F.xxhash64(*self.keys), rsd=0.2)
+        n_keys, areas = keys.agg(distinct, F.collect_set(self._area(state))).first()
         layers = {area: state.layers.get(area, []) for area in areas}
-        return layers, lambda stored: sift(stored.where(bounds), keys, self.keys)[0]
+        stored_bytes = sum(layer.size for own in layers.values() for layer in own)
+        if stored_bytes <= n_keys * _UNSIFTED_BYTES_PER_KEY:
+            return layers, _unpruned
+        wanted = land(keys, "keys")
+        bounds = key_bounds(wanted, clustered=[self.keys[0], *self.locality])
+        return layers, lambda stored: sift(stored.where(bounds), wanted, self.keys)[0]
 
     def _area(self, state: _State) -> Column:
         return F.pmod(F.xxhash64(*(self.locality or self.keys[:1])), state.areas)

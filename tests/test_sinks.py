@@ -242,6 +242,23 @@ def test_a_delivery_decodes_few_pages_and_shuffles_only_its_own_keys(spark, tmp_
         assert "Exchange" not in plan.toString().split("FileScan")[0]
 
 
+def test_only_a_delivery_with_few_distinct_keys_builds_filters(spark, tmp_path):
+    def pairs(n_rows, key, value):
+        return spark.range(n_rows).selectExpr(f"string({key}) AS key", f"int({value}) AS value")
+
+    table = MergedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.upsert(pairs(20_000, "id", 1))
+    bulk, resent = pairs(15_000, "2 * id", "id % 3"), pairs(15_000, 7, "id")
+    assert table._rivals(bulk).count() == 20_000
+    assert_rows(table._rivals(resent).drop("_version"), [("7", 1)])
+    assert table.matching(bulk).count() == 10_000
+
+    table.merge(bulk, ["value"])
+    expected = dict.fromkeys(range(20_000), 1)
+    expected |= {2 * n: max(n % 3, expected.get(2 * n, 0)) for n in range(15_000)}
+    assert_rows(table.read(), ((str(key), value) for key, value in expected.items()))
+
+
 def test_the_rows_of_some_keys_are_found_however_coarse_the_filters(spark, tmp_path, monkeypatch):
     table = MergedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(spark.createDataFrame([(None, 0), *((str(n), n) for n in range(300))], PAIRS))
