@@ -1,10 +1,11 @@
-"""A byte-level BPE tokenizer from a ``tokenizers`` file: its tables, and how it splits text."""
+"""A byte-level BPE tokenizer from a ``tokenizers`` or rank file: its tables and its word split."""
 
 from __future__ import annotations
 
 import json
 import re
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from markledger.llm.arrays import Ragged, Words, differs_from_last, follows, starts_character
 from markledger.llm.pair_index import RankedMerges, merge_by_index
+from markledger.llm.rank_files import merge_rules, read_ranks
 
 # In the file these bytes stand for themselves, and all others for U+0100 and on, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -86,32 +88,66 @@ def _surface(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= {*token} else token.encode()
 
 
+class _Tables(NamedTuple):
+    """The bytes of each id, the id of each byte, the merge rules, and the ids of added tokens."""
+
+    surfaces: dict[int, bytes]
+    byte_ids: list[int]
+    rules: list[tuple[int, int, int]]
+    added: dict[bytes, int]
+
+
+def _from_definition(content: bytes, match_special: bool) -> _Tables:
+    try:
+        definition = json.loads(content)
+        unmet = _unmet_needs(definition)
+    except (LookupError, TypeError, ValueError) as error:
+        raise ValueError("this is not a tokenizer file") from error
+    if unmet:
+        raise ValueError(f"the tokenizer must have: {'; '.join(unmet)}")
+    ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+    added = definition["added_tokens"]
+    tokens = ids | {token["content"]: token["id"] for token in added}
+    matched = (token for token in added if match_special or not token["special"])
+    return _Tables(
+        surfaces={token_id: _surface(token) for token, token_id in tokens.items()},
+        byte_ids=[ids[token] for token in sorted(_BYTE_OF, key=_BYTE_OF.get)],
+        rules=[(ids[a], ids[b], ids[a + b]) for a, b in pairs],
+        added={token["content"].encode(): token["id"] for token in matched},
+    )
+
+
+def _from_ranks(content: bytes) -> _Tables:
+    try:
+        ids = read_ranks(content)
+        byte_ids = [ids[bytes([byte])] for byte in range(256)]
+    except (LookupError, ValueError) as error:
+        raise ValueError("this is not a tokenizer file") from error
+    rules = [(ids[a], ids[b], ids[a + b]) for a, b in merge_rules(ids)]
+    return _Tables({token_id: token for token, token_id in ids.items()}, byte_ids, rules, added={})
+
+
 class ByteModel:
-    """Splits, merges and decodes as the library does. Any other kind of tokenizer is refused."""
-
-    def __init__(self, content: bytes) -> None:
-        try:
-            definition = json.loads(content)
-            unmet = _unmet_needs(definition)
-        except (LookupError, TypeError, ValueError) as error:
-            raise ValueError("this is not a tokenizer file") from error
-        if unmet:
-            raise ValueError(f"the tokenizer must have: {'; '.join(unmet)}")
-        ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-        self._merges = RankedMerges([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
-        single_bytes = sorted(_BYTE_OF, key=_BYTE_OF.get)
-        self._byte_ids = np.array([ids[token] for token in single_bytes], np.int32)
-
-        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        spellings = sorted((token.encode() for token in added), key=len, reverse=True)
+    """Splits, merges and decodes as the library does. Any other kind of tokenizer is refused.
+
+    A rank file does not say how texts are split, and is taken to use the usual byte-level words.
+    Without ``match_special``, a special token that a text spells out is ordinary text.
+    """
+
+    def __init__(self, content: bytes, match_special: bool = True) -> None:
+        is_json = content.lstrip().startswith(b"{")
+        tables = _from_definition(content, match_special) if is_json else _from_ranks(content)
+        self._merges = RankedMerges(tables.rules)
+        self._byte_ids = np.array(tables.byte_ids, np.int32)
+
+        spellings = sorted(tables.added, key=len, reverse=True)
         self._added_pattern = re.compile(b"|".join(map(re.escape, spellings)) or b"(?!)")
         self._added = pa.array(spellings, pa.large_binary())
-        self._added_ids = np.array([added[token.decode()] for token in spellings], np.int32)
+        self._added_ids = np.array([tables.added[token] for token in spellings], np.int32)
 
-        tokens = {token_id: token for token, token_id in (ids | added).items()}
         # The last surface is empty, and stands for every id that the vocabulary lacks.
-        surfaces = [_surface(tokens.get(token_id, "")) for token_id in range(max(tokens) + 2)]
+        surfaces = [tables.surfaces.get(n, b"") for n in range(max(tables.surfaces) + 2)]
         self._surfaces = Ragged.of_bytes(pa.array(surfaces))
 
     def split(self, texts: pa.Array) -> Words:

@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding of a corpus, with the results of the ``tokenizers`` library.
+"""Byte-level BPE encoding and decoding of a corpus, as ``tokenizers`` or ``tiktoken`` does it.
 
 A task splits its partition into words, and puts the pairs of all distinct words into one index, so
 that each merge rule is applied once for all of them. A partition with more distinct words than
@@ -29,8 +29,8 @@ _SplitSlab = tuple[pa.Array, Words]
 
 
 @lru_cache(maxsize=2)
-def _parsed(content: bytes) -> ByteModel:
-    return ByteModel(content)
+def _parsed(content: bytes, match_special: bool = True) -> ByteModel:
+    return ByteModel(content, match_special)
 
 
 def _share_model(spark: SparkSession, path: str) -> Broadcast[bytes]:
@@ -69,12 +69,18 @@ def encode_slabs(
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, packed: bool = False, with_decoded: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    packed: bool = False,
+    with_decoded: bool = False,
+    match_special: bool = True,
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row, without a shuffle.
 
-    No special token is added and nothing is cut or padded, but a special token that a text spells
-    out gets its id. ``packed`` gives the ids as little-endian 32-bit integers in one binary value.
+    The tokenizer is a ``tokenizers`` file or a file of ranks. No special token is added and nothing
+    is cut or padded. A special token that a text spells out gets its id; turn ``match_special`` off
+    for untrusted text, so that a page which quotes the end-of-text token does not end there.
+    ``packed`` gives the ids as little-endian 32-bit integers in one binary value.
     ``with_decoded`` adds ``decoded``, the text that the ids give back.
 
     A null or empty text has no ids, and a long one is encoded whole. Of overlapping equal pairs the
@@ -84,7 +90,7 @@ def encode_documents(
     shared = _share_model(docs.sparkSession, tokenizer_path)
 
     def encode(slabs: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        model = _parsed(shared.value)
+        model = _parsed(shared.value, match_special)
         for doc_ids, ids in encode_slabs(slabs, model):
             decoded = {"decoded": model.decode(ids)} if with_decoded else {}
             stored = ids.to_binary() if packed else ids.to_lists()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import hashlib
 import json
 import random
@@ -7,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -17,7 +19,7 @@ from markledger.llm.byte_model import ByteModel
 from markledger.llm.byte_pairs import decode_documents, encode_documents, encode_slabs
 from markledger.llm.pair_index import RankedMerges
 from markledger.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, byte_pair_round_trip
-from tests.llm.support import ODD_ROWS, bag, physical_plan
+from tests.llm.support import ODD_ROWS, bag, corpus, physical_plan
 
 PARTS = [
     *" \n\t\r\x1c\x85\xa0　'’stdmS19².!é語😀́", "re", "ve", "ll", "  ", "the", "<|endoftext|>",
@@ -25,6 +27,9 @@ PARTS = [
 ]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(PARTS)).map("".join))
 IDS = st.one_of(st.integers(0, 255), st.integers(0, 50_300), st.just(50_256))
+RANK_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+# The usual byte-level words, which a rank file does not state itself.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +47,16 @@ def model(path):
     return ByteModel(path.read_bytes())
 
 
+@pytest.fixture(scope="module", params=RANK_FILES)
+def ranked(request, tokenizer_dir):
+    """A rank file as this package reads it, and as its own library does."""
+    content = (tokenizer_dir / request.param).read_bytes()
+    lines = map(bytes.split, content.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return ByteModel(content), library
+
+
 def encoded(model, *slabs):
     batches = (pa.record_batch({"doc_id": range(len(texts)), "text": texts}) for texts in slabs)
     return [own for _, ids in encode_slabs(batches, model) for own in ids.to_lists().to_pylist()]
@@ -101,6 +116,43 @@ def test_any_ids_decode_as_in_the_library(model, library, sequences):
     assert model.decode(ids) == [library.decode(s, skip_special_tokens=False) for s in sequences]
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(TEXTS, min_size=1))
+def test_any_texts_encode_by_a_rank_file_as_in_its_library(ranked, texts):
+    model, library = ranked
+    assert encoded(model, texts) == [library.encode_ordinary(text) for text in texts]
+
+
+def test_the_rules_of_a_rank_file_hold_where_its_tokens_run_together(ranked):
+    model, library = ranked
+    ids = random.Random(11).sample(range(library.n_vocab), library.n_vocab)
+    texts = [library.decode(ids), library.decode(ids).replace(" ", "")[:20_000], "a" * 999]
+    assert encoded(model, texts) == [library.encode_ordinary(text) for text in texts]
+    assert model.decode(Ragged.of_lists(pa.array([ids], pa.list_(pa.int32())))) == texts[:1]
+
+
+def test_unusable_rank_files_are_refused():
+    def listing(*tokens):
+        every = [*(bytes([byte]) for byte in range(256)), *tokens]
+        return b"".join(b"%s %d\n" % (base64.b64encode(own), n) for n, own in enumerate(every))
+
+    assert encoded(ByteModel(listing(b"bc", b"ab", b"abc")), ["abc ab"]) == [[258, 32, 257]]
+    for content in (b"", b"no ranks here", b"YQ== 0", listing(b"a"), listing() + b"YWI= 7"):
+        with pytest.raises(ValueError, match="not a tokenizer"):
+            ByteModel(content)
+    with pytest.raises(ValueError, match="no merges lead to token 256"):
+        ByteModel(listing(b"abc", b"ab"))
+
+
+def test_a_quoted_special_token_can_stay_ordinary_text(spark, path):
+    library = Tokenizer.from_file(str(path))
+    library.encode_special_tokens = True
+    texts = ["a<|endoftext|>b", "<|endoftext|>", " <|endoftext|> 's"]
+    found = encode_documents(corpus(spark, enumerate(texts), 1), str(path), match_special=False)
+    ids = [row.ids for row in sorted(found.collect())]
+    assert ids == by_library(library, texts) and not any(50_256 in own for own in ids)
+
+
 def test_unsupported_tokenizers_are_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="not a tokenizer"):
         ByteModel(json.dumps({"model": 1}).encode())
