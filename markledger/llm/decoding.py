@@ -31,6 +31,10 @@ _JOINS = re.compile(r"""\A\s+\Z|[\r\n\\%<&"'`]""")
 _ENDS = re.compile(r"\.\.\.|…|-----")
 
 _NUMBERS_BLANKED = str.maketrans("0123456789", " " * 10)
+_NUMBERS_ZEROED = str.maketrans("0123456789", "0" * 10)
+# The numbers of a margin, and the spaces before each part, may have another width on every line.
+_MARGIN_PART = re.compile(r" *+(?:[0-9]+|(?P<fixed>[^ ]))")
+_SPACES = re.compile(" +")
 
 
 def from_base64(digits: str | bytes) -> bytes:
@@ -71,7 +75,8 @@ class DigitRun:
     """The digits from one place of a text on, across whatever joins their lines.
 
     With a ``margin``, such as a log prefix, a line number or the mark of a diff, every further line
-    must begin like it apart from its numbers, and all after a line's digits is passed over.
+    must begin like it apart from its numbers and their widths, and all after a line's digits is
+    passed over.
     """
 
     def __init__(self, text: str, start: int, encoding: Encoding, margin: str = "") -> None:
@@ -114,8 +119,8 @@ class DigitRun:
     def _stretch_after_gap(self, place: int) -> re.Match | None:
         if self._margin:
             line = self._text.find("\n", place) + 1
-            end = line + len(self._margin)
-            continues = line and margin_of(self._text[line:end]) == self._margin
+            end = _after_margin(self._text, line, self._margin) if line else None
+            continues = end is not None
         else:
             gap = self._encoding.gap.match(self._text, place)
             continues = gap and _JOINS.search(gap[0]) and not _ENDS.search(gap[0])
@@ -125,7 +130,31 @@ class DigitRun:
 
 def margin_of(line_start: str) -> str:
     """The form that a line's start has in common with those of its neighbours."""
-    return line_start.translate(_NUMBERS_BLANKED)
+    return line_start.translate(_NUMBERS_ZEROED)
+
+
+def _after_same_parts(text: str, place: int, margin: str) -> int | None:
+    for part in _MARGIN_PART.finditer(margin.rstrip(" ")):
+        found = _MARGIN_PART.match(text, place)
+        if not found or found["fixed"] != part["fixed"]:
+            return None
+        place = found.end()
+    if not margin.endswith(" "):
+        return place
+    spaces = _SPACES.match(text, place)
+    return spaces.end() if spaces else None
+
+
+def _after_margin(text: str, line: int, margin: str) -> int | None:
+    """Where ``margin`` ends on this line: after the same parts, or else at the same width.
+
+    Only the width can tell where a number ends that runs straight into the data.
+    """
+    if not margin.endswith("0") and (end := _after_same_parts(text, line, margin)):
+        return end
+    end = line + len(margin)
+    is_alike = text[line:end].translate(_NUMBERS_BLANKED) == margin.translate(_NUMBERS_BLANKED)
+    return end if is_alike else None
 
 
 class Decoded:
