@@ -178,6 +178,14 @@ def _block_summaries(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _whole_reports(blocks: DataFrame) -> DataFrame:
+    """The reports of conversations that are one block each."""
+    gaps = F.least("gaps", F.lit(_LARGEST_COUNT)).cast("long")
+    summaries = _block_summaries(blocks).withColumn("gaps", gaps)
+    digest = F.sha2("text", 256).alias("repaired_sha256")
+    return summaries.select("conv_id", *COUNTS, "audit", digest)
+
+
 def _joined(conv_id: int | None, summaries: Iterator[dict]) -> dict:
     counts, audit, digest, separator = Counter(), [], hashlib.sha256(), b""
     for summary in summaries:
@@ -258,13 +266,14 @@ class ConversationRepair:
         The digest is that of the repaired ``role:text`` lines. As it can only be computed from
         start to end, the blocks of a long conversation pass through one task, one at a time.
         """
+        reports = _whole_reports(self._short_blocks)
+        if not self._has_long:
+            return reports
         in_parts = _block_summaries(self._long_blocks).repartition("conv_id")
-        summaries = _block_summaries(self._short_blocks).union(
-            in_parts.sortWithinPartitions("conv_id", "block")
-        )
+        in_order = in_parts.sortWithinPartitions("conv_id", "block")
         counts = ", ".join(f"{name} long" for name in COUNTS)
         schema = f"conv_id long, {counts}, audit string, repaired_sha256 string"
-        return map_partition(summaries, _join_summaries, schema)
+        return reports.unionByName(map_partition(in_order, _join_summaries, schema))
 
     @cached_property
     def _long_conversations(self) -> DataFrame:
@@ -272,10 +281,14 @@ class ConversationRepair:
         last = F.expr(f"(count(*) - 1) div {self._block_rows}").alias("last")
         return stage(self._rows.groupBy("conversation").agg(last).filter("last > 0"), "long")
 
+    @cached_property
+    def _has_long(self) -> bool:
+        return not self._long_conversations.isEmpty()
+
     @cached_property
     def _short_blocks(self) -> DataFrame:
         rows = self._rows
-        if not self._long_conversations.isEmpty():
+        if self._has_long:
             rows = lookup(rows, self._long_conversations, ["conversation"], "left_anti")
         blocks = rows.withColumn("is_repeat", F.lit(False)).groupBy("conversation").agg(_in_order())
         alone = {
@@ -286,7 +299,7 @@ class ConversationRepair:
 
     @cached_property
     def _long_blocks(self) -> DataFrame:
-        if self._long_conversations.isEmpty():
+        if not self._has_long:
             return self._short_blocks.limit(0)
         blocks = stage(_with_pattern(self._cut_into_blocks()), "blocks")
         layer = _per_row(partial(pattern_bridge, costs=self._costs), _LAYER)("pattern")

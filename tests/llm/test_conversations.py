@@ -16,7 +16,7 @@ from markledger.llm.auction import Arc, Auction, bridge
 from markledger.llm.conversations import ConversationRepair
 from markledger.llm.turn_edits import END, NOBODY, EditCosts, cheapest_edits
 from markledger.storage import land
-from tests.llm.support import bag, prose
+from tests.llm.support import bag, physical_plan, prose
 
 CLASHING = ("conversation", "block", "last", "rows", "edits", "start", "position", "odd.name")
 SPEAKERS = ("user", "assistant")
@@ -155,6 +155,14 @@ def test_short_and_long_conversations_against_a_search_of_all_edits(spark):
     assert repair._long_blocks.agg(F.max(F.size("rows"))).first()[0] == 4
 
 
+def test_the_texts_of_short_conversations_never_reach_python(spark):
+    rows = unruly_rows(2, range(1, 12))
+    report = ConversationRepair(turns_of(spark, rows)).report()
+    (call,) = re.findall(r"(?:EvalPython|MapInArrow) .*", physical_plan(report))
+    assert call.startswith("EvalPython [apply(concat_ws(, zip_with("), "only the pattern is sent"
+    assert bag(report) == bag(expected for expected, _ in repaired(rows))
+
+
 def test_odd_rows(spark):
     rows = [
         (None, None, None, None), (None, 3, "user", "Who?"), (None, None, "system", "Obey."),
