@@ -9,7 +9,9 @@ from __future__ import annotations
 import base64
 import re
 from bisect import bisect_right
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 # "+", "/" and "=" as JSON, URLs and HTML escape them.
@@ -29,12 +31,16 @@ _DECORATIONS = (
 _JOINS = re.compile(r"""\A\s+\Z|[\r\n\\%<&"'`]""")
 # An ellipsis marks data that was shortened, and dashes mark the end of its armour.
 _ENDS = re.compile(r"\.\.\.|…|-----")
+# What introduces a byte in source code, and what separates two that are listed on one line.
+_BYTE_MARK = r"""0[xX]|(?:[bB]["'])?\\x|\(byte\)"""
+BETWEEN_BYTES = rf"(?![A-Za-z0-9])(?:{_BYTE_MARK}|[\s,:\\-])++"
 
 _NUMBERS_BLANKED = str.maketrans("0123456789", " " * 10)
 _NUMBERS_ZEROED = str.maketrans("0123456789", "0" * 10)
 # The numbers of a margin, and the spaces before each part, may have another width on every line.
 _MARGIN_PART = re.compile(r" *+(?:[0-9]+|(?P<fixed>[^ ]))")
 _SPACES = re.compile(" +")
+_WORD = re.compile("[A-Za-z0-9+/]+")
 
 
 def from_base64(digits: str | bytes) -> bytes:
@@ -70,16 +76,40 @@ class Encoding:
         decoration = "|".join(_DECORATIONS).format(opening=opening)
         self.gap = re.compile(f"(?:(?!{_PLUS}|{_SLASH})(?:{decoration}))++")
 
+    def joins(self, gap: str) -> bool:
+        return bool(_JOINS.search(gap))
+
+
+class ByteList(Encoding):
+    """Hex with every byte set apart, as in an array literal, a string of escapes or a dump."""
+
+    def __init__(self, opening: str) -> None:
+        super().__init__(HEX, opening)
+        self.stretch = re.compile(f"{HEX.digit}{{2}}(?![A-Za-z0-9])")
+        decoration = "|".join(_DECORATIONS).format(opening=opening)
+        self.gap = re.compile(f"(?:{_BYTE_MARK}|{decoration})++")
+
+    def joins(self, gap: str) -> bool:
+        return True
+
+
+class Field(NamedTuple):
+    """Where wrapped data stands on its lines: how wide it is, and how many words come after it."""
+
+    width: int
+    words_after: int
+
 
 class DigitRun:
     """The digits from one place of a text on, across whatever joins their lines.
 
     With a ``margin``, such as a log prefix, a line number or the mark of a diff, every further line
     must begin like it apart from its numbers and their widths, and all after a line's digits is
-    passed over.
+    passed over. A ``Field`` as the margin lets all else on the lines change, such as log levels or
+    commit hashes. The run then ends with the first line that does not fill the field.
     """
 
-    def __init__(self, text: str, start: int, encoding: Encoding, margin: str = "") -> None:
+    def __init__(self, text: str, start: int, encoding: Encoding, margin: str | Field = "") -> None:
         self._text, self._encoding, self._margin = text, encoding, margin
         self._digits, self._next = bytearray(), encoding.stretch.match(text, start)
         # For each unbroken stretch: the number of its first digit, and its span in the text.
@@ -105,6 +135,13 @@ class DigitRun:
             return self._starts[n] + digits - self._firsts[n]
         return _PADDING.match(self._text, self._ends[n]).end()
 
+    def is_even(self, first: int, end: int) -> bool:
+        """Whether these digits are whole stretches of one width, of which the last may be short."""
+        start, stop = bisect_right(self._firsts, first) - 1, bisect_right(self._firsts, end - 1)
+        following = self._firsts[stop] if stop < len(self._firsts) else len(self._digits)
+        *full, last = (b - a for a, b in pairwise([*self._firsts[start:stop], following]))
+        return following == end and all(last <= width == full[0] for width in full)
+
     def _gather(self, digits: int) -> None:
         while len(self._digits) < digits and (found := self._next):
             self._firsts.append(len(self._digits))
@@ -117,16 +154,38 @@ class DigitRun:
         return self._encoding.stretch.match(self._text, place)
 
     def _stretch_after_gap(self, place: int) -> re.Match | None:
+        if isinstance(self._margin, Field):
+            return self._stretch_in_field(place, self._margin)
         if self._margin:
             line = self._text.find("\n", place) + 1
             end = _after_margin(self._text, line, self._margin) if line else None
             continues = end is not None
         else:
             gap = self._encoding.gap.match(self._text, place)
-            continues = gap and _JOINS.search(gap[0]) and not _ENDS.search(gap[0])
+            continues = gap and self._encoding.joins(gap[0]) and not _ENDS.search(gap[0])
             end = gap.end() if gap else place
         return self._stretch_at(end) if continues else None
 
+    def _stretch_in_field(self, place: int, field: Field) -> re.Match | None:
+        line = self._text.find("\n", place) + 1
+        if not line or place - self._starts[-1] != field.width:
+            return None
+        words = deque(_rest_of_line(self._text, line), maxlen=field.words_after + 1)
+        fits = len(words) > field.words_after and len(words[0][0]) <= field.width
+        return self._stretch_at(words[0].start()) if fits else None
+
+
+def _rest_of_line(text: str, place: int) -> Iterator[re.Match]:
+    end = text.find("\n", place)
+    return _WORD.finditer(text, place, end if end >= 0 else len(text))
+
+
+def field_of(text: str, line: int, start: int) -> Field | None:
+    """The field of the digits at ``start``, unless they are the only word of their ``line``."""
+    words = _rest_of_line(text, start)
+    field = Field(len(next(words)[0]), sum(1 for _ in words))
+    return field if field.words_after or _WORD.search(text, line, start) else None
+
 
 def margin_of(line_start: str) -> str:
     """The form that a line's start has in common with those of its neighbours."""
@@ -173,6 +232,10 @@ class Decoded:
         """The place in the text at which the first ``size`` bytes end."""
         return self._run.place_after(self._digits_up_to(size))
 
+    def is_even(self, size: int) -> bool:
+        """Whether the first ``size`` bytes look as an encoder that wraps lines leaves them."""
+        return self._run.is_even(self._first, self._digits_up_to(size))
+
     def _digits_up_to(self, size: int) -> int:
         return self._first - (-size * self._alphabet.digits // self._alphabet.size)
 
@@ -182,9 +245,9 @@ class Reader:
 
     def __init__(self, text: str, encoding: Encoding) -> None:
         self._text, self._encoding = text, encoding
-        self._runs: dict[str, DigitRun] = {}
+        self._runs: dict[str | Field, DigitRun] = {}
 
-    def decoded_from(self, place: int, margin: str = "") -> Decoded:
+    def decoded_from(self, place: int, margin: str | Field = "") -> Decoded:
         run = self._runs.get(margin)
         if not (decoded := run and run.decoded_from(place)):
             self._runs[margin] = DigitRun(self._text, place, self._encoding, margin)

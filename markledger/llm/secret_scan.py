@@ -3,7 +3,7 @@
 Three patterns report what merely looks like a secret. Beyond those, stretches of base64 and hex
 are decoded and parsed, and are reported as confirmed only if they hold a private key, a signed
 token or a login. A key may have any size, and its lines may be indented, commented, quoted, escaped
-or set in HTML.
+or set in HTML, in a log or in a table. It may also be listed byte by byte.
 """
 
 from __future__ import annotations
@@ -17,7 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markledger.llm.decoding import BASE64, HEX, Decoded, Encoding, Reader, from_base64, margin_of
+from markledger.llm.decoding import (
+    BASE64,
+    BETWEEN_BYTES,
+    HEX,
+    ByteList,
+    Decoded,
+    Encoding,
+    Reader,
+    field_of,
+    from_base64,
+    margin_of,
+)
 from markledger.llm.documents import doc_id, whole_text
 from markledger.llm.key_formats import (
     OPENSSH_MAGIC,
@@ -61,6 +72,8 @@ _KEY_ENCODINGS = (
     Encoding(BASE64, base64.b64encode(OPENSSH_MAGIC[:6]).decode()),
     Encoding(HEX, _at_word_start("30", f"(?:[0-7]{HEX.digit}(?:02|30)|8[1-4])", HEX.digit)),
     Encoding(HEX, f"6(?i:{OPENSSH_MAGIC[:6].hex()[1:]})"),
+    ByteList(f"30{BETWEEN_BYTES}(?:[0-7]{HEX.digit}{BETWEEN_BYTES}(?:02|30)|8[1-4])"),
+    ByteList(f"6[fF]{BETWEEN_BYTES}70{BETWEEN_BYTES}65"),
 )
 _KEY_FILE_ENCODING = Encoding(BASE64, base64.b64encode(b"-----BEGI").decode())
 _PRINTABLE = re.compile(rb"[\t\r\n -~]*")
@@ -86,25 +99,40 @@ def _pattern_findings(text: str) -> Iterator[Finding]:
             yield Finding(kind, *found.span(), found.start(), False)
 
 
+class _Reading(NamedTuple):
+    end: int
+    kind: str
+    is_even: bool
+
+
+def _readings_of(data: Decoded) -> list[_Reading]:
+    key = private_key_at_start(data)
+    return [_Reading(data.place_after(key.size), key.kind, data.is_even(key.size))] if key else []
+
+
 def _keys_in(text: str, encoding: Encoding) -> Iterator[Finding]:
     """Each key ends where its own lengths say.
 
     What precedes a key on its line may be a margin that every line repeats. The key is read with
-    and without that assumption, and if both readings hold, the one that reaches further counts.
+    and without that assumption. If neither gives evenly wrapped lines, it may be one field of lines
+    that differ in all else. Of the readings that hold, the one that reaches furthest counts.
     """
     reader, at, searched = Reader(text, encoding), 0, 0
     while opening := encoding.opening.search(text, at):
         start, at = opening.start(), opening.start() + 1
-        readings = [reader.decoded_from(start)]
-        if not opens_like_key(readings[0]):
+        if not opens_like_key(data := reader.decoded_from(start)):
             continue
+        readings = _readings_of(data)
         line = text.rfind("\n", searched, start) + 1
         is_first_on_line, searched = line or not searched, at
         if is_first_on_line and line < start:
-            readings.append(reader.decoded_from(start, margin_of(text[line:start])))
-        keys = ((data, private_key_at_start(data)) for data in readings)
-        if ends := [(data.place_after(key.size), key.kind) for data, key in keys if key]:
-            at, kind = max(ends)
+            readings += _readings_of(reader.decoded_from(start, margin_of(text[line:start])))
+        is_settled = any(reading.is_even for reading in readings)
+        if is_first_on_line and not is_settled and (field := field_of(text, line, start)):
+            in_field = _readings_of(reader.decoded_from(start, field))
+            readings += [reading for reading in in_field if reading.is_even]
+        if readings:
+            at, kind, _ = max(readings)
             yield Finding(kind, start, at, start, True)
 
 
