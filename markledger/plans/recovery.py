@@ -13,7 +13,7 @@ from markledger.operators import recovery
 from markledger.operators.master import master_attempts, master_key
 from markledger.operators.students import student_tallies
 from markledger.plans.analysis import Analysis
-from markledger.sinks.reports import Report, ReportFolder
+from markledger.sinks.reports import Report, ReportFolder, Spread
 from markledger.storage import land
 
 REPAIRED_MASTER = "master_results_repaired"
@@ -39,8 +39,9 @@ def recover_rows(analysis: Analysis, biodata: DataFrame, folder: ReportFolder) -
         unmatched = matches.where(F.col("register_no").isNull()).select(
             "sheet_id", "row_idx", *COHORT, "raw_id", "reason", F.to_json("cells").alias("cells")
         )
+        repaired = master.union(restored)
         folder.write(
-            Report(REPAIRED_MASTER, master.union(restored), master_key(master)),
+            Report(REPAIRED_MASTER, repaired, master_key(master), spread=Spread.BY_SHEET),
             Report(UNMATCHED_ROWS, unmatched, ["sheet_id", "row_idx"]),
         )
         return recovery.recovery_effects(matches, restored, tallies)
