@@ -31,7 +31,10 @@ def _csv_line(texts: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(text.isNull(), "").when(text.rlike('\\A\\z|[",\r\n]'), quoted).otherwise(text)
 
-    return F.concat(F.array_join(F.transform(texts, field), ","), F.lit("\n"))
+    # Only the few records that need a quote are gone through field by field.
+    is_plain = F.concat_ws("", texts).rlike('\\A[^",\r\n]*+\\z') & (F.array_position(texts, "") == 0)
+    fields = F.when(is_plain, texts).otherwise(F.transform(texts, field))
+    return F.concat(F.array_join(fields, ",", ""), F.lit("\n"))
 
 
 def _header_and_records(owners: DataFrame, table: Report, order: str) -> list[DataFrame]:

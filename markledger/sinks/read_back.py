@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,10 +42,10 @@ def _sheet_findings(storage: fs.FileSystem, path: str, summed: str) -> Iterator[
     with storage.open_input_file(path) as file:
         workbook = Workbook(file.read())
     for name, part in workbook.tabs:
-        rows = (cells for _, cells in workbook.rows(part))
-        headings, total = list(next(rows).values()), None
+        headings, total = workbook.headings(part), None
         if places := _places(headings, summed):
-            total = sum(int(cells[place + 1]) for cells in rows for place in places)
+            rows = islice(workbook.rows(part), 1, None)
+            total = sum(int(cells[place + 1]) for _, cells in rows for place in places)
         yield name, ",".join(headings), workbook.count_rows(part) - 1, total
 
 
