@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from markledger.concurrency import side_by_side
+from markledger.keys import STUDENT
 from markledger.operators import filing
 from markledger.operators.master import master_key
 from markledger.plans.analysis import Analysis
-from markledger.sinks.reports import Report, ReportFolder
+from markledger.pruning import sift
+from markledger.sinks.reports import Report, ReportFolder, Spread
 from markledger.storage import land
 
 REFILED_MASTER = "master_results_refiled"
@@ -26,10 +28,15 @@ def refile_sheets(analysis: Analysis, folder: ReportFolder) -> DataFrame:
         master, doubtful = side_by_side(
             folder.spark, [lambda: land(analysis.master(), "master"), lambda: land(found, "sheets")]
         )
-        voted = land(filing.with_voted_semester(doubtful, master, analysis.catalog), "votes")
-        refiled = filing.refile(master, voted)
+        # Only rows that may lie on a doubtful sheet take part in the joins.
+        suspect, settled = sift(master, doubtful, ["sheet_id"])
+        voted = land(filing.with_voted_semester(doubtful, suspect, analysis.catalog), "votes")
+        reviewed = land(filing.refile(suspect, voted), "reviewed")
+        refiled = reviewed.unionByName(settled, allowMissingColumns=True)
+        corrected = refiled.drop("old_semester")
         folder.write(
-            Report(REFILED_MASTER, refiled.drop("old_semester"), master_key(master)),
+            Report(REFILED_MASTER, corrected, master_key(master), spread=Spread.BY_SHEET),
             Report(DOUBTFUL_SHEETS, voted, ["sheet_id"]),
         )
-        return filing.refiling_effects(refiled)
+        concerned, _ = sift(refiled, reviewed.dropna(subset="old_semester"), STUDENT)
+        return filing.refiling_effects(concerned)
