@@ -36,7 +36,7 @@ def milestones(attempts: DataFrame) -> DataFrame:
 
 
 def _days(subjects: str) -> Column:
-    return F.array_compact(F.concat(*(F.col(subjects)[name] for name in MILESTONES)))
+    return F.concat(*(F.col(subjects)[name] for name in MILESTONES))
 
 
 def _standing_on(day: Column) -> Column:
@@ -63,7 +63,8 @@ def _with_runs(students: DataFrame) -> DataFrame:
             *(change["standing"][name].alias(name) for name in ("all_clear", "backlog")),
         )
 
-    days = F.array_union(F.array(F.array_min(_days("subjects"))), _days("failures"))
+    first_day = F.array_min(_days("subjects"))
+    days = F.array_compact(F.array_union(F.array(first_day), _days("failures")))
     steps = {
         "failures": F.filter("subjects", lambda subject: subject["failed_on"].isNotNull()),
         "states": F.transform(F.sort_array(days), _standing_on),
@@ -78,15 +79,20 @@ def revised_histories(histories: DataFrame, reported: DataFrame) -> DataFrame:
     """Rows of ``HISTORY_SCHEMA`` for the students to whom ``reported`` milestones are news.
 
     ``histories`` holds what was known of them before. Repeats are reduced first, so a student's
-    row is no longer than the curriculum.
+    row is no longer than the curriculum. One shuffle by student serves both groupings.
     """
-    known = histories.select(*STUDENT, F.inline("subjects")).withColumn("was", F.array(*MILESTONES))
     subject = F.struct("semester", "subject_code", *MILESTONES)
-    is_news = ~F.array(*MILESTONES).eqNullSafe(F.get("was", 0))
+    known = histories.select(*STUDENT, "subjects", F.lit(True).alias("known"))
+    fresh = reported.select(*STUDENT, F.array(subject).alias("subjects"))
+    earlier = {f"was_{name}": F.when(F.col("known"), F.col(name)) for name in MILESTONES}
+    is_news = ~F.array(*MILESTONES).eqNullSafe(F.array(*earlier))
     students = (
-        known.unionByName(reported, allowMissingColumns=True)
+        known.unionByName(fresh, allowMissingColumns=True)
+        .repartition(*STUDENT)
+        .select(*STUDENT, "known", F.inline("subjects"))
+        .withColumns(earlier)
         .groupBy(*ENROLMENT)
-        .agg(*(F.min(name).alias(name) for name in MILESTONES), F.collect_set("was").alias("was"))
+        .agg(*(F.min(name).alias(name) for name in (*MILESTONES, *earlier)))
         .groupBy(*STUDENT)
         .agg(
             F.sort_array(F.collect_list(subject)).alias("subjects"),

@@ -210,7 +210,12 @@ class MergedTable:
         state = self._state()
         parts = F.array(F.when(keeps, _ROWS), F.when(retires & F.lit(state.version > 0), _RETIRED))
         sorted_out = changes.withColumn(_PART, F.explode(parts)).dropna(subset=[_PART])
-        written = self._write(sorted_out.withColumn(_VERSION, F.lit(state.version)), state)
+        # Of a retirement only the key is ever read, so its values are not stored a second time.
+        values = (name for name in StructType.fromDDL(self.schema).names if name not in self.keys)
+        is_row = F.col(_PART) == _ROWS
+        stored = {name: F.when(is_row, F.col(name)) for name in values if name in changes.columns}
+        stored[_VERSION] = F.lit(state.version)
+        written = self._write(sorted_out.withColumns(stored), state)
         self._compact(self._publish(state, state.layers, written))
 
     def _compact(self, state: _State) -> None:
