@@ -32,7 +32,8 @@ def _csv_line(texts: Column) -> Column:
         return F.when(text.isNull(), "").when(text.rlike('\\A\\z|[",\r\n]'), quoted).otherwise(text)
 
     # Only the few records that need a quote are gone through field by field.
-    is_plain = F.concat_ws("", texts).rlike('\\A[^",\r\n]*+\\z') & (F.array_position(texts, "") == 0)
+    joined = F.concat_ws("", texts)
+    is_plain = joined.rlike('\\A[^",\r\n]*+\\z') & (F.array_position(texts, "") == 0)
     fields = F.when(is_plain, texts).otherwise(F.transform(texts, field))
     return F.concat(F.array_join(fields, ",", ""), F.lit("\n"))
 
